@@ -1,0 +1,63 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._path_class(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
+        return self._system.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        """The names of the files and folders in it."""
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
+
+    def size(self) -> int:
+        """The bytes of all files below it."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. Raises FileExistsError if it is there."""
+        draft, target = self._child(f".{uuid4().hex}"), self._child(name)
+        stream = self._system.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _child(self, name: str):
+        return self._path_class(self._location, name)
+
+
+class NewFolder(Folder):
+    """A folder with a random name of its own: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def discard(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._system.delete(self._location, True)

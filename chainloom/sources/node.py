@@ -1,0 +1,165 @@
+"""Sources of node answers: a live JSON-RPC endpoint, or a recording of one."""
+
+from __future__ import annotations
+
+import json
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from http.client import HTTPException
+from typing import Protocol
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainloom.decoding.headers import block_times
+from chainloom.operators.dedup import lowest_per_key
+from chainloom.plans.headers import header_requests
+from chainloom.plans.ranges import REQUEST_KEY, log_payload, normalize_requests
+from chainloom.plans.resume import chain_head
+from chainloom.sources.answers import OK, TOO_MANY_REQUESTS, read_log_answers
+from chainloom.sources.inputs import read_table
+from chainloom.sources.schemas import INT, LOG_RESPONSES, TEXT, TIME, schema
+
+# Sends one JSON-RPC payload. Returns the HTTP status and the body, or None for what never came.
+Transport = Callable[[str], tuple[int | None, str | None]]
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How hard a node may be pressed.
+
+    `interval` is the number of seconds between calls, over all connections together. `backoff`
+    is the pause after a refusal for too many requests, and before failed requests are sent
+    again. `attempts` is how often one run sends a request before leaving it to the next run.
+    """
+
+    interval: float = 0.1
+    backoff: float = 2.0
+    attempts: int = 8
+
+
+# A recording needs no pauses, and has given all it has after one retry.
+REPLAY_PACE = Pace(interval=0.0, backoff=0.0, attempts=2)
+
+
+class Node(Protocol):
+    """Answers tables of requests. `retry` says that the requests have failed before."""
+
+    def head(self, pace: Pace) -> int | None:
+        """The newest block."""
+
+    def log_answers(self, requests: DataFrame, pace: Pace, retry: bool) -> DataFrame:
+        """Each log request with exactly one answer, in the layout of `log_responses`."""
+
+    def header_answers(self, blocks: DataFrame, pace: Pace, retry: bool) -> DataFrame:
+        """Answers about the given block numbers, in the layout of `header_responses`."""
+
+
+@dataclass(frozen=True)
+class HttpTransport:
+    """Posts to an endpoint. The URL is kept out of messages, since it often holds an API key."""
+
+    url: str = field(repr=False)
+    timeout: float = 30.0
+
+    def __call__(self, payload: str) -> tuple[int | None, str | None]:
+        request = Request(self.url, payload.encode(), {"Content-Type": "application/json"})
+        try:
+            with urlopen(request, timeout=self.timeout) as response:
+                return response.status, response.read().decode(errors="replace")
+        except HTTPError as refusal:
+            return refusal.code, None
+        except (OSError, HTTPException):
+            return None, None
+
+
+@dataclass(frozen=True)
+class LiveNode:
+    """Calls a node from the executors, over `connections` tasks that share the allowed pace."""
+
+    transport: Transport
+    connections: int = 4
+
+    def head(self, pace: Pace) -> int:
+        payload = json.dumps({"jsonrpc": "2.0", "id": 1, "method": "eth_blockNumber", "params": []})
+        for _ in range(pace.attempts):
+            status, body = self.transport(payload)
+            if status == OK and (head := json.loads(body).get("result")):
+                return int(head, 16)
+            time.sleep(pace.backoff)
+        raise ConnectionError("The node did not report its newest block.")
+
+    def log_answers(self, requests: DataFrame, pace: Pace, retry: bool) -> DataFrame:
+        return self._send(requests.withColumn("payload", log_payload()), pace)
+
+    def header_answers(self, blocks: DataFrame, pace: Pace, retry: bool) -> DataFrame:
+        return self._send(header_requests(blocks).select("payload"), pace)
+
+    def _send(self, requests: DataFrame, pace: Pace) -> DataFrame:
+        transport, interval = self.transport, pace.interval * self.connections
+        answers = requests.repartition(self.connections, "payload").mapInArrow(
+            lambda batches: paced_calls(batches, transport, interval, pace.backoff),
+            schema(requests.schema, received_at=TIME, http_status=INT, body=TEXT),
+        )
+        return answers.withColumn("response_id", F.xxhash64("payload", "received_at")).drop("payload")
+
+
+def paced_calls(
+    batches: Iterator[pa.RecordBatch], transport: Transport, interval: float, backoff: float
+) -> Iterator[pa.RecordBatch]:
+    """Send each row's `payload` in turn. Rows leave one by one, since a body can be megabytes."""
+    next_call = time.monotonic()
+    for batch in batches:
+        for row, payload in enumerate(batch["payload"].to_pylist()):
+            time.sleep(max(0.0, next_call - time.monotonic()))
+            next_call = time.monotonic() + interval
+            status, body = transport(payload)
+            if status == TOO_MANY_REQUESTS:
+                next_call = max(next_call, time.monotonic() + backoff)
+            yield (
+                batch.slice(row, 1)
+                .append_column("received_at", pa.array([datetime.now(timezone.utc)]))
+                .append_column("http_status", pa.array([status], pa.int32()))
+                .append_column("body", pa.array([body], pa.string()))
+            )
+
+
+@dataclass(frozen=True)
+class RecordedNode:
+    """Plays recorded answers back by joining them with the requests.
+
+    A request first gets its earliest answer. A retry gets the answer that ended the recorded
+    retries: the earliest good one, or the old failure if there never was one.
+    """
+
+    log_responses: DataFrame
+    header_responses: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> RecordedNode:
+        """The node whose answers a data folder has on record."""
+        return cls(*(read_table(spark, data_dir, name) for name in ("log_responses", "header_responses")))
+
+    def requests(self) -> DataFrame:
+        """The log requests that were recorded, once per attempt."""
+        return self.log_responses.select(*REQUEST_KEY)
+
+    def head(self, pace: Pace) -> int | None:
+        return chain_head(block_times(self.header_responses)).first()[0]
+
+    def log_answers(self, requests: DataFrame, pace: Pace, retry: bool) -> DataFrame:
+        recorded, order = normalize_requests(self.log_responses), ["response_id"]
+        if retry:
+            recorded = read_log_answers(recorded.join(requests, REQUEST_KEY, "left_semi")).drop("items")
+            order = [F.col("failure").isNotNull(), *order]
+        answers = lowest_per_key(recorded, REQUEST_KEY, order)
+        return requests.join(answers, REQUEST_KEY, "left").select(*LOG_RESPONSES.names)
+
+    def header_answers(self, blocks: DataFrame, pace: Pace, retry: bool) -> DataFrame:
+        # Header recordings do not say what was asked, so the first call hands over all of them.
+        return self.header_responses.where(F.lit(not retry))
