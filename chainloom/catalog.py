@@ -1,22 +1,36 @@
-"""All jobs by name. A job takes a session and a data folder, and returns a DataFrame."""
+"""Everything that can be run, by name."""
 
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+import chainloom
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all modules whose name ends in `jobs`."""
-    paths = sorted(Path(__file__).parent.glob("*/*jobs.py"))
-    modules = [import_module(f"chainloom.{path.parent.name}.{path.stem}") for path in paths]
+    """The functions of a session and a data folder, from all modules whose name ends in `jobs`."""
+    modules = pkgutil.walk_packages(chainloom.__path__, "chainloom.")
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        if module.name.endswith("jobs")
+        for name, function in _public_functions(module.name).items()
+    }
+
+
+def commands() -> dict[str, Callable]:
+    """The functions that operate a lasting store."""
+    return _public_functions("chainloom.commands")
+
+
+def _public_functions(module: str) -> dict[str, Callable]:
+    return {
+        name: function
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
     }

@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from chainloom.dashboard import panels
 from chainloom.dashboard.publishing import publish_panels, read_panels
 from chainloom.decoding.headers import read_landed
-from chainloom.defaults import CHAIN, EXCHANGE, PAIR, REPORT_DAY, SPOT_CHECK_BLOCK, TOKEN, TOKEN_DECIMALS
+from chainloom.defaults import (
+    CHAIN,
+    EXCHANGE,
+    PAIR,
+    REPORT_DAY,
+    SPOT_CHECK_BLOCK,
+    TOKEN,
+    TOKEN_DECIMALS,
+)
 from chainloom.functions.amounts import USD_TOTAL
 from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.ingest.feeds import token_feed
 from chainloom.ingest.loads import load_new_logs
-from chainloom.sources.inputs import read_table
-from chainloom.sources.store import BLOCK_CACHE, LEDGER, TRANSFERS, Store, with_checked_amounts
+from chainloom.sources.inputs import read_table, seeded_store
+from chainloom.sources.store import BLOCK_CACHE, LEDGER, TRANSFERS, with_checked_amounts
 from chainloom.workspace import fresh_folder
 
 
@@ -109,7 +117,8 @@ def top_named_traders(
     k: int = 20,
 ) -> DataFrame:
     """A pair's largest named traders over the trailing week."""
-    trades, names = read_table(spark, data_dir, "dex_trades"), read_table(spark, data_dir, "name_labels")
+    trades = read_table(spark, data_dir, "dex_trades")
+    names = read_table(spark, data_dir, "name_labels")
     return with_hex_text(panels.top_named_traders(trades, names, pair, today, trailing_days, k))
 
 
@@ -151,7 +160,9 @@ def dashboard_refresh(
         total = F.sum(measure).cast(USD_TOTAL).alias("total")
         return panel.select(F.lit(name).alias("panel"), F.count("*").alias("row_count"), total)
 
-    return reduce(DataFrame.unionByName, [summary(*panel) for panel in read_panels(spark, folder).items()])
+    return reduce(
+        DataFrame.unionByName, [summary(*panel) for panel in read_panels(spark, folder).items()]
+    )
 
 
 def dashboard_from_store(
@@ -162,6 +173,8 @@ def dashboard_from_store(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Load a token's new transfers, then compute its daily figures from the store itself."""
-    store = Store.at(spark, store_dir).seed(data_dir, [TRANSFERS, BLOCK_CACHE, LEDGER])
+    store = seeded_store(spark, data_dir, [TRANSFERS, BLOCK_CACHE, LEDGER], store_dir)
     load_new_logs(store, token_feed(token, decimals), *read_landed(spark, data_dir))
-    return panels.daily_figures(with_checked_amounts(store.read(TRANSFERS), TRANSFERS), token, CHAIN)
+    return panels.daily_figures(
+        with_checked_amounts(store.read(TRANSFERS), TRANSFERS), token, CHAIN
+    )

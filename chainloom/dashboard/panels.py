@@ -46,10 +46,14 @@ def daily_volume(
 def sender_totals(transfers: DataFrame, token: str, chain: str, since: date) -> DataFrame:
     """Each sender's `total_sent` and `tx_count`, which counts transfers and not transactions."""
     selected = transfers.where(of_token(token, chain) & since_day(since))
-    return count_sum_by_key(selected, [F.col("from_address").alias("sender")], "amount_raw", "total_sent")
+    return count_sum_by_key(
+        selected, [F.col("from_address").alias("sender")], "amount_raw", "total_sent"
+    )
 
 
-def top_senders(transfers: DataFrame, token: str, chain: str, since: date, k: int = 20) -> DataFrame:
+def top_senders(
+    transfers: DataFrame, token: str, chain: str, since: date, k: int = 20
+) -> DataFrame:
     """A token's largest senders."""
     return top_k(sender_totals(transfers, token, chain, since), "total_sent", ["sender"], k)
 
@@ -67,7 +71,9 @@ def daily_active_senders(
 ) -> DataFrame:
     """A token's distinct senders on each of its latest days, over all chains."""
     selected = transfers.where(of_token(token) & since_month(first_month))
-    return latest_days(count_distinct_by_day(selected, "from_address", "daily_active_senders"), days)
+    return latest_days(
+        count_distinct_by_day(selected, "from_address", "daily_active_senders"), days
+    )
 
 
 def daily_new_senders(
@@ -91,7 +97,9 @@ def daily_pair_volume(
     days: int = SHOWN_DAYS,
 ) -> DataFrame:
     """A pair's USD volume on one exchange, for today and the trailing days before it."""
-    selected = trades.where(of_pair(pair) & on_venue(chain, exchange) & trailing(today, trailing_days))
+    selected = trades.where(
+        of_pair(pair) & on_venue(chain, exchange) & trailing(today, trailing_days)
+    )
     return _widen_usd(latest_days(sum_by_day(selected, "amount_usd", "volume_usd"), days))
 
 
@@ -106,7 +114,9 @@ def top_named_traders(
     """A pair's largest traders that have a name, on any chain and exchange, once per name."""
     selected = trades.where(of_pair(pair) & trailing(today, trailing_days))
     traders = count_sum_by_key(selected, ["tx_from"], "amount_usd", "volume_usd")
-    return _widen_usd(top_k(join_name_labels(traders, name_labels), "volume_usd", ["tx_from", "name"], k))
+    return _widen_usd(
+        top_k(join_name_labels(traders, name_labels), "volume_usd", ["tx_from", "name"], k)
+    )
 
 
 def block_transfers(transfers: DataFrame, token: str, chain: str, block: int) -> DataFrame:

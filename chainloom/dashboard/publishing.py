@@ -17,7 +17,8 @@ def publish_panels(spark: SparkSession, panels: Mapping[str, DataFrame], folder:
     """Write one table per panel into a new subfolder, and then point readers at it."""
     commits, refresh = Commits(spark, folder), NewFolder(spark, folder, "refresh-")
     concurrently(
-        spark, [partial(rows.write.parquet, f"{refresh.path}/{name}") for name, rows in panels.items()]
+        spark,
+        [partial(rows.write.parquet, f"{refresh.path}/{name}") for name, rows in panels.items()],
     )
     schemas = {name: rows.schema.jsonValue() for name, rows in panels.items()}
     commits.add({"refresh": refresh.name, "panels": schemas})
@@ -27,6 +28,8 @@ def read_panels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The panels of the latest complete refresh; none if there has not been one."""
     current = Commits(spark, folder).current
     return {
-        name: spark.read.schema(StructType.fromJson(columns)).parquet(f"{folder}/{current['refresh']}/{name}")
+        name: spark.read.schema(StructType.fromJson(columns)).parquet(
+            f"{folder}/{current['refresh']}/{name}"
+        )
         for name, columns in current.get("panels", {}).items()
     }

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.decoding.events import ABI_TYPE, ADDRESS_BITS, WORD_BITS
-from chainloom.decoding.logs import first_topic, whole_log
+from chainloom.decoding.logs import whole_log
 from chainloom.functions import first_failure
 from chainloom.functions.hexadecimal import (
     WORD_BYTES,
@@ -24,6 +24,7 @@ from chainloom.functions.words import complement, highest_word, word_address, wo
 from chainloom.operators.dedup import lowest_per_key
 from chainloom.operators.joins import lookup
 from chainloom.operators.projections import evaluated_once, record
+from chainloom.workspace import stage
 
 
 def event_layouts(contracts: DataFrame) -> DataFrame:
@@ -46,31 +47,32 @@ def event_layouts(contracts: DataFrame) -> DataFrame:
 
 def match_logs(logs: DataFrame, layouts: DataFrame) -> DataFrame:
     """The logs that have a layout, with their words and a `violation` that is null if they fit."""
-    keyed = logs.withColumns({"contract": address_bytes("address"), "topic": first_topic()})
-    topic_words = F.aggregate("topics", F.lit(b""), lambda head, topic: F.concat(head, hash_bytes(topic)))
-    parts = lookup(keyed, layouts, ["contract", "topic"], "inner").select(
-        whole_log(),
-        "contract",
-        "event_name",
-        "topic_count",
-        "fields",
-        evaluated_once(
-            tx_hash=hash_bytes("transaction_hash"),
-            log_index=parse_quantity("log_index"),
-            topic_words=topic_words,
-            data_words=data_bytes("data"),
-        ),
+    staged = stage(layouts, most_topics=F.max("topic_count"))
+    topics = [
+        hash_bytes(F.get("topics", index)) for index in range(staged.measures["most_topics"] or 1)
+    ]
+    parts = evaluated_once(
+        contract=address_bytes("address"),
+        tx_hash=hash_bytes("transaction_hash"),
+        log_index=parse_quantity("log_index"),
+        topic=topics[0],
+        topic_words=F.concat(*[F.coalesce(topic, F.lit(b"")) for topic in topics]),
+        data_words=data_bytes("data"),
     )
+    parsed = logs.select(whole_log(), F.size("topics").alias("topics"), parts)
+    topic_count = F.col("topic_count")
+    whole_topics = F.octet_length("topic_words") == topic_count * WORD_BYTES
     violation = first_failure(
         {
             "transaction_hash": F.isnotnull("tx_hash"),
             "log_index": F.isnotnull("log_index"),
-            "topics": F.octet_length("topic_words") == F.col("topic_count") * WORD_BYTES,
+            "topics": (F.col("topics") == topic_count) & whole_topics,
             "data": F.octet_length("words") >= (F.size("fields") + 1) * WORD_BYTES,
             "width": F.forall("fields", _in_range),
         }
     )
-    with_words = parts.withColumn("words", F.concat("topic_words", "data_words"))
+    matched = lookup(parsed, staged, ["contract", "topic"], "inner")
+    with_words = matched.select("*", evaluated_once(words=F.concat("topic_words", "data_words")))
     return with_words.withColumn("violation", violation)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-ABI_TYPE = r"^(address|uint|int)(\d{0,3})$"
+ABI_TYPE = r"^(?:address|(u?int)(\d{0,3}))$"
 ADDRESS_BITS = 160
 WORD_BITS = 256
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,10 @@ from chainloom.sources.answers import header_items
 from chainloom.sources.inputs import read_table
 from chainloom.sources.schemas import BLOCK_CACHE, LONG, TEXT, TIME, schema
 from chainloom.sources.table import TableSpec
-from chainloom.workspace import Staged
+from chainloom.workspace import Staged, stage
+
+# Gives one time per block for at least those blocks of some events that it knows.
+TimeSource = Callable[[DataFrame], DataFrame | Staged]
 
 BLOCK_TIMES = TableSpec("block_times", BLOCK_CACHE, sort_by=("block_number",))
 UNUSABLE_ANSWERS = TableSpec(
@@ -25,9 +30,14 @@ def block_times(header_answers: DataFrame) -> DataFrame:
     return latest_times(header_items(header_answers))
 
 
-def read_landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw logs of a data folder, and the block times from its header answers."""
-    times = block_times(read_table(spark, data_dir, "header_responses"))
+def known_times(header_answers: DataFrame) -> Staged:
+    """The block times, staged for use by loads, with the highest block measured as `head`."""
+    return stage(block_times(header_answers), head=F.max("block_number"))
+
+
+def read_landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Staged]:
+    """The raw logs of a data folder, and the known times from its header answers."""
+    times = known_times(read_table(spark, data_dir, "header_responses"))
     return read_table(spark, data_dir, "raw_logs"), times
 
 

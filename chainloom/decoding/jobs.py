@@ -52,7 +52,7 @@ def validate_logs(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Quarantine every transfer and swap log that cannot be stored, and name its first fault."""
     invalid = stage(invalid_logs(read_table(spark, data_dir, "raw_logs"), [TRANSFER, SWAP]))
     entries = invalid.rows.withColumnsRenamed({"event": "source", "violation": "reason"})
-    Store.at(spark, store_dir).table(QUARANTINE).insert_new(invalid.narrowed(entries))
+    Store.at(spark, store_dir).table(QUARANTINE).insert_new(entries)
     return invalid.rows.select(
         "log.batch_id", "log.transaction_hash", "log.log_index", "event", "violation"
     )
@@ -87,8 +87,7 @@ def decode_events(spark: SparkSession, data_dir: str, store_dir: str | None = No
     misfits = matched.where(F.col("violation").isNotNull()).select(
         F.lit("watched_events").alias("source"), F.col("violation").alias("reason"), "log"
     )
-    with temporary_stages():
-        Store.at(spark, store_dir).table(QUARANTINE).insert_new(stage(misfits))
+    Store.at(spark, store_dir).table(QUARANTINE).insert_new(misfits)
     return with_hex_text(described.field_values(matched))
 
 

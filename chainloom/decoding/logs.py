@@ -36,7 +36,11 @@ from chainloom.sources.store import EVENT_KEY
 def is_event(event: Event, contract: str | None = None) -> Column:
     """Raw logs of an event, from one contract or from any."""
     matches = first_topic() == hex_literal(event.topic, WORD_BYTES)
-    return matches if contract is None else (address_bytes("address") == address_literal(contract)) & matches
+    return (
+        matches
+        if contract is None
+        else (address_bytes("address") == address_literal(contract)) & matches
+    )
 
 
 def in_blocks(first_block: int, last_block: int) -> Column:
@@ -83,9 +87,15 @@ def valid_events(
 
 def invalid_logs(logs: DataFrame, events: Sequence[Event]) -> DataFrame:
     """Each `log` of the given events that fails a check, with its `event` and `violation`."""
-    name = F.coalesce(*[F.when(is_event(event), event.name) for event in events])
-    topics = max(len(event.indexed_fields) for event in events)
-    parts = _parts(logs.where(name.isNotNull()), topics, [whole_log(), name.alias("event")])
+    topics = F.array(*[hex_literal(event.topic, WORD_BYTES) for event in events])
+    name = F.get(
+        F.lit([event.name for event in events]),
+        F.array_position(topics, first_topic()).cast("int") - 1,
+    )
+    named = logs.select("*", evaluated_once(event=name)).where(F.isnotnull("event"))
+    parts = _parts(
+        named, max(len(event.indexed_fields) for event in events), [whole_log(), "event"]
+    )
     violation = F.coalesce(
         *[F.when(F.col("event") == event.name, _violation(event)) for event in events]
     )
@@ -120,7 +130,8 @@ def dedup_events(
 def _parts(logs: DataFrame, indexed_topics: int, keep: Sequence[ColumnOrName]) -> DataFrame:
     """The kept columns, followed by each log's hex text as bytes and numbers."""
     topics = {
-        f"topic{index}": hash_bytes(F.get("topics", index)) for index in range(1, indexed_topics + 1)
+        f"topic{index}": hash_bytes(F.get("topics", index))
+        for index in range(1, indexed_topics + 1)
     }
     parts = evaluated_once(
         contract=address_bytes("address"),
@@ -159,6 +170,8 @@ def _violation(event: Event) -> Column:
             "log_index": F.isnotnull("log_index"),
             "topics": all_of([topic_count, *in_range(event.indexed_fields)]),
             "data": F.octet_length("words") >= len(event.data_fields) * WORD_BYTES,
-            "width": all_of(in_range([field for field in event.data_fields if field.bits < WORD_BITS])),
+            "width": all_of(
+                in_range([field for field in event.data_fields if field.bits < WORD_BITS])
+            ),
         }
     )

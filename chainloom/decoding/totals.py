@@ -57,7 +57,13 @@ def daily_volume_from_logs(
     Totals become decimals only after the days are chosen, so only a returned total can fail
     the job by exceeding 38 digits.
     """
-    timed = attach_block_time(valid_events(logs, TRANSFER, token), times).where(filled("block_time"))
+    timed = attach_block_time(
+        valid_events(logs, TRANSFER, token), times
+    ).where(filled("block_time"))
     transfers = dedup_events(timed, TRANSFER).where(F.col("block_time") >= midnight(since))
-    daily = with_limbs(transfers).groupBy(day_bucket().alias("day")).agg(sum_limbs("limbs").alias("limbs"))
+    daily = (
+        with_limbs(transfers)
+        .groupBy(day_bucket().alias("day"))
+        .agg(sum_limbs("limbs").alias("limbs"))
+    )
     return latest_days(daily, days).select("day", limbs_to_amount("limbs").alias("volume_usdc"))

@@ -15,4 +15,8 @@ def as_column(value: ColumnOrName) -> Column:
 
 def first_failure(checks: Mapping[str, Column]) -> Column:
     """The name of the first check that is false or null; null if all of them hold."""
-    return F.coalesce(*[F.when(holds, None).otherwise(name) for name, holds in checks.items()])
+    (name, holds), *later = checks.items()
+    failure = F.when(~holds.eqNullSafe(True), name)
+    for name, holds in later:
+        failure = failure.when(~holds.eqNullSafe(True), name)
+    return failure

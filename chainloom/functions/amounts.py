@@ -97,7 +97,10 @@ def limbs_to_digits(total: ColumnOrName) -> Column:
 def limbs_to_amount(total: ColumnOrName) -> Column:
     """A result of `sum_limbs` as a decimal. The job fails if it needs over 38 digits."""
     total = as_column(total)
-    value = total[_LIMBS - 1]
-    for index in reversed(range(_LIMBS - 1)):
-        value = value * _LIMB_BASE + total[index]
-    return value.cast(AMOUNT)
+    upper = total[_LIMBS - 1]
+    for index in reversed(range(1, _LIMBS - 1)):
+        upper = upper * _LIMB_BASE + total[index]
+    upper += quotient(total[0], _LIMB_BASE)
+    # One unit moves to the lowest limb, so that the product stays below a result that just fits.
+    unit = F.sign(upper).cast("int")
+    return ((upper - unit) * _LIMB_BASE + (total[0] % _LIMB_BASE + unit * _LIMB_BASE)).cast(AMOUNT)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from chainloom.functions import ColumnOrName, as_column
 
@@ -34,12 +35,7 @@ def address_literal(text: str) -> Column:
 
 def strip_prefix(text: ColumnOrName) -> Column:
     """The text without its `0x` or `0X`, if it has one."""
-    return F.substr(text, F.when(F.substring(text, 1, 2).isin("0x", "0X"), 3).otherwise(1))
-
-
-def _fixed_bytes(text: ColumnOrName, size: int) -> Column:
-    digits = strip_prefix(text)
-    return F.when(F.octet_length(digits) == 2 * size, F.unhex(digits))
+    return F.substr(text, _prefix_length(text) + 1)
 
 
 def address_bytes(text: ColumnOrName) -> Column:
@@ -54,18 +50,21 @@ def hash_bytes(text: ColumnOrName) -> Column:
 
 def data_bytes(text: ColumnOrName) -> Column:
     """The bytes of a log's data, which must consist of whole words."""
+    whole_words = F.octet_length(text) % (2 * WORD_BYTES) == _prefix_length(text)
+    return F.when(whole_words, F.unhex(strip_prefix(text)))
+
+
+def parse_quantity(text: ColumnOrName, max_digits: int = QUANTITY_DIGITS) -> Column:
+    """A block number or index. It is always in base 16, so '100' is 256."""
     digits = strip_prefix(text)
-    return F.when(F.octet_length(digits) % (2 * WORD_BYTES) == 0, F.unhex(digits))
+    checked = F.when(F.octet_length(digits) <= max_digits, F.hex(F.unhex(digits)))
+    return F.conv(checked, 16, 10).cast("long")
 
 
-def parse_quantity(value: ColumnOrName, max_digits: int = QUANTITY_DIGITS) -> Column:
-    """A block number or index. Integers pass through; text is always base 16, so '100' is 256."""
-    value = as_column(value)
-    digits = strip_prefix(value.cast("string"))
-    well_formed = F.octet_length(digits).between(1, max_digits) & F.unhex(digits).isNotNull()
-    return F.when(F.typeof(value) != "string", value.cast("long")).when(
-        well_formed, F.conv(digits, 16, 10).cast("long")
-    )
+def as_quantity(rows: DataFrame, column: str) -> Column:
+    """Like `parse_quantity`, for a column that may hold integers already."""
+    is_text = isinstance(rows.schema[column].dataType, StringType)
+    return parse_quantity(column) if is_text else F.col(column).cast("long")
 
 
 def format_hex(value: ColumnOrName) -> Column:
@@ -77,3 +76,16 @@ def with_hex_text(rows: DataFrame) -> DataFrame:
     """Show every binary column as hex text. Do it last: bytes are half as large to shuffle."""
     binary = [name for name, kind in rows.dtypes if kind == "binary"]
     return rows.withColumns({name: format_hex(name) for name in binary})
+
+
+def _prefix_length(text: ColumnOrName) -> Column:
+    return F.when(F.substring(text, 1, 2).isin("0x", "0X"), 2).otherwise(0)
+
+
+def _fixed_bytes(text: ColumnOrName, size: int) -> Column:
+    digits = 2 * size
+    right_length = F.octet_length(text) - _prefix_length(text) == digits
+    # Slicing bytes does not have to count characters first.
+    return F.when(
+        right_length, F.unhex(F.substring(as_column(text).cast("binary"), -digits, digits))
+    )

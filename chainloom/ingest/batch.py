@@ -26,7 +26,8 @@ from chainloom.sources.store import (
     row_checks,
     to_stored_layout,
 )
-from chainloom.workspace import Staged, stage, temporary_stages
+from chainloom.sources.table import TableSpec
+from chainloom.workspace import stage, temporary_stages
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +51,9 @@ class LoadReport:
 def with_reason(events: DataFrame, feed: Feed) -> DataFrame:
     """Replace the `violation` of timed events by the `reason`, if any, not to store them."""
     checks = {UNTIMED: F.isnotnull("block_time"), **row_checks(feed.table)}
-    return events.withColumn("reason", F.coalesce("violation", first_failure(checks))).drop("violation")
+    return events.withColumn(
+        "reason", F.coalesce("violation", first_failure(checks))
+    ).drop("violation")
 
 
 def normalize(events: DataFrame, feed: Feed) -> DataFrame:
@@ -71,33 +74,33 @@ class Batch:
         staged = stage(checked, rejected=F.count("reason"))
         self.rows_rejected = staged.measures["rejected"]
         self.rows_offered = staged.count - self.rows_rejected
-        self._rejected = staged.narrowed(staged.rows.where(rejected))
+        self._rejected = staged.rows.where(rejected).withColumnRenamed("load_table", "source")
         self._accepted = staged.narrowed(staged.rows.where(~rejected).drop("log", "reason"))
 
     def write_quarantine(self) -> int:
         """Keep the rejected logs whole, with their reasons."""
-        if not self.rows_rejected:
-            return 0
-        entries = self._rejected.rows.withColumnRenamed("load_table", "source")
-        return self._store.table(QUARANTINE).insert_new(self._rejected.narrowed(entries))
+        return self._store.table(QUARANTINE).insert_new(self._rejected) if self.rows_rejected else 0
 
     def write_facts(self) -> int:
         """Add the events whose key is not stored. A stored row always wins."""
         offered = self._accepted.rows.drop("load_table")
-        facts = normalize(dedup_events(offered, self._feed.event, arrival=self._arrival), self._feed)
+        facts = normalize(
+            dedup_events(offered, self._feed.event, arrival=self._arrival), self._feed
+        )
         table = self._store.table(self._feed.table)
-        return table.insert_new(self._accepted.narrowed(facts), self._nearby(table.partitions()))
+        return table.insert_new(facts, self._accepted, self._nearby(table.partitions()))
 
     def write_block_cache(self) -> int:
         """Add the times of unseen blocks."""
-        return self._store.table(BLOCK_CACHE).insert_new(self._distinct(*BLOCK_CACHE.schema.names))
+        return self._write_blocks(BLOCK_CACHE)
 
     def write_ledger(self) -> int:
         """Record all blocks of the batch, also those whose facts an earlier attempt wrote."""
-        return self._store.table(LEDGER).insert_new(self._distinct(*LEDGER.key))
+        return self._write_blocks(LEDGER)
 
-    def _distinct(self, *columns: str) -> Staged:
-        return self._accepted.narrowed(self._accepted.rows.select(*columns).distinct())
+    def _write_blocks(self, spec: TableSpec) -> int:
+        blocks = self._accepted.rows.select(*spec.schema.names).distinct()
+        return self._store.table(spec).insert_new(blocks, self._accepted)
 
     def _nearby(self, months: list[str]) -> list[str]:
         """Those of the stored months in which the store wants keys to be looked for."""

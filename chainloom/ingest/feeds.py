@@ -28,7 +28,7 @@ class Feed(Protocol):
     table: TableSpec
 
     def parse(self, logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Its logs, parsed: every fact column but the time, the `load_table` and the whole `log`."""
+        """Its logs with all fact columns but the time, their `load_table` and the whole `log`."""
 
     def with_last_block(self, events: DataFrame, ledger: DataFrame) -> DataFrame:
         """Add to parsed events the `last_block` of their ledger; null if it is empty."""
@@ -78,16 +78,17 @@ def token_feed(
     token: str = TOKEN,
     decimals: int = TOKEN_DECIMALS,
     chain: str = CHAIN,
-    ledger_name: str = TRANSFERS.name,
+    ledger_name: str | None = None,
 ) -> ContractFeed:
-    """The transfers of one token. Give each token of a store a ledger name of its own."""
+    """The transfers of one token."""
+    ledger_name = ledger_name or _ledger_name(TRANSFERS, token, TOKEN)
     constants = {"blockchain": chain, "amount_decimals": decimals}
     return ContractFeed(TRANSFER, TRANSFERS, token, ledger_name, constants)
 
 
-def pool_feed(pool: str = POOL, ledger_name: str = SWAPS.name) -> ContractFeed:
-    """The swaps of one pool. Give each pool of a store a ledger name of its own."""
-    return ContractFeed(SWAP, SWAPS, pool, ledger_name)
+def pool_feed(pool: str = POOL, ledger_name: str | None = None) -> ContractFeed:
+    """The swaps of one pool."""
+    return ContractFeed(SWAP, SWAPS, pool, ledger_name or _ledger_name(SWAPS, pool, POOL))
 
 
 def watched_tokens_feed(watched: DataFrame, chain: str = CHAIN) -> WatchListFeed:
@@ -110,5 +111,11 @@ def watched_pools_feed(watched: DataFrame, ledger_name: str | None = None) -> Wa
     return WatchListFeed(SWAP, SWAPS, stage(pools))
 
 
+def _ledger_name(table: TableSpec, contract: str, default_contract: str) -> str:
+    """The default contract's ledger is named after its table; no other inherits that position."""
+    address = "0x" + contract.lower().removeprefix("0x")
+    return table.name if address == default_contract else f"{table.name}-{address}"
+
+
 def _own_ledger(table: TableSpec) -> Column:
-    return F.concat(F.lit(f"{table.name}:"), format_hex("address"))
+    return F.concat(F.lit(f"{table.name}-"), format_hex("address"))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.decoding.headers import attach_block_time, latest_times
+from chainloom.decoding.headers import TimeSource, attach_block_time, latest_times
 from chainloom.functions.hexadecimal import (
     WORD_BYTES,
     address_bytes,
@@ -24,7 +24,8 @@ from chainloom.functions.hexadecimal import (
 )
 from chainloom.ingest.batch import LoadReport, write_batch
 from chainloom.ingest.feeds import ContractFeed
-from chainloom.plans.headers import uncached_blocks
+from chainloom.operators.joins import matching, new_rows_only
+from chainloom.plans.headers import distinct_blocks
 from chainloom.plans.ranges import BLOCKS_PER_REQUEST, REQUEST_KEY, log_requests, normalize_requests
 from chainloom.plans.resume import catch_up_start
 from chainloom.sources.answers import answered_logs, header_items, read_log_answers
@@ -32,7 +33,7 @@ from chainloom.sources.node import Node, Pace
 from chainloom.sources.schemas import INT, RAW_LOGS, schema
 from chainloom.sources.store import BLOCK_CACHE, FAILED_REQUESTS, LEDGER, Store
 from chainloom.sources.table import TableSpec
-from chainloom.workspace import stage, temporary_stages
+from chainloom.workspace import Staged, stage, temporary_stages
 
 # Raw logs whose delivery is the answer that they came in, with their position in it.
 LANDED_LOGS = TableSpec("landed_logs", schema(RAW_LOGS, position=INT), key=("batch_id", "position"))
@@ -68,14 +69,25 @@ def fetch_block_times(node: Node, blocks: DataFrame, pace: Pace) -> DataFrame:
     return _with_retries(ask, blocks, pace).rows
 
 
+def times_from_node(store: Store, node: Node, pace: Pace) -> TimeSource:
+    """Takes times from the block cache, and asks the node only for the blocks that it lacks."""
+
+    def times(events: DataFrame) -> Staged:
+        blocks = stage(distinct_blocks(events))
+        cached = matching(store.read(BLOCK_CACHE), blocks, BLOCK_CACHE.key)
+        unknown = new_rows_only(blocks.rows, cached, BLOCK_CACHE.key)
+        return blocks.narrowed(cached.unionByName(fetch_block_times(node, unknown, pace)))
+
+    return times
+
+
+@temporary_stages()
 def land_logs(store: Store, node: Node, requests: DataFrame, pace: Pace) -> int:
-    """Add the logs of the requests, and of those that failed before, to the landing table."""
+    """Land the logs of the requests, and of those that failed before, and return their number."""
     backlog = store.table(FAILED_REQUESTS)
-    with temporary_stages():
-        fetched = fetch_logs(node, requests.unionByName(backlog.read().drop("failure")), pace)
-        landed = store.table(LANDED_LOGS)
-        count = landed.append(fetched.rows.join(landed.read(), list(LANDED_LOGS.key), "left_anti"))
-        backlog.replace(fetched.failed)
+    fetched = fetch_logs(node, requests.unionByName(backlog.read().drop("failure")), pace)
+    count = store.table(LANDED_LOGS).insert_new(fetched.rows)
+    backlog.replace(fetched.failed)
     return count
 
 
@@ -90,14 +102,14 @@ def load_from_node(
     its logs are stored.
     """
     backlog = store.table(FAILED_REQUESTS)
-    earlier, had_failures = backlog.read(), bool(backlog.paths())
-    retried = earlier.where(_asks_for(feed)).select(*REQUEST_KEY)
+    had_failures = backlog.size() > 0
+    retried = backlog.read().where(_asks_for(feed)).select(*REQUEST_KEY)
     fetched = fetch_logs(node, requests.unionByName(retried), pace)
     if fetched.failures:
-        backlog.append(fetched.failed.join(earlier, REQUEST_KEY, "left_anti"))
+        backlog.insert_new(fetched.failed)
 
-    events, cache = feed.parse(fetched.rows), store.read(BLOCK_CACHE)
-    times = cache.unionByName(fetch_block_times(node, uncached_blocks(events, cache), pace))
+    events = feed.parse(fetched.rows)
+    times = times_from_node(store, node, pace)(events)
     report = write_batch(store, feed, attach_block_time(events, times))
 
     if had_failures:
@@ -125,7 +137,9 @@ def catch_up(
         raise ConnectionError("The node knows no blocks.")
     last_block = feed.last_block(store.read(LEDGER))
     start = catch_up_start(first_block if last_block is None else last_block, head, max_lookback)
-    requests = log_requests(store.spark, feed.contract, feed.event.topic, start, head, blocks_per_request)
+    requests = log_requests(
+        store.spark, feed.contract, feed.event.topic, start, head, blocks_per_request
+    )
     return load_from_node(store, feed, node, requests, pace)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql.types import ArrayType
 from chainloom.decoding.headers import attach_block_time
 from chainloom.ingest.batch import with_reason, write_batch
 from chainloom.ingest.feeds import ContractFeed
-from chainloom.operators.joins import lookup, new_rows_only
+from chainloom.operators.joins import held_keys, lookup, new_rows_only
 from chainloom.sources.schemas import LONG, TEXT, schema
 from chainloom.sources.store import EVENT_KEY, Store
 from chainloom.sources.table import TableSpec
-from chainloom.workspace import stage
+from chainloom.workspace import Staged, stage
 
 REFUSED_DELIVERIES = TableSpec(
     "refused_deliveries",
@@ -23,7 +23,7 @@ REFUSED_DELIVERIES = TableSpec(
 
 
 def load_whole_deliveries(
-    store: Store, feed: ContractFeed, logs: DataFrame, times: DataFrame
+    store: Store, feed: ContractFeed, logs: DataFrame, times: Staged
 ) -> DataFrame:
     """Load each delivery (`batch_id`) whole or not at all, and record why any was refused.
 
@@ -43,11 +43,12 @@ def load_whole_deliveries(
     )
     is_refused = F.col("rows_rejected") > 0
     refused = verdicts.narrowed(verdicts.rows.where(is_refused))
-    store.table(REFUSED_DELIVERIES).insert_new(refused)
+    store.table(REFUSED_DELIVERIES).insert_new(refused.rows)
 
     accepted = lookup(events, refused, ["batch_id"], "left_anti")
     firsts = stage(accepted.groupBy(*EVENT_KEY).agg(F.min("batch_id").alias("batch_id")))
-    inserted = new_rows_only(firsts, store.read(feed.table), EVENT_KEY).groupBy("batch_id").count()
+    held = held_keys(store.read(feed.table), firsts, EVENT_KEY)
+    inserted = new_rows_only(firsts.rows, held, EVENT_KEY).groupBy("batch_id").count()
     write_batch(store, feed, accepted, arrival="batch_id")
 
     return verdicts.rows.join(inserted, "batch_id", "left").select(

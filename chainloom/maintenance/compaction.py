@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainloom.functions.amounts import AMOUNT
-from chainloom.sources.files import Folder
 from chainloom.sources.table import Table
 
 TARGET_FILE_BYTES = 256 * 1024**2
@@ -28,8 +27,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     spec, rewritten = table.spec, 0
     for partitions in [[value] for value in table.partitions()] if spec.partition_by else [None]:
         rows = table.read(partitions)
-        size = sum(Folder(table.spark, path).size() for path in table.paths(partitions))
-        files = math.ceil(size / target_file_bytes)
+        files = math.ceil(table.size(partitions) / target_file_bytes)
         if files < len(rows.inputFiles()):
             order = [*spec.sort_by, *spec.key] or rows.columns
             verify = partial(_require_same_rows, rows)

@@ -12,7 +12,7 @@ from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.maintenance import monthly, repair, summaries
 from chainloom.operators.filters import of_token
 from chainloom.session import concurrently
-from chainloom.sources.inputs import read_table, table_path
+from chainloom.sources.inputs import read_table, seeded_store, table_path
 from chainloom.sources.store import TRANSFERS, Store
 from chainloom.sources.table import TableSpec
 
@@ -26,7 +26,7 @@ def repair_transfers(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Merge the provider's transfers into the store, and return what was changed."""
-    store = Store.at(spark, store_dir).seed(data_dir, [TRANSFERS])
+    store = seeded_store(spark, data_dir, [TRANSFERS], store_dir)
     provided = read_table(spark, data_dir, "token_transfers")
     return with_hex_text(repair.repair_transfers(store, provided, token, chain, decimals))
 

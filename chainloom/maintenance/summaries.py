@@ -32,7 +32,11 @@ COUNTED_TRANSFERS = TableSpec(
         tx_hash=BYTES,
         log_index=LONG,
         version=schema(
-            loaded_at=TIME, block_time=TIME, token_address=BYTES, from_address=BYTES, amount_raw=AMOUNT
+            loaded_at=TIME,
+            block_time=TIME,
+            token_address=BYTES,
+            from_address=BYTES,
+            amount_raw=AMOUNT,
         ),
         weight=INT,
         day=DATE,
@@ -67,7 +71,9 @@ def monthly_deliveries(transfers: DataFrame) -> Iterator[DataFrame]:
     """The rows of each UTC month of `loaded_at`, oldest first."""
     months = transfers.select(month_bucket("loaded_at").alias("start")).distinct()
     for start, end in sorted(months.select("start", F.add_months("start", 1)).collect()):
-        yield transfers.where((F.col("loaded_at") >= midnight(start)) & (F.col("loaded_at") < midnight(end)))
+        yield transfers.where(
+            (F.col("loaded_at") >= midnight(start)) & (F.col("loaded_at") < midnight(end))
+        )
 
 
 @temporary_stages()
@@ -81,9 +87,11 @@ def upsert_token_stats(store: Store, delivery: DataFrame) -> None:
     counted = store.table(COUNTED_TRANSFERS)
     version = F.struct(*COUNTED_TRANSFERS.schema["version"].dataType.names)
     offered = delivery.where(filled("token_address", "log_index")).withColumn("version", version)
-    changes = changed_values(counted.read(), offered, _EVENT, "version", F.max)
-    corrections = as_corrections(changes, "version").withColumn("day", day_bucket("version.block_time"))
-    entries = stage(with_month(corrections)).rows
+    changes = changed_values(counted.read(), offered, _EVENT, "version", lowest_wins=False)
+    corrections = as_corrections(changes, "version").withColumn(
+        "day", day_bucket("version.block_time")
+    )
+    entries = with_month(corrections)
     days = touched_days(entries)
     history = read_days(counted, days).unionByName(entries)
     replace_days(store.table(DAILY_TOKEN_STATS), _token_stats(history), days)
@@ -104,7 +112,9 @@ def upsert_first_seen(store: Store, delivery: DataFrame) -> None:
     )
     last_day = F.greatest("last_day", "old.last_day")
     new = record(
-        first_day=F.least("first_day", "old.first_day"), last_day=last_day, month=F.trunc(last_day, "month")
+        first_day=F.least("first_day", "old.first_day"),
+        last_day=last_day,
+        month=F.trunc(last_day, "month"),
     )
     changed = offered.rows.join(held, "sender", "left").select("sender", "old", new.alias("new"))
     months = months_of("old.month", "new.month")
@@ -117,7 +127,8 @@ def upsert_first_seen(store: Store, delivery: DataFrame) -> None:
 def _token_stats(history: DataFrame) -> DataFrame:
     """The daily figures of the versions whose weights do not cancel out."""
     weight, amount = F.col("weight"), F.col("version.amount_raw")
-    per_sender = history.groupBy("blockchain", "version.token_address", "day", "version.from_address").agg(
+    sender_day = ["blockchain", "version.token_address", "day", "version.from_address"]
+    per_sender = history.groupBy(*sender_day).agg(
         F.sum(weight).alias("transfers"),
         F.sum(F.when(amount.isNotNull(), weight)).alias("amounts"),
         F.sum(amount * weight).alias("volume"),

@@ -19,7 +19,9 @@ def score_contracts(profiles: DataFrame, owner_labels: DataFrame, folder: str) -
     Only the `train` split is learned from. The model is saved in `folder` with a report that
     compares it, on the `test` split, with ranking addresses by their share of incoming rows.
     """
-    labels = owner_labels.groupBy("address").agg(F.bool_or(F.isnotnull("contract_name")).alias("is_contract"))
+    labels = owner_labels.groupBy("address").agg(
+        F.bool_or(F.isnotnull("contract_name")).alias("is_contract")
+    )
     last_byte = F.conv(F.hex(F.substring("address", -1, 1)), 16, 10).cast("int")
     split = (
         F.when(F.isnull("is_contract"), "unlabelled")
@@ -32,7 +34,9 @@ def score_contracts(profiles: DataFrame, owner_labels: DataFrame, folder: str) -
         "incoming_share": F.col("received") / rows,
         "counterparty_share": F.col("counterparties") / rows,
     }
-    addresses = stage(profiles.join(labels, "address", "left").withColumns({"split": split, **features})).rows
+    addresses = stage(
+        profiles.join(labels, "address", "left").withColumns({"split": split, **features})
+    ).rows
     train(addresses.where(F.col("split") == "train"), list(features), "is_contract", folder)
     scored = with_score(addresses, folder)
     held_out = scored.where(F.col("split") == "test")

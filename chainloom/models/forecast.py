@@ -35,18 +35,24 @@ def forecast_week(transfers: DataFrame, start: date, folder: str) -> DataFrame:
     with that of averaging the same weekday over the four weeks before.
     """
     offset, count = F.col("offset"), F.col("transfers")
-    daily = stage(daily_transfer_counts(transfers).withColumn("offset", F.datediff("day", F.lit(start)))).rows
+    daily = stage(
+        daily_transfer_counts(transfers).withColumn("offset", F.datediff("day", F.lit(start)))
+    ).rows
     in_history = offset.between(-_HISTORY_DAYS, -1)
     totals = dict(daily.where(in_history).groupBy(offset).agg(F.sum(count)).collect())
     recent_total = sum(total * 0.5 ** (-day / _HALF_LIFE_DAYS) for day, total in totals.items())
     recent = sum_or_zero(F.when(in_history, count * F.pow(0.5, -offset / _HALF_LIFE_DAYS)))
 
     def outlook(ahead: int, total: float):
-        same_weekday = offset.isin([ahead - _WEEK * weeks for weeks in range(1, _BASELINE_WEEKS + 1)])
+        same_weekday = offset.isin(
+            [ahead - _WEEK * weeks for weeks in range(1, _BASELINE_WEEKS + 1)]
+        )
         return record(
             day=F.date_add(F.lit(start), ahead),
             actual=sum_or_zero(F.when(offset == ahead, count)),
-            forecast=F.greatest(recent * (total / (recent_total or 1.0)) - _MEDIAN_OFFSET, F.lit(0.0)),
+            forecast=F.greatest(
+                recent * (total / (recent_total or 1.0)) - _MEDIAN_OFFSET, F.lit(0.0)
+            ),
             baseline=sum_or_zero(F.when(same_weekday, count)) / _BASELINE_WEEKS,
         )
 
@@ -57,7 +63,10 @@ def forecast_week(transfers: DataFrame, start: date, folder: str) -> DataFrame:
         .where(F.col("first") < 0)
         .select(*SERIES, F.inline("week"))
     )
-    errors = [F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "baseline")]
+    errors = [
+        F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error")
+        for name in ("forecast", "baseline")
+    ]
     write_report(transfers.sparkSession, folder, forecasts.agg(*errors).first().asDict())
     return forecasts.drop("baseline")
 

@@ -37,23 +37,32 @@ def contract_classifier(
     spark: SparkSession, data_dir: str, chain: str = CHAIN, model_dir: str | None = None
 ) -> DataFrame:
     """The learned chance that each address is a contract and not a plain wallet."""
-    profiles = address_profiles(read_table(spark, data_dir, "token_transfers").where(on_chain(chain)))
+    profiles = address_profiles(
+        read_table(spark, data_dir, "token_transfers").where(on_chain(chain))
+    )
     labels = read_table(spark, data_dir, "owner_labels").where(on_chain(chain))
-    return with_hex_text(score_contracts(profiles, labels, model_dir or fresh_folder(spark, "model")))
+    return with_hex_text(
+        score_contracts(profiles, labels, model_dir or fresh_folder(spark, "model"))
+    )
 
 
 def address_segments(
     spark: SparkSession, data_dir: str, chain: str = CHAIN, model_dir: str | None = None
 ) -> DataFrame:
     """Each address in one of five learned segments, from one-off users to hubs."""
-    profiles = address_profiles(read_table(spark, data_dir, "token_transfers").where(on_chain(chain)))
+    profiles = address_profiles(
+        read_table(spark, data_dir, "token_transfers").where(on_chain(chain))
+    )
     return with_hex_text(segment_addresses(profiles, model_dir or fresh_folder(spark, "model")))
 
 
 def activity_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 11, 24), model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2025, 11, 24),
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """A forecast of every token's daily transfers for the week from `start`, beside what happened."""
+    """Every token's forecast and actual number of transfers per day of the week from `start`."""
     transfers = read_table(spark, data_dir, "token_transfers")
     return with_hex_text(forecast_week(transfers, start, model_dir or fresh_folder(spark, "model")))
 

@@ -20,9 +20,6 @@ _PARTS_OF_DAY = 6
 # Keeps a sender who always pays the same from making a slightly other amount look extreme.
 _MIN_VARIANCE = 0.01
 
-_MARKET = ["blockchain", "asset"]
-_SENDER = [*_MARKET, "sender"]
-_PAIR = [*_SENDER, "payee"]
 _SHOWN = (
     "blockchain",
     "token_address",
@@ -37,13 +34,18 @@ _SHOWN = (
 
 def unusual_transfer_scores(transfers: DataFrame) -> DataFrame:
     """Every transfer with its `score`, the sum of one each for amount, hour and counterparty."""
-    # The chain's own coin and unknown addresses are null, which a join would not match.
-    keys = {"asset": "token_address", "sender": "from_address", "payee": "to_address"}
+    # Hashed keys are cheap to shuffle, and also match where a token or an address is null.
+    market = F.xxhash64("blockchain", "token_address")
+    sender = F.xxhash64(market, "from_address")
     observed = transfers.select(
         *_SHOWN,
-        *[F.coalesce(column, F.lit(b"")).alias(name) for name, column in keys.items()],
+        market.alias("market"),
+        sender.alias("sender"),
+        F.xxhash64(sender, "to_address").alias("pair"),
         F.log1p("amount_raw").alias("size"),
-        F.pmod(period_number("block_time", DAY_SECONDS // _PARTS_OF_DAY), _PARTS_OF_DAY).cast("int").alias("part"),
+        F.pmod(period_number("block_time", DAY_SECONDS // _PARTS_OF_DAY), _PARTS_OF_DAY)
+        .cast("int")
+        .alias("part"),
     )
     sums = {
         "rows": F.count("*"),
@@ -52,24 +54,30 @@ def unusual_transfer_scores(transfers: DataFrame) -> DataFrame:
         "square_sum": sum_or_zero(F.pow("size", 2)),
         **{f"part{part}": F.count_if(F.col("part") == part) for part in range(_PARTS_OF_DAY)},
     }
-    pairs = stage(observed.groupBy(*_PAIR).agg(*[total.alias(name) for name, total in sums.items()]))
+    pairs = stage(
+        observed.groupBy("market", "sender", "pair").agg(
+            *[total.alias(name) for name, total in sums.items()]
+        )
+    )
     paid_once = F.col("rows") == 1
-    senders = pairs.rows.groupBy(*_SENDER).agg(
+    senders = pairs.rows.groupBy("market", "sender").agg(
         F.count_if(paid_once).alias("one_off_payees"), *[F.sum(name).alias(name) for name in sums]
     )
-    markets = pairs.rows.groupBy(*_MARKET).agg(
+    markets = pairs.rows.groupBy("market").agg(
         F.try_divide(F.sum("size_sum"), F.sum("sizes")).alias("market_size"),
         F.try_divide(F.sum("square_sum"), F.sum("sizes")).alias("market_square"),
     )
-    habits = lookup(senders, pairs.refined(markets), _MARKET)
-    one_offs = pairs.narrowed(pairs.rows.where(paid_once).select(*_PAIR, F.lit(True).alias("is_one_off")))
+    habits = lookup(senders, pairs.refined(markets), ["market"])
+    one_offs = pairs.narrowed(
+        pairs.rows.where(paid_once).select("pair", F.lit(True).alias("is_one_off"))
+    )
 
     parts = {
         "amount_score": _amount_surprise(),
         "hour_score": _hour_surprise(),
         "counterparty_score": _counterparty_surprise(),
     }
-    judged = lookup(lookup(observed, one_offs, _PAIR), habits, _SENDER).withColumns(parts)
+    judged = lookup(lookup(observed, one_offs, ["pair"]), habits, ["sender"]).withColumns(parts)
     return judged.select(*_SHOWN, *parts, sum(map(F.col, parts)).alias("score"))
 
 
@@ -78,7 +86,9 @@ def _amount_surprise() -> Column:
     size, weight = F.col("size"), F.col("sizes") - 1 + _PRIOR
     mean = (F.col("size_sum") - size + _PRIOR * F.col("market_size")) / weight
     square = (F.col("square_sum") - size**2 + _PRIOR * F.col("market_square")) / weight
-    return F.zeroifnull((size - mean) ** 2 / (2 * F.greatest(square - mean**2, F.lit(_MIN_VARIANCE))))
+    return F.zeroifnull(
+        (size - mean) ** 2 / (2 * F.greatest(square - mean**2, F.lit(_MIN_VARIANCE)))
+    )
 
 
 def _hour_surprise() -> Column:
@@ -89,4 +99,6 @@ def _hour_surprise() -> Column:
 
 def _counterparty_surprise() -> Column:
     """For a payee who is paid only once, how rarely the sender has such payees (Good-Turing)."""
-    return F.when(F.col("is_one_off"), F.log(F.col("rows") / F.col("one_off_payees"))).otherwise(0.0)
+    return F.when(
+        F.col("is_one_off"), F.log(F.col("rows") / F.col("one_off_payees"))
+    ).otherwise(0.0)

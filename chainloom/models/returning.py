@@ -14,7 +14,13 @@ from chainloom.operators.filters import filled
 from chainloom.workspace import stage
 
 _RECENT_DAYS = (7, 28)
-_FEATURES = ("idle", "age", "transfers", "active_days", *[f"active_in_{days}" for days in _RECENT_DAYS])
+_FEATURES = (
+    "idle",
+    "age",
+    "transfers",
+    "active_days",
+    *[f"active_in_{days}" for days in _RECENT_DAYS],
+)
 
 
 def score_returning_senders(
@@ -61,7 +67,10 @@ def _examples(transfers: DataFrame, cutoffs: Sequence[date], horizon_days: int)
         .groupBy("sender", "cutoff")
         .agg(
             F.bool_or(days_before.between(1 - horizon_days, 0)).alias("returned"),
-            *[F.log1p(measure).alias(name) for name, measure in zip(_FEATURES, measures, strict=True)],
+            *[
+                F.log1p(measure).alias(name)
+                for name, measure in zip(_FEATURES, measures, strict=True)
+            ],
         )
         .where(filled("idle"))
     )

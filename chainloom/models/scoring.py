@@ -20,6 +20,9 @@ logger = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
 
+# Further digits only reflect the order in which training summed its examples.
+_SCORE_DIGITS = 8
+
 
 def train(examples: DataFrame, features: Sequence[str], outcome: str, folder: str) -> None:
     """Fit a logistic regression and save it in a new folder. Without examples, save nothing."""
@@ -39,7 +42,8 @@ def with_score(rows: DataFrame, folder: str) -> DataFrame:
     if not Folder(rows.sparkSession, folder).has("model"):
         return rows.withColumn("score", F.lit(0.5))
     scored = PipelineModel.load(f"{folder}/model").transform(rows)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    chance = vector_to_array(F.col("probability"))[1]
+    return scored.select(*rows.columns, F.round(chance, _SCORE_DIGITS).alias("score"))
 
 
 def area_under_curve(rows: DataFrame, score: str, outcome: str) -> float | None:

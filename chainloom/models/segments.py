@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -23,21 +25,27 @@ def segment_addresses(profiles: DataFrame, folder: str, segments: int = 5) -> Da
     point = array_to_vector(F.array(*map(F.log1p, PROFILE_COUNTS)))
     addresses = stage(profiles.select("address", *PROFILE_COUNTS)).rows
     distinct = stage(addresses.groupBy(*PROFILE_COUNTS).count())
-    if not distinct.count:
-        return addresses.select("address", F.lit(0).alias("segment"))
-
-    # The starting centres are sampled per partition, so the layout may depend on the data only.
-    points = (
-        distinct.rows.repartition(2 + distinct.count // _POINTS_PER_PARTITION, *PROFILE_COUNTS)
-        .sortWithinPartitions(*PROFILE_COUNTS)
-        .withColumn("features", point)
-    )
-    model = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=100).fit(points)
-    activity = [tuple([centre.sum(), *centre]) for centre in model.clusterCenters()]
-    segment = F.lit([sorted(activity).index(level) for level in activity])[F.col("prediction")].alias("segment")
+    points = distinct.rows.withColumn("features", point)
+    with_segment = _fit(points, distinct.count, min(segments, distinct.count))
 
     size = F.sum("count")
-    centre = [(F.sum(F.log1p(name) * F.col("count")) / size).alias(f"log_{name}") for name in PROFILE_COUNTS]
-    summary = model.transform(points).groupBy(segment).agg(size.alias("addresses"), *centre)
+    centre = [
+        (F.sum(F.log1p(name) * F.col("count")) / size).alias(f"log_{name}")
+        for name in PROFILE_COUNTS
+    ]
+    summary = with_segment(points).groupBy("segment").agg(size.alias("addresses"), *centre)
     summary.write.parquet(f"{folder}/segments")
-    return model.transform(addresses.withColumn("features", point)).select("address", segment)
+    return with_segment(addresses.withColumn("features", point)).select("address", "segment")
+
+
+def _fit(points: DataFrame, count: int, segments: int) -> Callable[[DataFrame], DataFrame]:
+    """Learn the segments, and return a function that adds them to rows with `features`."""
+    if segments < 2:
+        return lambda rows: rows.withColumn("segment", F.lit(0))
+    # The starting centres are sampled per partition, so the layout may depend on the data only.
+    laid_out = points.repartition(2 + count // _POINTS_PER_PARTITION, *PROFILE_COUNTS)
+    kmeans = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=100)
+    model = kmeans.fit(laid_out.sortWithinPartitions(*PROFILE_COUNTS))
+    activity = [(centre.sum(), *centre) for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(activity).index(level) for level in activity])
+    return lambda rows: model.transform(rows).withColumn("segment", numbers[F.col("prediction")])

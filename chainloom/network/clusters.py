@@ -16,7 +16,7 @@ from chainloom.workspace import Staged, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each linked `address` with the lowest address of its component, as `group`, and its `size`."""
+    """Each linked `address` with its component's lowest address, as `group`, and `size`."""
     links, levels = stage(undirected(edges)), []
     while links.count or not levels:
         levels.append(_merge_step(links.rows, seed=len(levels)))

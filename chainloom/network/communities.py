@@ -56,7 +56,9 @@ def _nodes(network: DataFrame) -> Staged:
     nodes = network.groupBy(F.col("source").alias("address"), F.col("source").alias("group")).agg(
         F.sum("weight").cast("double").alias("degree"), F.sum(inside).alias("inside")
     )
-    return stage(nodes, total=F.sum("degree"), inside=F.sum("inside"), squares=F.sum(F.pow("degree", 2)))
+    return stage(
+        nodes, total=F.sum("degree"), inside=F.sum("inside"), squares=F.sum(F.pow("degree", 2))
+    )
 
 
 def _modularity(nodes: Staged) -> float:
@@ -73,10 +75,14 @@ def _move(network: DataFrame, members: Staged, total: float | None, to_larger: b
     groups = members.narrowed(members.rows.select("address", "group"))
     volumes = members.narrowed(members.rows.groupBy("group").agg(F.sum("degree").alias("volume")))
     own = lookup(members.rows, volumes, ["group"]).select(
-        F.col("address").alias("source"), "degree", record(volume="volume", group="group").alias("own")
+        F.col("address").alias("source"),
+        "degree",
+        record(volume="volume", group="group").alias("own"),
     )
     ties = (
-        lookup(network.where(F.col("source") != F.col("target")), at_end(groups, "target"), ["target"])
+        lookup(
+            network.where(F.col("source") != F.col("target")), at_end(groups, "target"), ["target"]
+        )
         .select("source", F.col("target_group").alias("group"), "weight")
         .unionByName(groups.rows.toDF("source", "group").withColumn("weight", F.lit(0)))
         .groupBy("source", "group")

@@ -27,9 +27,13 @@ def final_groups(levels: Sequence[Staged]) -> DataFrame:
     for level in reversed(levels[:-1]):
         above = resolved.narrowed(resolved.rows.toDF("group", "final"))
         joined = lookup(level.rows, above, ["group"])
-        resolved = level.narrowed(joined.select("address", F.coalesce("final", "group").alias("group")))
+        resolved = level.narrowed(
+            joined.select("address", F.coalesce("final", "group").alias("group"))
+        )
     members = stage(resolved.rows)
-    groups = members.rows.groupBy("group").agg(F.min("address").alias("lowest"), F.count("*").alias("size"))
+    groups = members.rows.groupBy("group").agg(
+        F.min("address").alias("lowest"), F.count("*").alias("size")
+    )
     return lookup(members.rows, members.narrowed(groups), ["group"]).select(
         "address", F.col("lowest").alias("group"), "size"
     )

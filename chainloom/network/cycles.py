@@ -19,13 +19,18 @@ def short_cycles(edges: DataFrame) -> DataFrame:
         .agg(F.bool_or(ascends), F.bool_or(~ascends))
         .toDF(*ENDS, "forward", "backward")
     ).rows
-    mutual = pairs.where(F.col("forward") & F.col("backward")).select(F.array(*ENDS).alias("members"))
+    mutual = pairs.where(F.col("forward") & F.col("backward")).select(
+        F.array(*ENDS).alias("members")
+    )
     circles = mutual.unionByName(_triangles(_upward_partners(pairs)))
     length = F.col("length")
     return (
         circles.select(F.explode("members").alias("address"), F.size("members").alias("length"))
         .groupBy("address")
-        .agg(F.count_if(length == 2).alias("two_cycles"), F.count_if(length == 3).alias("three_cycles"))
+        .agg(
+            F.count_if(length == 2).alias("two_cycles"),
+            F.count_if(length == 3).alias("three_cycles"),
+        )
     )
 
 
@@ -35,13 +40,23 @@ def _upward_partners(pairs: DataFrame) -> Staged:
     With m pairs no such list is longer than the square root of 2m, and a hub's is the shortest.
     The lists hold hex text, which Spark intersects by hashing; bytes it would compare pairwise.
     """
-    degrees = stage(pairs.select(F.explode(F.array(*ENDS)).alias("address")).groupBy("address").count())
-    source_is_lower = record(count="source_count", address="source") < record(count="target_count", address="target")
+    degrees = stage(
+        pairs.select(F.explode(F.array(*ENDS)).alias("address")).groupBy("address").count()
+    )
+    source_is_lower = record(count="source_count", address="source") < record(
+        count="target_count", address="target"
+    )
     upward = F.when(
-        source_is_lower, record(address="source", partner="target", pays="forward", paid_by="backward")
+        source_is_lower,
+        record(address="source", partner="target", pays="forward", paid_by="backward"),
     ).otherwise(record(address="target", partner="source", pays="backward", paid_by="forward"))
-    lists = [F.collect_list(F.when(F.col(way), F.hex("partner"))).alias(way) for way in ("pays", "paid_by")]
-    return stage(lookup_ends(pairs, degrees).select(one_row_each(upward)).groupBy("address").agg(*lists))
+    lists = [
+        F.collect_list(F.when(F.col(way), F.hex("partner"))).alias(way)
+        for way in ("pays", "paid_by")
+    ]
+    return stage(
+        lookup_ends(pairs, degrees).select(one_row_each(upward)).groupBy("address").agg(*lists)
+    )
 
 
 def _triangles(partners: Staged) -> DataFrame:

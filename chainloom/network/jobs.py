@@ -30,7 +30,9 @@ def pass_through_transfers(
     spark: SparkSession, data_dir: str, token: str = TOKEN, hours: int = 24
 ) -> DataFrame:
     """Transfers whose receiver passed at least 99% of the amount on within `hours`."""
-    return with_hex_text(pass_through.pass_through_transfers(_stored(spark, data_dir, token), hours))
+    return with_hex_text(
+        pass_through.pass_through_transfers(_stored(spark, data_dir, token), hours)
+    )
 
 
 def lookalike_transfers(spark: SparkSession, data_dir: str, token: str = TOKEN) -> DataFrame:

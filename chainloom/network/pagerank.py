@@ -15,8 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.network.edges import ENDS, at_end
-from chainloom.operators.joins import SHARD, HotKeys, lookup
+from chainloom.network.edges import ENDS, lookup_ends
+from chainloom.operators.filters import filled
+from chainloom.operators.joins import SHARD, HotKeys
 from chainloom.operators.projections import one_row_each, record
 from chainloom.workspace import Staged, stage
 
@@ -26,13 +27,8 @@ _SMALL_HOPS_PER_STAGE = 4
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `address` with its `score`. Repeated edges count once, and the scores add up to 1."""
-    links = stage(edges.select(*ENDS).distinct())
-    ends = one_row_each(record(address="source", out=F.lit(1)), record(address="target", out=F.lit(0)))
-    nodes = stage(links.rows.select(ends).groupBy("address").agg(F.sum("out").alias("out")))
-    share = (damping / F.col("source_out")).alias("share")
-    shares = stage(lookup(links.rows, at_end(nodes, "source"), ["source"]).select(*ENDS, share))
-
-    walks = [nodes.rows.select("address", F.lit(1.0).alias("mass"), F.lit(0).alias("hops"))]
+    nodes, shares = _numbered(edges, damping)
+    walks = [nodes.rows.select("id", F.lit(1.0).alias("mass"), F.lit(0).alias("hops"))]
     totals = [float(nodes.count)]
     stride = _SMALL_HOPS_PER_STAGE if shares.is_small else 1
     with _joined_by_source(shares) as join:
@@ -42,33 +38,47 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             walks.append(staged.rows)
             totals += [staged.measures[str(hop)] or 0.0 for hop in hops]
 
-    weight = F.lit(_walk_weights(totals))[F.col("hops")]
-    everything = reduce(DataFrame.unionByName, walks)
-    return everything.groupBy("address").agg(F.sum(F.col("mass") * weight).alias("score"))
+    score = F.sum(F.col("mass") * F.lit(_walk_weights(totals))[F.col("hops")])
+    scores = reduce(DataFrame.unionByName, walks).groupBy("id").agg(score.alias("score"))
+    return scores.join(nodes.for_join(), "id").select("address", "score")
+
+
+def _numbered(edges: DataFrame, damping: float) -> tuple[Staged, Staged]:
+    """Each address with an `id`, which joins faster, and the `share` of it that each edge takes."""
+    links = stage(edges.select(*ENDS).distinct()).rows
+    ends = one_row_each(
+        record(address="source", out=F.lit(1)), record(address="target", out=F.lit(0))
+    )
+    degrees = links.select(ends).groupBy("address").agg(F.sum("out").alias("out"))
+    nodes = stage(degrees.withColumn("id", F.monotonically_increasing_id()))
+    shares = lookup_ends(links, nodes).select(
+        "source_id", "target_id", damping / F.col("source_out")
+    )
+    return nodes, stage(shares.toDF(*ENDS, "share"))
 
 
 @contextmanager
 def _joined_by_source(edges: Staged) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Lay the edges out once, so that no hop has to shuffle them. Hubs are split into shards."""
     if edges.is_small:
-        yield lambda nodes: nodes.join(edges.for_join().dropna(), "source")
+        # With nulls ruled out, the plan of a walk is the same wherever it is used and runs once.
+        everywhere = edges.for_join().where(filled(*ENDS))
+        yield lambda nodes: nodes.join(everywhere, "source")
         return
     hubs, key = HotKeys(edges.rows, ["source"]), ["source", SHARD]
-    laid_out = hubs.scatter(edges.rows).repartition(*key).persist()
+    laid_out = hubs.scatter(edges.rows).repartition(*key).sortWithinPartitions(*key).persist()
     try:
-        yield lambda nodes: laid_out.join(hubs.replicate(nodes).hint("shuffle_hash"), key)
+        yield lambda nodes: laid_out.join(hubs.replicate(nodes), key)
     finally:
         laid_out.unpersist()
 
 
 def _extend(walk: DataFrame, join: Callable[[DataFrame], DataFrame], hops: range) -> Staged:
     """Stage the next walks together, measuring the total of each."""
-    longer = []
+    arriving, longer = F.sum(F.col("mass") * F.col("share")).alias("mass"), []
     for hop in hops:
-        leaving = join(walk.select(F.col("address").alias("source"), "mass"))
-        walk = leaving.groupBy(F.col("target").alias("address")).agg(
-            F.sum(F.col("mass") * F.col("share")).alias("mass"), F.lit(hop).alias("hops")
-        )
+        leaving = join(walk.select(F.col("id").alias("source"), "mass"))
+        walk = leaving.groupBy(F.col("target").alias("id")).agg(arriving, F.lit(hop).alias("hops"))
         longer.append(walk)
     totals = {str(hop): F.sum(F.when(F.col("hops") == hop, F.col("mass"))) for hop in hops}
     return stage(reduce(DataFrame.unionByName, longer), **totals)
@@ -78,6 +88,6 @@ def _walk_weights(totals: Sequence[float]) -> list[float]:
     """Each iteration lengthens all walks by a hop, and starts a new one with the mass they lost."""
     nodes, weights = max(totals[0], 1.0), []
     for _ in totals:
-        kept = sum(weight * total for weight, total in zip(weights, totals[1:]))
+        kept = sum(weight * total for weight, total in zip(weights, totals[1:], strict=False))
         weights = [(1 - kept) / nodes, *weights]
     return weights

@@ -36,7 +36,9 @@ def pass_through_transfers(
     That is a later transfer by the receiver, in another transaction and at most `hours` on, of
     the same amount less at most `kept_ppm` millionths. Pages have 2^`page_bits` rows.
     """
-    moves = transfers.where((F.col("amount_raw") > 0) & (F.col("from_address") != F.col("to_address")))
+    moves = transfers.where(
+        (F.col("amount_raw") > 0) & (F.col("from_address") != F.col("to_address"))
+    )
     cells = _Cells(hours * HOUR_SECONDS, kept_ppm)
     outgoing, searches = cells.outgoing(moves), cells.searches(moves)
     sizes = outgoing.groupBy(*_CELL).count()
@@ -45,7 +47,9 @@ def pass_through_transfers(
         in_order = OrderedRows.of(lookup(outgoing, crowded, _CELL, "left_semi"), _CELL, ["out"])
         ranked = stage(in_order.sum_before("rank", F.lit(1)).rows).rows
         deep = lookup(searches, crowded, _CELL, "left_semi")
-        for shift in reversed(range(page_bits, (crowded.measures["largest"] - 1).bit_length(), page_bits)):
+        for shift in reversed(
+            range(page_bits, (crowded.measures["largest"] - 1).bit_length(), page_bits)
+        ):
             deep = _descend(deep, _branches(ranked, shift, page_bits))
         pages = ranked.select(*_CELL, "out", F.shiftright("rank", page_bits).alias("node"))
         outgoing = lookup(outgoing, crowded, _CELL, "left_anti").unionByName(pages)
@@ -104,7 +108,9 @@ class _Cells:
             F.array(period, period + 1).alias("period"),
         )
         bands = F.sequence(self._band("at_least"), self._band("at_most"))
-        return bounded.withColumn("band", F.explode(bands)).withColumn("period", F.explode("period"))
+        return bounded.withColumn("band", F.explode(bands)).withColumn(
+            "period", F.explode("period")
+        )
 
     def _band(self, amount: str) -> Column:
         return F.floor(F.log(amount) / -math.log1p(-max(self.kept_ppm, 1) / 1_000_000))
@@ -147,7 +153,9 @@ def _descend(searches: DataFrame, branches: DataFrame) -> DataFrame:
         & (F.col("smallest.amount") <= F.col("at_most"))
     )
     matches = F.greatest(*[_forwards(F.col(witness)) for witness in _WITNESSES])
-    first_sure = F.min(F.when(matches, F.col("branch"))).over(Window.partitionBy(*EVENT_KEY, *_CELL))
+    first_sure = F.min(F.when(matches, F.col("branch"))).over(
+        Window.partitionBy(*EVENT_KEY, *_CELL)
+    )
     return (
         lookup(searches, branches, _NODE, "inner")
         .where(may_match)

@@ -19,10 +19,17 @@ def lookalike_transfers(transfers: DataFrame, shown_bytes: int = 2) -> DataFrame
     paired with payees. Both go on one timeline per victim and look, which tracks the two lowest
     payees so far: one of the two differs from the lookalike.
     """
-    look = F.concat(F.substring("to_address", 1, shown_bytes), F.substring("to_address", -shown_bytes, shown_bytes))
+    look = F.concat(
+        F.substring("to_address", 1, shown_bytes),
+        F.substring("to_address", -shown_bytes, shown_bytes),
+    )
     sent = transfers.withColumns({"victim": F.col("from_address"), "look": look})
     group, amount, recipient = ["victim", "look"], F.col("amount_raw"), F.col("to_address")
-    lures = stage(sent.where(amount == 0).select(*group, "block_number", *EVENT_KEY, recipient.alias("lookalike")))
+    lures = stage(
+        sent.where(amount == 0).select(
+            *group, "block_number", *EVENT_KEY, recipient.alias("lookalike")
+        )
+    )
     lured = lures.narrowed(lures.rows.select(*group).distinct())
     paid = sent.where(amount > 0).select(*group, "block_number", recipient.alias("payee"))
     payees = (
@@ -38,4 +45,6 @@ def lookalike_transfers(transfers: DataFrame, shown_bytes: int = 2) -> DataFrame
         .min_before("second", F.when(filled("payee", "lowest"), F.greatest("payee", "lowest")))
     )
     imitated = F.coalesce(F.nullif("lowest", "lookalike"), "second").alias("imitated")
-    return tracked.rows.select(*EVENT_KEY, "victim", "lookalike", imitated).where(filled("lookalike", "imitated"))
+    return tracked.rows.select(*EVENT_KEY, "victim", "lookalike", imitated).where(
+        filled("lookalike", "imitated")
+    )

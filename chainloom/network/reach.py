@@ -31,7 +31,9 @@ def nearest_owners(edges: DataFrame, owners: DataFrame) -> DataFrame:
     owner can be reached.
     """
     links = both_ways(stage(undirected(edges)).rows)
-    seeds = owners.select("address", record(hops=F.lit(0), account_owner="account_owner").alias("label"))
+    seeds = owners.select(
+        "address", record(hops=F.lit(0), account_owner="account_owner").alias("label")
+    )
     labels = spread(
         links,
         seeds,
@@ -55,7 +57,9 @@ def earliest_arrivals(transfers: DataFrame, source: str, since: date) -> DataFra
         .toDF(*ENDS, "position")
         .where(F.col("target") != origin)
     )
-    first_payments = edges.where(F.col("source") == origin).groupBy(F.col("target").alias("address"))
+    first_payments = edges.where(F.col("source") == origin).groupBy(
+        F.col("target").alias("address")
+    )
     labels = spread(
         edges,
         first_payments.agg(F.min(position).alias("label")),
@@ -78,13 +82,17 @@ def spread(edges: DataFrame, seeds: DataFrame, offer: EdgeRule, improves: EdgeRu
         reached = F.col("target_label")
         with_targets = lookup(edges, at_end(wave, "target"), ["target"])
         closed = open_edges
-        open_edges = stage(with_targets.where(reached.isNull() | improves(reached)).select(*edges.columns))
+        open_edges = stage(
+            with_targets.where(reached.isNull() | improves(reached)).select(*edges.columns)
+        )
         if closed:
             closed.discard()
         edges = open_edges.rows
         wave = _staged_wave(_next_wave(open_edges, wave.narrowed(wave.rows.where("fresh")), offer))
         waves.append(wave.rows)
-    return reduce(DataFrame.unionByName, waves).groupBy("address").agg(F.min("label").alias("label"))
+    return (
+        reduce(DataFrame.unionByName, waves).groupBy("address").agg(F.min("label").alias("label"))
+    )
 
 
 def _staged_wave(labels: DataFrame) -> Staged:
@@ -101,7 +109,9 @@ def _next_wave(edges: Staged, frontier: Staged, offer: EdgeRule) -> DataFrame:
     from_fresh = edges.for_join().withColumn("fresh", F.lit(True))
     labels = frontier.rows
     for _ in range(_SMALL_HOPS_PER_STAGE):
-        leaving = labels.withColumnRenamed("address", "source").join(from_fresh, ["source", "fresh"], "left")
+        leaving = labels.withColumnRenamed("address", "source").join(
+            from_fresh, ["source", "fresh"], "left"
+        )
         labels = _lowest(leaving.select(one_row_each(kept, passed_on)))
     return labels
 

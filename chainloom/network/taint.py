@@ -45,12 +45,20 @@ def taint_shares(
     flagged = address_literal(source)
     flows = stage(
         transfers.where((F.col("amount_raw") > 0) & (F.col("from_address") != F.col("to_address")))
-        .groupBy("from_address", "to_address", period_number("block_time", period_seconds).alias("period"))
+        .groupBy(
+            "from_address",
+            "to_address",
+            period_number("block_time", period_seconds).alias("period"),
+        )
         .agg(F.sum("amount_raw").alias("amount_raw"))
     ).rows
-    mixes = stage(_mixes(flows).where(~F.col("address").isin(flagged, address_literal(ZERO_ADDRESS)))).rows
+    mixes = stage(
+        _mixes(flows).where(~F.col("address").isin(flagged, address_literal(ZERO_ADDRESS)))
+    ).rows
 
-    paid, hops, issued = flows.where(F.col("from_address") == flagged).withColumn("share", F.lit(1.0)), [], 0.0
+    paid = flows.where(F.col("from_address") == flagged).withColumn("share", F.lit(1.0))
+    hops = []
+    issued = 0.0
     for _ in range(max_hops):
         hop = stage(_dilute(mixes, paid), moved=F.sum("arrived"))
         hops.append(hop.rows)
@@ -61,10 +69,13 @@ def taint_shares(
         shares = hop.rows.select(F.col("address").alias("from_address"), "period", "share")
         paid = lookup(flows, hop.narrowed(shares), ["from_address", "period"], "inner")
     else:
-        logger.warning("%.2g of the taint was still moving after %d hops.", moved / issued, max_hops)
+        logger.warning(
+            "%.2g of the taint was still moving after %d hops.", moved / issued, max_hops
+        )
 
     taint = reduce(DataFrame.unionByName, hops).groupBy("address").agg(
-        F.sum(F.when(F.col("is_last"), F.col("share"))).alias("share"), F.sum("arrived").alias("arrived")
+        F.sum(F.when(F.col("is_last"), F.col("share"))).alias("share"),
+        F.sum("arrived").alias("arrived"),
     )
     balance = F.col("balance")
     share = F.when(balance > 0, F.least(F.zeroifnull("share"), F.lit(1.0))).otherwise(0.0)
@@ -98,7 +109,9 @@ def _mixes(flows: DataFrame) -> DataFrame:
             "period",
             "balance",
             mix.alias("mix"),
-            F.zeroifnull(F.sum(loss).over(history.rowsBetween(Window.unboundedPreceding, -1))).alias("decay"),
+            F.zeroifnull(
+                F.sum(loss).over(history.rowsBetween(Window.unboundedPreceding, -1))
+            ).alias("decay"),
             F.lead("period").over(history).isNull().alias("is_last"),
         )
     )

@@ -6,9 +6,10 @@ spares rewriting it, and makes a batch that comes twice change nothing the secon
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.joins import matching
@@ -17,24 +18,17 @@ from chainloom.workspace import stage
 
 
 def changed_values(
-    history: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    value: str,
-    best: Callable[[Column], Column],
+    history: DataFrame, batch: DataFrame, key: Sequence[str], value: str, lowest_wins: bool
 ) -> DataFrame:
     """The keys whose `value` the batch changes, with the `previous` one or null.
 
-    `best` is the aggregate that decides between values: `min` or `max`.
+    The result reads only staged rows, so it can be used several times.
     """
-    offered = stage(batch.groupBy(*key).agg(best(F.col(value)).alias(value)))
-    held = matching(history, offered, key).select(*key, value, F.col(value).alias("previous"))
-    return (
-        offered.rows.unionByName(held, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(*[best(F.col(name)).alias(name) for name in (value, "previous")])
-        .where(~F.col(value).eqNullSafe(F.col("previous")))
-    )
+    best, beats = (F.min, operator.lt) if lowest_wins else (F.max, operator.gt)
+    offered = stage(batch.groupBy(*key).agg(best(value).alias(value)))
+    held = matching(history, offered, key).groupBy(*key).agg(best(value).alias("previous"))
+    both = offered.rows.join(stage(held).for_join(), list(key), "left")
+    return both.where(F.isnull("previous") | beats(F.col(value), F.col("previous")))
 
 
 def as_corrections(changes: DataFrame, value: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.session import shuffle_partitions
@@ -65,26 +65,36 @@ def lookup(
     return hot.scatter(rows).join(hot.replicate(dimension.rows), [*key, SHARD], how).drop(SHARD)
 
 
-def matching(stored: DataFrame, batch: Staged, key: Sequence[str]) -> DataFrame:
+def matching(
+    stored: DataFrame, batch: Staged, key: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
     """The stored rows whose key occurs in a batch. A small batch spares them the shuffle."""
-    return stored.join(batch.for_join().select(*key), list(key), "left_semi")
+    return _filtering_join(stored, batch.for_join(), key, "left_semi", nulls_match)
 
 
-def new_rows_only(
-    batch: Staged, stored: DataFrame, key: Sequence[str], nulls_match: bool = False
+def held_keys(
+    stored: DataFrame, batch: Staged, key: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    """The rows of a batch whose key is not stored yet.
+    """Those keys of a table that a batch could collide with, for `new_rows_only`.
 
     An anti join cannot broadcast its left side and would shuffle every stored key. A small
-    batch therefore first picks out the few stored keys that it shares.
+    batch therefore first picks out the few that it shares; a large one takes all.
     """
+    keys = stored.select(*key)
+    return matching(keys, batch, key, nulls_match) if batch.is_small else keys
 
-    def same_key(left: str, right: str) -> list[Column]:
-        pairs = [(F.col(f"{left}.{name}"), F.col(f"{right}.{name}")) for name in key]
-        return [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in pairs]
 
-    held = stored.select(*key).alias("held")
-    if batch.is_small:
-        wanted = batch.for_join().select(*key).alias("wanted")
-        held = held.join(wanted, same_key("held", "wanted"), "left_semi")
-    return batch.rows.alias("offered").join(held, same_key("offered", "held"), "left_anti")
+def new_rows_only(
+    rows: DataFrame, held: DataFrame, key: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """The rows whose key is not among the held ones."""
+    return _filtering_join(rows, held, key, "left_anti", nulls_match)
+
+
+def _filtering_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    if not nulls_match:
+        return rows.join(other, list(key), how)
+    same_key = [F.equal_null(f"rows.{name}", f"other.{name}") for name in key]
+    return rows.alias("rows").join(other.alias("other"), same_key, how)

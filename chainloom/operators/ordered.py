@@ -118,7 +118,9 @@ class OrderedRows:
         carries = (
             self._rows.groupBy(*piece)
             .agg(summary(value).alias(_CARRY))
-            .withColumn(_CARRY, scan(F.col(_CARRY), Window.partitionBy(*self._group).orderBy(_PIECE)))
+            .withColumn(
+                _CARRY, scan(F.col(_CARRY), Window.partitionBy(*self._group).orderBy(_PIECE))
+            )
         )
         inside = scan(value, Window.partitionBy(*piece).orderBy(_POSITION))
         rows = self._rows.join(carries, piece).withColumn(name, merge(inside, F.col(_CARRY)))

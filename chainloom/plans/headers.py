@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.amounts import quotient
-from chainloom.functions.hexadecimal import format_hex, parse_quantity
+from chainloom.functions.hexadecimal import as_quantity, format_hex
 from chainloom.operators.ordered import with_row_number
 
 HEADERS_PER_REQUEST = 100
@@ -17,7 +17,7 @@ _HEADER_CALL = '{"jsonrpc":"2.0","id":%d,"method":"eth_getBlockByNumber","params
 
 def distinct_blocks(logs: DataFrame) -> DataFrame:
     """Each well-formed `block_number` of raw or parsed logs, once."""
-    return logs.select(parse_quantity("block_number").alias("block_number")).dropna().distinct()
+    return logs.select(as_quantity(logs, "block_number").alias("block_number")).dropna().distinct()
 
 
 def uncached_blocks(logs: DataFrame, cache: DataFrame) -> DataFrame:
@@ -36,7 +36,9 @@ def block_batches(blocks: DataFrame, size: int = HEADERS_PER_REQUEST) -> DataFra
 
 def header_requests(blocks: DataFrame, size: int = HEADERS_PER_REQUEST) -> DataFrame:
     """One JSON-RPC `payload` per batch of blocks. Each call's id is its block number."""
-    calls = F.transform("numbers", lambda block: F.format_string(_HEADER_CALL, block, format_hex(block)))
+    calls = F.transform(
+        "numbers", lambda block: F.format_string(_HEADER_CALL, block, format_hex(block))
+    )
     return block_batches(blocks, size).select(
         "batch_no",
         F.array_min("numbers").alias("first_block"),

@@ -29,18 +29,23 @@ def block_ranges(
 
     def requests(load: str, last_block: int | None, head: int | None) -> DataFrame:
         head = -1 if head is None else head
-        planned = ranges.block_ranges(spark, resume.catch_up_start(last_block, head), head, size, overlap)
+        planned = ranges.block_ranges(
+            spark, resume.catch_up_start(last_block, head), head, size, overlap
+        )
         return planned.select(F.lit(load).alias("load_table"), "*")
 
     positions = resume_range(spark, data_dir).select("load_table", "last_block", "head_block")
-    return reduce(DataFrame.unionByName, [requests(*row) for row in positions.take(len(FACT_TABLES))])
+    return reduce(
+        DataFrame.unionByName, [requests(*row) for row in positions.take(len(FACT_TABLES))]
+    )
 
 
 def header_requests(
     spark: SparkSession, data_dir: str, size: int = headers.HEADERS_PER_REQUEST
 ) -> DataFrame:
     """The batched header requests for all blocks that have logs but no cached time."""
-    logs, cache = read_table(spark, data_dir, "raw_logs"), read_table(spark, data_dir, "block_cache")
+    logs = read_table(spark, data_dir, "raw_logs")
+    cache = read_table(spark, data_dir, "block_cache")
     return headers.header_requests(headers.uncached_blocks(logs, cache), size)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.functions.hexadecimal import format_hex
+from chainloom.functions.hexadecimal import address_literal, format_hex
 from chainloom.operators.ordered import OrderedRows
 from chainloom.operators.projections import one_row_each, record
 from chainloom.sources.answers import read_log_answers
@@ -27,11 +27,16 @@ def block_ranges(
 
 
 def log_requests(
-    spark: SparkSession, contract: str, topic: str, start: int, head: int, size: int = BLOCKS_PER_REQUEST
+    spark: SparkSession,
+    contract: str,
+    topic: str,
+    start: int,
+    head: int,
+    size: int = BLOCKS_PER_REQUEST,
 ) -> DataFrame:
     """Disjoint requests for one contract's event that end exactly at the head."""
     return block_ranges(spark, start, head, size).select(
-        F.lit(contract).alias("address"),
+        format_hex(address_literal(contract)).alias("address"),
         F.lit(topic).alias("topic0"),
         "from_block",
         F.least("to_block", F.lit(head)).alias("to_block"),
@@ -52,7 +57,10 @@ def log_payload() -> Column:
         topics=F.array("topic0"),
     )
     call = record(
-        jsonrpc=F.lit("2.0"), id="from_block", method=F.lit("eth_getLogs"), params=F.array(log_filter)
+        jsonrpc=F.lit("2.0"),
+        id="from_block",
+        method=F.lit("eth_getLogs"),
+        params=F.array(log_filter),
     )
     return F.to_json(call)
 
@@ -63,7 +71,9 @@ def unfetched_ranges(answers: DataFrame) -> DataFrame:
     A sweep over the ends of the ranges counts how many failed and good answers cover each
     stretch, so the work does not depend on how many blocks a request spans.
     """
-    asked = read_log_answers(normalize_requests(answers)).where(F.col("from_block") <= F.col("to_block"))
+    asked = read_log_answers(normalize_requests(answers)).where(
+        F.col("from_block") <= F.col("to_block")
+    )
     good = F.col("failure").isNull().cast("int")
     ends = one_row_each(
         record(block="from_block", failed=1 - good, good=good),

@@ -20,7 +20,9 @@ def max_loaded_block(ledger: DataFrame, loads: Sequence[str]) -> DataFrame:
         own_blocks = F.when(F.col("load_table") == load, F.col("block_number"))
         return record(load_table=F.lit(load), last_block=F.max(own_blocks))
 
-    return ledger.where(F.col("load_table").isin(*loads)).select(one_row_each(*map(position, loads)))
+    return ledger.where(F.col("load_table").isin(*loads)).select(
+        one_row_each(*map(position, loads))
+    )
 
 
 def chain_head(times: DataFrame) -> DataFrame:
@@ -39,8 +41,12 @@ def resume_range(
     return (
         max_loaded_block(ledger, loads)
         .withColumn("head_block", chain_head(times).scalar())
-        .withColumn("start_block", F.when(head.isNotNull(), F.greatest(last, head - lookback, F.lit(0))))
-        .withColumn("skipped_blocks", F.when(head.isNotNull(), F.greatest(start - last - 1, F.lit(0))))
+        .withColumn(
+            "start_block", F.when(head.isNotNull(), F.greatest(last, head - lookback, F.lit(0)))
+        )
+        .withColumn(
+            "skipped_blocks", F.when(head.isNotNull(), F.greatest(start - last - 1, F.lit(0)))
+        )
     )
 
 

@@ -14,7 +14,10 @@ def daily_fees(swaps: DataFrame, watched: DataFrame) -> DataFrame:
     sides = (0, 1)
     daily = swaps.groupBy("pool_address", day_bucket().alias("day")).agg(
         F.count("*").alias("swaps"),
-        *[F.sum(F.greatest(f"amount{side}_raw", F.lit(0))).alias(f"paid_in{side}_raw") for side in sides],
+        *[
+            F.sum(F.greatest(f"amount{side}_raw", F.lit(0))).alias(f"paid_in{side}_raw")
+            for side in sides
+        ],
     )
     rates = watched.select(F.col("address").alias("pool_address"), "fee")
     fees = {f"fees{side}_raw": millionths(f"paid_in{side}_raw", F.col("fee")) for side in sides}

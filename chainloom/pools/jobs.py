@@ -15,11 +15,13 @@ from chainloom.sources.inputs import read_table
 def pool_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low and close prices and volume of every watched pool."""
     swaps = read_table(spark, data_dir, "uniswap_v3_swaps")
-    return with_hex_text(prices.hourly_candles(swaps, read_table(spark, data_dir, "watched_contracts")))
+    return with_hex_text(
+        prices.hourly_candles(swaps, read_table(spark, data_dir, "watched_contracts"))
+    )
 
 
 def pool_time_weighted_tick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pool's daily time-weighted mean tick, the basis of a price that brief swings can't move."""
+    """Each pool's daily time-weighted mean tick, a price that brief swings cannot move."""
     swaps = read_table(spark, data_dir, "uniswap_v3_swaps")
     return with_hex_text(prices.time_weighted_ticks(swaps))
 
@@ -86,7 +88,9 @@ def daily_top_traders(
     k: int = 20,
 ) -> DataFrame:
     """The largest traders of a pair on one exchange for every day, named or not."""
-    trades = read_table(spark, data_dir, "dex_trades").where(of_pair(pair) & on_venue(chain, exchange))
+    trades = read_table(spark, data_dir, "dex_trades").where(
+        of_pair(pair) & on_venue(chain, exchange)
+    )
     names = read_table(spark, data_dir, "name_labels")
     return with_hex_text(traders.daily_top_traders(trades, names, k))
 

@@ -14,11 +14,13 @@ from chainloom.pools.prices import SWAP_ORDER
 
 
 def sandwiches(swaps: DataFrame) -> DataFrame:
-    """Swaps that, in one pool and block, lie right between another party's trade and its reversal."""
+    """Swaps right between another party's trade and its reversal, in one pool and block."""
     details = ["block_number", "tx_hash", "recipient", "amount0_raw", "amount1_raw"]
     victim, front, back = F.struct(*details), F.col("front"), F.col("back")
     triples = (
-        OrderedRows.of(swaps.select("pool_address", "log_index", *details), ["pool_address"], SWAP_ORDER)
+        OrderedRows.of(
+            swaps.select("pool_address", "log_index", *details), ["pool_address"], SWAP_ORDER
+        )
         .last_before("front", victim)
         .following("back", victim)
         .rows

@@ -78,7 +78,9 @@ def time_weighted_ticks(swaps: DataFrame) -> DataFrame:
 def price_impact(swaps: DataFrame) -> DataFrame:
     """How far each swap moved its pool's tick and price from those that the one before left."""
     state = F.struct("tick", F.col("sqrt_price_x96").cast("double").alias("root")).alias("state")
-    in_order = OrderedRows.of(swaps.select("pool_address", *SWAP_ORDER, state), ["pool_address"], SWAP_ORDER)
+    in_order = OrderedRows.of(
+        swaps.select("pool_address", *SWAP_ORDER, state), ["pool_address"], SWAP_ORDER
+    )
     return in_order.last_before("before", "state").rows.select(
         "tx_hash",
         "log_index",

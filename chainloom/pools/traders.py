@@ -26,7 +26,12 @@ def attribute_swaps(swaps: DataFrame, trades: DataFrame, name_labels: DataFrame)
     named = lookup(trades.select(*EVENT_KEY, "tx_from", "amount_usd"), names, ["tx_from"])
     best = lowest_per_key(named, EVENT_KEY, preference).withColumn("matched", F.lit(True))
     return swaps.join(best, list(EVENT_KEY), "left").select(
-        *EVENT_KEY, "pool_address", F.isnotnull("matched").alias("matched"), "tx_from", "name", "amount_usd"
+        *EVENT_KEY,
+        "pool_address",
+        F.isnotnull("matched").alias("matched"),
+        "tx_from",
+        "name",
+        "amount_usd",
     )
 
 

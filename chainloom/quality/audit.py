@@ -34,8 +34,13 @@ def facts_per_block(facts: Mapping[str, DataFrame]) -> DataFrame:
 
 def store_issues(facts: Mapping[str, DataFrame], cache: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per fact table, block and way in which facts, block cache and ledger disagree."""
-    recorded = ledger.where(F.col("load_table").isin(*facts)).withColumn("recorded", F.lit(True))
-    blocks = facts_per_block(facts).join(recorded, list(LEDGER.key), "full").join(cache, "block_number", "left")
+    entries = ledger.where(F.col("load_table").isin(*facts)).distinct()
+    recorded = entries.withColumn("recorded", F.lit(True))
+    blocks = (
+        facts_per_block(facts)
+        .join(recorded, list(LEDGER.key), "full")
+        .join(cache, "block_number", "left")
+    )
     cached = F.col("block_time")
     issues = {
         "not_in_ledger": F.isnull("recorded"),
@@ -44,7 +49,9 @@ def store_issues(facts: Mapping[str, DataFrame], cache: DataFrame, ledger: DataF
         "time_differs": (F.col("earliest") != cached) | (F.col("latest") != cached),
     }
     issue = F.explode(F.array(*[F.when(applies, name) for name, applies in issues.items()]))
-    found = blocks.select(*LEDGER.key, issue.alias("issue"), F.zeroifnull("fact_rows").alias("fact_rows"))
+    found = blocks.select(
+        *LEDGER.key, issue.alias("issue"), F.zeroifnull("fact_rows").alias("fact_rows")
+    )
     return found.where(filled("issue"))
 
 
@@ -55,7 +62,9 @@ def ledger_gaps(ledger: DataFrame, load: str, provider_transfers: DataFrame) ->
     there. Instead of a range join, both sides are counted per block and put in one order; a run
     is then everything that follows the same ledger block.
     """
-    recorded = ledger.where(F.col("load_table") == load).select(*LEDGER.key, F.lit(True).alias("recorded"))
+    recorded = ledger.where(F.col("load_table") == load).select(
+        *LEDGER.key, F.lit(True).alias("recorded")
+    )
     provided = provider_transfers.select(
         F.lit(load).alias("load_table"), "block_number", F.lit(False).alias("recorded")
     )
@@ -75,7 +84,9 @@ def ledger_gaps(ledger: DataFrame, load: str, provider_transfers: DataFrame) ->
         )
     )
     length = F.col("last_block") - F.col("first_block") + 1
-    return runs.where(length > 0).select("first_block", "last_block", length.alias("blocks"), "provider_rows")
+    return runs.where(length > 0).select(
+        "first_block", "last_block", length.alias("blocks"), "provider_rows"
+    )
 
 
 def swap_transfer_match(swaps: DataFrame, token0_transfers: DataFrame, pool: str) -> DataFrame:
@@ -85,7 +96,11 @@ def swap_transfer_match(swaps: DataFrame, token0_transfers: DataFrame, pool: str
     """
     pays_in = F.col("to_address") == address_literal(pool)
     pays_out = F.col("from_address") == address_literal(pool)
-    net = F.when(pays_in & pays_out, 0).when(pays_in, F.col("amount_raw")).otherwise(negated("amount_raw"))
+    net = (
+        F.when(pays_in & pays_out, 0)
+        .when(pays_in, F.col("amount_raw"))
+        .otherwise(negated("amount_raw"))
+    )
     legs = token0_transfers.where(pays_in | pays_out).select("tx_hash", net.alias("transferred"))
     status = (
         F.when(F.isnull("transfer_net_raw"), "no_transfers")

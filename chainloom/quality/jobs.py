@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainloom.defaults import CHAIN, POOL, TOKEN
 from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.operators.filters import of_token
-from chainloom.quality import audit, reconcile
+from chainloom.quality import audit, node, reconcile
 from chainloom.sources.inputs import read_table
 from chainloom.sources.store import FACT_TABLES, TRANSFERS
 
@@ -45,7 +45,8 @@ def ledger_gaps(
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks on which fact tables, block cache and ledger disagree."""
     facts = {table.name: read_table(spark, data_dir, table.name) for table in FACT_TABLES}
-    cache, ledger = read_table(spark, data_dir, "block_cache"), read_table(spark, data_dir, "block_load")
+    cache = read_table(spark, data_dir, "block_cache")
+    ledger = read_table(spark, data_dir, "block_load")
     return audit.store_issues(facts, cache, ledger)
 
 
@@ -56,3 +57,14 @@ def swap_transfer_match(
     swaps = read_table(spark, data_dir, "uniswap_v3_swaps")
     transfers = read_table(spark, data_dir, "erc20_transfers").where(of_token(token0))
     return with_hex_text(audit.swap_transfer_match(swaps, transfers, pool))
+
+
+def node_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many of the node's answers were good, rate-limited or otherwise unusable."""
+    logs = read_table(spark, data_dir, "log_responses")
+    return node.answer_outcomes(logs, read_table(spark, data_dir, "header_responses"))
+
+
+def abandoned_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks whose logs the node withdrew, and whose stored rows may need a repair."""
+    return with_hex_text(node.abandoned_blocks(read_table(spark, data_dir, "raw_logs")))

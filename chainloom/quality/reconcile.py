@@ -49,7 +49,9 @@ def daily_completeness(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         ),
         allowMissingColumns=True,
     )
-    events = tagged.groupBy(*EVENT_KEY).agg(F.max("our").alias("our"), F.max("their").alias("their"))
+    events = tagged.groupBy(*EVENT_KEY).agg(
+        F.max("our").alias("our"), F.max("their").alias("their")
+    )
     our_day, their_day = day_bucket("our.block_time"), day_bucket("their.block_time")
     days = F.explode(F.array(our_day, F.nullif(their_day, our_day)))
     is_ours, is_theirs = our_day == F.col("day"), their_day == F.col("day")
@@ -69,7 +71,9 @@ def daily_completeness(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:
     """Repeat rows in chunks that are spread over the tasks, however large `times` is."""
-    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
+    chunks = rows.withColumn(
+        "_first", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK)))
+    )
     copies = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), times))
     spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     return spread.withColumn("_copy", F.explode(copies)).select(*rows.columns)

@@ -5,12 +5,12 @@ WITH facts AS (
     SELECT 'uniswap_v3_swaps', block_number, block_time FROM uniswap_v3_swaps
 ), blocks AS (
     SELECT load_table, block_number, count(facts.block_time) AS fact_rows,
-        count(block_load.load_table) = 0 AS not_in_ledger,
+        count(ledger.load_table) = 0 AS not_in_ledger,
         count(facts.block_time) = 0 AS no_facts,
         count(block_cache.block_time) = 0 AS not_in_cache,
         bool_or(facts.block_time <> block_cache.block_time) AS time_differs
     FROM facts
-    FULL JOIN block_load USING (load_table, block_number)
+    FULL JOIN (SELECT DISTINCT * FROM block_load) AS ledger USING (load_table, block_number)
     LEFT JOIN block_cache USING (block_number)
     WHERE load_table IN ('erc20_transfers', 'uniswap_v3_swaps')
     GROUP BY load_table, block_number

@@ -44,7 +44,10 @@ def active_senders(sketches: DataFrame) -> DataFrame:
     """Estimated distinct senders per token and day, week and month, from daily sketches alone."""
     periods = one_row_each(
         record(grain=F.lit("day"), period_start="day"),
-        *[record(grain=F.lit(grain), period_start=F.trunc("day", grain)) for grain in ("week", "month")],
+        *[
+            record(grain=F.lit(grain), period_start=F.trunc("day", grain))
+            for grain in ("week", "month")
+        ],
     )
     return (
         sketches.select("token_address", "sketch", periods)
@@ -70,7 +73,9 @@ def amount_quantiles(transfers: DataFrame) -> DataFrame:
 def heavy_senders(transfers: DataFrame, share: float) -> DataFrame:
     """Per chain, all senders of at least `share` of its transfers, and none below half of that."""
     candidates, counters = int(2 / share), int(_COUNTERS_PER_SHARE / share)
-    frequent = F.call_function("approx_top_k", F.hex("from_address"), F.lit(candidates), F.lit(counters))
+    frequent = F.call_function(
+        "approx_top_k", F.hex("from_address"), F.lit(candidates), F.lit(counters)
+    )
     return (
         transfers.where(filled("from_address"))
         .groupBy("blockchain")
@@ -102,5 +107,8 @@ def sender_overlap(transfers: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return lower.join(higher, "place").select(
-        "token_a", "token_b", either.alias("either_senders"), F.least(shared, either).alias("shared_senders")
+        "token_a",
+        "token_b",
+        either.alias("either_senders"),
+        F.least(shared, either).alias("shared_senders"),
     )

@@ -39,4 +39,6 @@ def approx_token_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     watched = read_table(spark, data_dir, "watched_contracts")
     tokens = watched.where(F.col("kind") == "token").select(F.col("address").alias("token_address"))
     senders = read_table(spark, data_dir, "token_transfers").select("token_address", "from_address")
-    return with_hex_text(estimates.sender_overlap(lookup(senders, tokens, ["token_address"], "left_semi")))
+    return with_hex_text(
+        estimates.sender_overlap(lookup(senders, tokens, ["token_address"], "left_semi"))
+    )

@@ -66,6 +66,11 @@ def answered_logs(answers: DataFrame) -> DataFrame:
     return items.select(*log_columns(F.col("item")), "batch_id", "landed_at", "position")
 
 
+def read_header_answers(answers: DataFrame) -> DataFrame:
+    """Add to each answer to a header request either its `items` or a `failure`."""
+    return _with_items(answers, "", _HEADER_ITEM)
+
+
 def header_items(answers: DataFrame) -> DataFrame:
     """One row per item of each answer to a header request, and one for an answer without items.
 
@@ -79,9 +84,11 @@ def header_items(answers: DataFrame) -> DataFrame:
 
     kept = ["response_id", "received_at", "failure"]
     return (
-        _with_items(answers, "", _HEADER_ITEM)
+        read_header_answers(answers)
         .select(*kept, F.explode_outer("items").alias("item"))
-        .select(*kept, evaluated_once(**{name: text(name) for name in ("number", "hash", "timestamp")}))
+        .select(
+            *kept, evaluated_once(**{name: text(name) for name in ("number", "hash", "timestamp")})
+        )
         .select(
             *kept,
             parse_quantity("number").alias("block_number"),

@@ -30,13 +30,13 @@ def on_days(days: Sequence[date]) -> Column:
 
 def read_days(table: Table, days: Sequence[date]) -> DataFrame:
     """The rows of the given days, read from their months only."""
-    return table.read(_months(days)).where(on_days(days))
+    return table.read(their_months(days)).where(on_days(days))
 
 
 def replace_days(table: Table, rows: DataFrame, days: Sequence[date]) -> None:
     """Swap the rows of the given days for new ones, rewriting their months only."""
-    kept = table.read(_months(days)).where(~on_days(days))
-    table.replace(kept.unionByName(with_month(rows)), _months(days))
+    kept = table.read(their_months(days)).where(~on_days(days))
+    table.replace(kept.unionByName(with_month(rows)), their_months(days))
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -44,5 +44,6 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.trunc("day", "month"))
 
 
-def _months(days: Sequence[date]) -> set[date]:
+def their_months(days: Sequence[date]) -> set[date]:
+    """The months that the days are filed under."""
     return {day.replace(day=1) for day in days}

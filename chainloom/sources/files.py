@@ -20,9 +20,12 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of the files and folders in it."""
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
+    def names(self, prefix: str) -> list[str]:
+        """The names in the folder that start with `prefix`; none if it does not exist."""
+        if not self._system.exists(self._location):
+            return []
+        names = [entry.getPath().getName() for entry in self._system.listStatus(self._location)]
+        return sorted(name for name in names if name.startswith(prefix))
 
     def size(self) -> int:
         """The bytes of all files below it."""

@@ -1,17 +1,59 @@
-"""Reading the input tables from a data folder."""
+"""Reading the input tables from a data folder.
+
+A table called `name` is `name.parquet`: one file, or a folder of them that may be partitioned.
+A store is a data folder too, so every report can run on what loads and publishing wrote.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chainloom.session import concurrently
 from chainloom.sources import schemas
+from chainloom.sources.files import Folder
+from chainloom.sources.store import (
+    FACT_TABLES,
+    LEDGER,
+    Store,
+    to_stored_layout,
+    with_checked_amounts,
+)
+from chainloom.sources.table import COMMITS, TableSpec
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file, or a folder of them that may be partitioned."""
+    """Where a plain Parquet table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(data_dir, name))
+    columns, folder, store = schemas.BY_NAME[name], Folder(spark, data_dir), Store(spark, data_dir)
+    if not folder.has(f"{name}.parquet"):
+        # Once a store has a ledger, a fact table that was never loaded is simply empty.
+        is_loaded = any(folder.has(f"{table}/{COMMITS}") for table in (name, LEDGER.name))
+        for facts in FACT_TABLES:
+            if facts.name == name and is_loaded:
+                return with_checked_amounts(store.read(facts), facts).select(*columns.names)
+        if folder.has(f"{name}/{COMMITS}"):
+            return store.read(TableSpec(name, columns))
+    return spark.read.schema(columns).parquet(table_path(data_dir, name))
+
+
+def seeded_store(
+    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec], root: str | None = None
+) -> Store:
+    """A store in which the given tables, unless they exist, start as copies of a data folder's."""
+    store = Store.at(spark, root)
+
+    def seed(spec: TableSpec) -> None:
+        table = store.table(spec)
+        if not table.version:
+            rows = read_table(spark, data_dir, spec.name)
+            table.rewrite(to_stored_layout(rows, spec) if spec in FACT_TABLES else rows.distinct())
+
+    concurrently(spark, [partial(seed, spec) for spec in specs])
+    return store

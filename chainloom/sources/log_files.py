@@ -59,11 +59,14 @@ def scan_log_files(
         .where(F.trim("value") != "")
         .select("value", F.col("_metadata.file_path").alias("file"))
         .select("*", evaluated_once(entry=entry))
-        .select(*log_columns(F.col("entry.log")), "file", F.when(unreadable, F.col("value")).alias("line"))
+        .select(
+            *log_columns(F.col("entry.log")),
+            "file",
+            F.when(unreadable, F.col("value")).alias("line"),
+        )
     )
     set_aside = F.col("line").isNotNull()
     kept = stage(lines.where(set_aside | wanted), unreadable=F.count("line"))
     if kept.measures["unreadable"]:
-        rejects = kept.narrowed(kept.rows.where(set_aside))
-        Table(spark, set_aside_in, UNREADABLE_LINES).insert_new(rejects)
+        Table(spark, set_aside_in, UNREADABLE_LINES).insert_new(kept.rows.where(set_aside))
     return kept.rows.where(~set_aside).select(*NODE_FIELDS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
@@ -89,8 +90,9 @@ class LiveNode:
         payload = json.dumps({"jsonrpc": "2.0", "id": 1, "method": "eth_blockNumber", "params": []})
         for _ in range(pace.attempts):
             status, body = self.transport(payload)
-            if status == OK and (head := json.loads(body).get("result")):
-                return int(head, 16)
+            with suppress(KeyError, TypeError, ValueError):
+                if status == OK:
+                    return int(json.loads(body)["result"], 16)
             time.sleep(pace.backoff)
         raise ConnectionError("The node did not report its newest block.")
 
@@ -106,7 +108,9 @@ class LiveNode:
             lambda batches: paced_calls(batches, transport, interval, pace.backoff),
             schema(requests.schema, received_at=TIME, http_status=INT, body=TEXT),
         )
-        return answers.withColumn("response_id", F.xxhash64("payload", "received_at")).drop("payload")
+        return answers.withColumn(
+            "response_id", F.xxhash64("payload", "received_at")
+        ).drop("payload")
 
 
 def paced_calls(
@@ -143,7 +147,9 @@ class RecordedNode:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> RecordedNode:
         """The node whose answers a data folder has on record."""
-        return cls(*(read_table(spark, data_dir, name) for name in ("log_responses", "header_responses")))
+        return cls(
+            *(read_table(spark, data_dir, name) for name in ("log_responses", "header_responses"))
+        )
 
     def requests(self) -> DataFrame:
         """The log requests that were recorded, once per attempt."""
@@ -155,7 +161,9 @@ class RecordedNode:
     def log_answers(self, requests: DataFrame, pace: Pace, retry: bool) -> DataFrame:
         recorded, order = normalize_requests(self.log_responses), ["response_id"]
         if retry:
-            recorded = read_log_answers(recorded.join(requests, REQUEST_KEY, "left_semi")).drop("items")
+            recorded = read_log_answers(
+                recorded.join(requests, REQUEST_KEY, "left_semi")
+            ).drop("items")
             order = [F.col("failure").isNotNull(), *order]
         answers = lowest_per_key(recorded, REQUEST_KEY, order)
         return requests.join(answers, REQUEST_KEY, "left").select(*LOG_RESPONSES.names)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from chainloom.functions.amounts import AMOUNT
 
 BYTES, TEXT, FLAG = T.BinaryType(), T.StringType(), T.BooleanType()
-INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
+INT, LONG = T.IntegerType(), T.LongType()
 DATE, TIME = T.DateType(), T.TimestampType()
 USD = T.DecimalType(18, 2)
 

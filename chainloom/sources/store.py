@@ -6,9 +6,8 @@ exact digits in a text column of the same name ending in `_wide`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,7 @@ from pyspark.sql.types import StructType
 from chainloom.functions.amounts import AMOUNT
 from chainloom.functions.hexadecimal import ADDRESS_BYTES, WORD_BYTES
 from chainloom.functions.utc import month_bucket
-from chainloom.session import concurrently
 from chainloom.sources import schemas
-from chainloom.sources.inputs import read_table
 from chainloom.sources.schemas import BYTES, DATE, TEXT, schema
 from chainloom.sources.table import Table, TableSpec
 from chainloom.workspace import fresh_folder
@@ -55,7 +52,11 @@ QUARANTINE = TableSpec(
     schema(source=TEXT, reason=TEXT, log=schemas.RAW_LOGS),
     key=("source", "reason", "log"),
 )
-FAILED_REQUESTS = TableSpec("failed_requests", schema(schemas.LOG_REQUESTS, failure=TEXT))
+FAILED_REQUESTS = TableSpec(
+    "failed_requests",
+    schema(schemas.LOG_REQUESTS, failure=TEXT),
+    key=tuple(schemas.LOG_REQUESTS.names),
+)
 
 
 @dataclass(frozen=True)
@@ -84,17 +85,6 @@ class Store:
         """The current rows of a table."""
         return self.table(spec).read()
 
-    def seed(self, data_dir: str, specs: Sequence[TableSpec]) -> Store:
-        """Start each table that does not exist yet as a copy of the one in a data folder."""
-        concurrently(self.spark, [partial(self._seed, data_dir, spec) for spec in specs])
-        return self
-
-    def _seed(self, data_dir: str, spec: TableSpec) -> None:
-        table = self.table(spec)
-        if not table.version:
-            rows = read_table(self.spark, data_dir, spec.name)
-            table.append(to_stored_layout(rows, spec) if spec in FACT_TABLES else rows)
-
 
 def fact_columns(spec: TableSpec) -> list[str]:
     """The key and the other columns of a fact table, without those that only serve its layout."""
@@ -124,7 +114,8 @@ def to_stored_layout(facts: DataFrame, spec: TableSpec) -> DataFrame:
 def with_exact_digits(stored: DataFrame, spec: TableSpec) -> DataFrame:
     """Stored fact rows with each amount as decimal digits, however wide it is."""
     digits = {
-        name: F.coalesce(F.col(name).cast(TEXT), name + _WIDE) for name in amount_columns(spec.schema)
+        name: F.coalesce(F.col(name).cast(TEXT), name + _WIDE)
+        for name in amount_columns(spec.schema)
     }
     return stored.withColumns(digits).select(*fact_columns(spec))
 

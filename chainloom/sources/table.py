@@ -13,27 +13,33 @@ A table has one writer at a time; a second one fails at its commit instead of do
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainloom.operators.joins import new_rows_only
+from chainloom.operators.joins import held_keys, new_rows_only
+from chainloom.session import broadcast_limit
 from chainloom.sources.files import Folder, NewFolder
 from chainloom.sources.schemas import TEXT, schema
 from chainloom.workspace import Staged, observe
 
-Partition = date | int | str
+# Values of a table's partition column. None stands for the whole table.
+Partitions = Collection[date | str] | None
+
+COMMITS = "_commits"
+_LANES = 16
 
 
 class Commits:
     """Consecutively numbered JSON files, of which the highest is in force."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._folder = Folder(spark, f"{root}/_commits")
+        self._folder = Folder(spark, f"{root}/{COMMITS}")
         self.version = self._highest_version()
         self.current: dict[str, Any] = (
             json.loads(self._folder.read_text(f"{self.version}.json")) if self.version else {}
@@ -57,11 +63,15 @@ class Commits:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds and how its files are laid out."""
+    """What a table holds and how its files are laid out.
+
+    `nulls_match` is for a key whose columns can be null. The partition column is a date.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    nulls_match: bool = False
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
 
@@ -73,6 +83,7 @@ class Table:
         self.spark, self.spec = spark, spec
         self.root = f"{parent}/{spec.name}"
         self._commits = Commits(spark, self.root)
+        self._partition_by = [spec.partition_by] if spec.partition_by else []
 
     @property
     def version(self) -> int:
@@ -85,91 +96,90 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
-        return sorted({_partition_of(folder) for folder in self._folders})
+        return sorted({_partition_of(folder) for folder in self._folders()})
 
-    def paths(self, partitions: Iterable[Partition] | None = None) -> list[str]:
-        """The folders that hold the rows of the given partitions, or of all."""
-        wanted = None if partitions is None else set(map(str, partitions))
-        return [
-            f"{self.root}/{folder}"
-            for folder in self._folders
-            if wanted is None or _partition_of(folder) in wanted
-        ]
+    def size(self, partitions: Partitions = None) -> int:
+        """The bytes in files."""
+        return sum(self._folders(partitions).values())
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced and abandoned writes, for a retention policy to clear."""
-        if not self.version:
-            return []
-        writes = [name for name in Folder(self.spark, self.root).names() if "=" in name]
+        writes = Folder(self.spark, self.root).names("write=")
         present = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self.root}/{folder}" for folder in sorted(present - set(self._folders))]
+        return [f"{self.root}/{folder}" for folder in sorted(present - self._folders().keys())]
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The rows of the given partitions, or all rows. Later changes do not affect them."""
-        return self._read(self.paths(partitions))
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The rows. Later changes to the table do not affect them."""
+        return self._read(self._folders(partitions))
 
     def written_since(self, earlier: Table) -> DataFrame:
         """The rows in files that an earlier state of the table did not have."""
-        return self._read(sorted(set(self.paths()) - set(earlier.paths())))
+        return self._read(self._folders().keys() - earlier._folders().keys())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add rows and return their number."""
         return self.replace(rows, partitions=(), batch_id=batch_id)
 
-    def insert_new(self, batch: Staged, search: Iterable[Partition] | None = None) -> int:
-        """Add the rows whose key is not held yet, and return their number.
+    def insert_new(
+        self, rows: DataFrame, batch: Staged | None = None, search: Partitions = None
+    ) -> int:
+        """Add the rows whose key is not held in the partitions to `search`, and count them.
 
-        Held keys are looked for in the partitions in `search`, or in all.
+        Passing the staged `batch` that the rows come from can spare a large table a shuffle.
         """
-        return self.append(new_rows_only(batch, self.read(search), self.spec.key))
+        held, key, nulls_match = self.read(search), self.spec.key, self.spec.nulls_match
+        if batch and self.size(search) > broadcast_limit(self.spark):
+            held = held_keys(held, batch, key, nulls_match)
+        return self.append(new_rows_only(rows, held, key, nulls_match))
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[Partition] | None = None,
-        batch_id: int | None = None,
+        self, rows: DataFrame, partitions: Partitions = None, batch_id: int | None = None
     ) -> int:
-        """Swap the given partitions, or the whole table, for `rows`, and return their number."""
-        by = [self.spec.partition_by] if self.spec.partition_by else []
-        # Rebalancing merges small partitions and splits large ones into files of even size.
-        balanced = self._conformed(rows).hint("rebalance", *by) if by else rows
-        return self.rewrite(balanced, partitions, batch_id)
+        """Swap partitions for `rows`, and return their number."""
+        if self._partition_by:
+            # Each partition is gathered into a few lanes: not one task, nor a file from every
+            # task. Spark merges the lanes that turn out small and splits the large ones.
+            lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+            rows = lanes.hint("rebalance", *self._partition_by, "_lane")
+        return self.rewrite(rows, partitions, batch_id)
 
     def rewrite(
         self,
         rows: DataFrame,
-        partitions: Iterable[Partition] | None,
+        partitions: Partitions = None,
         batch_id: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> int:
-        """Like `replace`, with one file per partition of `rows` and value of the partition column.
+        """Like `replace`, but the files follow the way in which `rows` is spread over tasks.
 
         `verify` is given the new files before anyone else can see them, and may raise.
         """
         count, written = self._write(rows)
         if verify:
-            verify(self._read([f"{self.root}/{folder}" for folder in written]))
-        dropped = set(self.paths(partitions))
+            verify(self._read(written))
+        dropped = self._folders(partitions)
         if written or dropped:
-            kept = [folder for folder in self._folders if f"{self.root}/{folder}" not in dropped]
+            kept = {name: size for name, size in self._folders().items() if name not in dropped}
+            added = {name: Folder(self.spark, f"{self.root}/{name}").size() for name in written}
             progress = {} if batch_id is None else {"batch_id": batch_id}
-            self._commits.add({**self._commits.current, **progress, "folders": kept + written})
+            self._commits.add({**self._commits.current, **progress, "folders": kept | added})
         return count
 
-    @property
-    def _folders(self) -> list[str]:
-        return self._commits.current.get("folders", [])
+    def _folders(self, partitions: Partitions = None) -> dict[str, int]:
+        folders = self._commits.current.get("folders", {})
+        if partitions is None:
+            return folders
+        wanted = set(map(str, partitions))
+        return {name: size for name, size in folders.items() if _partition_of(name) in wanted}
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self.spec.partition_by:
+        if not self._partition_by:
             return [write]
-        names = Folder(self.spark, f"{self.root}/{write}").names()
-        return [f"{write}/{name}" for name in names if "=" in name]
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spec.schema.names).to(self.spec.schema)
+        names = Folder(self.spark, f"{self.root}/{write}").names(f"{self.spec.partition_by}=")
+        return [f"{write}/{name}" for name in names] or [write]
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in sorted(folders)]
         if not paths:
             # The optimizer drops joins and unions with a relation that it knows to be empty.
             return self.spark.createDataFrame([], self.spec.schema).limit(0)
@@ -178,12 +188,11 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
         folder = NewFolder(self.spark, self.root, "write=")
-        by = [self.spec.partition_by] if self.spec.partition_by else []
-        rows = self._conformed(rows)
+        rows = rows.select(*self.spec.schema.names).to(self.spec.schema)
         if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*by, *self.spec.sort_by)
+            rows = rows.sortWithinPartitions(*self._partition_by, *self.spec.sort_by)
         observed, observation = observe(rows)
-        observed.write.partitionBy(*by).parquet(folder.path)
+        observed.write.partitionBy(*self._partition_by).parquet(folder.path)
         if count := observation.get["rows"]:
             return count, self._folders_of(folder.name)
         folder.discard()

@@ -17,7 +17,9 @@ from chainloom.sources.inputs import read_table
 def address_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log's contract address as it landed and as it is stored."""
     logs = read_table(spark, data_dir, "raw_logs")
-    return with_hex_text(logs.select("address", hexadecimal.address_bytes("address").alias("stored")))
+    return with_hex_text(
+        logs.select("address", hexadecimal.address_bytes("address").alias("stored"))
+    )
 
 
 def hash_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,18 @@ def parse_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_hex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of every stored transfer in the hex text that a node expects."""
-    coordinates = [hexadecimal.format_hex(name).alias(name) for name in ("block_number", "tx_hash", "log_index")]
+    coordinates = [
+        hexadecimal.format_hex(name).alias(name)
+        for name in ("block_number", "tx_hash", "log_index")
+    ]
     return read_table(spark, data_dir, "erc20_transfers").select(*coordinates)
 
 
 def topic_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic after a log's first, with the address in it."""
-    topics = read_table(spark, data_dir, "raw_logs").select(F.posexplode("topics").alias("position", "topic"))
+    topics = read_table(spark, data_dir, "raw_logs").select(
+        F.posexplode("topics").alias("position", "topic")
+    )
     word = hexadecimal.hash_bytes("topic")
     address = F.when(words.fits(word, ADDRESS_BITS, signed=False), words.word_address(word))
     return with_hex_text(topics.where(F.col("position") > 0).withColumn("address", address))
@@ -69,5 +76,11 @@ def day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_words(logs: DataFrame, event: Event) -> DataFrame:
     word = words.word_at(hexadecimal.data_bytes("data"), 0)
-    whole = logs.where(is_event(event)).select(evaluated_once(word=word)).where(F.octet_length("word") == WORD_BYTES)
-    return with_hex_text(whole.withColumn("value", words.word_digits("word", event.data_fields[0].signed)))
+    whole = (
+        logs.where(is_event(event))
+        .select(evaluated_once(word=word))
+        .where(F.octet_length("word") == WORD_BYTES)
+    )
+    return with_hex_text(
+        whole.withColumn("value", words.word_digits("word", event.data_fields[0].signed))
+    )

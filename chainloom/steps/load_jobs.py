@@ -20,7 +20,7 @@ from chainloom.plans import headers as header_plans
 from chainloom.plans import resume
 from chainloom.sources.answers import answered_logs, header_items, read_log_answers
 from chainloom.sources.database import Database
-from chainloom.sources.inputs import read_table
+from chainloom.sources.inputs import read_table, seeded_store
 from chainloom.sources.node import REPLAY_PACE, RecordedNode
 from chainloom.sources.store import (
     BLOCK_CACHE,
@@ -29,7 +29,6 @@ from chainloom.sources.store import (
     LEDGER,
     SWAPS,
     TRANSFERS,
-    Store,
     row_checks,
     with_exact_digits,
 )
@@ -120,7 +119,9 @@ def normalize_swaps(spark: SparkSession, data_dir: str, pool: str = POOL) -> Dat
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's transfers that the transfer table would refuse, with the column at fault."""
     violation = first_failure(row_checks(TRANSFERS)).alias("violation")
-    checked = read_table(spark, data_dir, "token_transfers").select("blockchain", *EVENT_KEY, violation)
+    checked = read_table(spark, data_dir, "token_transfers").select(
+        "blockchain", *EVENT_KEY, violation
+    )
     return with_hex_text(checked.dropna(subset=["violation"]))
 
 
@@ -128,7 +129,8 @@ def new_rows_only(spark: SparkSession, data_dir: str, token: str = TOKEN) -> Dat
     """The coordinates of a token's valid transfer logs whose event is not stored yet."""
     transfers = logs.valid_events(read_table(spark, data_dir, "raw_logs"), TRANSFER, token)
     batch = stage(transfers.select(*EVENT_KEY, "block_number"))
-    return with_hex_text(joins.new_rows_only(batch, read_table(spark, data_dir, "erc20_transfers"), EVENT_KEY))
+    held = joins.held_keys(read_table(spark, data_dir, "erc20_transfers"), batch, EVENT_KEY)
+    return with_hex_text(joins.new_rows_only(batch.rows, held, EVENT_KEY))
 
 
 def sink_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +164,9 @@ def sink_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> Dat
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a copy of the store after all landed transfer logs were streamed into it."""
-    store = Store.at(spark).seed(data_dir, [TRANSFERS, BLOCK_CACHE, LEDGER])
-    times = stage(headers.block_times(read_table(spark, data_dir, "header_responses")))
-    replay(IngestStream(store, token_feed(), lambda: times), data_dir)
+    store = seeded_store(spark, data_dir, [TRANSFERS, BLOCK_CACHE, LEDGER])
+    times = headers.known_times(read_table(spark, data_dir, "header_responses"))
+    replay(IngestStream(store, token_feed(), lambda events: times), data_dir)
     return store.read(LEDGER)
 
 
@@ -182,7 +184,7 @@ def _normalized(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def _written(
     spark: SparkSession, data_dir: str, feed: Feed, table: TableSpec, write: Callable[[Batch], int]
 ) -> DataFrame:
-    store = Store.at(spark).seed(data_dir, [table])
+    store = seeded_store(spark, data_dir, [table])
     before = store.table(table)
     write(Batch(store, feed, _timed(spark, data_dir, feed)))
     return store.table(table).written_since(before)

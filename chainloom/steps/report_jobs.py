@@ -26,7 +26,8 @@ def scan_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All owner labels and registered names in one table."""
-    owners, names = read_table(spark, data_dir, "owner_labels"), read_table(spark, data_dir, "name_labels")
+    owners = read_table(spark, data_dir, "owner_labels")
+    names = read_table(spark, data_dir, "name_labels")
     return with_hex_text(owners.unionByName(names, allowMissingColumns=True))
 
 
@@ -37,21 +38,27 @@ def filter_contract(spark: SparkSession, data_dir: str, token: str = TOKEN) -> D
 
 def filter_since(spark: SparkSession, data_dir: str, since: date = date(2025, 11, 24)) -> DataFrame:
     """The provider's transfers from a day on."""
-    return with_hex_text(read_table(spark, data_dir, "token_transfers").where(filters.since_day(since)))
+    return with_hex_text(
+        read_table(spark, data_dir, "token_transfers").where(filters.since_day(since))
+    )
 
 
 def filter_trailing(
     spark: SparkSession, data_dir: str, today: date = REPORT_DAY, days: int = panels.TRAILING_DAYS
 ) -> DataFrame:
     """The trades of today and of the trailing days before it."""
-    return with_hex_text(read_table(spark, data_dir, "dex_trades").where(filters.trailing(today, days)))
+    return with_hex_text(
+        read_table(spark, data_dir, "dex_trades").where(filters.trailing(today, days))
+    )
 
 
 def filter_venue(
     spark: SparkSession, data_dir: str, chain: str = CHAIN, exchange: str = EXCHANGE
 ) -> DataFrame:
     """The trades of one exchange on one chain."""
-    return with_hex_text(read_table(spark, data_dir, "dex_trades").where(filters.on_venue(chain, exchange)))
+    return with_hex_text(
+        read_table(spark, data_dir, "dex_trades").where(filters.on_venue(chain, exchange))
+    )
 
 
 def filter_pair(spark: SparkSession, data_dir: str, pair: tuple[str, str] = PAIR) -> DataFrame:
@@ -61,7 +68,9 @@ def filter_pair(spark: SparkSession, data_dir: str, pair: tuple[str, str] = PAIR
 
 def sum_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD volume of all trades on every day that has any."""
-    return aggregates.sum_by_day(read_table(spark, data_dir, "dex_trades"), "amount_usd", "volume_usd")
+    return aggregates.sum_by_day(
+        read_table(spark, data_dir, "dex_trades"), "amount_usd", "volume_usd"
+    )
 
 
 def latest_days(spark: SparkSession, data_dir: str, days: int = panels.SHOWN_DAYS) -> DataFrame:
@@ -71,7 +80,9 @@ def latest_days(spark: SparkSession, data_dir: str, days: int = panels.SHOWN_DAY
 
 def count_distinct_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct traders on every day that has trades."""
-    return aggregates.count_distinct_by_day(read_table(spark, data_dir, "dex_trades"), "tx_from", "traders")
+    return aggregates.count_distinct_by_day(
+        read_table(spark, data_dir, "dex_trades"), "tx_from", "traders"
+    )
 
 
 def count_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +92,9 @@ def count_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The largest traders over all history."""
-    return with_hex_text(aggregates.top_k(_trader_totals(spark, data_dir), "volume_usd", ["tx_from"], k))
+    return with_hex_text(
+        aggregates.top_k(_trader_totals(spark, data_dir), "volume_usd", ["tx_from"], k)
+    )
 
 
 def join_name_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,22 +111,30 @@ def join_owner_labels(
     since: date = date(2025, 11, 25),
 ) -> DataFrame:
     """The totals of every labelled sender of a token since a day, once per label."""
-    senders = panels.sender_totals(read_table(spark, data_dir, "token_transfers"), token, chain, since)
+    senders = panels.sender_totals(
+        read_table(spark, data_dir, "token_transfers"), token, chain, since
+    )
     labels = read_table(spark, data_dir, "owner_labels")
     return with_hex_text(panels.join_owner_labels(senders, labels, chain))
 
 
-def first_seen(spark: SparkSession, data_dir: str, token: str = TOKEN, chain: str = CHAIN) -> DataFrame:
+def first_seen(
+    spark: SparkSession, data_dir: str, token: str = TOKEN, chain: str = CHAIN
+) -> DataFrame:
     """The first and last day of every sender of a token."""
     return with_hex_text(aggregates.first_seen(_transfers(spark, data_dir, token, chain)))
 
 
-def cohort_sizes(spark: SparkSession, data_dir: str, token: str = TOKEN, chain: str = CHAIN) -> DataFrame:
+def cohort_sizes(
+    spark: SparkSession, data_dir: str, token: str = TOKEN, chain: str = CHAIN
+) -> DataFrame:
     """The number of a token's senders that began on each day of its history."""
     return aggregates.cohort_sizes(first_seen(spark, data_dir, token, chain), "senders")
 
 
-def _transfers(spark: SparkSession, data_dir: str, token: str, chain: str | None = None) -> DataFrame:
+def _transfers(
+    spark: SparkSession, data_dir: str, token: str, chain: str | None = None
+) -> DataFrame:
     return read_table(spark, data_dir, "token_transfers").where(filters.of_token(token, chain))
 
 

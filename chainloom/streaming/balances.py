@@ -15,7 +15,6 @@ from chainloom.sources.schemas import BYTES, FLAG, LONG, schema
 from chainloom.sources.store import Store
 from chainloom.sources.table import TableSpec
 from chainloom.streaming.base import StreamJob
-from chainloom.workspace import stage
 
 # Every state that a sighting has had. The lowest is in force, so a withdrawal, whose `counts`
 # is false, wins whenever it arrives.
@@ -52,7 +51,7 @@ class BalanceStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings, balances = self.store.table(SIGHTINGS), self.store.table(BALANCES)
-        changes = stage(changed_values(sightings.read(), batch, SIGHTING_KEY, "state", F.min)).rows
+        changes = changed_values(sightings.read(), batch, SIGHTING_KEY, "state", lowest_wins=True)
         if not balances.has_batch(batch_id):
             totals = balances.read().unionByName(_effects(changes)).groupBy("address")
             updated = totals.agg(F.sum("sides").alias("sides"), sum_limbs("net").alias("net"))

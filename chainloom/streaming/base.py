@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.sources import schemas
 from chainloom.sources.store import Store
-from chainloom.workspace import temporary_stages
+from chainloom.sources.table import TableSpec
+from chainloom.workspace import stage, temporary_stages
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, table: str, max_files: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that land in the inbox's subfolder for an input table."""
     reader = spark.readStream.schema(schemas.BY_NAME[table])
     if max_files:
@@ -42,7 +45,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current content of the table that the job maintains."""
 
-    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
         """Resume from the checkpoint, and poll at an interval such as '1 minute'.
 
         Without an interval the query takes what has landed and then ends.
@@ -57,3 +62,21 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .start()
         )
+
+
+class AggregateStream(StreamJob):
+    """A streaming aggregation whose changed rows replace those with their key in a small table."""
+
+    output_mode = "update"
+
+    def __init__(self, store: Store, spec: TableSpec):
+        super().__init__(store, spec.name)
+        self._spec = spec
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        table, changed = self.store.table(self._spec), stage(batch)
+        others = table.read().join(changed.for_join(), list(self._spec.key), "left_anti")
+        table.replace(others.unionByName(changed.rows))
+
+    def result(self) -> DataFrame:
+        return self.store.read(self._spec)

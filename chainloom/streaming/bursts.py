@@ -19,7 +19,9 @@ from chainloom.workspace import stage
 # Filed under the month in which a burst ends.
 BURSTS = TableSpec(
     "sender_bursts",
-    schema(sender=BYTES, first_time=TIME, last_time=TIME, transfers=LONG, total_sent=AMOUNT, month=DATE),
+    schema(
+        sender=BYTES, first_time=TIME, last_time=TIME, transfers=LONG, total_sent=AMOUNT, month=DATE
+    ),
     partition_by="month",
 )
 
@@ -78,5 +80,7 @@ class BurstStream(StreamJob):
 
 def _merged(parts: DataFrame, burst: ColumnOrName) -> DataFrame:
     totals = {"first_time": F.min, "last_time": F.max, "transfers": F.sum, "total_sent": F.sum}
-    merged = parts.groupBy("sender", burst).agg(*[total(name).alias(name) for name, total in totals.items()])
+    merged = parts.groupBy("sender", burst).agg(
+        *[total(name).alias(name) for name, total in totals.items()]
+    )
     return merged.select("sender", *totals)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chainloom.decoding.headers import attach_block_time
+from chainloom.decoding.headers import TimeSource, attach_block_time
+from chainloom.decoding.logs import is_event
 from chainloom.functions.hexadecimal import hash_bytes, parse_quantity
 from chainloom.functions.utc import month_bucket
 from chainloom.ingest.batch import write_batch
@@ -21,7 +19,7 @@ from chainloom.sources.schemas import BYTES, DATE, LONG, TIME, schema
 from chainloom.sources.store import EVENT_KEY, Store, with_exact_digits
 from chainloom.sources.table import TableSpec
 from chainloom.streaming.base import StreamJob
-from chainloom.workspace import Staged, stage
+from chainloom.workspace import stage
 
 _LOG = (*EVENT_KEY, "block_hash")
 _HEADER = ("block_hash", "block_time")
@@ -40,24 +38,22 @@ class IngestStream(StreamJob):
     """Stores a feed's events as their logs land, however old their blocks are.
 
     The fact table is the only state: a replayed micro-batch finds its keys stored. Among
-    versions of an event the first to land wins, so batch boundaries do not matter. `times` is
-    called for every micro-batch, and should cover the headers that have come by then.
+    versions of an event the first to land wins, so batch boundaries do not matter.
     """
 
     inputs = ("raw_logs",)
 
-    def __init__(
-        self, store: Store, feed: Feed, times: Callable[[], DataFrame | Staged], name: str | None = None
-    ):
+    def __init__(self, store: Store, feed: Feed, times: TimeSource, name: str | None = None):
         super().__init__(store, name or feed.table.name)
         self._feed, self._times = feed, times
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        return logs
+        return logs.where(is_event(self._feed.event))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = attach_block_time(self._feed.parse(batch, ["landed_at"]), self._times())
-        write_batch(self.store, self._feed, events, arrival="landed_at")
+        events = self._feed.parse(batch, ["landed_at"])
+        timed = attach_block_time(events, self._times(events))
+        write_batch(self.store, self._feed, timed, arrival="landed_at")
 
     def result(self) -> DataFrame:
         return with_exact_digits(self.store.read(self._feed.table), self._feed.table)
@@ -86,8 +82,8 @@ class TimedLogsStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known, waiting, timed = map(self.store.table, (KNOWN_HEADERS, WAITING_LOGS, TIMED_LOGS))
-        arrived, is_timed = stage(batch.distinct()), filled("block_time")
-        headers = arrived.narrowed(arrived.rows.where(is_timed).select(*_HEADER))
+        arrived, is_timed = stage(batch), filled("block_time")
+        headers = arrived.rows.where(is_timed).select(*_HEADER).distinct()
         new_headers = stage(new_rows_only(headers, known.read(), _HEADER))
 
         revised = matching(known.read(), new_headers, ["block_hash"])
@@ -96,14 +92,18 @@ class TimedLogsStream(StreamJob):
             arrived.rows.where(~is_timed)
             .select(*_LOG)
             .unionByName(waiting.read())
-            .unionByName(matching(timed.read(revised_months), new_headers, ["block_hash"]).select(*_LOG))
+            .unionByName(
+                matching(timed.read(revised_months), new_headers, ["block_hash"]).select(*_LOG)
+            )
         )
         all_headers = known.read().unionByName(new_headers.rows)
-        joined = lookup(logs, all_headers, ["block_hash"]).distinct().withColumn("month", month_bucket())
+        joined = (
+            lookup(logs, all_headers, ["block_hash"]).distinct().withColumn("month", month_bucket())
+        )
         outcome = stage(joined, months=months_of("month"))
 
         # In this order a stop between two writes only makes the next attempt find less to add.
-        timed.insert_new(outcome.narrowed(outcome.rows.where(is_timed)), outcome.measures["months"])
+        timed.insert_new(outcome.rows.where(is_timed), outcome, outcome.measures["months"])
         waiting.replace(outcome.rows.where(~is_timed))
         known.append(new_headers.rows)
 

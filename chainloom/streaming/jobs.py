@@ -7,37 +7,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.decoding.headers import block_times
+from chainloom.decoding.headers import known_times
 from chainloom.defaults import CHAIN, EXCHANGE, TOKEN, TOKEN_DECIMALS
 from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.ingest.feeds import token_feed, watched_pools_feed
 from chainloom.operators.labels import owners
-from chainloom.sources.inputs import read_table
+from chainloom.sources.inputs import read_table, seeded_store
 from chainloom.sources.store import BLOCK_CACHE, LEDGER, SWAPS, Store
 from chainloom.streaming.balances import BalanceStream
 from chainloom.streaming.bursts import BurstStream
 from chainloom.streaming.ingest import IngestStream, TimedLogsStream
 from chainloom.streaming.markets import PairVolumeStream, PoolStateStream
+from chainloom.streaming.monitor import LandingMonitorStream
 from chainloom.streaming.replay import replay
 from chainloom.streaming.transfers import AlertStream, DailyDashboardStream, NewSendersStream
-from chainloom.workspace import stage
 
 
 def stream_ingest_transfers(
     spark: SparkSession, data_dir: str, token: str = TOKEN, decimals: int = TOKEN_DECIMALS
 ) -> DataFrame:
     """Store a token's transfers as their logs land, each event once, across restarts."""
-    times = stage(block_times(read_table(spark, data_dir, "header_responses")))
-    stream = IngestStream(Store.at(spark), token_feed(token, decimals), lambda: times)
+    times = known_times(read_table(spark, data_dir, "header_responses"))
+    stream = IngestStream(Store.at(spark), token_feed(token, decimals), lambda events: times)
     return with_hex_text(replay(stream, data_dir))
 
 
 def stream_ingest_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the swaps of all watched pools as they land, on top of the existing swap table."""
-    store = Store.at(spark).seed(data_dir, [SWAPS, BLOCK_CACHE, LEDGER])
+    store = seeded_store(spark, data_dir, [SWAPS, BLOCK_CACHE, LEDGER])
     feed = watched_pools_feed(read_table(spark, data_dir, "watched_contracts"), SWAPS.name)
-    times = stage(block_times(read_table(spark, data_dir, "header_responses")))
-    return with_hex_text(replay(IngestStream(store, feed, lambda: times), data_dir))
+    times = known_times(read_table(spark, data_dir, "header_responses"))
+    return with_hex_text(replay(IngestStream(store, feed, lambda events: times), data_dir))
 
 
 def stream_logs_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,9 @@ def stream_logs_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hex_text(replay(TimedLogsStream(Store.at(spark)), data_dir))
 
 
-def stream_balances_with_reorgs(spark: SparkSession, data_dir: str, token: str = TOKEN) -> DataFrame:
+def stream_balances_with_reorgs(
+    spark: SparkSession, data_dir: str, token: str = TOKEN
+) -> DataFrame:
     """Keep a token's net balances from landing logs, taking back withdrawn transfers."""
     return with_hex_text(replay(BalanceStream(Store.at(spark), token), data_dir))
 
@@ -88,4 +90,11 @@ def stream_large_transfer_alerts(
 ) -> DataFrame:
     """Raise one alert per transfer of at least `threshold` raw units, with both sides' owners."""
     known = owners(read_table(spark, data_dir, "owner_labels"), chain)
-    return with_hex_text(replay(AlertStream(Store.at(spark), token, chain, threshold, known), data_dir))
+    return with_hex_text(
+        replay(AlertStream(Store.at(spark), token, chain, threshold, known), data_dir)
+    )
+
+
+def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the logs and withdrawals that land in each hour, and the highest block seen in it."""
+    return replay(LandingMonitorStream(Store.at(spark)), data_dir)

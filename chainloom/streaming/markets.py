@@ -11,24 +11,37 @@ from pyspark.sql import functions as F
 from chainloom.functions.amounts import AMOUNT, USD_TOTAL
 from chainloom.functions.utc import day_bucket
 from chainloom.operators.filters import on_venue
-from chainloom.operators.joins import new_rows_only
 from chainloom.pools.prices import SWAP_ORDER
-from chainloom.sources.daily import on_days, read_days, replace_days, touched_days, with_month
+from chainloom.sources.daily import (
+    on_days,
+    read_days,
+    replace_days,
+    their_months,
+    touched_days,
+    with_month,
+)
 from chainloom.sources.schemas import BYTES, DATE, DEX_TRADES, INT, LONG, TEXT, TIME, schema
 from chainloom.sources.store import Store
 from chainloom.sources.table import TableSpec
-from chainloom.streaming.base import StreamJob
+from chainloom.streaming.base import AggregateStream, StreamJob
 from chainloom.workspace import stage
 
-_STATE = schema(block_number=LONG, block_time=TIME, sqrt_price_x96=AMOUNT, liquidity=AMOUNT, tick=INT)
+_STATE = {
+    "block_number": LONG,
+    "block_time": TIME,
+    "sqrt_price_x96": AMOUNT,
+    "liquidity": AMOUNT,
+    "tick": INT,
+}
 POOL_STATE = TableSpec(
-    "pool_state", schema(pool_address=BYTES, **{field.name: field.dataType for field in _STATE}, swaps=LONG)
+    "pool_state", schema(pool_address=BYTES, **_STATE, swaps=LONG), key=("pool_address",)
 )
 
 SEEN_TRADES = TableSpec(
     "seen_trades",
     schema(DEX_TRADES, day=DATE, month=DATE),
     key=tuple(DEX_TRADES.names),
+    nulls_match=True,
     partition_by="month",
     sort_by=("day",),
 )
@@ -39,36 +52,27 @@ PAIR_VOLUME = TableSpec(
 )
 
 
-class PoolStateStream(StreamJob):
+class PoolStateStream(AggregateStream):
     """Keeps every pool's state after its last swap in chain order, whenever that one arrived.
 
     The state store holds one row per pool, and hands on those that a micro-batch changes.
     """
 
     inputs = ("uniswap_v3_swaps",)
-    output_mode = "update"
 
     def __init__(self, store: Store):
-        super().__init__(store, POOL_STATE.name)
+        super().__init__(store, POOL_STATE)
 
     def prepare(self, swaps: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*_STATE.names), F.struct(*SWAP_ORDER))
+        last = F.max_by(F.struct(*_STATE), F.struct(*SWAP_ORDER))
         pools = swaps.groupBy("pool_address").agg(last.alias("last"), F.count("*").alias("swaps"))
         return pools.select("pool_address", "last.*", "swaps")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table, changed = self.store.table(POOL_STATE), stage(batch)
-        others = table.read().join(changed.for_join(), "pool_address", "left_anti")
-        table.replace(others.unionByName(changed.rows))
-
-    def result(self) -> DataFrame:
-        return self.store.read(POOL_STATE)
-
 
 class PairVolumeStream(StreamJob):
     """Keeps each pair's USD volume over 24-hour periods that start every six hours.
 
-    A re-sent trade has the time of its first copy, so only its own day is searched for it. The
+    A re-sent trade has the time of its first copy, so only its own month is searched for it. The
     periods that reach into a micro-batch's days are then summed again.
     """
 
@@ -86,7 +90,7 @@ class PairVolumeStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen, arrived = self.store.table(SEEN_TRADES), stage(batch.distinct())
         days = touched_days(arrived.rows)
-        seen.append(new_rows_only(arrived, read_days(seen, days), SEEN_TRADES.key, nulls_match=True))
+        seen.insert_new(arrived.rows, arrived, their_months(days))
 
         start_days = _with_neighbours(days, -1)
         pair = F.array_join(F.sort_array(F.split("token_pair", "-")), "-")

@@ -39,7 +39,9 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     for start, end in _spans(reduce(DataFrame.unionByName, arrivals), deliveries):
         for name, rows in tables.items():
             arrival = F.col(ARRIVAL[name])
-            rows.where((arrival >= start) & (arrival < end)).write.parquet(f"{inbox}/{name}", mode="append")
+            rows.where((arrival >= start) & (arrival < end)).write.parquet(
+                f"{inbox}/{name}", mode="append"
+            )
         job.start(inbox).awaitTermination()
     return job.result()
 
@@ -48,4 +50,6 @@ def _spans(arrivals: DataFrame, count: int) -> Iterator[tuple[Column, Column]]:
     """Equally long, half-open spans that together cover every `time`."""
     first, last = arrivals.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
     first, length = (0, 0) if first is None else (first, last - first + 1)
-    return pairwise(F.timestamp_micros(F.lit(first + length * step // count)) for step in range(count + 1))
+    return pairwise(
+        F.timestamp_micros(F.lit(first + length * step // count)) for step in range(count + 1)
+    )

@@ -11,7 +11,6 @@ from chainloom.functions.amounts import AMOUNT
 from chainloom.functions.utc import day_bucket, month_bucket
 from chainloom.operators.changes import as_corrections, changed_values
 from chainloom.operators.filters import filled, of_token
-from chainloom.operators.joins import new_rows_only
 from chainloom.operators.labels import with_owners
 from chainloom.sources.daily import months_of, read_days, replace_days, touched_days, with_month
 from chainloom.sources.schemas import BYTES, DATE, LONG, TEXT, TIME, schema
@@ -22,13 +21,22 @@ from chainloom.workspace import stage
 
 SENDER_DAYS = TableSpec(
     "sender_days",
-    schema(blockchain=TEXT, day=DATE, from_address=BYTES, transfers=LONG, volume=AMOUNT, month=DATE),
+    schema(
+        blockchain=TEXT, day=DATE, from_address=BYTES, transfers=LONG, volume=AMOUNT, month=DATE
+    ),
     partition_by="month",
     sort_by=("day",),
 )
 DAILY_DASHBOARD = TableSpec(
     "daily_dashboard",
-    schema(blockchain=TEXT, day=DATE, transfers=LONG, volume_usdc=AMOUNT, active_senders=LONG, month=DATE),
+    schema(
+        blockchain=TEXT,
+        day=DATE,
+        transfers=LONG,
+        volume_usdc=AMOUNT,
+        active_senders=LONG,
+        month=DATE,
+    ),
     partition_by="month",
 )
 
@@ -36,12 +44,18 @@ FIRST_DAYS = TableSpec("sender_first_days", schema(from_address=BYTES, first_day
 NEW_SENDERS = TableSpec("daily_new_senders", schema(first_day=DATE, new_senders=LONG))
 
 _ALERTED_TRANSFER = schema(
-    tx_hash=BYTES, log_index=LONG, block_time=TIME, from_address=BYTES, to_address=BYTES, amount_raw=AMOUNT
+    tx_hash=BYTES,
+    log_index=LONG,
+    block_time=TIME,
+    from_address=BYTES,
+    to_address=BYTES,
+    amount_raw=AMOUNT,
 )
 ALERTS = TableSpec(
     "large_transfer_alerts",
     schema(_ALERTED_TRANSFER, from_owner=TEXT, to_owner=TEXT, month=DATE),
     key=tuple(_ALERTED_TRANSFER.names),
+    nulls_match=True,
     partition_by="month",
 )
 
@@ -61,11 +75,15 @@ class DailyDashboardStream(StreamJob):
 
     def prepare(self, transfers: DataFrame) -> DataFrame:
         selected = transfers.where(of_token(self._token))
-        return selected.select("blockchain", day_bucket().alias("day"), "from_address", "amount_raw")
+        return selected.select(
+            "blockchain", day_bucket().alias("day"), "from_address", "amount_raw"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         senders = batch.groupBy("blockchain", "day", "from_address")
-        added = stage(senders.agg(F.count("*").alias("transfers"), F.sum("amount_raw").alias("volume"))).rows
+        added = stage(
+            senders.agg(F.count("*").alias("transfers"), F.sum("amount_raw").alias("volume"))
+        ).rows
         history = self.store.table(SENDER_DAYS)
         if not history.has_batch(batch_id):
             history.append(with_month(added), batch_id)
@@ -104,9 +122,13 @@ class NewSendersStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         senders, counts = self.store.table(FIRST_DAYS), self.store.table(NEW_SENDERS)
-        moved = stage(changed_values(senders.read(), batch, ["from_address"], "first_day", F.min)).rows
+        moved = changed_values(
+            senders.read(), batch, ["from_address"], "first_day", lowest_wins=True
+        )
         if not counts.has_batch(batch_id):
-            corrections = as_corrections(moved, "first_day").select("first_day", F.col("weight").alias("new_senders"))
+            corrections = as_corrections(moved, "first_day").select(
+                "first_day", F.col("weight").alias("new_senders")
+            )
             days = counts.read().unionByName(corrections).groupBy("first_day")
             updated = days.agg(F.sum("new_senders").alias("new_senders"))
             counts.replace(updated.where(F.col("new_senders") > 0), batch_id=batch_id)
@@ -128,13 +150,14 @@ class AlertStream(StreamJob):
 
     def prepare(self, transfers: DataFrame) -> DataFrame:
         is_large = F.col("amount_raw") >= self._threshold
-        selected = transfers.where(of_token(self._token, self._chain) & filled("log_index") & is_large)
+        selected = transfers.where(
+            of_token(self._token, self._chain) & filled("log_index") & is_large
+        )
         return selected.select(*ALERTS.key, month_bucket().alias("month"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         alerts, large = self.store.table(ALERTS), stage(batch.distinct(), months=months_of("month"))
-        raised = alerts.read(large.measures["months"])
-        alerts.append(with_owners(new_rows_only(large, raised, ALERTS.key, nulls_match=True), self._owners))
+        alerts.insert_new(with_owners(large.rows, self._owners), large, large.measures["months"])
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS).drop("month")

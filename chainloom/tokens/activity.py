@@ -24,7 +24,10 @@ def rolling_active_senders(transfers: DataFrame, spans: Sequence[int] = (1, 7, 3
     becomes a sum. Senders are counted per day and pause first; only those counts are spread
     over the following days.
     """
-    pause = F.datediff(F.lead("day").over(Window.partitionBy("token_address", "from_address").orderBy("day")), "day")
+    pause = F.datediff(
+        F.lead("day").over(Window.partitionBy("token_address", "from_address").orderBy("day")),
+        "day",
+    )
     pauses = (
         transfers.where(filled("from_address"))
         .select("token_address", "from_address", day_bucket().alias("day"))
@@ -36,7 +39,8 @@ def rolling_active_senders(transfers: DataFrame, spans: Sequence[int] = (1, 7, 3
     )
     ages = F.sequence(F.lit(0), F.least(F.col("pause") - 1, F.datediff("last_day", "day")))
     active = [
-        F.sum(F.when(F.col("age") < span, F.col("senders"))).alias(f"active_{span}d") for span in spans
+        F.sum(F.when(F.col("age") < span, F.col("senders"))).alias(f"active_{span}d")
+        for span in spans
     ]
     daily = (
         pauses.withColumn("age", F.explode(ages))
@@ -76,7 +80,9 @@ def sender_concentration(transfers: DataFrame, top: int = 20) -> DataFrame:
         .agg(F.sum("amount_raw").alias("total"))
     )
     # The address in the order lets a long run of equal totals span several partitions.
-    ranked = OrderedRows.of(totals, group, [F.desc("total"), "from_address"]).sum_before("rank", F.lit(1))
+    ranked = OrderedRows.of(
+        totals, group, [F.desc("total"), "from_address"]
+    ).sum_before("rank", F.lit(1))
     total, senders = F.col("total").cast("double"), F.count("*")
     gini = (senders - 1 - 2 * F.sum(F.col("rank") * total) / F.sum(total)) / senders
     return ranked.rows.groupBy(*group).agg(
@@ -94,7 +100,9 @@ def address_profiles(transfers: DataFrame) -> DataFrame:
     sides = transfers.where(filled("from_address", "to_address")).select(
         "token_address",
         "block_time",
-        one_row_each(side("from_address", "to_address", True), side("to_address", "from_address", False)),
+        one_row_each(
+            side("from_address", "to_address", True), side("to_address", "from_address", False)
+        ),
     )
     return sides.groupBy("address").agg(
         F.count_if("sends").alias("sent"),
@@ -110,7 +118,9 @@ def address_profiles(transfers: DataFrame) -> DataFrame:
 def daily_transfer_counts(transfers: DataFrame) -> DataFrame:
     """The number of `transfers` per chain, token and day that has any."""
     of_tokens = transfers.where(filled("token_address"))
-    return of_tokens.groupBy(*SERIES, day_bucket().alias("day")).agg(F.count("*").alias("transfers"))
+    return of_tokens.groupBy(*SERIES, day_bucket().alias("day")).agg(
+        F.count("*").alias("transfers")
+    )
 
 
 def activity_spikes(transfers: DataFrame, days: int = 14, factor: float = 2.0) -> DataFrame:
@@ -119,7 +129,9 @@ def activity_spikes(transfers: DataFrame, days: int = 14, factor: float = 2.0) -
     recent = daily_transfer_counts(transfers).withColumns(
         {
             "age": F.datediff("day", F.min("day").over(series)),
-            "counts": F.sort_array(F.collect_list("transfers").over(series.rangeBetween(-days, -1)), asc=False),
+            "counts": F.sort_array(
+                F.collect_list("transfers").over(series.rangeBetween(-days, -1)), asc=False
+            ),
         }
     )
     # The counts fall, so the days without transfers are the zeros beyond the end of the array.

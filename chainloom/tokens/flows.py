@@ -58,7 +58,11 @@ def daily_balances(transfers: DataFrame) -> DataFrame:
     return (
         transfers.select("token_address", day_bucket().alias("day"), both_sides())
         .groupBy("token_address", "address", "day")
-        .agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"), _net().alias("net_change"))
+        .agg(
+            F.sum("received").alias("received"),
+            F.sum("sent").alias("sent"),
+            _net().alias("net_change"),
+        )
         .withColumn("balance", F.sum("net_change").over(history))
     )
 

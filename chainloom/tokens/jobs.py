@@ -19,7 +19,9 @@ def address_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_balances(spark: SparkSession, data_dir: str, token: str = TOKEN) -> DataFrame:
     """Each address's balance of a token at the end of every day on which it was active."""
-    balances = flows.daily_balances(read_table(spark, data_dir, "erc20_transfers").where(of_token(token)))
+    balances = flows.daily_balances(
+        read_table(spark, data_dir, "erc20_transfers").where(of_token(token))
+    )
     return with_hex_text(balances.select("address", "day", "net_change", "balance"))
 
 
