@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import reduce
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainloom.dashboard import panels
-from chainloom.dashboard.publishing import publish_panels, read_panels
+from chainloom.dashboard.publishing import control_totals, publish_panels, read_panels
 from chainloom.decoding.headers import read_landed
 from chainloom.defaults import (
     CHAIN,
@@ -20,7 +18,6 @@ from chainloom.defaults import (
     TOKEN,
     TOKEN_DECIMALS,
 )
-from chainloom.functions.amounts import USD_TOTAL
 from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.ingest.feeds import token_feed
 from chainloom.ingest.loads import load_new_logs
@@ -142,27 +139,26 @@ def dashboard_refresh(
     today: date = REPORT_DAY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish all seven panels as one set, and return each one's row count and total."""
-    folder = output_dir or fresh_folder(spark, "dashboard")
+    """Publish all seven panels as one set, and return each one's row count and total.
+
+    The panels' windows follow `today`: daily figures start with the month before, new senders
+    with its own month, and the rankings cover its last days.
+    """
+    this_month = today.replace(day=1)
+    last_month = (this_month - timedelta(days=1)).replace(day=1)
+    six_days_ago, five_days_ago = today - timedelta(days=6), today - timedelta(days=5)
     computed = {
-        "daily_volume": daily_volume(spark, data_dir, token),
-        "top_senders": top_senders(spark, data_dir, token),
-        "top_labelled_senders": top_labelled_senders(spark, data_dir, token),
-        "daily_active_senders": daily_active_senders(spark, data_dir, token),
-        "daily_new_senders": daily_new_senders(spark, data_dir, token),
+        "daily_volume": daily_volume(spark, data_dir, token, first_month=last_month),
+        "top_senders": top_senders(spark, data_dir, token, since=six_days_ago),
+        "top_labelled_senders": top_labelled_senders(spark, data_dir, token, since=five_days_ago),
+        "daily_active_senders": daily_active_senders(spark, data_dir, token, last_month),
+        "daily_new_senders": daily_new_senders(spark, data_dir, token, since=this_month),
         "daily_pair_volume": daily_pair_volume(spark, data_dir, pair, today=today),
         "top_named_traders": top_named_traders(spark, data_dir, pair, today=today),
     }
+    folder = output_dir or fresh_folder(spark, "dashboard")
     publish_panels(spark, computed, folder)
-
-    def summary(name: str, panel: DataFrame) -> DataFrame:
-        measure = panel.columns[-1]
-        total = F.sum(measure).cast(USD_TOTAL).alias("total")
-        return panel.select(F.lit(name).alias("panel"), F.count("*").alias("row_count"), total)
-
-    return reduce(
-        DataFrame.unionByName, [summary(*panel) for panel in read_panels(spark, folder).items()]
-    )
+    return control_totals(read_panels(spark, folder))
 
 
 def dashboard_from_store(
@@ -175,6 +171,5 @@ def dashboard_from_store(
     """Load a token's new transfers, then compute its daily figures from the store itself."""
     store = seeded_store(spark, data_dir, [TRANSFERS, BLOCK_CACHE, LEDGER], store_dir)
     load_new_logs(store, token_feed(token, decimals), *read_landed(spark, data_dir))
-    return panels.daily_figures(
-        with_checked_amounts(store.read(TRANSFERS), TRANSFERS), token, CHAIN
-    )
+    transfers = with_checked_amounts(store.read(TRANSFERS), TRANSFERS)
+    return panels.daily_figures(transfers, token, CHAIN)

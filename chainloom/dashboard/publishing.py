@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainloom.functions.amounts import USD_TOTAL
 from chainloom.session import concurrently
 from chainloom.sources.files import NewFolder
 from chainloom.sources.table import Commits
@@ -16,10 +19,11 @@ from chainloom.sources.table import Commits
 def publish_panels(spark: SparkSession, panels: Mapping[str, DataFrame], folder: str) -> None:
     """Write one table per panel into a new subfolder, and then point readers at it."""
     commits, refresh = Commits(spark, folder), NewFolder(spark, folder, "refresh-")
-    concurrently(
-        spark,
-        [partial(rows.write.parquet, f"{refresh.path}/{name}") for name, rows in panels.items()],
-    )
+
+    def write(name: str) -> None:
+        panels[name].write.parquet(f"{refresh.path}/{name}")
+
+    concurrently(spark, write, panels)
     schemas = {name: rows.schema.jsonValue() for name, rows in panels.items()}
     commits.add({"refresh": refresh.name, "panels": schemas})
 
@@ -27,9 +31,19 @@ def publish_panels(spark: SparkSession, panels: Mapping[str, DataFrame], folder:
 def read_panels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The panels of the latest complete refresh; none if there has not been one."""
     current = Commits(spark, folder).current
-    return {
-        name: spark.read.schema(StructType.fromJson(columns)).parquet(
-            f"{folder}/{current['refresh']}/{name}"
-        )
-        for name, columns in current.get("panels", {}).items()
-    }
+
+    def read(name: str) -> DataFrame:
+        columns = StructType.fromJson(current["panels"][name])
+        return spark.read.schema(columns).parquet(f"{folder}/{current['refresh']}/{name}")
+
+    return {name: read(name) for name in current.get("panels", {})}
+
+
+def control_totals(panels: Mapping[str, DataFrame]) -> DataFrame:
+    """Each `panel` with its `row_count` and the `total` of its measure, the last column."""
+
+    def totals(name: str, panel: DataFrame) -> DataFrame:
+        total = F.sum(panel.columns[-1]).cast(USD_TOTAL).alias("total")
+        return panel.select(F.lit(name).alias("panel"), F.count("*").alias("row_count"), total)
+
+    return reduce(DataFrame.unionByName, starmap(totals, panels.items()))

@@ -78,15 +78,16 @@ def match_logs(logs: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def field_values(matched: DataFrame) -> DataFrame:
     """One row per field of each valid log: an address as hex text, or exact decimal digits."""
-    coordinates = ["tx_hash", "log_index", "event_name"]
-    fields = matched.where(F.col("violation").isNull()).select(
-        F.col("contract").alias("address"), *coordinates, "words", F.inline("fields")
+    logs = matched.where(F.isnull("violation")).withColumns(
+        {"address": format_hex("contract"), "tx_hash": format_hex("tx_hash")}
     )
-    value = F.when(F.col("is_address"), format_hex(word_address("word"))).otherwise(
-        word_digits("word", F.col("signed"))
-    )
-    return fields.withColumn("word", word_at("words", F.col("position"))).select(
-        "address", *coordinates, "field_name", value.alias("field_value")
+    coordinates = ["address", "tx_hash", "log_index", "event_name"]
+    address, number = format_hex(word_address("word")), word_digits("word", F.col("signed"))
+    value = F.when(F.col("is_address"), address).otherwise(number)
+    return (
+        logs.select(*coordinates, "words", F.inline("fields"))
+        .withColumn("word", word_at("words", F.col("position")))
+        .select(*coordinates, "field_name", value.alias("field_value"))
     )
 
 

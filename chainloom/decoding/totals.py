@@ -57,9 +57,8 @@ def daily_volume_from_logs(
     Totals become decimals only after the days are chosen, so only a returned total can fail
     the job by exceeding 38 digits.
     """
-    timed = attach_block_time(
-        valid_events(logs, TRANSFER, token), times
-    ).where(filled("block_time"))
+    valid = valid_events(logs, TRANSFER, token)
+    timed = attach_block_time(valid, times).where(filled("block_time"))
     transfers = dedup_events(timed, TRANSFER).where(F.col("block_time") >= midnight(since))
     daily = (
         with_limbs(transfers)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from chainloom.decoding.logs import dedup_events, with_digits
 from chainloom.functions import first_failure
-from chainloom.functions.utc import month_bucket
 from chainloom.ingest.feeds import Feed
 from chainloom.sources.store import (
     BLOCK_CACHE,
@@ -51,9 +50,8 @@ class LoadReport:
 def with_reason(events: DataFrame, feed: Feed) -> DataFrame:
     """Replace the `violation` of timed events by the `reason`, if any, not to store them."""
     checks = {UNTIMED: F.isnotnull("block_time"), **row_checks(feed.table)}
-    return events.withColumn(
-        "reason", F.coalesce("violation", first_failure(checks))
-    ).drop("violation")
+    reason = F.coalesce("violation", first_failure(checks))
+    return events.withColumn("reason", reason).drop("violation")
 
 
 def normalize(events: DataFrame, feed: Feed) -> DataFrame:
@@ -88,7 +86,7 @@ class Batch:
             dedup_events(offered, self._feed.event, arrival=self._arrival), self._feed
         )
         table = self._store.table(self._feed.table)
-        return table.insert_new(facts, self._accepted, self._nearby(table.partitions()))
+        return table.insert_new(facts, self._accepted, self._store.months_to_search(table, offered))
 
     def write_block_cache(self) -> int:
         """Add the times of unseen blocks."""
@@ -102,17 +100,6 @@ class Batch:
         blocks = self._accepted.rows.select(*spec.schema.names).distinct()
         return self._store.table(spec).insert_new(blocks, self._accepted)
 
-    def _nearby(self, months: list[str]) -> list[str]:
-        """Those of the stored months in which the store wants keys to be looked for."""
-        reach = self._store.key_search_months
-        if reach is None or not self.rows_offered:
-            return months
-        first, last = self._accepted.rows.agg(
-            F.add_months(month_bucket(F.min("block_time")), -reach),
-            F.add_months(month_bucket(F.max("block_time")), reach),
-        ).first()
-        return [month for month in months if str(first) <= month <= str(last)]
-
 
 @temporary_stages()
 def write_batch(

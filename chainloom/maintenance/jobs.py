@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +49,7 @@ def publish_monthly_tables(
             monthly.publish_months(table, export, since=date.fromisoformat(latest))
         return monthly.month_summary(table)
 
-    published = concurrently(spark, [partial(publish, spec) for spec in monthly.MONTHLY_TABLES])
+    published = concurrently(spark, publish, monthly.MONTHLY_TABLES)
     return reduce(DataFrame.unionByName, published)
 
 

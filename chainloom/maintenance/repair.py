@@ -73,12 +73,10 @@ def repair_transfers(
     """
     table = store.table(TRANSFERS)
     version = table.version
-    planned = plan_repairs(table.read(), provided, token, chain).withColumn(
-        "table_version", F.lit(version)
-    )
+    planned = plan_repairs(table.read(), provided, token, chain)
     changes = stage(planned, months=months_of("stored_month", month_bucket()))
     if changes.count:
-        store.table(REPAIRS).insert_new(changes.rows)
+        store.table(REPAIRS).insert_new(changes.rows.withColumn("table_version", F.lit(version)))
         months = changes.measures["months"]
         constants = {
             "blockchain": F.lit(chain),

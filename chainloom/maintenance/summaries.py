@@ -87,11 +87,10 @@ def upsert_token_stats(store: Store, delivery: DataFrame) -> None:
     counted = store.table(COUNTED_TRANSFERS)
     version = F.struct(*COUNTED_TRANSFERS.schema["version"].dataType.names)
     offered = delivery.where(filled("token_address", "log_index")).withColumn("version", version)
-    changes = changed_values(counted.read(), offered, _EVENT, "version", lowest_wins=False)
-    corrections = as_corrections(changes, "version").withColumn(
-        "day", day_bucket("version.block_time")
-    )
-    entries = with_month(corrections)
+    earlier = counted.read(store.months_to_search(counted, offered))
+    changes = changed_values(earlier, offered, _EVENT, "version", lowest_wins=False)
+    day = day_bucket("version.block_time")
+    entries = with_month(as_corrections(changes, "version").withColumn("day", day))
     days = touched_days(entries)
     history = read_days(counted, days).unionByName(entries)
     replace_days(store.table(DAILY_TOKEN_STATS), _token_stats(history), days)

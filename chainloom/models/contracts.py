@@ -34,9 +34,8 @@ def score_contracts(profiles: DataFrame, owner_labels: DataFrame, folder: str) -
         "incoming_share": F.col("received") / rows,
         "counterparty_share": F.col("counterparties") / rows,
     }
-    addresses = stage(
-        profiles.join(labels, "address", "left").withColumns({"split": split, **features})
-    ).rows
+    labelled = profiles.join(labels, "address", "left")
+    addresses = stage(labelled.withColumns({"split": split, **features})).rows
     train(addresses.where(F.col("split") == "train"), list(features), "is_contract", folder)
     scored = with_score(addresses, folder)
     held_out = scored.where(F.col("split") == "test")

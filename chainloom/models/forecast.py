@@ -6,11 +6,10 @@ from the total of all series. Each series then gets its recent share of that tot
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.amounts import sum_or_zero
@@ -35,31 +34,24 @@ def forecast_week(transfers: DataFrame, start: date, folder: str) -> DataFrame:
     with that of averaging the same weekday over the four weeks before.
     """
     offset, count = F.col("offset"), F.col("transfers")
-    daily = stage(
-        daily_transfer_counts(transfers).withColumn("offset", F.datediff("day", F.lit(start)))
-    ).rows
-    in_history = offset.between(-_HISTORY_DAYS, -1)
-    totals = dict(daily.where(in_history).groupBy(offset).agg(F.sum(count)).collect())
-    recent_total = sum(total * 0.5 ** (-day / _HALF_LIFE_DAYS) for day, total in totals.items())
-    recent = sum_or_zero(F.when(in_history, count * F.pow(0.5, -offset / _HALF_LIFE_DAYS)))
-
-    def outlook(ahead: int, total: float):
-        same_weekday = offset.isin(
-            [ahead - _WEEK * weeks for weeks in range(1, _BASELINE_WEEKS + 1)]
-        )
+    counts = daily_transfer_counts(transfers)
+    daily = stage(counts.withColumn("offset", F.datediff("day", F.lit(start)))).rows
+    history = daily.where(offset.between(-_HISTORY_DAYS, -1))
+    weights, outlook = _learn_totals(dict(history.groupBy(offset).agg(F.sum(count)).collect()))
+    share = sum_or_zero(count * F.get(F.lit(weights), offset + len(weights)))
+
+    def day_ahead(ahead: int) -> Column:
+        same_weekday = [ahead - _WEEK * weeks for weeks in range(1, _BASELINE_WEEKS + 1)]
         return record(
             day=F.date_add(F.lit(start), ahead),
             actual=sum_or_zero(F.when(offset == ahead, count)),
-            forecast=F.greatest(
-                recent * (total / (recent_total or 1.0)) - _MEDIAN_OFFSET, F.lit(0.0)
-            ),
-            baseline=sum_or_zero(F.when(same_weekday, count)) / _BASELINE_WEEKS,
+            forecast=F.greatest(share * outlook[ahead] - _MEDIAN_OFFSET, F.lit(0.0)),
+            baseline=sum_or_zero(F.when(offset.isin(same_weekday), count)) / _BASELINE_WEEKS,
         )
 
-    week = F.array(*[outlook(ahead, total) for ahead, total in enumerate(_forecast_totals(totals))])
     forecasts = (
         daily.groupBy(*SERIES)
-        .agg(F.min(offset).alias("first"), week.alias("week"))
+        .agg(F.min(offset).alias("first"), F.array(*map(day_ahead, range(_WEEK))).alias("week"))
         .where(F.col("first") < 0)
         .select(*SERIES, F.inline("week"))
     )
@@ -71,23 +63,34 @@ def forecast_week(transfers: DataFrame, start: date, folder: str) -> DataFrame:
     return forecasts.drop("baseline")
 
 
-def _forecast_totals(totals: Mapping[int, int]) -> list[float]:
-    """Extend daily totals, keyed by negative offsets, by a week.
+def _learn_totals(totals: dict[int, int]) -> tuple[list[float], list[float]]:
+    """From daily totals at negative offsets: a weight per past day, and next week's totals.
 
-    A trend and weekday levels are fitted to their square roots by least absolute deviations,
-    which keeps a day's spike from bending the line. Under two weeks give just their mean.
+    A series' weighted counts add up to its share. Recent days weigh more, and a day with a
+    spike no more than an ordinary one.
     """
     past = np.arange(min(totals, default=-1), 0)
     observed = np.array([totals.get(day, 0) for day in past.tolist()], dtype=float)
-    if len(past) < 2 * _WEEK:
-        return [float(observed.mean())] * _WEEK
+    expected = _fit_totals(past, observed)
+    weights = 0.5 ** (-past / _HALF_LIFE_DAYS) * np.minimum(
+        (expected[:-_WEEK] + 1) / (observed + 1), 1
+    )
+    return (weights / (weights @ observed or 1.0)).tolist(), expected[-_WEEK:].tolist()
 
-    def design(days: np.ndarray) -> np.ndarray:
-        return np.column_stack([days, np.eye(_WEEK)[days % _WEEK]])
 
-    roots, weights = np.sqrt(observed), np.ones(len(past))
+def _fit_totals(past: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    """The expected totals of the past days and of the week after them.
+
+    A trend and weekday levels are fitted to the square roots by least absolute deviations,
+    which keeps a spike from bending the line. Under two weeks give just their mean.
+    """
+    days = np.arange(past[0], _WEEK)
+    if len(past) < 2 * _WEEK:
+        return np.full(len(days), observed.mean())
+    design = np.column_stack([days, np.eye(_WEEK)[days % _WEEK]])
+    known, roots, weights = design[:-_WEEK], np.sqrt(observed), np.ones(len(past))
     for _ in range(_FIT_STEPS):
-        fit = np.linalg.lstsq(design(past) * weights[:, None], roots * weights, rcond=None)[0]
+        fit = np.linalg.lstsq(known * weights[:, None], roots * weights, rcond=None)[0]
         # The square root of a count varies by about one half by chance alone.
-        weights = np.maximum(np.abs(roots - design(past) @ fit), 0.5) ** -0.5
-    return (np.maximum(design(np.arange(_WEEK)) @ fit, 0) ** 2).tolist()
+        weights = np.maximum(np.abs(roots - known @ fit), 0.5) ** -0.5
+    return np.maximum(design @ fit, 0) ** 2

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainloom.functions.amounts import sum_or_zero
 from chainloom.functions.utc import DAY_SECONDS, period_number
 from chainloom.operators.joins import lookup
-from chainloom.workspace import stage
+from chainloom.workspace import Staged, stage
 
 # A sender starts with habits worth this many transfers of the token's typical sender.
 _PRIOR = 3.0
@@ -37,58 +37,56 @@ def unusual_transfer_scores(transfers: DataFrame) -> DataFrame:
     # Hashed keys are cheap to shuffle, and also match where a token or an address is null.
     market = F.xxhash64("blockchain", "token_address")
     sender = F.xxhash64(market, "from_address")
+    part_of_day = F.pmod(period_number("block_time", DAY_SECONDS // _PARTS_OF_DAY), _PARTS_OF_DAY)
     observed = transfers.select(
         *_SHOWN,
         market.alias("market"),
         sender.alias("sender"),
         F.xxhash64(sender, "to_address").alias("pair"),
         F.log1p("amount_raw").alias("size"),
-        F.pmod(period_number("block_time", DAY_SECONDS // _PARTS_OF_DAY), _PARTS_OF_DAY)
-        .cast("int")
-        .alias("part"),
+        part_of_day.cast("int").alias("part"),
     )
-    sums = {
-        "rows": F.count("*"),
-        "sizes": F.count("size"),
-        "size_sum": sum_or_zero("size"),
-        "square_sum": sum_or_zero(F.pow("size", 2)),
-        **{f"part{part}": F.count_if(F.col("part") == part) for part in range(_PARTS_OF_DAY)},
-    }
-    pairs = stage(
-        observed.groupBy("market", "sender", "pair").agg(
-            *[total.alias(name) for name, total in sums.items()]
-        )
-    )
-    paid_once = F.col("rows") == 1
-    senders = pairs.rows.groupBy("market", "sender").agg(
-        F.count_if(paid_once).alias("one_off_payees"), *[F.sum(name).alias(name) for name in sums]
-    )
-    markets = pairs.rows.groupBy("market").agg(
-        F.try_divide(F.sum("size_sum"), F.sum("sizes")).alias("market_size"),
-        F.try_divide(F.sum("square_sum"), F.sum("sizes")).alias("market_square"),
-    )
-    habits = lookup(senders, pairs.refined(markets), ["market"])
-    one_offs = pairs.narrowed(
-        pairs.rows.where(paid_once).select("pair", F.lit(True).alias("is_one_off"))
-    )
-
+    pairs = stage(observed.groupBy("market", "sender", "pair").agg(*_sums()))
+    one_offs = pairs.rows.where(F.col("rows") == 1).select("pair", F.lit(True).alias("is_one_off"))
+    marked = lookup(observed, pairs.narrowed(one_offs), ["pair"])
     parts = {
         "amount_score": _amount_surprise(),
         "hour_score": _hour_surprise(),
         "counterparty_score": _counterparty_surprise(),
     }
-    judged = lookup(lookup(observed, one_offs, ["pair"]), habits, ["sender"]).withColumns(parts)
+    judged = lookup(marked, _habits(pairs), ["sender"], keys_in=observed).withColumns(parts)
     return judged.select(*_SHOWN, *parts, sum(map(F.col, parts)).alias("score"))
 
 
+def _sums() -> list[Column]:
+    return [
+        F.count("*").alias("rows"),
+        F.count("size").alias("sizes"),
+        sum_or_zero("size").alias("size_sum"),
+        sum_or_zero(F.pow("size", 2)).alias("square_sum"),
+        *[F.count_if(F.col("part") == part).alias(f"part{part}") for part in range(_PARTS_OF_DAY)],
+    ]
+
+
+def _habits(pairs: Staged) -> DataFrame:
+    """Each sender's sums over its payees, beside the typical amounts of its token and chain."""
+    sums = [F.sum(name).alias(name) for name in pairs.rows.drop("market", "sender", "pair").columns]
+    one_off_payees = F.count_if(F.col("rows") == 1).alias("one_off_payees")
+    senders = pairs.rows.groupBy("market", "sender").agg(one_off_payees, *sums)
+    markets = pairs.rows.groupBy("market").agg(
+        F.try_divide(F.sum("size_sum"), F.sum("sizes")).alias("market_size"),
+        F.try_divide(F.sum("square_sum"), F.sum("sizes")).alias("market_square"),
+    )
+    return lookup(senders, pairs.refined(markets), ["market"]).drop("market")
+
+
 def _amount_surprise() -> Column:
     """Half the squared z-score of the log amount among the sender's other amounts."""
     size, weight = F.col("size"), F.col("sizes") - 1 + _PRIOR
     mean = (F.col("size_sum") - size + _PRIOR * F.col("market_size")) / weight
     square = (F.col("square_sum") - size**2 + _PRIOR * F.col("market_square")) / weight
-    return F.zeroifnull(
-        (size - mean) ** 2 / (2 * F.greatest(square - mean**2, F.lit(_MIN_VARIANCE)))
-    )
+    variance = F.greatest(square - mean**2, F.lit(_MIN_VARIANCE))
+    return F.zeroifnull((size - mean) ** 2 / (2 * variance))
 
 
 def _hour_surprise() -> Column:
@@ -99,6 +97,5 @@ def _hour_surprise() -> Column:
 
 def _counterparty_surprise() -> Column:
     """For a payee who is paid only once, how rarely the sender has such payees (Good-Turing)."""
-    return F.when(
-        F.col("is_one_off"), F.log(F.col("rows") / F.col("one_off_payees"))
-    ).otherwise(0.0)
+    rarity = F.col("rows") / F.col("one_off_payees")
+    return F.when(F.col("is_one_off"), F.log(rarity)).otherwise(0.0)

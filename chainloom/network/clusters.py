@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from chainloom.network.contraction import between_groups, final_groups
 from chainloom.network.edges import ENDS, both_ways, undirected
 from chainloom.operators.joins import lookup
-from chainloom.workspace import Staged, stage
+from chainloom.workspace import Staged, keeps_only_its_result, stage
 
 
+@keeps_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked `address` with its component's lowest address, as `group`, and `size`."""
     links, levels = stage(undirected(edges)), []
     while links.count or not levels:
         levels.append(_merge_step(links.rows, seed=len(levels)))
         merged = between_groups(links.rows, levels[-1]).where(F.col("source") != F.col("target"))
-        done, links = links, stage(undirected(merged))
-        done.discard()
+        links = stage(undirected(merged))
     return final_groups(levels)
 
 

@@ -13,52 +13,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.network.contraction import between_groups, final_groups
-from chainloom.network.edges import ENDS, at_end, both_ways
+from chainloom.network.edges import ENDS, both_ways, lookup_ends
 from chainloom.operators.joins import lookup
-from chainloom.operators.projections import record
-from chainloom.workspace import Staged, stage
+from chainloom.operators.projections import one_row_each, record
+from chainloom.workspace import Staged, keeps_only_its_result, stage
 
 logger = logging.getLogger(__name__)
 
 
-def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
+@keeps_only_its_result
+def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.03) -> DataFrame:
     """Each linked `address` with its community, as `group`, and that one's `size`.
 
     Every edge counts, so frequent partners are tied more strongly. Merging ends with the first
     level that adds less than `min_gain` to the modularity.
     """
-    network = _weighted(both_ways(edges).withColumn("weight", F.lit(1)))
-    nodes, levels = _nodes(network), []
+    # A weightless loop on every node makes its own community one of its choices.
+    with_loops = one_row_each(
+        record(target="target", weight=F.lit(1)), record(target="source", weight=F.lit(0))
+    )
+    network = _weighted(both_ways(edges).select("source", with_loops))
+    nodes, levels = _singletons(network), []
     modularity = _modularity(nodes)
     while True:
-        members = nodes
-        for sweep in range(sweeps):
-            members = _move(network, members, nodes.measures["total"], to_larger=sweep % 2 == 0)
-        level = members.narrowed(members.rows.select("address", "group"))
-        network = _weighted(between_groups(network, level))
-        nodes = _nodes(network)
+        levels.append(_find_groups(network, nodes, sweeps))
+        network = _weighted(between_groups(network, levels[-1]))
+        nodes = _singletons(network)
         gain = _modularity(nodes) - modularity
-        if gain > 0 or not levels:
-            levels.append(level)
-            modularity += gain
         if gain <= min_gain:
-            logger.info("Modularity is %.3f after %d levels.", modularity, len(levels))
-            return final_groups(levels)
+            break
+        modularity += gain
+    logger.info("The communities have a modularity of %.3f.", modularity + max(gain, 0))
+    return final_groups(levels[:-1] if gain < 0 and len(levels) > 1 else levels)
 
 
 def _weighted(edges: DataFrame) -> DataFrame:
     return stage(edges.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))).rows
 
 
-def _nodes(network: DataFrame) -> Staged:
+def _singletons(network: DataFrame) -> Staged:
     """Every node as a community of its own, with the sums that modularity is made of."""
-    inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
+    inside = F.when(F.col("source") == F.col("target"), F.col("weight"))
     nodes = network.groupBy(F.col("source").alias("address"), F.col("source").alias("group")).agg(
         F.sum("weight").cast("double").alias("degree"), F.sum(inside).alias("inside")
     )
-    return stage(
-        nodes, total=F.sum("degree"), inside=F.sum("inside"), squares=F.sum(F.pow("degree", 2))
-    )
+    squares = F.sum(F.pow("degree", 2))
+    return stage(nodes, total=F.sum("degree"), inside=F.sum("inside"), squares=squares)
 
 
 def _modularity(nodes: Staged) -> float:
@@ -66,35 +66,31 @@ def _modularity(nodes: Staged) -> float:
     return inside / total - squares / total**2 if total else 0.0
 
 
-def _move(network: DataFrame, members: Staged, total: float | None, to_larger: bool) -> Staged:
-    """Let every node stay or join its best neighbouring community.
+def _find_groups(network: DataFrame, nodes: Staged, sweeps: int) -> Staged:
+    """One level: the `group` of each node after some sweeps of moves.
 
-    A sweep allows moves only to larger communities, or only to smaller ones. Otherwise two
-    nodes would keep swapping places.
+    Sweeps allow in turn only moves to larger and only moves to smaller communities. Otherwise
+    two nodes would keep swapping places.
     """
-    groups = members.narrowed(members.rows.select("address", "group"))
-    volumes = members.narrowed(members.rows.groupBy("group").agg(F.sum("degree").alias("volume")))
-    own = lookup(members.rows, volumes, ["group"]).select(
-        F.col("address").alias("source"),
-        "degree",
-        record(volume="volume", group="group").alias("own"),
-    )
-    ties = (
-        lookup(
-            network.where(F.col("source") != F.col("target")), at_end(groups, "target"), ["target"]
-        )
-        .select("source", F.col("target_group").alias("group"), "weight")
-        .unionByName(groups.rows.toDF("source", "group").withColumn("weight", F.lit(0)))
-        .groupBy("source", "group")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    choices = lookup(lookup(ties, volumes, ["group"]), members.narrowed(own), ["source"])
-    choice, degree = record(volume="volume", group="group"), F.col("degree")
-    stays = F.col("group") == F.col("own.group")
-    others = F.col("volume") - F.when(stays, degree).otherwise(0)
-    gain = F.col("weight") - others * degree / total
-    return stage(
-        choices.where(stays | ((choice > F.col("own")) == to_larger))
-        .groupBy(F.col("source").alias("address"), "degree")
-        .agg(F.max(record(gain=gain, group="group")).group.alias("group"))
+    members = nodes
+    for sweep in range(sweeps):
+        volumes = members.rows.groupBy("group").agg(F.sum("degree").alias("volume"))
+        sized = members.refined(lookup(members.rows, members.narrowed(volumes), ["group"]))
+        members = stage(_move(network, sized, nodes.measures["total"], to_larger=sweep % 2 == 0))
+    return members.narrowed(members.rows.select("address", "group"))
+
+
+def _move(network: DataFrame, members: Staged, total: float | None, to_larger: bool) -> DataFrame:
+    """Let every node stay, or join the allowed neighbouring community with the highest gain."""
+    own, other = (record(volume=f"{end}_volume", group=f"{end}_group") for end in ENDS)
+    degree, stays = F.col("source_degree"), own == other
+    tie = F.when(F.col("source") == F.col("target"), 0).otherwise(F.col("weight"))
+    tie_by_chance = (other.volume - F.when(stays, degree).otherwise(0)) * degree / total
+    return (
+        lookup_ends(network, members)
+        .where(stays | ((other > own) == to_larger))
+        .groupBy(F.col("source").alias("address"), degree.alias("degree"), "target_group")
+        .agg((F.sum(tie) - F.max(tie_by_chance)).alias("gain"))
+        .groupBy("address", "degree")
+        .agg(F.max(F.struct("gain", "target_group")).target_group.alias("group"))
     )

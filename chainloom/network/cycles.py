@@ -43,11 +43,9 @@ def _upward_partners(pairs: DataFrame) -> Staged:
     degrees = stage(
         pairs.select(F.explode(F.array(*ENDS)).alias("address")).groupBy("address").count()
     )
-    source_is_lower = record(count="source_count", address="source") < record(
-        count="target_count", address="target"
-    )
+    source_rank, target_rank = (record(count=f"{end}_count", address=end) for end in ENDS)
     upward = F.when(
-        source_is_lower,
+        source_rank < target_rank,
         record(address="source", partner="target", pays="forward", paid_by="backward"),
     ).otherwise(record(address="target", partner="source", pays="backward", paid_by="forward"))
     lists = [

@@ -42,6 +42,5 @@ def at_end(nodes: Staged, end: str) -> Staged:
 
 def lookup_ends(edges: DataFrame, nodes: Staged, how: str = "inner") -> DataFrame:
     """Join both ends of the edges with a table that has one row per `address`."""
-    for end in ENDS:
-        edges = lookup(edges, at_end(nodes, end), [end], how)
-    return edges
+    with_sources = lookup(edges, at_end(nodes, "source"), ["source"], how)
+    return lookup(with_sources, at_end(nodes, "target"), ["target"], how, keys_in=edges)

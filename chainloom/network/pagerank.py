@@ -19,12 +19,13 @@ from chainloom.network.edges import ENDS, lookup_ends
 from chainloom.operators.filters import filled
 from chainloom.operators.joins import SHARD, HotKeys
 from chainloom.operators.projections import one_row_each, record
-from chainloom.workspace import Staged, stage
+from chainloom.workspace import Staged, keeps_only_its_result, stage
 
 # Over edges that are small enough to broadcast, a hop costs less than staging its result.
 _SMALL_HOPS_PER_STAGE = 4
 
 
+@keeps_only_its_result
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `address` with its `score`. Repeated edges count once, and the scores add up to 1."""
     nodes, shares = _numbered(edges, damping)

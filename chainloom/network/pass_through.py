@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from chainloom.functions.amounts import millionths
 from chainloom.functions.utc import HOUR_SECONDS, period_number
+from chainloom.operators.filters import moves_value
 from chainloom.operators.joins import lookup
 from chainloom.operators.ordered import OrderedRows
-from chainloom.operators.projections import record
+from chainloom.operators.projections import evaluated_once, record
 from chainloom.sources.store import EVENT_KEY
 from chainloom.workspace import stage
 
-_CELL = ["address", "period", "band"]
-_NODE = [*_CELL, "node"]
+_NODE = ["cell", "node"]
 _WITNESSES = ("first", "last", "smallest", "largest")
 
 
@@ -36,26 +36,17 @@ def pass_through_transfers(
     That is a later transfer by the receiver, in another transaction and at most `hours` on, of
     the same amount less at most `kept_ppm` millionths. Pages have 2^`page_bits` rows.
     """
-    moves = transfers.where(
-        (F.col("amount_raw") > 0) & (F.col("from_address") != F.col("to_address"))
-    )
-    cells = _Cells(hours * HOUR_SECONDS, kept_ppm)
-    outgoing, searches = cells.outgoing(moves), cells.searches(moves)
-    sizes = outgoing.groupBy(*_CELL).count()
-    crowded = stage(sizes.where(F.col("count") > 2**page_bits), largest=F.max("count"))
-    if crowded.count:
-        in_order = OrderedRows.of(lookup(outgoing, crowded, _CELL, "left_semi"), _CELL, ["out"])
-        ranked = stage(in_order.sum_before("rank", F.lit(1)).rows).rows
-        deep = lookup(searches, crowded, _CELL, "left_semi")
-        for shift in reversed(
-            range(page_bits, (crowded.measures["largest"] - 1).bit_length(), page_bits)
-        ):
-            deep = _descend(deep, _branches(ranked, shift, page_bits))
-        pages = ranked.select(*_CELL, "out", F.shiftright("rank", page_bits).alias("node"))
-        outgoing = lookup(outgoing, crowded, _CELL, "left_anti").unionByName(pages)
-        searches = lookup(searches, crowded, _CELL, "left_anti").unionByName(deep)
+    moves, cells = transfers.where(moves_value()), _Cells(hours * HOUR_SECONDS, kept_ppm)
+    outgoing = cells.outgoing(moves)
+    sizes = stage(outgoing.groupBy("cell").agg(F.count("*").alias("size")), largest=F.max("size"))
+    searches = stage(lookup(cells.searches(moves), sizes, ["cell"], "inner"))
+    searched = searches.narrowed(searches.rows.select("cell", "size").distinct())
+    pages = lookup(outgoing, searched, ["cell"], "inner")
+    at_pages = searches.rows
+    if (sizes.measures["largest"] or 0) > 2**page_bits:
+        at_pages, pages = _split_crowded(at_pages, pages, sizes.measures["largest"], page_bits)
     return (
-        lookup(searches, outgoing, _NODE, "inner")
+        lookup(at_pages, pages.select(*_NODE, "out"), _NODE, "inner")
         .where(_forwards(F.col("out")))
         .groupBy(*EVENT_KEY, "address")
         .agg(F.min("out").alias("out"))
@@ -71,7 +62,11 @@ def pass_through_transfers(
 
 @dataclass(frozen=True)
 class _Cells:
-    """Files transfers into cells that are one search wide in time and in amount."""
+    """Files transfers into cells that are one search wide in time and in amount.
+
+    A cell is named by a hash. Should two share one, a search merely looks at more transfers.
+    Everything starts at `node` 0, which is a small cell's only page and a crowded one's root.
+    """
 
     seconds: int
     kept_ppm: int
@@ -83,33 +78,31 @@ class _Cells:
             tx_hash="tx_hash",
             time=F.unix_micros("block_time"),
             amount="amount_raw",
+            sender="from_address",
             recipient="to_address",
         )
-        return moves.select(
-            F.col("from_address").alias("address"),
-            period_number("block_time", self.seconds).alias("period"),
-            self._band("amount_raw").alias("band"),
-            F.lit(0).cast("long").alias("node"),
-            out.alias("out"),
-        )
+        period = period_number("block_time", self.seconds)
+        cell = F.xxhash64("from_address", period, self._band("amount_raw"))
+        return moves.select(cell.alias("cell"), F.lit(0).alias("node"), out.alias("out"))
 
     def searches(self, moves: DataFrame) -> DataFrame:
         """Each transfer with the bounds of its search, once per cell of its receiver they touch."""
-        amount, period = F.col("amount_raw"), period_number("block_time", self.seconds)
-        bounded = moves.select(
-            *EVENT_KEY,
-            F.struct("block_number", "log_index").alias("position"),
-            F.unix_micros("block_time").alias("opens"),
-            (F.unix_micros("block_time") + self.seconds * 1_000_000).alias("closes"),
-            (amount - millionths(amount, self.kept_ppm)).alias("at_least"),
-            amount.alias("at_most"),
-            F.col("to_address").alias("address"),
-            F.lit(0).cast("long").alias("node"),
-            F.array(period, period + 1).alias("period"),
+        amount, opens = F.col("amount_raw"), F.unix_micros("block_time")
+        bounds = evaluated_once(
+            address=F.col("to_address"),
+            position=F.struct("block_number", "log_index"),
+            opens=opens,
+            closes=opens + self.seconds * 1_000_000,
+            at_least=amount - millionths(amount, self.kept_ppm),
+            at_most=amount,
+            period=period_number("block_time", self.seconds),
         )
-        bands = F.sequence(self._band("at_least"), self._band("at_most"))
-        return bounded.withColumn("band", F.explode(bands)).withColumn(
-            "period", F.explode("period")
+        return (
+            moves.select(*EVENT_KEY, bounds, F.lit(0).alias("node"))
+            .withColumn("band", F.explode(F.sequence(*map(self._band, ("at_least", "at_most")))))
+            .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+            .withColumn("cell", F.xxhash64("address", "period", "band"))
+            .drop("period", "band")
         )
 
     def _band(self, amount: str) -> Column:
@@ -118,17 +111,35 @@ class _Cells:
 
 def _forwards(out: Column) -> Column:
     return (
-        (out.position > F.col("position"))
+        (out.sender == F.col("address"))
+        & (out.position > F.col("position"))
         & (out.tx_hash != F.col("tx_hash"))
         & out.time.between(F.col("opens"), F.col("closes"))
         & out.amount.between(F.col("at_least"), F.col("at_most"))
     )
 
 
+def _split_crowded(
+    searches: DataFrame, outgoing: DataFrame, largest: int, page_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the crowded cells into pages, and lead their searches down to the pages they need."""
+    is_crowded = F.col("size") > 2**page_bits
+    in_order = OrderedRows.of(outgoing.where(is_crowded), ["cell"], ["out"])
+    ranked = stage(in_order.sum_before("rank", F.lit(1)).rows).rows
+    pages = ranked.withColumn("node", F.shiftright("rank", page_bits)).drop("rank")
+    deep = searches.where(is_crowded)
+    for shift in reversed(range(page_bits, (largest - 1).bit_length(), page_bits)):
+        deep = _descend(deep, _branches(ranked, shift, page_bits))
+    return (
+        searches.where(~is_crowded).unionByName(deep),
+        outgoing.where(~is_crowded).unionByName(pages),
+    )
+
+
 def _branches(ranked: DataFrame, shift: int, page_bits: int) -> DataFrame:
     """A summary of every run of 2^`shift` transfers of a cell, filed under its parent `node`."""
     return (
-        ranked.groupBy(*_CELL, F.shiftright("rank", shift).alias("branch"))
+        ranked.groupBy("cell", F.shiftright("rank", shift).alias("branch"))
         .agg(
             F.min("out").alias("first"),
             F.max("out").alias("last"),
@@ -153,9 +164,8 @@ def _descend(searches: DataFrame, branches: DataFrame) -> DataFrame:
         & (F.col("smallest.amount") <= F.col("at_most"))
     )
     matches = F.greatest(*[_forwards(F.col(witness)) for witness in _WITNESSES])
-    first_sure = F.min(F.when(matches, F.col("branch"))).over(
-        Window.partitionBy(*EVENT_KEY, *_CELL)
-    )
+    search = Window.partitionBy(*EVENT_KEY, "cell")
+    first_sure = F.min(F.when(matches, F.col("branch"))).over(search)
     return (
         lookup(searches, branches, _NODE, "inner")
         .where(may_match)

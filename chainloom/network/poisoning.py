@@ -25,11 +25,8 @@ def lookalike_transfers(transfers: DataFrame, shown_bytes: int = 2) -> DataFrame
     )
     sent = transfers.withColumns({"victim": F.col("from_address"), "look": look})
     group, amount, recipient = ["victim", "look"], F.col("amount_raw"), F.col("to_address")
-    lures = stage(
-        sent.where(amount == 0).select(
-            *group, "block_number", *EVENT_KEY, recipient.alias("lookalike")
-        )
-    )
+    lure = [*group, "block_number", *EVENT_KEY, recipient.alias("lookalike")]
+    lures = stage(sent.where(amount == 0).select(*lure))
     lured = lures.narrowed(lures.rows.select(*group).distinct())
     paid = sent.where(amount > 0).select(*group, "block_number", recipient.alias("payee"))
     payees = (
@@ -45,6 +42,5 @@ def lookalike_transfers(transfers: DataFrame, shown_bytes: int = 2) -> DataFrame
         .min_before("second", F.when(filled("payee", "lowest"), F.greatest("payee", "lowest")))
     )
     imitated = F.coalesce(F.nullif("lowest", "lookalike"), "second").alias("imitated")
-    return tracked.rows.select(*EVENT_KEY, "victim", "lookalike", imitated).where(
-        filled("lookalike", "imitated")
-    )
+    found = tracked.rows.select(*EVENT_KEY, "victim", "lookalike", imitated)
+    return found.where(filled("lookalike", "imitated"))

@@ -15,7 +15,7 @@ from chainloom.network.edges import ENDS, at_end, both_ways, undirected
 from chainloom.operators.filters import filled
 from chainloom.operators.joins import lookup
 from chainloom.operators.projections import one_row_each, record
-from chainloom.workspace import Staged, stage
+from chainloom.workspace import Staged, keeps_only_its_result, stage
 
 # Once the open edges are few enough to broadcast, a hop costs less than staging its result.
 _SMALL_HOPS_PER_STAGE = 8
@@ -57,18 +57,17 @@ def earliest_arrivals(transfers: DataFrame, source: str, since: date) -> DataFra
         .toDF(*ENDS, "position")
         .where(F.col("target") != origin)
     )
-    first_payments = edges.where(F.col("source") == origin).groupBy(
-        F.col("target").alias("address")
-    )
+    payees = edges.where(F.col("source") == origin).groupBy(F.col("target").alias("address"))
     labels = spread(
         edges,
-        first_payments.agg(F.min(position).alias("label")),
+        payees.agg(F.min(position).alias("label")),
         offer=lambda label: F.when(position > label, position),
         improves=lambda label: position < label,
     )
     return labels.select("address", "label.*")
 
 
+@keeps_only_its_result
 def spread(edges: DataFrame, seeds: DataFrame, offer: EdgeRule, improves: EdgeRule) -> DataFrame:
     """The lowest `label` that each `address` can get from the seeds, over any number of hops.
 
@@ -77,22 +76,16 @@ def spread(edges: DataFrame, seeds: DataFrame, offer: EdgeRule, improves: EdgeRu
     wave, so the long chains at the end of a search no longer read the whole network.
     """
     wave = _staged_wave(seeds.withColumn("fresh", F.lit(True)))
-    waves, open_edges = [wave.rows], None
+    reached, waves = F.col("target_label"), [wave.rows]
+    is_open = reached.isNull() | improves(reached)
     while wave.measures["fresh"]:
-        reached = F.col("target_label")
         with_targets = lookup(edges, at_end(wave, "target"), ["target"])
-        closed = open_edges
-        open_edges = stage(
-            with_targets.where(reached.isNull() | improves(reached)).select(*edges.columns)
-        )
-        if closed:
-            closed.discard()
-        edges = open_edges.rows
+        open_edges = stage(with_targets.where(is_open).select(*edges.columns))
         wave = _staged_wave(_next_wave(open_edges, wave.narrowed(wave.rows.where("fresh")), offer))
         waves.append(wave.rows)
-    return (
-        reduce(DataFrame.unionByName, waves).groupBy("address").agg(F.min("label").alias("label"))
-    )
+        edges = open_edges.rows
+    offers = reduce(DataFrame.unionByName, waves)
+    return offers.groupBy("address").agg(F.min("label").alias("label"))
 
 
 def _staged_wave(labels: DataFrame) -> Staged:
@@ -109,9 +102,8 @@ def _next_wave(edges: Staged, frontier: Staged, offer: EdgeRule) -> DataFrame:
     from_fresh = edges.for_join().withColumn("fresh", F.lit(True))
     labels = frontier.rows
     for _ in range(_SMALL_HOPS_PER_STAGE):
-        leaving = labels.withColumnRenamed("address", "source").join(
-            from_fresh, ["source", "fresh"], "left"
-        )
+        sources = labels.withColumnRenamed("address", "source")
+        leaving = sources.join(from_fresh, ["source", "fresh"], "left")
         labels = _lowest(leaving.select(one_row_each(kept, passed_on)))
     return labels
 

@@ -1,141 +1,191 @@
 """Haircut tainting: whatever an address pays is as tainted as the funds that it holds.
 
-Time is cut into periods. Within one, an address mixes its balance with all it receives and pays
-out of that mix; across periods order is respected. Where it pays more than it has, the rest
-counts as a clean opening balance. Mints are clean.
+Transfers are taken in chain order. Where an address pays more than it has, the rest counts as a
+clean opening balance. Mints are clean.
+
+An address's history is a row of steps. In each it mixes its balance with what it receives, and
+pays out of that mix. Normally every transfer is a step of its own, which is exact. The busiest
+addresses get a limited number of longer steps, so that no history outgrows a task.
 
 The model is linear, so taint is followed hop by hop, each hop touching only the addresses that
-the one before reached. An address has one row per period, however many transfers it makes.
+the one before reached.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.defaults import ZERO_ADDRESS
-from chainloom.functions.amounts import sum_or_zero
+from chainloom.functions.amounts import quotient
 from chainloom.functions.hexadecimal import address_literal
-from chainloom.functions.utc import HOUR_SECONDS, period_number
+from chainloom.network.edges import ENDS, lookup_ends
+from chainloom.operators.filters import moves_value
 from chainloom.operators.joins import lookup
-from chainloom.tokens.flows import both_sides
-from chainloom.workspace import stage
+from chainloom.operators.ordered import with_row_number
+from chainloom.operators.projections import one_row_each, record
+from chainloom.workspace import Staged, keeps_only_its_result, stage
 
 logger = logging.getLogger(__name__)
 
 # e to this power is well inside the range of a double, and its inverse is negligible.
 _ERA = 300.0
+_PAYER = ["source", "source_step"]
 
 
+@keeps_only_its_result
 def taint_shares(
     transfers: DataFrame,
     source: str,
-    period_seconds: int = HOUR_SECONDS,
-    tolerance: float = 1e-4,
-    max_hops: int = 100,
+    tolerance: float = 1e-3,
+    max_steps: int = 100_000,
+    max_hops: int = 200,
 ) -> DataFrame:
     """Per `address`: its final `balance_raw`, the tainted part of it, and all taint it received.
 
-    Following ends when a hop moves less than `tolerance` of what the source paid. Funds that
-    circle within one period fade slowly; if `max_hops` ends the search, a warning says so.
+    A payment is followed further for as long as a hop raises its tainted share by `tolerance`.
+    Funds that circle within one long step fade slowly; a warning says if `max_hops` ends that.
     """
     flagged = address_literal(source)
-    flows = stage(
-        transfers.where((F.col("amount_raw") > 0) & (F.col("from_address") != F.col("to_address")))
-        .groupBy(
-            "from_address",
-            "to_address",
-            period_number("block_time", period_seconds).alias("period"),
-        )
-        .agg(F.sum("amount_raw").alias("amount_raw"))
-    ).rows
-    mixes = stage(
-        _mixes(flows).where(~F.col("address").isin(flagged, address_literal(ZERO_ADDRESS)))
-    ).rows
-
-    paid = flows.where(F.col("from_address") == flagged).withColumn("share", F.lit(1.0))
-    hops = []
-    issued = 0.0
+    flows = stage(_flows(transfers, max_steps))
+    mixing = ~F.col("address").isin(flagged, address_literal(ZERO_ADDRESS))
+    mixes = stage(_mixes(flows.rows).where(mixing)).rows
+    links = _skip_relays(flows, mixes)
+
+    paid, hops = links.where(F.col("source") == flagged).withColumn("share", F.lit(1.0)), []
     for _ in range(max_hops):
-        hop = stage(_dilute(mixes, paid), moved=F.sum("arrived"))
+        hop = stage(_reached_mixes(mixes, flows.narrowed(paid)), highest=F.max("share"))
         hops.append(hop.rows)
-        moved = hop.measures["moved"] or 0.0
-        issued = issued or moved
-        if moved <= tolerance * issued:
+        if (hop.measures["highest"] or 0.0) < tolerance:
             break
-        shares = hop.rows.select(F.col("address").alias("from_address"), "period", "share")
-        paid = lookup(flows, hop.narrowed(shares), ["from_address", "period"], "inner")
+        payers = _as_payers(hop.rows.where(F.col("share") >= tolerance))
+        paid = lookup(links, hop.narrowed(payers), _PAYER, "inner")
     else:
-        logger.warning(
-            "%.2g of the taint was still moving after %d hops.", moved / issued, max_hops
-        )
+        logger.warning("Some taint was still moving after %d hops.", max_hops)
+    return _holdings(mixes, reduce(DataFrame.unionByName, hops))
 
-    taint = reduce(DataFrame.unionByName, hops).groupBy("address").agg(
-        F.sum(F.when(F.col("is_last"), F.col("share"))).alias("share"),
-        F.sum("arrived").alias("arrived"),
+
+def _flows(transfers: DataFrame, max_steps: int) -> DataFrame:
+    """Each transfer as an edge with an `amount`, and the step that it falls in at either end."""
+    order = ["block_number", "log_index", "tx_hash"]
+    moves = transfers.where(moves_value()).select(
+        "from_address", "to_address", "amount_raw", *order
     )
-    balance = F.col("balance")
-    share = F.when(balance > 0, F.least(F.zeroifnull("share"), F.lit(1.0))).otherwise(0.0)
-    return mixes.where("is_last").join(taint, "address", "left").select(
-        "address",
-        balance.alias("balance_raw"),
-        share.alias("taint_share"),
-        (share * balance).alias("tainted_raw"),
-        F.zeroifnull("arrived").alias("tainted_received_raw"),
+    numbered = with_row_number(moves.toDF(*ENDS, "amount", *order), order, "place")
+    activity = (
+        numbered.select(F.explode(F.array(*ENDS)).alias("address")).groupBy("address").count()
     )
+    busiest = stage(activity.where(F.col("count") > max_steps))
+    long_step = quotient(F.col("place"), 1 + numbered.count() // max_steps)
+    steps = [F.nvl2(f"{end}_count", long_step, "place").alias(f"{end}_step") for end in ENDS]
+    return lookup_ends(numbered, busiest, "left").select(*ENDS, "amount", *steps)
 
 
 def _mixes(flows: DataFrame) -> DataFrame:
-    """Per address and period: the size of its `mix`, the closing `balance`, and its `decay`.
+    """Per address and step: the size of its `mix`, the closing `balance`, and its dilution.
 
-    Of a unit in an earlier mix, e^(that decay - this decay) is left in this one.
+    Of a unit in an earlier mix, that mix's `scale` divided by this one's is still there. The
+    scale grows with every payment, so it starts afresh in each `era` to stay finite.
     """
-    history = Window.partitionBy("address").orderBy("period")
-    running = F.col("running")
-    mix = (F.col("balance") + F.col("sent")).cast("double")
+    history = Window.partitionBy("address").orderBy("step")
+    running, balance, decay = F.col("running"), F.col("balance"), F.col("decay")
+    mix = (balance + F.col("sent")).cast("double")
     # An emptied balance skips two eras, which nothing survives.
-    loss = F.when(F.col("balance") > 0, F.log(mix / F.col("balance"))).otherwise(2 * _ERA)
+    loss = F.when(balance > 0, F.log(mix / balance)).otherwise(2 * _ERA)
+    earlier_losses = F.sum(loss).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    sides = one_row_each(
+        record(address="source", step="source_step", sent="amount", received=F.lit(0)),
+        record(address="target", step="target_step", sent=F.lit(0), received="amount"),
+    )
     return (
-        flows.select("period", both_sides())
-        .groupBy("address", "period")
-        .agg(sum_or_zero("received").alias("received"), sum_or_zero("sent").alias("sent"))
+        flows.select(sides)
+        .groupBy("address", "step")
+        .agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"))
         .withColumn("running", F.sum(F.col("received") - F.col("sent")).over(history))
         .withColumn("balance", running - F.least(F.min(running).over(history), F.lit(0)))
+        .withColumn("decay", F.zeroifnull(earlier_losses))
+        .withColumn("era", F.floor(decay / _ERA))
         .select(
             "address",
-            "period",
+            "step",
             "balance",
             mix.alias("mix"),
-            F.zeroifnull(
-                F.sum(loss).over(history.rowsBetween(Window.unboundedPreceding, -1))
-            ).alias("decay"),
-            F.lead("period").over(history).isNull().alias("is_last"),
+            "era",
+            F.exp(decay - F.col("era") * _ERA).alias("scale"),
+            F.lead("step").over(history).isNull().alias("is_last"),
         )
     )
 
 
-def _dilute(mixes: DataFrame, paid: DataFrame) -> DataFrame:
-    """The `share` of each mix that stems from the given tainted payments.
-
-    What is left of the arrivals is a running sum scaled by e^decay. To keep that finite the
-    scale starts afresh in every era, and only the era just before still matters.
-    """
-    arrivals = paid.groupBy(F.col("to_address").alias("address"), "period").agg(
-        F.sum(F.col("amount_raw") * F.col("share")).alias("arrived")
-    )
-    era, scale = F.floor(F.col("decay") / _ERA), F.exp(F.col("decay") - F.col("era") * _ERA)
-    scaled = F.sum(F.col("arrived") * scale)
-    this_era = scaled.over(Window.partitionBy("address", "era").orderBy("period"))
+def _reached_mixes(mixes: DataFrame, paid: Staged) -> DataFrame:
+    """The mixes that payments with a tainted `share` reach, with the `share` that they get."""
+    tainted = F.sum(F.col("amount") * F.col("share"))
+    receipts = paid.rows.groupBy("target", "target_step").agg(tainted)
+    arrivals = paid.refined(receipts.toDF("address", "step", "arrived")).for_join()
+    scaled = F.sum(F.col("arrived") * F.col("scale"))
+    this_era = scaled.over(Window.partitionBy("address", "era").orderBy("step"))
     era_before = scaled.over(Window.partitionBy("address").orderBy("era").rangeBetween(-1, -1))
+    left = F.zeroifnull(era_before) * math.exp(-_ERA) + F.zeroifnull(this_era)
+    share = left / F.col("scale") / F.col("mix")
     return (
         mixes.join(arrivals, "address", "left_semi")
-        .join(arrivals, ["address", "period"], "left")
-        .withColumn("era", era)
-        .withColumn("carried", F.zeroifnull(era_before) * F.exp(F.lit(-_ERA)))
-        .withColumn("share", (F.zeroifnull(this_era) + F.col("carried")) / scale / F.col("mix"))
+        .join(arrivals, ["address", "step"], "left")
+        .select("address", "step", share.alias("share"), "arrived", "is_last")
         .where(F.col("share") > 0)
-        .select("address", "period", "share", "arrived", "is_last")
+    )
+
+
+def _as_payers(reached: DataFrame) -> DataFrame:
+    return reached.select("address", "step", "share").toDF(*_PAYER, "share")
+
+
+def _skip_relays(flows: Staged, mixes: DataFrame) -> DataFrame:
+    """The flows, with each payment of a relay booked as a smaller one of whoever funded it.
+
+    A relay receives only once, so a fixed part of each of its payments stems from that receipt.
+    Every pass doubles the distance skipped, which makes short work of long chains of relays.
+    """
+    counts = flows.rows.groupBy("target").count()
+    holders = mixes.where("is_last").select(F.col("address").alias("target"))
+    relays = stage(counts.where(F.col("count") == 1).join(holders, "target").select("target"))
+    receipts = lookup(flows.rows, relays, ["target"], "left_semi").withColumn("share", F.lit(1.0))
+    parts = flows.refined(_as_payers(_reached_mixes(mixes, flows.narrowed(receipts))))
+    origin = record(
+        source="source",
+        source_step="source_step",
+        part=F.coalesce("share", F.lit(1.0)),
+        relayed=F.isnotnull("share"),
+    )
+    traced = lookup(flows.rows, parts, _PAYER).select(
+        "target", "target_step", "amount", origin.alias("origin")
+    )
+    own, funder = F.col("origin"), F.col("funder")
+    further = F.when(own.relayed, funder.withField("part", funder.part * own.part)).otherwise(own)
+    while (links := stage(traced, relayed=F.count_if(own.relayed))).measures["relayed"]:
+        funding = lookup(links.rows, relays, ["target"], "left_semi").select("target", own)
+        funders = links.narrowed(funding.toDF("source", "funder"))
+        funded = lookup(links.rows.withColumn("source", own.source), funders, ["source"])
+        traced = funded.withColumn("origin", further).select(*traced.columns)
+    amount = (F.col("amount") * own.part).alias("amount")
+    return links.rows.select("origin.source", "origin.source_step", "target", "target_step", amount)
+
+
+def _holdings(mixes: DataFrame, hops: DataFrame) -> DataFrame:
+    taint = hops.groupBy("address").agg(
+        F.sum(F.when(F.col("is_last"), F.col("share"))).alias("share"),
+        F.sum("arrived").alias("arrived"),
+    )
+    balance = F.col("balance")
+    share = F.when(balance > 0, F.least(F.zeroifnull("share"), F.lit(1.0))).otherwise(0.0)
+    holders = mixes.where("is_last").join(taint, "address", "left")
+    return holders.select(
+        "address",
+        balance.alias("balance_raw"),
+        share.alias("taint_share"),
+        (share * balance).alias("tainted_raw"),
+        F.zeroifnull("arrived").alias("tainted_received_raw"),
     )

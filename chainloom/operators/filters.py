@@ -27,6 +27,11 @@ def of_token(token: str, chain: str | None = None) -> Column:
     return matches if chain is None else matches & on_chain(chain)
 
 
+def moves_value() -> Column:
+    """Transfers of more than nothing to another address."""
+    return (F.col("amount_raw") > 0) & (F.col("from_address") != F.col("to_address"))
+
+
 def of_pool(pool: str) -> Column:
     """Swaps of one pool."""
     return F.col("pool_address") == address_literal(pool)

@@ -48,18 +48,23 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame | Staged, key: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame | Staged,
+    key: Sequence[str],
+    how: str = "left",
+    keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, which may crowd on a few keys, with a table that has few rows per key.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`. A small dimension is broadcast.
-    Otherwise the hot keys are spread over all partitions.
+    Otherwise one pass finds the hot keys, which are then spread over all partitions. Where the
+    rows are costly to compute, `keys_in` gives that pass a cheaper table with the same keys.
     """
     if isinstance(dimension, DataFrame):
         dimension = stage(dimension)
     if dimension.is_small:
         return rows.join(dimension.for_join(), list(key), how)
-    hot = HotKeys(rows, key)
+    hot = HotKeys(rows if keys_in is None else keys_in, key)
     if not hot.hashes:
         return rows.join(dimension.rows, list(key), how)
     return hot.scatter(rows).join(hot.replicate(dimension.rows), [*key, SHARD], how).drop(SHARD)

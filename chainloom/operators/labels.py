@@ -18,10 +18,11 @@ def owners(owner_labels: DataFrame, chain: str) -> DataFrame:
 
 def with_owners(transfers: DataFrame, known: Staged) -> DataFrame:
     """Add `from_owner` and `to_owner` from the staged result of `owners`; null if unknown."""
+    labelled = transfers
     for side in ("from", "to"):
         labels = known.narrowed(known.rows.toDF(f"{side}_address", f"{side}_owner"))
-        transfers = lookup(transfers, labels, [f"{side}_address"])
-    return transfers
+        labelled = lookup(labelled, labels, [f"{side}_address"], keys_in=transfers)
+    return labelled
 
 
 def lowest_names(name_labels: DataFrame, address: str) -> DataFrame:

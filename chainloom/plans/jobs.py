@@ -36,7 +36,7 @@ def block_ranges(
 
     positions = resume_range(spark, data_dir).select("load_table", "last_block", "head_block")
     return reduce(
-        DataFrame.unionByName, [requests(*row) for row in positions.take(len(FACT_TABLES))]
+        DataFrame.unionByName, [requests(*row) for row in positions.collect()]
     )
 
 

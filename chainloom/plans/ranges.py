@@ -71,9 +71,8 @@ def unfetched_ranges(answers: DataFrame) -> DataFrame:
     A sweep over the ends of the ranges counts how many failed and good answers cover each
     stretch, so the work does not depend on how many blocks a request spans.
     """
-    asked = read_log_answers(normalize_requests(answers)).where(
-        F.col("from_block") <= F.col("to_block")
-    )
+    has_blocks = F.col("from_block") <= F.col("to_block")
+    asked = read_log_answers(normalize_requests(answers.where(has_blocks)))
     good = F.col("failure").isNull().cast("int")
     ends = one_row_each(
         record(block="from_block", failed=1 - good, good=good),

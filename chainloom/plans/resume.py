@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.projections import one_row_each, record
@@ -16,13 +16,12 @@ LOOKBACK_BLOCKS = 100
 def max_loaded_block(ledger: DataFrame, loads: Sequence[str]) -> DataFrame:
     """One row per `load_table` in `loads`, with its `last_block`; null if it has none."""
 
-    def position(load: str):
+    def position(load: str) -> Column:
         own_blocks = F.when(F.col("load_table") == load, F.col("block_number"))
         return record(load_table=F.lit(load), last_block=F.max(own_blocks))
 
-    return ledger.where(F.col("load_table").isin(*loads)).select(
-        one_row_each(*map(position, loads))
-    )
+    entries = ledger.where(F.col("load_table").isin(*loads))
+    return entries.select(one_row_each(*map(position, loads)))
 
 
 def chain_head(times: DataFrame) -> DataFrame:

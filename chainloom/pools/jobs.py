@@ -88,9 +88,8 @@ def daily_top_traders(
     k: int = 20,
 ) -> DataFrame:
     """The largest traders of a pair on one exchange for every day, named or not."""
-    trades = read_table(spark, data_dir, "dex_trades").where(
-        of_pair(pair) & on_venue(chain, exchange)
-    )
+    market = of_pair(pair) & on_venue(chain, exchange)
+    trades = read_table(spark, data_dir, "dex_trades").where(market)
     names = read_table(spark, data_dir, "name_labels")
     return with_hex_text(traders.daily_top_traders(trades, names, k))
 

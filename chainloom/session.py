@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -57,9 +58,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a Spark action for independent items side by side, and return the results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as threads:
-        running = [threads.submit(copy_context().run, inherit(action)) for action in actions]
-        return [action.result() for action in running]
+        running = [threads.submit(copy_context().run, inherit(action), item) for item in items]
+        return [outcome.result() for outcome in running]

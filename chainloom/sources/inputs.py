@@ -7,7 +7,6 @@ A store is a data folder too, so every report can run on what loads and publishi
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,5 +54,5 @@ def seeded_store(
             rows = read_table(spark, data_dir, spec.name)
             table.rewrite(to_stored_layout(rows, spec) if spec in FACT_TABLES else rows.distinct())
 
-    concurrently(spark, [partial(seed, spec) for spec in specs])
+    concurrently(spark, seed, specs)
     return store

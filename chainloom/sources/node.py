@@ -108,9 +108,8 @@ class LiveNode:
             lambda batches: paced_calls(batches, transport, interval, pace.backoff),
             schema(requests.schema, received_at=TIME, http_status=INT, body=TEXT),
         )
-        return answers.withColumn(
-            "response_id", F.xxhash64("payload", "received_at")
-        ).drop("payload")
+        response_id = F.xxhash64("payload", "received_at")
+        return answers.withColumn("response_id", response_id).drop("payload")
 
 
 def paced_calls(
@@ -161,9 +160,8 @@ class RecordedNode:
     def log_answers(self, requests: DataFrame, pace: Pace, retry: bool) -> DataFrame:
         recorded, order = normalize_requests(self.log_responses), ["response_id"]
         if retry:
-            recorded = read_log_answers(
-                recorded.join(requests, REQUEST_KEY, "left_semi")
-            ).drop("items")
+            retried = recorded.join(requests, REQUEST_KEY, "left_semi")
+            recorded = read_log_answers(retried).drop("items")
             order = [F.col("failure").isNotNull(), *order]
         answers = lowest_per_key(recorded, REQUEST_KEY, order)
         return requests.join(answers, REQUEST_KEY, "left").select(*LOG_RESPONSES.names)

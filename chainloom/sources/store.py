@@ -18,7 +18,7 @@ from chainloom.functions.hexadecimal import ADDRESS_BYTES, WORD_BYTES
 from chainloom.functions.utc import month_bucket
 from chainloom.sources import schemas
 from chainloom.sources.schemas import BYTES, DATE, TEXT, schema
-from chainloom.sources.table import Table, TableSpec
+from chainloom.sources.table import Partitions, Table, TableSpec
 from chainloom.workspace import fresh_folder
 
 EVENT_KEY = ("tx_hash", "log_index")
@@ -63,9 +63,9 @@ FAILED_REQUESTS = TableSpec(
 class Store:
     """The tables below `root`. A table that was never written reads as empty.
 
-    By default a load looks for an event's key in all of history. With `key_search_months` it
+    By default a job looks for an event's key in all of history. With `key_search_months` it
     looks only that many months around its batch, so that its cost stops growing with the table.
-    That is safe where an event cannot come back under a block that far from its first one.
+    That is safe where an event cannot come back that far from where it was first seen.
     """
 
     spark: SparkSession
@@ -85,6 +85,18 @@ class Store:
         """The current rows of a table."""
         return self.table(spec).read()
 
+    def months_to_search(
+        self, table: Table, batch: DataFrame, time: str = "block_time"
+    ) -> Partitions:
+        """The months of a table in which to look for the keys of a batch."""
+        if self.key_search_months is None:
+            return None
+        first, last = batch.agg(
+            F.add_months(month_bucket(F.min(time)), -self.key_search_months),
+            F.add_months(month_bucket(F.max(time)), self.key_search_months),
+        ).first()
+        return [month for month in table.partitions() if first and str(first) <= month <= str(last)]
+
 
 def fact_columns(spec: TableSpec) -> list[str]:
     """The key and the other columns of a fact table, without those that only serve its layout."""

@@ -45,9 +45,8 @@ def format_hex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic after a log's first, with the address in it."""
-    topics = read_table(spark, data_dir, "raw_logs").select(
-        F.posexplode("topics").alias("position", "topic")
-    )
+    logs = read_table(spark, data_dir, "raw_logs")
+    topics = logs.select(F.posexplode("topics").alias("position", "topic"))
     word = hexadecimal.hash_bytes("topic")
     address = F.when(words.fits(word, ADDRESS_BITS, signed=False), words.word_address(word))
     return with_hex_text(topics.where(F.col("position") > 0).withColumn("address", address))

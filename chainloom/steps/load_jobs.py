@@ -119,9 +119,8 @@ def normalize_swaps(spark: SparkSession, data_dir: str, pool: str = POOL) -> Dat
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's transfers that the transfer table would refuse, with the column at fault."""
     violation = first_failure(row_checks(TRANSFERS)).alias("violation")
-    checked = read_table(spark, data_dir, "token_transfers").select(
-        "blockchain", *EVENT_KEY, violation
-    )
+    transfers = read_table(spark, data_dir, "token_transfers")
+    checked = transfers.select("blockchain", *EVENT_KEY, violation)
     return with_hex_text(checked.dropna(subset=["violation"]))
 
 

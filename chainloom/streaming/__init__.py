@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 Chain data can arrive arbitrarily late, so most jobs cannot set a watermark, and Spark's state
-store would hold all history on the executors. They keep history in tables instead and read only
-the part that a micro-batch touches. State that is bounded stays in the state store.
+store would hold all history on the executors. They keep history in tables instead, laid out by
+time where that lets a micro-batch skip most of it. Bounded state stays in the state store.
 """

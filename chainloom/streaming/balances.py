@@ -9,15 +9,17 @@ from pyspark.sql.types import ArrayType
 from chainloom.decoding.repeats import SIGHTING_KEY, TRANSFER_FIELDS, transfer_sightings
 from chainloom.decoding.totals import with_limbs
 from chainloom.functions.amounts import AMOUNT, limbs_to_amount, scale_limbs, sum_limbs
+from chainloom.functions.utc import month_bucket
 from chainloom.operators.changes import as_corrections, changed_values
 from chainloom.operators.projections import one_row_each, record
-from chainloom.sources.schemas import BYTES, FLAG, LONG, schema
+from chainloom.sources.schemas import BYTES, DATE, FLAG, LONG, schema
 from chainloom.sources.store import Store
 from chainloom.sources.table import TableSpec
 from chainloom.streaming.base import StreamJob
+from chainloom.workspace import stage
 
 # Every state that a sighting has had. The lowest is in force, so a withdrawal, whose `counts`
-# is false, wins whenever it arrives.
+# is false, wins whenever it arrives. Rows are filed under the month in which their batch landed.
 SIGHTINGS = TableSpec(
     "transfer_sightings",
     schema(
@@ -25,11 +27,18 @@ SIGHTINGS = TableSpec(
         tx_hash=BYTES,
         log_index=LONG,
         state=schema(counts=FLAG, from_address=BYTES, to_address=BYTES, amount_raw=BYTES),
+        month=DATE,
     ),
+    partition_by="month",
 )
 # Nets are kept as limbs, so that a huge transfer that is withdrawn later does no harm.
 BALANCES = TableSpec("net_balances", schema(address=BYTES, sides=LONG, net=ArrayType(AMOUNT)))
 
+# A balance table above this size is rewritten only by every hundredth micro-batch. The others
+# append their changes as further rows, which readers add up.
+_REWRITE_BYTES = 1024**3
+_REWRITE_EVERY = 100
+
 
 class BalanceStream(StreamJob):
     """Keeps each address's net flow of one token.
@@ -47,19 +56,30 @@ class BalanceStream(StreamJob):
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         state = F.struct((~F.col("withdrawn")).alias("counts"), *TRANSFER_FIELDS)
-        return transfer_sightings(logs, self._token).select(*SIGHTING_KEY, state.alias("state"))
+        sightings = transfer_sightings(logs, self._token)
+        return sightings.select(*SIGHTING_KEY, state.alias("state"), "landed_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings, balances = self.store.table(SIGHTINGS), self.store.table(BALANCES)
-        changes = changed_values(sightings.read(), batch, SIGHTING_KEY, "state", lowest_wins=True)
+        arrived = stage(batch, month=month_bucket(F.max("landed_at")).cast("string"))
+        earlier = sightings.read(self.store.months_to_search(sightings, arrived.rows, "landed_at"))
+        changes = changed_values(earlier, arrived.rows, SIGHTING_KEY, "state", lowest_wins=True)
         if not balances.has_batch(batch_id):
-            totals = balances.read().unionByName(_effects(changes)).groupBy("address")
-            updated = totals.agg(F.sum("sides").alias("sides"), sum_limbs("net").alias("net"))
-            balances.replace(updated.where(F.col("sides") > 0), batch_id=batch_id)
-        sightings.append(changes)
+            if balances.size() <= _REWRITE_BYTES or batch_id % _REWRITE_EVERY == 0:
+                updated = _summed(balances.read().unionByName(_effects(changes)))
+                balances.replace(updated.where(F.col("sides") > 0), batch_id=batch_id)
+            else:
+                balances.append(_summed(_effects(changes)), batch_id)
+        sightings.append(changes.withColumn("month", F.lit(arrived.measures["month"]).cast(DATE)))
 
     def result(self) -> DataFrame:
-        return self.store.read(BALANCES).select("address", limbs_to_amount("net").alias("net_raw"))
+        balances = _summed(self.store.read(BALANCES)).where(F.col("sides") > 0)
+        return balances.select("address", limbs_to_amount("net").alias("net_raw"))
+
+
+def _summed(balances: DataFrame) -> DataFrame:
+    sides, net = F.sum("sides").alias("sides"), sum_limbs("net").alias("net")
+    return balances.groupBy("address").agg(sides, net)
 
 
 def _effects(changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainloom.functions import ColumnOrName
 from chainloom.functions.amounts import AMOUNT
-from chainloom.functions.utc import month_bucket, period_number
+from chainloom.functions.utc import week_bucket, period_number
 from chainloom.operators.filters import of_token
 from chainloom.operators.joins import matching
 from chainloom.sources.schemas import BYTES, DATE, LONG, TIME, schema
@@ -16,13 +16,13 @@ from chainloom.sources.table import TableSpec
 from chainloom.streaming.base import StreamJob
 from chainloom.workspace import stage
 
-# Filed under the month in which a burst ends.
+# Filed under the week in which a burst ends.
 BURSTS = TableSpec(
     "sender_bursts",
     schema(
-        sender=BYTES, first_time=TIME, last_time=TIME, transfers=LONG, total_sent=AMOUNT, month=DATE
+        sender=BYTES, first_time=TIME, last_time=TIME, transfers=LONG, total_sent=AMOUNT, week=DATE
     ),
-    partition_by="month",
+    partition_by="week",
 )
 
 
@@ -56,12 +56,12 @@ class BurstStream(StreamJob):
         pause = F.make_dt_interval(secs=F.lit(self._pause_seconds))
         slots = stage(
             _merged(batch, period_number("first_time", self._pause_seconds)),
-            first_month=month_bucket(F.min("first_time") - pause).cast("string"),
+            first_week=week_bucket(F.min("first_time") - pause).cast("string"),
         )
         if not slots.count:
             return
-        months = [month for month in table.partitions() if month >= slots.measures["first_month"]]
-        stored = table.read(months).drop("month")
+        weeks = [week for week in table.partitions() if week >= slots.measures["first_week"]]
+        stored = table.read(weeks).drop("week")
 
         history = Window.partitionBy("sender").orderBy("first_time")
         reach = F.max("last_time").over(history.rowsBetween(Window.unboundedPreceding, -1)) + pause
@@ -72,10 +72,10 @@ class BurstStream(StreamJob):
         )
         others = stored.join(slots.for_join(), "sender", "left_anti")
         bursts = others.unionByName(_merged(parts, "burst"))
-        table.replace(bursts.withColumn("month", month_bucket("last_time")), months, batch_id)
+        table.replace(bursts.withColumn("week", week_bucket("last_time")), weeks, batch_id)
 
     def result(self) -> DataFrame:
-        return self.store.read(BURSTS).drop("month")
+        return self.store.read(BURSTS).drop("week")
 
 
 def _merged(parts: DataFrame, burst: ColumnOrName) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from chainloom.decoding.headers import TimeSource, attach_block_time
@@ -88,18 +90,13 @@ class TimedLogsStream(StreamJob):
 
         revised = matching(known.read(), new_headers, ["block_hash"])
         revised_months = revised.agg(months_of(month_bucket())).first()[0]
-        logs = (
-            arrived.rows.where(~is_timed)
-            .select(*_LOG)
-            .unionByName(waiting.read())
-            .unionByName(
-                matching(timed.read(revised_months), new_headers, ["block_hash"]).select(*_LOG)
-            )
-        )
-        all_headers = known.read().unionByName(new_headers.rows)
-        joined = (
-            lookup(logs, all_headers, ["block_hash"]).distinct().withColumn("month", month_bucket())
-        )
+        timed_before = matching(timed.read(revised_months), new_headers, ["block_hash"])
+        candidates = [arrived.rows.where(~is_timed), waiting.read(), timed_before]
+        logs = reduce(DataFrame.union, [rows.select(*_LOG) for rows in candidates])
+
+        blocks = stage(logs.select("block_hash").distinct())
+        times = matching(known.read().unionByName(new_headers.rows), blocks, ["block_hash"])
+        joined = lookup(logs, times, ["block_hash"]).distinct().withColumn("month", month_bucket())
         outcome = stage(joined, months=months_of("month"))
 
         # In this order a stop between two writes only makes the next attempt find less to add.

@@ -39,9 +39,8 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     for start, end in _spans(reduce(DataFrame.unionByName, arrivals), deliveries):
         for name, rows in tables.items():
             arrival = F.col(ARRIVAL[name])
-            rows.where((arrival >= start) & (arrival < end)).write.parquet(
-                f"{inbox}/{name}", mode="append"
-            )
+            delivery = rows.where((arrival >= start) & (arrival < end))
+            delivery.write.parquet(f"{inbox}/{name}", mode="append")
         job.start(inbox).awaitTermination()
     return job.result()
 

@@ -81,9 +81,8 @@ class DailyDashboardStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         senders = batch.groupBy("blockchain", "day", "from_address")
-        added = stage(
-            senders.agg(F.count("*").alias("transfers"), F.sum("amount_raw").alias("volume"))
-        ).rows
+        sums = senders.agg(F.count("*").alias("transfers"), F.sum("amount_raw").alias("volume"))
+        added = stage(sums).rows
         history = self.store.table(SENDER_DAYS)
         if not history.has_batch(batch_id):
             history.append(with_month(added), batch_id)
@@ -126,9 +125,8 @@ class NewSendersStream(StreamJob):
             senders.read(), batch, ["from_address"], "first_day", lowest_wins=True
         )
         if not counts.has_batch(batch_id):
-            corrections = as_corrections(moved, "first_day").select(
-                "first_day", F.col("weight").alias("new_senders")
-            )
+            change = F.col("weight").alias("new_senders")
+            corrections = as_corrections(moved, "first_day").select("first_day", change)
             days = counts.read().unionByName(corrections).groupBy("first_day")
             updated = days.agg(F.sum("new_senders").alias("new_senders"))
             counts.replace(updated.where(F.col("new_senders") > 0), batch_id=batch_id)

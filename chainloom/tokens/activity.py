@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions.utc import day_bucket, week_bucket
@@ -80,9 +80,8 @@ def sender_concentration(transfers: DataFrame, top: int = 20) -> DataFrame:
         .agg(F.sum("amount_raw").alias("total"))
     )
     # The address in the order lets a long run of equal totals span several partitions.
-    ranked = OrderedRows.of(
-        totals, group, [F.desc("total"), "from_address"]
-    ).sum_before("rank", F.lit(1))
+    largest_first = OrderedRows.of(totals, group, [F.desc("total"), "from_address"])
+    ranked = largest_first.sum_before("rank", F.lit(1))
     total, senders = F.col("total").cast("double"), F.count("*")
     gini = (senders - 1 - 2 * F.sum(F.col("rank") * total) / F.sum(total)) / senders
     return ranked.rows.groupBy(*group).agg(
@@ -94,7 +93,8 @@ def sender_concentration(transfers: DataFrame, top: int = 20) -> DataFrame:
 
 def address_profiles(transfers: DataFrame) -> DataFrame:
     """Per address: transfers each way, distinct counterparties, tokens and days, and its span."""
-    def side(address: str, other: str, sends: bool):
+
+    def side(address: str, other: str, sends: bool) -> Column:
         return record(address=address, counterparty=F.nullif(other, address), sends=F.lit(sends))
 
     sides = transfers.where(filled("from_address", "to_address")).select(

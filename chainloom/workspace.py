@@ -8,11 +8,12 @@ tells later joins exactly how large they are.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from chainloom.session import broadcast_limit, is_local
 from chainloom.sources.files import NewFolder
 
+Arguments = ParamSpec("Arguments")
+
 # Files can be tiny and still unpack into too many rows, so both sizes are checked.
 BROADCAST_ROWS = 1_000_000
 
@@ -51,7 +54,6 @@ class Staged:
     count: int
     is_small: bool
     measures: Mapping[str, Any]
-    folder: NewFolder
 
     def narrowed(self, rows: DataFrame) -> Staged:
         """Carry the size check over to a filter, projection or aggregate of these rows.
@@ -68,10 +70,6 @@ class Staged:
         """The rows, marked for broadcast if they passed the size check."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def discard(self) -> None:
-        """Remove the files. Nothing that was derived from them can be computed afterwards."""
-        self.folder.discard()
-
 
 def stage(rows: DataFrame, **measures: Column) -> Staged:
     """Compute `rows` once into the shared folder, evaluating the given aggregates on the way."""
@@ -87,7 +85,6 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
         count=measured["rows"],
         is_small=measured["rows"] <= BROADCAST_ROWS and folder.size() <= broadcast_limit(spark),
         measures=measured,
-        folder=folder,
     )
 
 
@@ -113,3 +110,15 @@ def temporary_stages() -> Iterator[None]:
         _temporary_folders.reset(previous)
         for folder in folders:
             folder.discard()
+
+
+def keeps_only_its_result(loop: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorate a loop so that its result is staged and the states that led to it are discarded."""
+
+    @wraps(loop)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        outside = copy_context()
+        with temporary_stages():
+            return outside.run(stage, loop(*arguments, **options)).rows
+
+    return run

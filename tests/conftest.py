@@ -11,12 +11,11 @@ from tests.support.results import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             # Far from UTC, so that any use of the session's zone shows in the results.
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -6,6 +6,7 @@ from datetime import timedelta
 from itertools import pairwise, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainloom.defaults import CHAIN, POOL
 from chainloom.functions.hexadecimal import with_hex_text
@@ -139,3 +140,19 @@ def test_taint_equals_following_every_transfer(spark):
 def test_taint_survives_an_address_that_turns_its_balance_over_endlessly(spark):
     churn = [(SOURCE, 1, 10**6), (2, 1, 10**6), (1, 3, 2 * 10**6 - 1)] * 150
     assert_same_taint(taint_shares(stored(spark, churn), POOL, tolerance=1e-9), churn)
+
+
+def test_long_steps_of_a_busy_address_neither_make_nor_lose_taint(spark):
+    moves = [
+        move for other in range(2, 22) for move in ((SOURCE, 1, other), (0, 1, 9), (1, other, 7))
+    ]
+    found = taint_shares(stored(spark, moves), POOL, max_steps=5)
+    assert len(set(values(found, F.round("taint_share", 9)))) == 5
+    assert sum(values(found, "tainted_raw")) == pytest.approx(sum(range(2, 22)))
+
+
+def test_a_long_peel_chain_takes_a_single_hop(spark):
+    moves = [(50, 900, 5), (SOURCE, 1, 1000)]
+    for relay in range(1, 100):
+        moves += [(relay, 500 + relay, 3), (relay, relay + 1, 1000 - 2 * relay)]
+    assert_same_taint(taint_shares(stored(spark, moves), POOL, max_hops=2), moves)

@@ -91,7 +91,7 @@ def after_crashes(spark, request, tmp_path_factory):
         return [shuffled[::2], shuffled[1::2]]
 
     def run(name):
-        stream = STREAMS[name](Store.at(spark), data_dir)
+        stream = STREAMS[name](Store(spark, f"{data_dir}/{name}"), data_dir)
         parts = {table: halves(tables[table], name in IN_LANDING_ORDER) for table in stream.inputs}
         for half in (0, 1):
             deliver(stream, **{table: rows[half] for table, rows in parts.items()})
@@ -116,16 +116,18 @@ def test_a_log_waits_until_its_header_arrives(store):
     assert (stream.result().count(), store.read(WAITING_LOGS).count()) == (1, 1)
 
 
-def test_a_huge_transfer_that_is_withdrawn_leaves_no_trace(store):
+@pytest.mark.parametrize("rewrite_bytes", [0, 10**9], ids=["appended", "rewritten"])
+def test_a_huge_transfer_that_is_withdrawn_leaves_no_trace(store, monkeypatch, rewrite_bytes):
+    monkeypatch.setattr("chainloom.streaming.balances._REWRITE_BYTES", rewrite_bytes)
     stream, huge = BalanceStream(store, TOKEN), transfer_log(2, receiver=3, amount=2**256 - 1)
     deliver(stream, raw_logs=[transfer_log(1), huge])
     deliver(stream, raw_logs=[huge | {"removed": True}])
     assert values(stream.result()) == [(address(1), -10), (address(2), 10)]
 
 
-def test_a_late_transfer_merges_two_bursts_across_a_month_end(store):
+def test_a_late_transfer_merges_two_bursts_across_the_end_of_a_week(store):
     def at(minutes):
-        return transfer(minutes + 100, block_time=START + timedelta(minutes=minutes))
+        return transfer(minutes + 100, block_time=START + timedelta(days=2, minutes=minutes))
 
     stream = BurstStream(store, TOKEN)
     deliver(stream, erc20_transfers=[at(-20), at(40), at(71)])

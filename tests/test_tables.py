@@ -23,6 +23,10 @@ def numbers(spark, first, last, month):
     return spark.range(first, last + 1).withColumn("month", F.lit(month))
 
 
+def first_file(staged):
+    return Path(staged.rows.inputFiles()[0].removeprefix("file://"))
+
+
 def session_without_shared_folder(master):
     session = Mock(conf={"spark.master": master})
     session.sparkContext.getCheckpointDir.return_value = None
@@ -88,7 +92,7 @@ def test_the_highest_commit_is_found_at_every_length(spark, tmp_path):
 
 def test_staging_uses_the_shared_folder_and_measures_the_rows(spark):
     staged = stage(spark.range(5), highest=F.max("id"))
-    assert staged.folder.path.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert first_file(staged).is_relative_to(shared_root(spark).removeprefix("file:"))
     assert (staged.count, staged.measures["highest"], staged.is_small) == (5, 4, True)
 
 
@@ -100,7 +104,19 @@ def test_only_temporary_stages_are_removed(spark):
     lasting = stage(spark.range(1))
     with temporary_stages():
         passing = stage(spark.range(1))
-    assert Path(lasting.folder.path).exists() and not Path(passing.folder.path).exists()
+    assert first_file(lasting).exists() and not first_file(passing).exists()
+
+
+def test_a_loop_keeps_only_its_result(spark):
+    states = []
+
+    @workspace.keeps_only_its_result
+    def loop(rows):
+        states.append(stage(rows))
+        return states[0].rows
+
+    assert values(loop(spark.range(2))) == [0, 1]
+    assert not first_file(states[0]).exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
