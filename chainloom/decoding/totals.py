@@ -22,6 +22,7 @@ from chainloom.functions.words import word_digits, word_literal
 from chainloom.operators.aggregates import latest_days
 from chainloom.operators.filters import filled
 from chainloom.sources.store import EVENT_KEY
+from chainloom.workspace import Staged
 
 
 def with_limbs(transfers: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def token_totals(logs: DataFrame) -> DataFrame:
 
 
 def daily_volume_from_logs(
-    logs: DataFrame, times: DataFrame, token: str, since: date, days: int
+    logs: DataFrame, times: DataFrame | Staged, token: str, since: date, days: int
 ) -> DataFrame:
     """A token's raw volume on its latest `days` days from `since` on, counting each event once.
 

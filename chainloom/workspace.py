@@ -25,6 +25,7 @@ Arguments = ParamSpec("Arguments")
 
 # Files can be tiny and still unpack into too many rows, so both sizes are checked.
 BROADCAST_ROWS = 1_000_000
+_FIXED_VALUE_BYTES = 16
 
 _temporary_folders: ContextVar[list[NewFolder] | None] = ContextVar("folders", default=None)
 
@@ -48,7 +49,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that were written to the shared folder, with what was measured while writing."""
+    """Rows of a known size, with whatever else was measured when they were computed."""
 
     rows: DataFrame
     count: int
@@ -83,11 +84,25 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     return Staged(
         rows=spark.read.schema(rows.schema).parquet(folder.path),
         count=measured["rows"],
-        is_small=measured["rows"] <= BROADCAST_ROWS and folder.size() <= broadcast_limit(spark),
+        is_small=_fits_broadcast(spark, measured["rows"], folder.size()),
         measures=measured,
     )
 
 
+def counted(rows: DataFrame) -> Staged:
+    """Check the size of rows that hold only numbers and times by counting them, writing nothing.
+
+    Unlike staged rows they are computed again when they are used.
+    """
+    count = rows.count()
+    size = count * _FIXED_VALUE_BYTES * len(rows.columns)
+    return Staged(rows, count, _fits_broadcast(rows.sparkSession, count, size), measures={})
+
+
+def _fits_broadcast(spark: SparkSession, count: int, size: int) -> bool:
+    return count <= BROADCAST_ROWS and size <= broadcast_limit(spark)
+
+
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows also yield their number, as `rows`, and `measures`."""
     observation = Observation()

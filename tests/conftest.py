@@ -19,6 +19,12 @@ def spark():
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             # Far from UTC, so that any use of the session's zone shows in the results.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            # The rest only cuts the fixed cost of thousands of tiny queries.
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "5",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -90,6 +90,23 @@ def transfer(tx=1, block=1, sender=1, receiver=2, amount=10, **changes):
     return {"block_month": row["block_time"].date().replace(day=1)} | row
 
 
+def swap(tx=1, block=1, amounts=(5, -7), recipient=1, root=2**96, **changes):
+    return {
+        "pool_address": raw(POOL),
+        "tx_hash": digest(tx),
+        "log_index": 0,
+        "block_number": block,
+        "block_time": time_of(block),
+        "sender": address(9),
+        "recipient": address(recipient),
+        "amount0_raw": Decimal(amounts[0]),
+        "amount1_raw": Decimal(amounts[1]),
+        "sqrt_price_x96": Decimal(root),
+        "liquidity": Decimal(100),
+        "tick": 0,
+    } | changes
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schemas.BY_NAME[name]))
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import ArithmeticException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chainloom.decoding import jobs, repeats, totals
@@ -155,3 +156,11 @@ def test_a_wide_amount_fails_the_volume_only_on_a_returned_day(spark):
     assert values(latest) == [(date(2025, 11, 2), 10)]
     with pytest.raises(ArithmeticException):
         totals.daily_volume_from_logs(logs, times, TOKEN, START.date(), days=2).collect()
+
+
+def test_the_volume_from_logs_writes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    data_dir = write_tables(
+        tmp_path, raw_logs=[transfer_log()], header_responses=[answer([header(1)])]
+    )
+    assert values(jobs.logs_to_daily_volume(spark, data_dir)) == [(START.date(), 10)]
