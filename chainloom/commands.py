@@ -14,10 +14,10 @@ from chainloom.defaults import CHAIN, POOL, TOKEN, TOKEN_DECIMALS
 from chainloom.ingest import fetch, loads
 from chainloom.ingest.batch import LoadReport
 from chainloom.ingest.feeds import ContractFeed, pool_feed, token_feed
+from chainloom.ingest.node import HttpTransport, LiveNode, Pace
 from chainloom.maintenance import compaction
 from chainloom.plans.ranges import BLOCKS_PER_REQUEST
 from chainloom.sources.database import Database, DeliveryReport
-from chainloom.sources.node import HttpTransport, LiveNode, Pace
 from chainloom.sources.store import BLOCK_CACHE, FACT_TABLES, LEDGER, Store, with_exact_digits
 from chainloom.streaming.ingest import IngestStream
 

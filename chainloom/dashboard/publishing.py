@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainloom.files import NewFolder
 from chainloom.functions.amounts import USD_TOTAL
 from chainloom.session import concurrently
-from chainloom.sources.files import NewFolder
 from chainloom.sources.table import Commits
 
 

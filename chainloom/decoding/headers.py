@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.functions.hexadecimal import parse_quantity
 from chainloom.operators.dedup import highest_per_key
 from chainloom.operators.filters import filled
 from chainloom.operators.joins import lookup
@@ -58,6 +59,13 @@ def unusable_answers(items: DataFrame) -> DataFrame:
     return unusable.select("response_id", "received_at", reason).distinct()
 
 
-def attach_block_time(events: DataFrame, times: DataFrame | Staged) -> DataFrame:
-    """Add each event's `block_time`. An unknown block gives null; the event is never dropped."""
-    return lookup(events, times, ["block_number"])
+def attach_block_time(
+    events: DataFrame, times: DataFrame | Staged, logs: DataFrame | None = None
+) -> DataFrame:
+    """Add each event's `block_time`. An unknown block gives null; the event is never dropped.
+
+    Given the raw `logs` of the events, a search for crowded blocks reads just one column.
+    """
+    block = parse_quantity("block_number").alias("block_number")
+    blocks = None if logs is None else logs.select(block)
+    return lookup(events, times, ["block_number"], keys_in=blocks)

@@ -59,7 +59,7 @@ def daily_volume_from_logs(
     the job by exceeding 38 digits.
     """
     valid = valid_events(logs, TRANSFER, token)
-    timed = attach_block_time(valid, times).where(filled("block_time"))
+    timed = attach_block_time(valid, times, logs).where(filled("block_time"))
     transfers = dedup_events(timed, TRANSFER).where(F.col("block_time") >= midnight(since))
     daily = (
         with_limbs(transfers)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,17 +24,20 @@ from chainloom.functions.hexadecimal import (
 )
 from chainloom.ingest.batch import LoadReport, write_batch
 from chainloom.ingest.feeds import ContractFeed
+from chainloom.ingest.node import Node, Pace
 from chainloom.operators.joins import matching, new_rows_only
 from chainloom.plans.headers import distinct_blocks
 from chainloom.plans.ranges import BLOCKS_PER_REQUEST, REQUEST_KEY, log_requests, normalize_requests
 from chainloom.plans.resume import catch_up_start
 from chainloom.sources.answers import answered_logs, header_items, read_log_answers
-from chainloom.sources.node import Node, Pace
 from chainloom.sources.schemas import INT, RAW_LOGS, schema
 from chainloom.sources.store import BLOCK_CACHE, FAILED_REQUESTS, LEDGER, Store
 from chainloom.sources.table import TableSpec
 from chainloom.workspace import Staged, stage, temporary_stages
 
+# A long catch-up is cut into loads of this many blocks, so that a stop loses little fetching.
+BLOCKS_PER_LOAD = 50_000
+
 # Raw logs whose delivery is the answer that they came in, with their position in it.
 LANDED_LOGS = TableSpec("landed_logs", schema(RAW_LOGS, position=INT), key=("batch_id", "position"))
 
@@ -126,6 +129,7 @@ def catch_up(
     first_block: int | None = None,
     max_lookback: int | None = None,
     blocks_per_request: int = BLOCKS_PER_REQUEST,
+    blocks_per_load: int = BLOCKS_PER_LOAD,
 ) -> LoadReport:
     """Bring a feed from its resume point to the node's newest block.
 
@@ -137,10 +141,14 @@ def catch_up(
         raise ConnectionError("The node knows no blocks.")
     last_block = feed.last_block(store.read(LEDGER))
     start = catch_up_start(first_block if last_block is None else last_block, head, max_lookback)
-    requests = log_requests(
-        store.spark, feed.contract, feed.event.topic, start, head, blocks_per_request
-    )
-    return load_from_node(store, feed, node, requests, pace)
+    reports = []
+    for first in range(start, max(start, head) + 1, blocks_per_load):
+        last = min(first + blocks_per_load - 1, head)
+        requests = log_requests(
+            store.spark, feed.contract, feed.event.topic, first, last, blocks_per_request
+        )
+        reports.append(astuple(load_from_node(store, feed, node, requests, pace)))
+    return LoadReport(*map(sum, zip(*reports, strict=True)))
 
 
 def _asks_for(feed: ContractFeed) -> Column:

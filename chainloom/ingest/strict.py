@@ -31,11 +31,10 @@ def load_whole_deliveries(
     one in ascending order, since the lowest delivery wins each key. Returns per delivery its
     `status`, `rows_offered` and `rows_inserted`.
     """
-    events = attach_block_time(feed.parse(logs, ["batch_id"]), times)
+    events = attach_block_time(feed.parse(logs, ["batch_id"]), times, logs)
+    checks = stage(with_reason(events, feed).select("batch_id", *EVENT_KEY, "reason"))
     verdicts = stage(
-        with_reason(events, feed)
-        .groupBy("load_table", "batch_id")
-        .agg(
+        checks.rows.groupBy("batch_id").agg(
             F.count("*").alias("rows_offered"),
             F.count("reason").alias("rows_rejected"),
             F.sort_array(F.collect_set("reason")).alias("reasons"),
@@ -43,13 +42,14 @@ def load_whole_deliveries(
     )
     is_refused = F.col("rows_rejected") > 0
     refused = verdicts.narrowed(verdicts.rows.where(is_refused))
-    store.table(REFUSED_DELIVERIES).insert_new(refused.rows)
-
-    accepted = lookup(events, refused, ["batch_id"], "left_anti")
-    firsts = stage(accepted.groupBy(*EVENT_KEY).agg(F.min("batch_id").alias("batch_id")))
-    held = held_keys(store.read(feed.table), firsts, EVENT_KEY)
-    inserted = new_rows_only(firsts.rows, held, EVENT_KEY).groupBy("batch_id").count()
-    write_batch(store, feed, accepted, arrival="batch_id")
+    refusals = refused.rows.withColumn("load_table", F.lit(feed.ledger_name))
+    store.table(REFUSED_DELIVERIES).insert_new(refusals)
+
+    keys = lookup(checks.rows, refused, ["batch_id"], "left_anti")
+    firsts = keys.groupBy(*EVENT_KEY).agg(F.min("batch_id").alias("batch_id"))
+    held_before = held_keys(store.read(feed.table), checks, EVENT_KEY)
+    inserted = new_rows_only(firsts, held_before, EVENT_KEY).groupBy("batch_id").count()
+    write_batch(store, feed, lookup(events, refused, ["batch_id"], "left_anti"), arrival="batch_id")
 
     return verdicts.rows.join(inserted, "batch_id", "left").select(
         "batch_id",

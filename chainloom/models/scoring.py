@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.sources.files import Folder
+from chainloom.files import Folder
 
 logger = logging.getLogger(__name__)
 

@@ -36,10 +36,11 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put every row into one shard of its key.
 
-        The shard depends on the row and its partition but not on chance or on the order of
-        rows, so a task that is run again sends each row to the same place.
+        The shard depends on the row's partition and exact columns. Chance, row order and
+        floating-point sums play no part, so a task that runs again sends each row the same way.
         """
-        salt = F.hash(*rows.columns, F.spark_partition_id())
+        exact = [name for name, kind in rows.dtypes if kind not in ("double", "float")]
+        salt = F.hash(*exact, F.spark_partition_id())
         return rows.withColumn(SHARD, F.pmod(salt, self._shards))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

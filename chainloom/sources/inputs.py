@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainloom.files import Folder
 from chainloom.session import concurrently
 from chainloom.sources import schemas
-from chainloom.sources.files import Folder
 from chainloom.sources.store import (
     FACT_TABLES,
     LEDGER,

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainloom.files import Folder, NewFolder
 from chainloom.operators.joins import held_keys, new_rows_only
 from chainloom.session import broadcast_limit
-from chainloom.sources.files import Folder, NewFolder
 from chainloom.sources.schemas import TEXT, schema
 from chainloom.workspace import Staged, observe
 

@@ -15,13 +15,13 @@ from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.ingest.batch import Batch, normalize, with_reason
 from chainloom.ingest.feeds import Feed, pool_feed, token_feed
 from chainloom.ingest.fetch import fetch_block_times
+from chainloom.ingest.node import REPLAY_PACE, RecordedNode
 from chainloom.operators import joins
 from chainloom.plans import headers as header_plans
 from chainloom.plans import resume
 from chainloom.sources.answers import answered_logs, header_items, read_log_answers
 from chainloom.sources.database import Database
 from chainloom.sources.inputs import read_table, seeded_store
-from chainloom.sources.node import REPLAY_PACE, RecordedNode
 from chainloom.sources.store import (
     BLOCK_CACHE,
     EVENT_KEY,

@@ -18,8 +18,8 @@ from typing import Any, ParamSpec
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.files import NewFolder
 from chainloom.session import broadcast_limit, is_local
-from chainloom.sources.files import NewFolder
 
 Arguments = ParamSpec("Arguments")
 

@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from chainloom.sources.files import Folder
+from chainloom.files import Folder
 
 
 class Stopped(Exception):

@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 
 from chainloom.defaults import TOKEN
+from chainloom.ingest import node
 from chainloom.ingest.feeds import token_feed
 from chainloom.ingest.fetch import LANDED_LOGS, catch_up, land_logs
-from chainloom.sources import node
-from chainloom.sources.node import REPLAY_PACE, HttpTransport, LiveNode, Pace, RecordedNode
+from chainloom.ingest.node import REPLAY_PACE, HttpTransport, LiveNode, Pace, RecordedNode
 from chainloom.sources.store import FAILED_REQUESTS, TRANSFERS
 from tests.support.results import values
 from tests.support.rows import answer, frame, transfer_log
@@ -86,6 +86,12 @@ def test_catching_up_rides_out_limits_and_fetches_a_failed_range_next_time(store
     assert transport.asked_headers() == [[3, 25], [14, 31]]
 
 
+def test_a_long_catch_up_commits_load_by_load(store, tmp_path):
+    transport = CannedTransport(str(tmp_path), [transfer_log(1, 4), transfer_log(2, 5)], head=5)
+    report = catch_up(store, token_feed(), LiveNode(transport), NO_PAUSES, blocks_per_load=5)
+    assert report.rows_inserted == store.table(TRANSFERS).version == 2
+
+
 def test_a_recording_lands_the_first_good_answer_of_each_request_once(spark, store):
     def attempt(number, first, body, **changes):
         request = {"address": TOKEN, "topic0": "0xab", "from_block": first, "to_block": first + 9}
