@@ -36,11 +36,9 @@ from chainloom.sources.store import EVENT_KEY
 def is_event(event: Event, contract: str | None = None) -> Column:
     """Raw logs of an event, from one contract or from any."""
     matches = first_topic() == hex_literal(event.topic, WORD_BYTES)
-    return (
-        matches
-        if contract is None
-        else (address_bytes("address") == address_literal(contract)) & matches
-    )
+    if contract is None:
+        return matches
+    return (address_bytes("address") == address_literal(contract)) & matches
 
 
 def in_blocks(first_block: int, last_block: int) -> Column:
@@ -88,14 +86,11 @@ def valid_events(
 def invalid_logs(logs: DataFrame, events: Sequence[Event]) -> DataFrame:
     """Each `log` of the given events that fails a check, with its `event` and `violation`."""
     topics = F.array(*[hex_literal(event.topic, WORD_BYTES) for event in events])
-    name = F.get(
-        F.lit([event.name for event in events]),
-        F.array_position(topics, first_topic()).cast("int") - 1,
-    )
+    place = F.array_position(topics, first_topic()).cast("int") - 1
+    name = F.get(F.lit([event.name for event in events]), place)
     named = logs.select("*", evaluated_once(event=name)).where(F.isnotnull("event"))
-    parts = _parts(
-        named, max(len(event.indexed_fields) for event in events), [whole_log(), "event"]
-    )
+    indexed_topics = max(len(event.indexed_fields) for event in events)
+    parts = _parts(named, indexed_topics, [whole_log(), "event"])
     violation = F.coalesce(
         *[F.when(F.col("event") == event.name, _violation(event)) for event in events]
     )
@@ -162,6 +157,7 @@ def _violation(event: Event) -> Column:
         return [fits(_word(event, field), field.bits, field.signed) for field in fields]
 
     topic_count = F.col("topic_count") == len(event.indexed_fields) + 1
+    narrow = [field for field in event.data_fields if field.bits < WORD_BITS]
     return first_failure(
         {
             "address": F.isnotnull("contract"),
@@ -170,8 +166,6 @@ def _violation(event: Event) -> Column:
             "log_index": F.isnotnull("log_index"),
             "topics": all_of([topic_count, *in_range(event.indexed_fields)]),
             "data": F.octet_length("words") >= len(event.data_fields) * WORD_BYTES,
-            "width": all_of(
-                in_range([field for field in event.data_fields if field.bits < WORD_BITS])
-            ),
+            "width": all_of(in_range(narrow)),
         }
     )

@@ -82,9 +82,8 @@ class Batch:
     def write_facts(self) -> int:
         """Add the events whose key is not stored. A stored row always wins."""
         offered = self._accepted.rows.drop("load_table")
-        facts = normalize(
-            dedup_events(offered, self._feed.event, arrival=self._arrival), self._feed
-        )
+        winners = dedup_events(offered, self._feed.event, arrival=self._arrival)
+        facts = normalize(winners, self._feed)
         table = self._store.table(self._feed.table)
         return table.insert_new(facts, self._accepted, self._store.months_to_search(table, offered))
 

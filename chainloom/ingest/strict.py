@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from chainloom.decoding.headers import attach_block_time
 from chainloom.ingest.batch import with_reason, write_batch
 from chainloom.ingest.feeds import ContractFeed
-from chainloom.operators.joins import held_keys, lookup, new_rows_only
+from chainloom.operators.joins import candidates, lookup, new_rows_only
 from chainloom.sources.schemas import LONG, TEXT, schema
 from chainloom.sources.store import EVENT_KEY, Store
 from chainloom.sources.table import TableSpec
@@ -47,7 +47,7 @@ def load_whole_deliveries(
 
     keys = lookup(checks.rows, refused, ["batch_id"], "left_anti")
     firsts = keys.groupBy(*EVENT_KEY).agg(F.min("batch_id").alias("batch_id"))
-    held_before = held_keys(store.read(feed.table), checks, EVENT_KEY)
+    held_before = candidates(store.read(feed.table), checks, EVENT_KEY)
     inserted = new_rows_only(firsts, held_before, EVENT_KEY).groupBy("batch_id").count()
     write_batch(store, feed, lookup(events, refused, ["batch_id"], "left_anti"), arrival="batch_id")
 

@@ -20,7 +20,8 @@ WITH ours AS (
     WHERE block_number >= (SELECT min(block_number) FROM ours)
         AND block_number <= (SELECT max(block_number) FROM ours)
     UNION ALL
-    SELECT 'update', * FROM (FROM versions EXCEPT FROM ours) SEMI JOIN ours USING (tx_hash, log_index)
+    SELECT 'update', * FROM (FROM versions EXCEPT FROM ours)
+    SEMI JOIN ours USING (tx_hash, log_index)
     UNION ALL
     SELECT 'delete', * FROM ours ANTI JOIN theirs USING (tx_hash, log_index)
 )

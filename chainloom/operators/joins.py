@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.session import shuffle_partitions
+from chainloom.session import broadcast_limit, shuffle_partitions
 from chainloom.workspace import Staged, stage
 
 SHARD = "_shard"
 
+# The most key hashes to broadcast: 40 MB of them.
+BROADCAST_HASHES = 5_000_000
+
 # A sketch with this many counters finds every key that holds a thousandth of the rows.
 _TRACKED_KEYS = 4096
 _HOT_KEYS = 1024
@@ -71,36 +74,33 @@ def lookup(
     return hot.scatter(rows).join(hot.replicate(dimension.rows), [*key, SHARD], how).drop(SHARD)
 
 
-def matching(
-    stored: DataFrame, batch: Staged, key: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
-    """The stored rows whose key occurs in a batch. A small batch spares them the shuffle."""
-    return _filtering_join(stored, batch.for_join(), key, "left_semi", nulls_match)
+def candidates(stored: DataFrame, batch: Staged, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key may occur in a batch, found without shuffling them.
 
+    Only a 64-bit hash of each of the batch's keys is broadcast. Where even that would be too
+    much, all stored rows remain candidates.
+    """
+    if batch.count > BROADCAST_HASHES or broadcast_limit(stored.sparkSession) < 0:
+        return stored
+    as_stored = [F.col(name).cast(stored.schema[name].dataType) for name in key]
+    hashes = batch.rows.select(F.xxhash64(*as_stored).alias("_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
 
-def held_keys(
-    stored: DataFrame, batch: Staged, key: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
-    """Those keys of a table that a batch could collide with, for `new_rows_only`.
 
-    An anti join cannot broadcast its left side and would shuffle every stored key. A small
-    batch therefore first picks out the few that it shares; a large one takes all.
-    """
-    keys = stored.select(*key)
-    return matching(keys, batch, key, nulls_match) if batch.is_small else keys
+def matching(stored: DataFrame, batch: Staged, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch."""
+    likely = stored if batch.is_small else candidates(stored, batch, key)
+    return likely.join(batch.for_join(), list(key), "left_semi")
 
 
 def new_rows_only(
-    rows: DataFrame, held: DataFrame, key: Sequence[str], nulls_match: bool = False
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    """The rows whose key is not among the held ones."""
-    return _filtering_join(rows, held, key, "left_anti", nulls_match)
-
+    """The rows whose key is not stored.
 
-def _filtering_join(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, nulls_match: bool
-) -> DataFrame:
+    An anti join cannot broadcast its left side, so pass only the `candidates` of a large table.
+    """
     if not nulls_match:
-        return rows.join(other, list(key), how)
-    same_key = [F.equal_null(f"rows.{name}", f"other.{name}") for name in key]
-    return rows.alias("rows").join(other.alias("other"), same_key, how)
+        return rows.join(stored, list(key), "left_anti")
+    same_key = [F.equal_null(f"rows.{name}", f"stored.{name}") for name in key]
+    return rows.alias("rows").join(stored.alias("stored"), same_key, "left_anti")

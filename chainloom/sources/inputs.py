@@ -30,16 +30,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    columns, folder, store = schemas.BY_NAME[name], Folder(spark, data_dir), Store(spark, data_dir)
-    if not folder.has(f"{name}.parquet"):
-        # Once a store has a ledger, a fact table that was never loaded is simply empty.
-        is_loaded = any(folder.has(f"{table}/{COMMITS}") for table in (name, LEDGER.name))
-        for facts in FACT_TABLES:
-            if facts.name == name and is_loaded:
-                return with_checked_amounts(store.read(facts), facts).select(*columns.names)
-        if folder.has(f"{name}/{COMMITS}"):
-            return store.read(TableSpec(name, columns))
-    return spark.read.schema(columns).parquet(table_path(data_dir, name))
+    columns, folder = schemas.BY_NAME[name], Folder(spark, data_dir)
+    facts = next((spec for spec in FACT_TABLES if spec.name == name), None)
+    # Once a store has a ledger, a fact table that was never loaded is simply empty.
+    evidence = (name, LEDGER.name) if facts else (name,)
+    in_store = any(folder.has(f"{table}/{COMMITS}") for table in evidence)
+    if not in_store:
+        return spark.read.schema(columns).parquet(table_path(data_dir, name))
+    stored = Store(spark, data_dir).read(facts or TableSpec(name, columns))
+    return with_checked_amounts(stored, facts).select(*columns.names) if facts else stored
 
 
 def seeded_store(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainloom.files import Folder, NewFolder
-from chainloom.operators.joins import held_keys, new_rows_only
+from chainloom.operators.joins import candidates, new_rows_only
 from chainloom.session import broadcast_limit
 from chainloom.sources.schemas import TEXT, schema
 from chainloom.workspace import Staged, observe
@@ -127,10 +127,10 @@ class Table:
 
         Passing the staged `batch` that the rows come from can spare a large table a shuffle.
         """
-        held, key, nulls_match = self.read(search), self.spec.key, self.spec.nulls_match
+        held, key = self.read(search), self.spec.key
         if batch and self.size(search) > broadcast_limit(self.spark):
-            held = held_keys(held, batch, key, nulls_match)
-        return self.append(new_rows_only(rows, held, key, nulls_match))
+            held = candidates(held, batch, key)
+        return self.append(new_rows_only(rows, held, key, self.spec.nulls_match))
 
     def replace(
         self, rows: DataFrame, partitions: Partitions = None, batch_id: int | None = None

@@ -128,7 +128,7 @@ def new_rows_only(spark: SparkSession, data_dir: str, token: str = TOKEN) -> Dat
     """The coordinates of a token's valid transfer logs whose event is not stored yet."""
     transfers = logs.valid_events(read_table(spark, data_dir, "raw_logs"), TRANSFER, token)
     batch = stage(transfers.select(*EVENT_KEY, "block_number"))
-    held = joins.held_keys(read_table(spark, data_dir, "erc20_transfers"), batch, EVENT_KEY)
+    held = joins.candidates(read_table(spark, data_dir, "erc20_transfers"), batch, EVENT_KEY)
     return with_hex_text(joins.new_rows_only(batch.rows, held, EVENT_KEY))
 
 

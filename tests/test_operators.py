@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chainloom.operators.aggregates import every_day, top_k, top_k_per_group
 from chainloom.operators.changes import as_corrections, changed_values
 from chainloom.operators.dedup import highest_per_key, lowest_per_key
-from chainloom.operators.joins import held_keys, lookup, new_rows_only
+from chainloom.operators.joins import candidates, lookup, matching, new_rows_only
 from chainloom.operators.ordered import OrderedRows, with_row_number
 from chainloom.workspace import stage
 from tests.support.results import final_plan, settings, values
@@ -92,12 +92,20 @@ def test_a_small_lookup_shuffles_nothing(spark, crowded):
 @pytest.mark.parametrize("nulls_match, expected", [(False, [None, 2]), (True, [2])])
 def test_new_rows_only(spark, nulls_match, expected):
     batch = stage(spark.createDataFrame([(1,), (2,), (None,)], "key int"))
-    stored = spark.createDataFrame([(1,), (3,), (None,)], "key int")
-    held = held_keys(stored, batch, ["key"], nulls_match)
+    stored = spark.createDataFrame([(1,), (3,), (None,)], "key long")
+    held = candidates(stored, batch, ["key"])
     assert 3 not in values(held)
     assert values(new_rows_only(batch.rows, held, ["key"], nulls_match)) == expected
 
 
+def test_a_batch_too_wide_to_broadcast_still_spares_the_stored_rows_a_shuffle(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        batch, stored = stage(spark.range(-5, 5)), spark.range(100_000)
+        likely = candidates(stored, batch, ["id"])
+        assert not batch.is_small and "hashpartitioning" not in final_plan(likely)
+        assert values(likely) == values(matching(stored, batch, ["id"])) == list(range(5))
+
+
 def test_the_remaining_columns_break_ties_between_versions(spark):
     versions = [(1, 5, "b"), (1, 5, "a"), (1, 7, None), (1, 7, "c"), (2, None, "x"), (2, 0, "y")]
     rows = spark.createDataFrame(versions, "key int, block int, text string")
