@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,12 @@ from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.ingest.feeds import token_feed
 from chainloom.ingest.loads import load_new_logs
 from chainloom.sources.inputs import read_table, seeded_store
-from chainloom.sources.store import BLOCK_CACHE, LEDGER, TRANSFERS, with_checked_amounts
+from chainloom.sources.store import BLOCK_CACHE, LEDGER, TRANSFERS, Store, with_checked_amounts
 from chainloom.workspace import fresh_folder
 
+# Whose transfers a panel shows: the provider's, or those loaded into the store in `data_dir`.
+Source = Literal["provider", "store"]
+
 
 def daily_volume(
     spark: SparkSession,
@@ -33,9 +37,10 @@ def daily_volume(
     chain: str = CHAIN,
     first_month: date = date(2025, 10, 1),
     days: int = panels.SHOWN_DAYS,
+    source: Source = "provider",
 ) -> DataFrame:
     """A token's daily transfer volume on one chain, in raw units."""
-    transfers = read_table(spark, data_dir, "token_transfers")
+    transfers = _transfers(spark, data_dir, source)
     return panels.daily_volume(transfers, token, chain, first_month, days)
 
 
@@ -46,9 +51,10 @@ def top_senders(
     chain: str = CHAIN,
     since: date = date(2025, 11, 24),
     k: int = 20,
+    source: Source = "provider",
 ) -> DataFrame:
     """A token's largest senders since a date."""
-    transfers = read_table(spark, data_dir, "token_transfers")
+    transfers = _transfers(spark, data_dir, source)
     return with_hex_text(panels.top_senders(transfers, token, chain, since, k))
 
 
@@ -59,9 +65,10 @@ def top_labelled_senders(
     chain: str = CHAIN,
     since: date = date(2025, 11, 25),
     k: int = 30,
+    source: Source = "provider",
 ) -> DataFrame:
     """A token's largest labelled senders since a date, with their owners."""
-    transfers = read_table(spark, data_dir, "token_transfers")
+    transfers = _transfers(spark, data_dir, source)
     labels = read_table(spark, data_dir, "owner_labels")
     return with_hex_text(panels.top_labelled_senders(transfers, labels, token, chain, since, k))
 
@@ -72,9 +79,10 @@ def daily_active_senders(
     token: str = TOKEN,
     first_month: date = date(2025, 10, 1),
     days: int = panels.SHOWN_DAYS,
+    source: Source = "provider",
 ) -> DataFrame:
     """The number of addresses that send a token each day, over all chains."""
-    transfers = read_table(spark, data_dir, "token_transfers")
+    transfers = _transfers(spark, data_dir, source)
     return panels.daily_active_senders(transfers, token, first_month, days)
 
 
@@ -85,9 +93,10 @@ def daily_new_senders(
     chain: str = CHAIN,
     since: date = date(2025, 11, 1),
     days: int = panels.SHOWN_DAYS,
+    source: Source = "provider",
 ) -> DataFrame:
     """The number of addresses that send a token for the first time each day."""
-    transfers = read_table(spark, data_dir, "token_transfers")
+    transfers = _transfers(spark, data_dir, source)
     return panels.daily_new_senders(transfers, token, chain, since, days)
 
 
@@ -125,9 +134,10 @@ def block_transfers(
     token: str = TOKEN,
     chain: str = CHAIN,
     block: int = SPOT_CHECK_BLOCK,
+    source: Source = "provider",
 ) -> DataFrame:
     """A spot check: every transfer of a token in one block, as the provider has it."""
-    transfers = read_table(spark, data_dir, "token_transfers")
+    transfers = _transfers(spark, data_dir, source)
     return with_hex_text(panels.block_transfers(transfers, token, chain, block))
 
 
@@ -171,5 +181,10 @@ def dashboard_from_store(
     """Load a token's new transfers, then compute its daily figures from the store itself."""
     store = seeded_store(spark, data_dir, [TRANSFERS, BLOCK_CACHE, LEDGER], store_dir)
     load_new_logs(store, token_feed(token, decimals), *read_landed(spark, data_dir))
-    transfers = with_checked_amounts(store.read(TRANSFERS), TRANSFERS)
-    return panels.daily_figures(transfers, token, CHAIN)
+    return panels.daily_figures(_transfers(spark, store.root, "store"), token, CHAIN)
+
+
+def _transfers(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    if source == "store":
+        return with_checked_amounts(Store(spark, data_dir).read(TRANSFERS), TRANSFERS)
+    return read_table(spark, data_dir, "token_transfers")

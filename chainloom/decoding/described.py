@@ -82,7 +82,7 @@ def field_values(matched: DataFrame) -> DataFrame:
         {"address": format_hex("contract"), "tx_hash": format_hex("tx_hash")}
     )
     coordinates = ["address", "tx_hash", "log_index", "event_name"]
-    address, number = format_hex(word_address("word")), word_digits("word", F.col("signed"))
+    address, number = format_hex(word_address("word")), word_digits("word", "signed")
     value = F.when(F.col("is_address"), address).otherwise(number)
     return (
         logs.select(*coordinates, "words", F.inline("fields"))

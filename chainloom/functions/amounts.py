@@ -7,7 +7,6 @@ ordinary `sum`, so it is pre-aggregated like any other, and carries are settled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -54,13 +53,6 @@ def millionths(amount: ColumnOrName, rate: Column | int) -> Column:
     return (whole + F.floor(amount % 1_000_000 * rate * millionth)).cast(AMOUNT)
 
 
-def join_digits(places: Sequence[Column], width: int) -> Column:
-    """Decimal text from places of `width` digits, least significant first; the last is free."""
-    *lower, top = [place.cast("string") for place in places]
-    padded = F.concat(top, *[F.lpad(place, width, "0") for place in reversed(lower)])
-    return F.regexp_replace(padded, "^0+(?=.)", "")
-
-
 def to_limbs(digits: ColumnOrName) -> Column:
     """Split the digits of a non-negative number into limbs; null stands for a leading zero."""
     length = F.octet_length(digits)
@@ -89,9 +81,9 @@ def limbs_to_digits(total: ColumnOrName) -> Column:
     total = as_column(total)
     places, carried = [], total[0]
     for index in range(1, _LIMBS):
-        places.append(carried % _LIMB_BASE)
+        places.insert(0, F.lpad((carried % _LIMB_BASE).cast("string"), _LIMB_DIGITS, "0"))
         carried = total[index] + quotient(carried, _LIMB_BASE)
-    return join_digits([*places, carried], _LIMB_DIGITS)
+    return F.regexp_replace(F.concat(carried.cast("string"), *places), "^0+(?=.)", "")
 
 
 def limbs_to_amount(total: ColumnOrName) -> Column:

@@ -6,13 +6,10 @@ minima and maxima need no arithmetic, and no value is ever too wide to be carrie
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chainloom.functions import ColumnOrName, as_column
-from chainloom.functions.amounts import join_digits, quotient
 from chainloom.functions.hexadecimal import ADDRESS_BYTES, WORD_BYTES
 
 # Three decimal places of 26 digits hold a word, and a place times 2^32 still fits a decimal.
@@ -22,7 +19,7 @@ _CHUNK_BYTES = 4
 
 def word_literal(value: int) -> Column:
     """The word that encodes `value`, in two's complement if it is negative."""
-    return F.lit(value.to_bytes(WORD_BYTES, "big", signed=value < 0))
+    return F.lit(_encode(value))
 
 
 def word_at(data: ColumnOrName, index: Column | int) -> Column:
@@ -62,53 +59,54 @@ def complement(word: ColumnOrName) -> Column:
 
 def word_long(word: ColumnOrName) -> Column:
     """The value of a word that is known to fit a signed 64-bit integer."""
-    return _number(word, -8, 8, signed=True).cast("long")
+    return F.conv(F.hex(F.substring(word, -8, 8)), 16, -10).cast("long")
 
 
-def word_digits(word: ColumnOrName, signed: Column | bool = False) -> Column:
-    """The exact decimal digits of a word, with a minus if it is signed and negative.
+def word_digits(column: str, signed: bool | str = False) -> Column:
+    """The exact decimal digits of the words in a column, with a minus if signed and negative.
 
-    Nearly all real values fit 64 or 127 bits and take one of two short cuts.
+    `signed` may name a boolean column. Nearly all real values fit 64 or 127 bits and take one
+    of two short cuts. The expression is SQL text, which is far quicker to build at this size.
     """
-    word = as_column(word)
+    word = f"`{column}`"
+
+    def within(bits: int) -> str:
+        highest, lowest = _encode(2**bits - 1).hex(), _encode(-(2**bits)).hex()
+        return f"{word} <= X'{highest}' OR {signed} AND {word} >= X'{lowest}'"
+
+    upper = f"cast({_number(word, -16, 8, signed=True)} AS decimal(19, 0))"
+    lower = f"cast({_number(word, -8, 8)} AS decimal(20, 0))"
+    negative = f"({signed} AND {word} >= X'80')"
+    return F.expr(f"""CASE
+        WHEN {within(63)} THEN {_number(word, -8, 8, signed=True)}
+        WHEN {within(126)} THEN string({upper} * {2**64} + {lower})
+        ELSE if({negative}, '-', '') || {_magnitude_digits(word, negative)}
+    END""")
 
-    def within(bits: int) -> Column:
-        below = word < word_literal(2**bits)
-        return below if signed is False else below | (word >= word_literal(-(2**bits))) & signed
 
-    upper = _number(word, -16, 8, signed=True).cast("decimal(19,0)")
-    lower = _number(word, -8, 8).cast("decimal(20,0)")
-    return (
-        F.when(within(63), _number(word, -8, 8, signed=True))
-        .when(within(126), (upper * Decimal(2**64) + lower).cast("string"))
-        .otherwise(_wide_digits(word, has_sign_bit(word) & signed))
-    )
+def _encode(value: int) -> bytes:
+    return value.to_bytes(WORD_BYTES, "big", signed=value < 0)
 
 
-def _number(word: ColumnOrName, start: Column | int, size: int, signed: bool = False) -> Column:
+def _number(word: str, start: str | int, size: int, signed: bool = False) -> str:
     """Up to eight bytes of a word as decimal text."""
-    return F.conv(F.hex(F.substring(word, start, size)), 16, -10 if signed else 10)
+    return f"conv(hex(substring({word}, {start}, {size})), 16, {-10 if signed else 10})"
 
 
-def _wide_digits(word: Column, negative: Column) -> Column:
+def _magnitude_digits(word: str, negative: str) -> str:
     """Convert any word by Horner's scheme: multiply by 2^32, add the next four bytes, carry."""
-    base, shift = F.lit(Decimal(10**_PLACE_DIGITS)), F.lit(256**_CHUNK_BYTES)
-    place_type = f"array<decimal({_PLACE_DIGITS},0)>"
-    last_start = WORD_BYTES - _CHUNK_BYTES + 1
-
-    def shift_in(places: Column, start: Column) -> Column:
-        chunk = _number(word, start, _CHUNK_BYTES).cast("long")
-        # The magnitude of a negative word is its complement plus one.
-        flipped = shift - chunk - (start != last_start).cast("long")
-        low = places[0] * shift + F.when(negative, flipped).otherwise(chunk)
-        middle = places[1] * shift + quotient(low, base)
-        high = places[2] * shift + quotient(middle, base)
-        return F.array(low % base, middle % base, high).cast(place_type)
-
-    magnitude = F.aggregate(
-        F.sequence(F.lit(1), F.lit(last_start), F.lit(_CHUNK_BYTES)),
-        F.array_repeat(F.lit(0), 3).cast(place_type),
-        shift_in,
-        lambda places: join_digits([places[index] for index in range(3)], _PLACE_DIGITS),
-    )
-    return F.concat(F.when(negative, "-").otherwise(""), magnitude)
+    base, shift = 10**_PLACE_DIGITS, 256**_CHUNK_BYTES
+    places, last_start = f"array<decimal({_PLACE_DIGITS}, 0)>", WORD_BYTES - _CHUNK_BYTES + 1
+    chunk = f"bigint({_number(word, 'start', _CHUNK_BYTES)})"
+    # The magnitude of a negative word is its complement plus one.
+    flipped = f"{shift - 1} - {chunk} + int(start = {last_start})"
+    low = f"(place[0] * {shift} + if({negative}, {flipped}, {chunk}))"
+    middle = f"(place[1] * {shift} + {low} div {base})"
+    high = f"(place[2] * {shift} + {middle} div {base})"
+    padded = [f"lpad(string(place[{index}]), {_PLACE_DIGITS}, '0')" for index in (2, 1, 0)]
+    return f"""aggregate(
+        sequence(1, {last_start}, {_CHUNK_BYTES}),
+        cast(array(0, 0, 0) AS {places}),
+        (place, start) -> cast(array({low} % {base}, {middle} % {base}, {high}) AS {places}),
+        place -> trim(LEADING '0' FROM {" || ".join(padded)})
+    )"""
