@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.session import broadcast_limit, shuffle_partitions
@@ -12,14 +13,16 @@ from chainloom.workspace import Staged, stage
 
 SHARD = "_shard"
 
-# The most key hashes to broadcast: 40 MB of them.
-BROADCAST_HASHES = 5_000_000
+# A broadcast row of a key filter, and the most keys that one 64-bit Bloom word is useful for.
+_FILTER_ROW_BYTES = 24
+_KEYS_PER_WORD = 32
 
 # A sketch with this many counters finds every key that holds a thousandth of the rows.
 _TRACKED_KEYS = 4096
 _HOT_KEYS = 1024
 # Several shards per partition even out the chance of the hash that places them.
 _SHARDS_PER_PARTITION = 4
+_UNSTABLE_TYPE = re.compile(r"\b(double|float|map|variant)\b")
 
 
 class HotKeys:
@@ -42,7 +45,7 @@ class HotKeys:
         The shard depends on the row's partition and exact columns. Chance, row order and
         floating-point sums play no part, so a task that runs again sends each row the same way.
         """
-        exact = [name for name, kind in rows.dtypes if kind not in ("double", "float")]
+        exact = [name for name, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind)]
         salt = F.hash(*exact, F.spark_partition_id())
         return rows.withColumn(SHARD, F.pmod(salt, self._shards))
 
@@ -74,17 +77,50 @@ def lookup(
     return hot.scatter(rows).join(hot.replicate(dimension.rows), [*key, SHARD], how).drop(SHARD)
 
 
+def sparse_lookup(rows: DataFrame, dimension: Staged, key: Sequence[str]) -> DataFrame:
+    """A left `lookup` for wide rows of which few have a match: the others skip the shuffle."""
+    key_filter = None if dimension.is_small else _key_filter(rows, dimension, key)
+    if key_filter is None:
+        return lookup(rows, dimension, key)
+    likely, others = (rows.join(*key_filter, how) for how in ("left_semi", "left_anti"))
+    return lookup(likely, dimension, key).unionByName(others, allowMissingColumns=True)
+
+
 def candidates(stored: DataFrame, batch: Staged, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key may occur in a batch, found without shuffling them.
+    """The stored rows whose key may occur in a batch, found without shuffling them."""
+    key_filter = _key_filter(stored, batch, key)
+    return stored if key_filter is None else stored.join(*key_filter, "left_semi")
+
+
+def _key_filter(
+    rows: DataFrame, batch: Staged, key: Sequence[str]
+) -> tuple[DataFrame, Column] | None:
+    """A table within the session's broadcast limit, and the condition on which rows pass it.
 
-    Only a 64-bit hash of each of the batch's keys is broadcast. Where even that would be too
-    much, all stored rows remain candidates.
+    It holds a hash of each of the batch's keys, or the words of a Bloom filter where those are
+    too many. There is none for a batch so large that nearly every row would pass.
     """
-    if batch.count > BROADCAST_HASHES or broadcast_limit(stored.sparkSession) < 0:
-        return stored
-    as_stored = [F.col(name).cast(stored.schema[name].dataType) for name in key]
-    hashes = batch.rows.select(F.xxhash64(*as_stored).alias("_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    capacity = broadcast_limit(rows.sparkSession) // _FILTER_ROW_BYTES
+    if batch.count > capacity * _KEYS_PER_WORD:
+        return None
+    kinds = dict(rows.dtypes)
+    known, asked = F.xxhash64(*(F.col(name).cast(kinds[name]) for name in key)), F.xxhash64(*key)
+    if batch.count <= capacity:
+        return F.broadcast(batch.rows.select(known.alias("_hash"))), asked == F.col("_hash")
+    words = batch.rows.groupBy(F.pmod(known, capacity).alias("_word")).agg(
+        F.bit_or(_bloom_bits(known)).alias("_bits")
+    )
+    missing = _bloom_bits(asked).bitwiseAND(F.bitwise_not("_bits"))
+    return F.broadcast(words), (F.pmod(asked, capacity) == F.col("_word")) & (missing == 0)
+
+
+def _bloom_bits(key_hash: Column) -> Column:
+    one = F.lit(1).cast("long")
+    first, second = (
+        F.call_function("shiftleft", one, F.shiftright(key_hash, at).bitwiseAND(63).cast("int"))
+        for at in (52, 58)
+    )
+    return first.bitwiseOR(second)
 
 
 def matching(stored: DataFrame, batch: Staged, key: Sequence[str]) -> DataFrame:

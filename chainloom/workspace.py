@@ -17,14 +17,14 @@ from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from chainloom.files import NewFolder
 from chainloom.session import broadcast_limit, is_local
 
 Arguments = ParamSpec("Arguments")
 
-# Files can be tiny and still unpack into too many rows, so both sizes are checked.
-BROADCAST_ROWS = 1_000_000
+_SLOT_BYTES = 8
 _FIXED_VALUE_BYTES = 16
 
 _temporary_folders: ContextVar[list[NewFolder] | None] = ContextVar("folders", default=None)
@@ -78,13 +78,13 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     folder = NewFolder(spark, f"{shared_root(spark)}/chainloom", "stage-")
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
-    observed, observation = observe(rows, **measures)
+    observed, observation = observe(rows, bytes=F.sum(_row_bytes(rows.schema)), **measures)
     observed.write.parquet(folder.path)
     measured = observation.get
     return Staged(
         rows=spark.read.schema(rows.schema).parquet(folder.path),
         count=measured["rows"],
-        is_small=_fits_broadcast(spark, measured["rows"], folder.size()),
+        is_small=(measured["bytes"] or 0) <= broadcast_limit(spark),
         measures=measured,
     )
 
@@ -96,11 +96,30 @@ def counted(rows: DataFrame) -> Staged:
     """
     count = rows.count()
     size = count * _FIXED_VALUE_BYTES * len(rows.columns)
-    return Staged(rows, count, _fits_broadcast(rows.sparkSession, count, size), measures={})
-
-
-def _fits_broadcast(spark: SparkSession, count: int, size: int) -> bool:
-    return count <= BROADCAST_ROWS and size <= broadcast_limit(spark)
+    return Staged(rows, count, size <= broadcast_limit(rows.sparkSession), measures={})
+
+
+def _row_bytes(columns: StructType) -> Column:
+    """The size of a row in memory, which its size in a compressed file can understate by far."""
+
+    def of_fields(prefix: str, fields: StructType) -> str:
+        names = (f"{prefix}`{name.replace('`', '``')}`" for name in fields.names)
+        sizes = map(of_value, names, (field.dataType for field in fields))
+        return " + ".join([f"{_SLOT_BYTES}L", *sizes])
+
+    def of_value(value: str, kind: DataType) -> str:
+        if isinstance(kind, StringType | BinaryType):
+            return f"{_SLOT_BYTES} + zeroifnull(octet_length({value}))"
+        if isinstance(kind, StructType):
+            return of_fields(f"{value}.", kind)
+        if isinstance(kind, MapType):
+            return of_value(f"cast({value} AS string)", StringType())
+        if isinstance(kind, ArrayType):
+            step = f"(total, item) -> total + {of_value('item', kind.elementType)}"
+            return f"{_SLOT_BYTES} + zeroifnull(aggregate({value}, 0L, {step}))"
+        return str(_SLOT_BYTES)
+
+    return F.expr(of_fields("", columns))
 
 
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from chainloom.operators.aggregates import every_day, top_k, top_k_per_group
 from chainloom.operators.changes import as_corrections, changed_values
 from chainloom.operators.dedup import highest_per_key, lowest_per_key
-from chainloom.operators.joins import candidates, lookup, matching, new_rows_only
+from chainloom.operators.joins import (
+    candidates,
+    lookup,
+    matching,
+    new_rows_only,
+    sparse_lookup,
+)
 from chainloom.operators.ordered import OrderedRows, with_row_number
 from chainloom.workspace import stage
 from tests.support.results import final_plan, settings, values
@@ -99,13 +105,26 @@ def test_new_rows_only(spark, nulls_match, expected):
 
 
 def test_a_batch_too_wide_to_broadcast_still_spares_the_stored_rows_a_shuffle(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        batch, stored = stage(spark.range(-5, 5)), spark.range(100_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        batch = stage(spark.range(-5, 5).selectExpr("id", "space(1000) AS wide"))
+        stored = spark.range(100_000)
         likely = candidates(stored, batch, ["id"])
         assert not batch.is_small and "hashpartitioning" not in final_plan(likely)
         assert values(likely) == values(matching(stored, batch, ["id"])) == list(range(5))
 
 
+def test_more_keys_than_the_limit_allows_become_a_bloom_filter_or_none(spark):
+    stored, keys = spark.range(20_000), range(0, 20_000, 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        batch = stage(spark.range(0, 20_000, 100).selectExpr("id", "-id AS value"))
+        likely = values(candidates(stored, batch, ["id"]))
+        assert set(keys) <= set(likely) and len(likely) < 1000
+        found = values(sparse_lookup(stored, batch, ["id"]))
+        assert found == [(key, -key if key in keys else None) for key in range(20_000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "Broadcast" not in final_plan(candidates(stored, batch, ["id"]))
+
+
 def test_the_remaining_columns_break_ties_between_versions(spark):
     versions = [(1, 5, "b"), (1, 5, "a"), (1, 7, None), (1, 7, "c"), (2, None, "x"), (2, 0, "y")]
     rows = spark.createDataFrame(versions, "key int, block int, text string")

@@ -96,8 +96,19 @@ def test_staging_uses_the_shared_folder_and_measures_the_rows(spark):
     assert (staged.count, staged.measures["highest"], staged.is_small) == (5, 4, True)
 
 
-def test_many_rows_in_a_tiny_file_are_not_small(spark):
-    assert not stage(spark.range(workspace.BROADCAST_ROWS + 1).select(F.lit(0).alias("x"))).is_small
+@pytest.mark.parametrize(
+    ("rows", "value"),
+    [
+        (1_000_001, "0"),
+        (200, "array_repeat(id, 10000)"),
+        (200, "array_repeat(struct(repeat('ab', 500)), 100)"),
+        (200, "map(1, repeat('a', 100000))"),
+    ],
+)
+def test_a_tiny_file_that_unpacks_into_much_is_not_small(spark, rows, value):
+    staged = stage(spark.range(rows).selectExpr(f"{value} AS wide"))
+    assert first_file(staged).stat().st_size < 100_000
+    assert not staged.is_small
 
 
 def test_only_temporary_stages_are_removed(spark):
