@@ -1,34 +1,48 @@
-"""Everything that can be run, by name."""
+"""Everything that can be run on chain data, by name."""
 
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import chainloom
+_JOB_MODULES = (
+    "dashboard.jobs",
+    "decoding.jobs",
+    "ingest.jobs",
+    "maintenance.jobs",
+    "models.jobs",
+    "network.jobs",
+    "plans.jobs",
+    "pools.jobs",
+    "quality.jobs",
+    "sketches.jobs",
+    "steps.column_jobs",
+    "steps.load_jobs",
+    "steps.report_jobs",
+    "streaming.jobs",
+    "tokens.jobs",
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of a session and a data folder, from all modules whose name ends in `jobs`."""
-    modules = pkgutil.walk_packages(chainloom.__path__, "chainloom.")
+    """The functions of a session and a data folder."""
     return {
         name: function
-        for module in modules
-        if module.name.endswith("jobs")
-        for name, function in _public_functions(module.name).items()
+        for module in _JOB_MODULES
+        for name, function in public_functions(f"chainloom.{module}").items()
     }
 
 
 def commands() -> dict[str, Callable]:
     """The functions that operate a lasting store."""
-    return _public_functions("chainloom.commands")
+    return public_functions("chainloom.commands")
 
 
-def _public_functions(module: str) -> dict[str, Callable]:
+def public_functions(module: str) -> dict[str, Callable]:
+    """The functions that a module defines for others to call."""
     return {
         name: function
         for name, function in inspect.getmembers(import_module(module), inspect.isfunction)

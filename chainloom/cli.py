@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 from types import UnionType
@@ -30,8 +30,15 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one of the commands or jobs on chain data."""
+    run(build_parser("chainloom", catalog.commands(), catalog.jobs()), arguments, spark)
+
+
+def run(
+    parser: argparse.ArgumentParser, arguments: Sequence[str] | None, spark: SparkSession | None
+) -> None:
     """Run a subcommand. A job's rows are shown or written; a command's outcome is printed."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     function, output = options.pop("function"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chainloom").setLevel(logging.INFO)
@@ -45,12 +52,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result.show(_SHOWN_ROWS, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="chainloom")
+def build_parser(
+    program: str, commands: Mapping[str, Callable], jobs: Mapping[str, Callable]
+) -> argparse.ArgumentParser:
+    """A parser with one subcommand per function."""
+    parser = argparse.ArgumentParser(prog=program)
     subcommands = parser.add_subparsers(required=True, metavar="NAME")
-    for function in catalog.commands().values():
+    for function in commands.values():
         _add_subcommand(subcommands.add_parser, function)
-    for function in catalog.jobs().values():
+    for function in jobs.values():
         job = _add_subcommand(subcommands.add_parser, function)
         job.add_argument("--output", help="write all rows as Parquet to this new folder")
     return parser

@@ -16,6 +16,11 @@ class Folder:
         self._location = self._path_class(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address of the folder, which means the same on every machine."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._child(name))
