@@ -1,3 +1,10 @@
 """Blockchain event ingestion and token analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry this library's code with them, so executors need only its third-party libraries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -91,5 +91,5 @@ def trace_funds(
 def taint_shares(
     spark: SparkSession, data_dir: str, token: str = TOKEN, source: str = POOL
 ) -> DataFrame:
-    """An estimate of the share of each address's holdings that stems from a flagged source."""
+    """The share of each address's holdings that stems from a flagged source."""
     return with_hex_text(taint.taint_shares(_stored(spark, data_dir, token), source))

@@ -1,191 +1,166 @@
 """Haircut tainting: whatever an address pays is as tainted as the funds that it holds.
 
-Transfers are taken in chain order. Where an address pays more than it has, the rest counts as a
-clean opening balance. Mints are clean.
-
-An address's history is a row of steps. In each it mixes its balance with what it receives, and
-pays out of that mix. Normally every transfer is a step of its own, which is exact. The busiest
-addresses get a limited number of longer steps, so that no history outgrows a task.
-
-The model is linear, so taint is followed hop by hop, each hop touching only the addresses that
-the one before reached.
+Transfers are taken one by one in chain order. Where an address pays more than it has, the rest
+counts as a clean opening balance. Mints are clean.
+
+History is cut into slices of consecutive transfers, so no task holds more than a slice, even of
+the busiest address. All slices are played side by side, each from its addresses' opening shares
+of taint. What a slice keeps and gains is then carried forward to new opening shares, and the
+slices are played again until those stand still. Every pass makes at least one more slice exact,
+so this ends, and nothing is cut off for being small or far away.
 """
 
 from __future__ import annotations
 
-import logging
-import math
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.defaults import ZERO_ADDRESS
-from chainloom.functions.amounts import quotient
+from chainloom.functions.amounts import negated, quotient
 from chainloom.functions.hexadecimal import address_literal
-from chainloom.network.edges import ENDS, lookup_ends
+from chainloom.network.edges import ENDS
 from chainloom.operators.filters import moves_value
-from chainloom.operators.joins import lookup
 from chainloom.operators.ordered import with_row_number
 from chainloom.operators.projections import one_row_each, record
-from chainloom.workspace import Staged, keeps_only_its_result, stage
+from chainloom.workspace import keeps_only_its_result, stage
+
+SLICE_ROWS = 500_000
+
+_MIN_SLICES = 4
+# Shares have stopped moving when they differ by no more than this part of themselves: by rounding.
+_ROUNDING = 1e-13
+_ACCOUNTS = """
+    address binary, slice long, opening decimal(38,0), opening_share double,
+    balance decimal(38,0), kept double, gained double, received double
+"""
+
+
+@dataclass(slots=True)
+class _Account:
+    """An address within a slice. `kept` is the part of its balance that it had at the opening."""
 
-logger = logging.getLogger(__name__)
+    balance: int
+    opening_share: float
+    kept: float = 1.0
+    gained: float = 0.0
+    received: float = 0.0
 
-# e to this power is well inside the range of a double, and its inverse is negligible.
-_ERA = 300.0
-_PAYER = ["source", "source_step"]
+    def receive(self, amount: int, share: float) -> None:
+        total = self.balance + amount
+        old_part = self.balance / total
+        self.kept *= old_part
+        self.gained = self.gained * old_part + share * (amount / total)
+        self.received += share * amount
+        self.balance = total
+
+    def pay(self, amount: int) -> float:
+        """Pay out, and return the tainted share of the payment."""
+        if amount > self.balance:
+            self.receive(amount - self.balance, 0.0)
+        self.balance -= amount
+        return self.kept * self.opening_share + self.gained
 
 
 @keeps_only_its_result
-def taint_shares(
-    transfers: DataFrame,
-    source: str,
-    tolerance: float = 1e-3,
-    max_steps: int = 100_000,
-    max_hops: int = 200,
-) -> DataFrame:
+def taint_shares(transfers: DataFrame, source: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per `address`: its final `balance_raw`, the tainted part of it, and all taint it received.
 
-    A payment is followed further for as long as a hop raises its tainted share by `tolerance`.
-    Funds that circle within one long step fade slowly; a warning says if `max_hops` ends that.
+    The result does not depend on `slice_rows`, the most transfers that one task plays.
     """
     flagged = address_literal(source)
-    flows = stage(_flows(transfers, max_steps))
+    flows = _flows(transfers, slice_rows).withColumn("flagged", F.col("source") == flagged)
     mixing = ~F.col("address").isin(flagged, address_literal(ZERO_ADDRESS))
-    mixes = stage(_mixes(flows.rows).where(mixing)).rows
-    links = _skip_relays(flows, mixes)
-
-    paid, hops = links.where(F.col("source") == flagged).withColumn("share", F.lit(1.0)), []
-    for _ in range(max_hops):
-        hop = stage(_reached_mixes(mixes, flows.narrowed(paid)), highest=F.max("share"))
-        hops.append(hop.rows)
-        if (hop.measures["highest"] or 0.0) < tolerance:
-            break
-        payers = _as_payers(hop.rows.where(F.col("share") >= tolerance))
-        paid = lookup(links, hop.narrowed(payers), _PAYER, "inner")
-    else:
-        logger.warning("Some taint was still moving after %d hops.", max_hops)
-    return _holdings(mixes, reduce(DataFrame.unionByName, hops))
-
-
-def _flows(transfers: DataFrame, max_steps: int) -> DataFrame:
-    """Each transfer as an edge with an `amount`, and the step that it falls in at either end."""
+    openings = _opening_balances(flows).where(mixing).withColumn("opening_share", F.lit(0.0))
+    carried = F.col("carried_share")
+    is_moving = F.abs(carried - F.col("opening_share")) > _ROUNDING * carried
+    while True:
+        played = flows.groupBy("slice").cogroup(openings.groupBy("slice"))
+        accounts = stage(
+            played.applyInArrow(_play, _ACCOUNTS)
+            .repartition("address")
+            .sortWithinPartitions("address", "slice")
+            .mapInArrow(_carry_forward, f"{_ACCOUNTS}, carried_share double"),
+            moving=F.count_if(is_moving),
+        )
+        if not accounts.measures["moving"]:
+            return _holdings(accounts.rows)
+        openings = accounts.rows.withColumn("opening_share", carried).select(*openings.columns)
+
+
+def _flows(transfers: DataFrame, slice_rows: int) -> DataFrame:
+    """Each transfer as an edge with an `amount`, its `place` in chain order and its `slice`."""
     order = ["block_number", "log_index", "tx_hash"]
     moves = transfers.where(moves_value()).select(
         "from_address", "to_address", "amount_raw", *order
     )
     numbered = with_row_number(moves.toDF(*ENDS, "amount", *order), order, "place")
-    activity = (
-        numbered.select(F.explode(F.array(*ENDS)).alias("address")).groupBy("address").count()
-    )
-    busiest = stage(activity.where(F.col("count") > max_steps))
-    long_step = quotient(F.col("place"), 1 + numbered.count() // max_steps)
-    steps = [F.nvl2(f"{end}_count", long_step, "place").alias(f"{end}_step") for end in ENDS]
-    return lookup_ends(numbered, busiest, "left").select(*ENDS, "amount", *steps)
-
+    size = max(min(slice_rows, ceil(numbered.count() / _MIN_SLICES)), 1)
+    return numbered.select(*ENDS, "amount", "place", quotient(F.col("place"), size).alias("slice"))
 
-def _mixes(flows: DataFrame) -> DataFrame:
-    """Per address and step: the size of its `mix`, the closing `balance`, and its dilution.
 
-    Of a unit in an earlier mix, that mix's `scale` divided by this one's is still there. The
-    scale grows with every payment, so it starts afresh in each `era` to stay finite.
-    """
-    history = Window.partitionBy("address").orderBy("step")
-    running, balance, decay = F.col("running"), F.col("balance"), F.col("decay")
-    mix = (balance + F.col("sent")).cast("double")
-    # An emptied balance skips two eras, which nothing survives.
-    loss = F.when(balance > 0, F.log(mix / balance)).otherwise(2 * _ERA)
-    earlier_losses = F.sum(loss).over(history.rowsBetween(Window.unboundedPreceding, -1))
+def _opening_balances(flows: DataFrame) -> DataFrame:
+    """Each `address` in each `slice` that it takes part in, with its `opening` balance there."""
     sides = one_row_each(
-        record(address="source", step="source_step", sent="amount", received=F.lit(0)),
-        record(address="target", step="target_step", sent=F.lit(0), received="amount"),
+        record(address="source", change=negated("amount")),
+        record(address="target", change="amount"),
     )
+    in_slice = Window.partitionBy("address", "slice").orderBy("place")
+    slices = Window.partitionBy("address").orderBy("slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("before")
+    deepest_shortfall = F.least(F.min(before + F.col("lowest")).over(earlier), F.lit(0))
     return (
-        flows.select(sides)
-        .groupBy("address", "step")
-        .agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"))
-        .withColumn("running", F.sum(F.col("received") - F.col("sent")).over(history))
-        .withColumn("balance", running - F.least(F.min(running).over(history), F.lit(0)))
-        .withColumn("decay", F.zeroifnull(earlier_losses))
-        .withColumn("era", F.floor(decay / _ERA))
-        .select(
-            "address",
-            "step",
-            "balance",
-            mix.alias("mix"),
-            "era",
-            F.exp(decay - F.col("era") * _ERA).alias("scale"),
-            F.lead("step").over(history).isNull().alias("is_last"),
-        )
+        flows.select("slice", "place", sides)
+        .withColumn("running", F.sum("change").over(in_slice))
+        .groupBy("address", "slice")
+        .agg(F.sum("change").alias("net"), F.min("running").alias("lowest"))
+        .withColumn("before", F.zeroifnull(F.sum("net").over(earlier)))
+        .select("address", "slice", (before - deepest_shortfall).alias("opening"))
     )
 
 
-def _reached_mixes(mixes: DataFrame, paid: Staged) -> DataFrame:
-    """The mixes that payments with a tainted `share` reach, with the `share` that they get."""
-    tainted = F.sum(F.col("amount") * F.col("share"))
-    receipts = paid.rows.groupBy("target", "target_step").agg(tainted)
-    arrivals = paid.refined(receipts.toDF("address", "step", "arrived")).for_join()
-    scaled = F.sum(F.col("arrived") * F.col("scale"))
-    this_era = scaled.over(Window.partitionBy("address", "era").orderBy("step"))
-    era_before = scaled.over(Window.partitionBy("address").orderBy("era").rangeBetween(-1, -1))
-    left = F.zeroifnull(era_before) * math.exp(-_ERA) + F.zeroifnull(this_era)
-    share = left / F.col("scale") / F.col("mix")
-    return (
-        mixes.join(arrivals, "address", "left_semi")
-        .join(arrivals, ["address", "step"], "left")
-        .select("address", "step", share.alias("share"), "arrived", "is_last")
-        .where(F.col("share") > 0)
-    )
-
-
-def _as_payers(reached: DataFrame) -> DataFrame:
-    return reached.select("address", "step", "share").toDF(*_PAYER, "share")
-
-
-def _skip_relays(flows: Staged, mixes: DataFrame) -> DataFrame:
-    """The flows, with each payment of a relay booked as a smaller one of whoever funded it.
-
-    A relay receives only once, so a fixed part of each of its payments stems from that receipt.
-    Every pass doubles the distance skipped, which makes short work of long chains of relays.
-    """
-    counts = flows.rows.groupBy("target").count()
-    holders = mixes.where("is_last").select(F.col("address").alias("target"))
-    relays = stage(counts.where(F.col("count") == 1).join(holders, "target").select("target"))
-    receipts = lookup(flows.rows, relays, ["target"], "left_semi").withColumn("share", F.lit(1.0))
-    parts = flows.refined(_as_payers(_reached_mixes(mixes, flows.narrowed(receipts))))
-    origin = record(
-        source="source",
-        source_step="source_step",
-        part=F.coalesce("share", F.lit(1.0)),
-        relayed=F.isnotnull("share"),
-    )
-    traced = lookup(flows.rows, parts, _PAYER).select(
-        "target", "target_step", "amount", origin.alias("origin")
-    )
-    own, funder = F.col("origin"), F.col("funder")
-    further = F.when(own.relayed, funder.withField("part", funder.part * own.part)).otherwise(own)
-    while (links := stage(traced, relayed=F.count_if(own.relayed))).measures["relayed"]:
-        funding = lookup(links.rows, relays, ["target"], "left_semi").select("target", own)
-        funders = links.narrowed(funding.toDF("source", "funder"))
-        funded = lookup(links.rows.withColumn("source", own.source), funders, ["source"])
-        traced = funded.withColumn("origin", further).select(*traced.columns)
-    amount = (F.col("amount") * own.part).alias("amount")
-    return links.rows.select("origin.source", "origin.source_step", "target", "target_step", amount)
-
-
-def _holdings(mixes: DataFrame, hops: DataFrame) -> DataFrame:
-    taint = hops.groupBy("address").agg(
-        F.sum(F.when(F.col("is_last"), F.col("share"))).alias("share"),
-        F.sum("arrived").alias("arrived"),
-    )
-    balance = F.col("balance")
-    share = F.when(balance > 0, F.least(F.zeroifnull("share"), F.lit(1.0))).otherwise(0.0)
-    holders = mixes.where("is_last").join(taint, "address", "left")
-    return holders.select(
-        "address",
+def _play(flows: pa.Table, openings: pa.Table) -> pa.Table:
+    """Play one slice. The flagged source and the zero address have no account."""
+    known = zip(*(openings[name].to_pylist() for name in ("address", "opening", "opening_share")))
+    accounts = {address: _Account(int(balance), share) for address, balance, share in known}
+    in_order = flows.sort_by("place").select([*ENDS, "amount", "flagged"])
+    for payer, payee, amount, flagged in zip(*in_order.to_pydict().values()):
+        share = accounts[payer].pay(int(amount)) if payer in accounts else float(flagged)
+        if payee in accounts:
+            accounts[payee].receive(int(amount), share)
+
+    def closing(name: str, kind: pa.DataType = pa.float64()) -> pa.Array:
+        return pa.array([getattr(account, name) for account in accounts.values()], kind)
+
+    played = openings.append_column("balance", closing("balance", openings["opening"].type))
+    for name in ("kept", "gained", "received"):
+        played = played.append_column(name, closing(name))
+    return played
+
+
+def _carry_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each slice of an address the share that its earlier slices leave it with."""
+    previous, share = None, 0.0
+    for batch in batches:
+        shares, slices = [], batch.select(["address", "kept", "gained"]).to_pydict()
+        for address, kept, gained in zip(*slices.values()):
+            shares.append(share if address == previous else 0.0)
+            previous, share = address, kept * shares[-1] + gained
+        yield batch.append_column("carried_share", pa.array(shares, pa.float64()))
+
+
+def _holdings(accounts: DataFrame) -> DataFrame:
+    closing_share = F.least(F.col("kept") * F.col("carried_share") + F.col("gained"), F.lit(1.0))
+    balance = F.max_by("balance", "slice")
+    share = F.when(balance > 0, F.max_by(closing_share, "slice")).otherwise(0.0)
+    return accounts.groupBy("address").agg(
         balance.alias("balance_raw"),
         share.alias("taint_share"),
         (share * balance).alias("tainted_raw"),
-        F.zeroifnull("arrived").alias("tainted_received_raw"),
+        F.sum("received").alias("tainted_received_raw"),
     )
