@@ -8,6 +8,7 @@ propagation, this does not let exchanges and pools swallow the whole network.
 from __future__ import annotations
 
 import logging
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,15 @@ from chainloom.workspace import Staged, keeps_only_its_result, stage
 
 logger = logging.getLogger(__name__)
 
+NEGLIGIBLE_GAIN = 1e-4
+
 
 @keeps_only_its_result
-def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.03) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = NEGLIGIBLE_GAIN) -> DataFrame:
     """Each linked `address` with its community, as `group`, and that one's `size`.
 
-    Every edge counts, so frequent partners are tied more strongly. Merging ends with the first
-    level that adds less than `min_gain` to the modularity.
+    Every edge counts, so frequent partners are tied more strongly. Nodes move, and communities
+    merge, for as long as that adds more than `min_gain` to the modularity.
     """
     # A weightless loop on every node makes its own community one of its choices.
     with_loops = one_row_each(
@@ -36,15 +39,14 @@ def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.03) -> Da
     nodes, levels = _singletons(network), []
     modularity = _modularity(nodes)
     while True:
-        levels.append(_find_groups(network, nodes, sweeps))
+        levels.append(_find_groups(network, nodes, min_gain))
         network = _weighted(between_groups(network, levels[-1]))
         nodes = _singletons(network)
         gain = _modularity(nodes) - modularity
-        if gain <= min_gain:
-            break
         modularity += gain
-    logger.info("The communities have a modularity of %.3f.", modularity + max(gain, 0))
-    return final_groups(levels[:-1] if gain < 0 and len(levels) > 1 else levels)
+        if gain <= min_gain:
+            logger.info("The communities have a modularity of %.3f.", modularity)
+            return final_groups(levels)
 
 
 def _weighted(edges: DataFrame) -> DataFrame:
@@ -66,22 +68,30 @@ def _modularity(nodes: Staged) -> float:
     return inside / total - squares / total**2 if total else 0.0
 
 
-def _find_groups(network: DataFrame, nodes: Staged, sweeps: int) -> Staged:
-    """One level: the `group` of each node after some sweeps of moves.
+def _find_groups(network: DataFrame, nodes: Staged, min_gain: float) -> Staged:
+    """One level: the best `group` of each node, once neither kind of sweep gains any more.
 
     Sweeps allow in turn only moves to larger and only moves to smaller communities. Otherwise
-    two nodes would keep swapping places.
+    two nodes would keep swapping places. A sweep also measures the groups that it starts from.
     """
-    members = nodes
-    for sweep in range(sweeps):
+    total, members, best, gains = nodes.measures["total"], nodes, nodes, []
+    for to_larger in cycle((True, False)):
         volumes = members.rows.groupBy("group").agg(F.sum("degree").alias("volume"))
         sized = members.refined(lookup(members.rows, members.narrowed(volumes), ["group"]))
-        members = stage(_move(network, sized, nodes.measures["total"], to_larger=sweep % 2 == 0))
-    return members.narrowed(members.rows.select("address", "group"))
+        moved = stage(_move(network, sized, total, to_larger), gain=F.sum("held") / total)
+        gains.append(moved.measures["gain"] or 0.0)
+        if gains[-1] == max(gains):
+            best = members
+        if len(gains) > 2 and max(gains[-2:]) <= max(gains[:-2]) + min_gain:
+            return best.narrowed(best.rows.select("address", "group"))
+        members = moved
 
 
 def _move(network: DataFrame, members: Staged, total: float | None, to_larger: bool) -> DataFrame:
-    """Let every node stay, or join the allowed neighbouring community with the highest gain."""
+    """Let every node stay, or join the allowed neighbouring community with the highest gain.
+
+    `held` is the gain that it had from its old community.
+    """
     own, other = (record(volume=f"{end}_volume", group=f"{end}_group") for end in ENDS)
     degree, stays = F.col("source_degree"), own == other
     tie = F.when(F.col("source") == F.col("target"), 0).otherwise(F.col("weight"))
@@ -90,7 +100,10 @@ def _move(network: DataFrame, members: Staged, total: float | None, to_larger: b
         lookup_ends(network, members)
         .where(stays | ((other > own) == to_larger))
         .groupBy(F.col("source").alias("address"), degree.alias("degree"), "target_group")
-        .agg((F.sum(tie) - F.max(tie_by_chance)).alias("gain"))
+        .agg((F.sum(tie) - F.max(tie_by_chance)).alias("gain"), F.bool_or(stays).alias("stays"))
         .groupBy("address", "degree")
-        .agg(F.max(F.struct("gain", "target_group")).target_group.alias("group"))
+        .agg(
+            F.max(F.struct("gain", "target_group")).target_group.alias("group"),
+            F.sum(F.when(F.col("stays"), F.col("gain"))).alias("held"),
+        )
     )

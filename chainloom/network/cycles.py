@@ -7,74 +7,80 @@ from pyspark.sql import functions as F
 
 from chainloom.network.edges import ENDS, at_end, lookup_ends
 from chainloom.operators.joins import lookup
+from chainloom.operators.ordered import with_row_number
 from chainloom.operators.projections import one_row_each, record
 from chainloom.workspace import Staged, stage
 
 
 def short_cycles(edges: DataFrame) -> DataFrame:
     """Each `address` that is in a circle, with its numbers of `two_cycles` and `three_cycles`."""
-    ascends = F.col("source") < F.col("target")
-    pairs = stage(
-        edges.groupBy(F.least(*ENDS), F.greatest(*ENDS))
-        .agg(F.bool_or(ascends), F.bool_or(~ascends))
-        .toDF(*ENDS, "forward", "backward")
-    ).rows
-    mutual = pairs.where(F.col("forward") & F.col("backward")).select(
-        F.array(*ENDS).alias("members")
-    )
-    circles = mutual.unionByName(_triangles(_upward_partners(pairs)))
+    distinct = stage(edges.distinct())
+    ranks = distinct.narrowed(_ranked_relays(distinct.rows))
+    partners = _upward_partners(lookup_ends(distinct.rows, ranks))
+    mutual = partners.rows.select(
+        "address", F.explode(F.array_intersect("pays", "paid_by")).alias("partner")
+    ).select(F.array("address", "partner").alias("members"))
     length = F.col("length")
     return (
-        circles.select(F.explode("members").alias("address"), F.size("members").alias("length"))
-        .groupBy("address")
+        mutual.unionByName(_triangles(partners))
+        .select(F.explode("members").alias("rank"), F.size("members").alias("length"))
+        .groupBy("rank")
         .agg(
             F.count_if(length == 2).alias("two_cycles"),
             F.count_if(length == 3).alias("three_cycles"),
         )
+        .join(ranks.for_join(), "rank")
+        .select("address", "two_cycles", "three_cycles")
     )
 
 
-def _upward_partners(pairs: DataFrame) -> Staged:
-    """Per address, whom it `pays` and is `paid_by` among the addresses with more partners.
+def _ranked_relays(edges: DataFrame) -> DataFrame:
+    """Only an `address` that pays and is paid can be in a circle. Its `rank` rises by its edges."""
+    sides = one_row_each(
+        record(address="source", pays=F.lit(True)), record(address="target", pays=F.lit(False))
+    )
+    relays = (
+        edges.select(sides)
+        .groupBy("address")
+        .agg(F.count("*").alias("edges"), F.count_if("pays").alias("payees"))
+        .where(F.col("payees").between(1, F.col("edges") - 1))
+    )
+    return with_row_number(relays, ["edges", "address"], "rank").select("address", "rank")
 
-    With m pairs no such list is longer than the square root of 2m, and a hub's is the shortest.
-    The lists hold hex text, which Spark intersects by hashing; bytes it would compare pairwise.
+
+def _upward_partners(edges: DataFrame) -> Staged:
+    """Per `address`, whom it `pays` and is `paid_by` among those above it; all given by rank.
+
+    With m edges no such list is longer than the square root of 2m, and a hub's is the shortest.
     """
-    degrees = stage(
-        pairs.select(F.explode(F.array(*ENDS)).alias("address")).groupBy("address").count()
-    )
-    source_rank, target_rank = (record(count=f"{end}_count", address=end) for end in ENDS)
-    upward = F.when(
-        source_rank < target_rank,
-        record(address="source", partner="target", pays="forward", paid_by="backward"),
-    ).otherwise(record(address="target", partner="source", pays="backward", paid_by="forward"))
-    lists = [
-        F.collect_list(F.when(F.col(way), F.hex("partner"))).alias(way)
-        for way in ("pays", "paid_by")
-    ]
+    payer, payee = (F.col(f"{end}_rank") for end in ENDS)
     return stage(
-        lookup_ends(pairs, degrees).select(one_row_each(upward)).groupBy("address").agg(*lists)
+        edges.groupBy(F.least(payer, payee).alias("address")).agg(
+            F.collect_list(F.when(payer < payee, payee)).alias("pays"),
+            F.collect_list(F.when(payer > payee, payer)).alias("paid_by"),
+        )
     )
 
 
 def _triangles(partners: Staged) -> DataFrame:
     """The `members` of every directed triangle, found once from its lowest-ranked corner.
 
-    The third corner is in the lists of both others, so only real triangles ever become rows.
+    The top corner is in the lists of both others, so only real triangles ever become rows. A side
+    goes into the join only with the partners above its middle corner, and only if there are any.
     """
     directions = one_row_each(
         record(onward=F.lit(True), middles="pays", closers="paid_by"),
         record(onward=F.lit(False), middles="paid_by", closers="pays"),
     )
     first_sides = (
-        partners.rows.where((F.size("pays") > 0) & (F.size("paid_by") > 0))
-        .select("address", directions)
+        partners.rows.select("address", directions)
         .select("address", "onward", "closers", F.explode("middles").alias("middle"))
-        .withColumn("middle", F.unhex("middle"))
+        .where(F.array_max("closers") > F.col("middle"))
+        .withColumn("closers", F.filter("closers", lambda top: top > F.col("middle")))
     )
     continuations = F.when(F.col("onward"), F.col("middle_pays")).otherwise(F.col("middle_paid_by"))
     return (
         lookup(first_sides, at_end(partners, "middle"), ["middle"], "inner")
         .withColumn("top", F.explode(F.array_intersect("closers", continuations)))
-        .select(F.array("address", "middle", F.unhex("top")).alias("members"))
+        .select(F.array("address", "middle", "top").alias("members"))
     )

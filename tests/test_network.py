@@ -6,7 +6,6 @@ from datetime import timedelta
 from itertools import pairwise, permutations
 
 import pytest
-from pyspark.sql import functions as F
 
 from chainloom.defaults import CHAIN, POOL
 from chainloom.functions.hexadecimal import with_hex_text
@@ -15,6 +14,7 @@ from chainloom.network.communities import communities
 from chainloom.network.edges import payments
 from chainloom.network.pass_through import pass_through_transfers
 from chainloom.network.taint import taint_shares
+from chainloom.sources.inputs import read_table
 from tests.support.results import assert_matches_statement, values
 from tests.support.rows import address, frame, time_of, transfer, write_tables
 
@@ -106,6 +106,17 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert set(Counter(group for group, _ in rows.values()).items()) == set(rows.values())
 
 
+def test_no_two_communities_are_left_whose_merging_would_raise_modularity(spark):
+    ring = [(node, node % 40 + 1) for node in range(1, 41)]
+    found = communities(payments(stored(spark, ring)))
+    group = {int.from_bytes(member): name for member, name, _ in values(found)}
+    volumes = Counter(group[node] for edge in ring for node in edge)
+    between = Counter(frozenset(map(group.get, edge)) for edge in ring)
+    for one, other in permutations(volumes, 2):
+        by_chance = volumes[one] * volumes[other] / (2 * len(ring))
+        assert between[frozenset((one, other))] <= by_chance
+
+
 def haircut(moves):
     """Follow every transfer in turn, and return each address's balance and tainted amount."""
     balance, tainted = defaultdict(int), defaultdict(float)
@@ -115,8 +126,8 @@ def haircut(moves):
         else:
             balance[sender] = max(balance[sender], amount)
             moved = tainted[sender] * amount / balance[sender]
+            tainted[sender] *= (balance[sender] - amount) / balance[sender]
         balance[sender] -= amount
-        tainted[sender] -= moved
         balance[receiver] += amount
         tainted[receiver] += moved
     return {holder: (balance[holder], tainted[holder]) for holder in balance.keys() - {0, SOURCE}}
@@ -127,32 +138,42 @@ def assert_same_taint(found, moves):
     rows = values(found, "address", "balance_raw", "taint_share", "tainted_raw")
     assert len(rows) == len(expected)
     for holder, balance, share, tainted in rows:
-        assert (balance, tainted) == pytest.approx(expected[int.from_bytes(holder)], abs=1e-3)
-        assert 0 <= share <= 1
+        expected_balance, expected_taint = expected[int.from_bytes(holder)]
+        assert balance == expected_balance and 0 <= share <= 1
+        assert tainted == pytest.approx(expected_taint, rel=1e-9, abs=1e-200)
 
 
-def test_taint_equals_following_every_transfer(spark):
+def test_taint_equals_following_every_transfer_in_slices_of_any_size(spark):
     chance, parties = random.Random(8), [0, SOURCE, *range(1, 12)]
     moves = [(*chance.sample(parties, 2), chance.randint(1, 100)) for _ in range(50)]
-    assert_same_taint(taint_shares(stored(spark, moves), POOL, tolerance=1e-9), moves)
-
-
-def test_taint_survives_an_address_that_turns_its_balance_over_endlessly(spark):
-    churn = [(SOURCE, 1, 10**6), (2, 1, 10**6), (1, 3, 2 * 10**6 - 1)] * 150
-    assert_same_taint(taint_shares(stored(spark, churn), POOL, tolerance=1e-9), churn)
+    assert_same_taint(taint_shares(stored(spark, moves), POOL), moves)
+    assert_same_taint(taint_shares(stored(spark, moves), POOL, slice_rows=3), moves)
 
 
-def test_long_steps_of_a_busy_address_neither_make_nor_lose_taint(spark):
+def test_taint_equals_following_every_sample_transfer(spark, sample_tables):
+    transfers = read_table(spark, f"{sample_tables}/sf0.1", "erc20_transfers")
+    in_order = transfers.orderBy("block_number", "log_index", "tx_hash").collect()
     moves = [
-        move for other in range(2, 22) for move in ((SOURCE, 1, other), (0, 1, 9), (1, other, 7))
+        (int.from_bytes(row.from_address), int.from_bytes(row.to_address), int(row.amount_raw))
+        for row in in_order
+        if row.amount_raw and row.from_address != row.to_address
     ]
-    found = taint_shares(stored(spark, moves), POOL, max_steps=5)
-    assert len(set(values(found, F.round("taint_share", 9)))) == 5
-    assert sum(values(found, "tainted_raw")) == pytest.approx(sum(range(2, 22)))
+    assert_same_taint(taint_shares(transfers, POOL), moves)
+
+
+def test_taint_passes_through_a_deep_pool_and_never_flows_back_in_time(spark):
+    moves = [(0, 1, 3 * 10**9), (1, 2, 10**9), (SOURCE, 1, 10**6), (1, 3, 2 * 10**9 + 10**6)]
+    found = values(taint_shares(stored(spark, moves), POOL), "address", "tainted_raw")
+    assert dict(found) == pytest.approx({address(1): 0, address(2): 0, address(3): 10**6})
+
+
+def test_taint_survives_an_address_that_turns_its_balance_over_endlessly(spark):
+    churn = [(SOURCE, 1, 10**6), (2, 1, 10**6), (1, 3, 2 * 10**6 - 1)] * 150
+    assert_same_taint(taint_shares(stored(spark, churn), POOL), churn)
 
 
-def test_a_long_peel_chain_takes_a_single_hop(spark):
-    moves = [(50, 900, 5), (SOURCE, 1, 1000)]
-    for relay in range(1, 100):
-        moves += [(relay, 500 + relay, 3), (relay, relay + 1, 1000 - 2 * relay)]
-    assert_same_taint(taint_shares(stored(spark, moves), POOL, max_hops=2), moves)
+def test_taint_reaches_the_end_of_a_long_peel_chain(spark):
+    moves = [(50, 9000, 5), (SOURCE, 1, 10_000)]
+    for relay in range(1, 1000):
+        moves += [(relay, 5000 + relay, 3), (relay, relay + 1, 10_000 - 2 * relay)]
+    assert_same_taint(taint_shares(stored(spark, moves), POOL), moves)
