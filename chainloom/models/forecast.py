@@ -19,8 +19,9 @@ from chainloom.tokens.activity import SERIES, daily_transfer_counts
 from chainloom.workspace import stage
 
 _WEEK = 7
-_HISTORY_DAYS = 12 * _WEEK
+# All earlier days are learned from. Their weight halves at these ages, for shares and the trend.
 _HALF_LIFE_DAYS = 21
+_TREND_HALF_LIFE_DAYS = 12 * _WEEK
 _BASELINE_WEEKS = 4
 _FIT_STEPS = 20
 # Absolute error is least at the median, which for counts lies about this far below the mean.
@@ -36,7 +37,7 @@ def forecast_week(transfers: DataFrame, start: date, folder: str) -> DataFrame:
     offset, count = F.col("offset"), F.col("transfers")
     counts = daily_transfer_counts(transfers)
     daily = stage(counts.withColumn("offset", F.datediff("day", F.lit(start)))).rows
-    history = daily.where(offset.between(-_HISTORY_DAYS, -1))
+    history = daily.where(offset < 0)
     weights, outlook = _learn_totals(dict(history.groupBy(offset).agg(F.sum(count)).collect()))
     share = sum_or_zero(count * F.get(F.lit(weights), offset + len(weights)))
 
@@ -88,9 +89,10 @@ def _fit_totals(past: np.ndarray, observed: np.ndarray) -> np.ndarray:
     if len(past) < 2 * _WEEK:
         return np.full(len(days), observed.mean())
     design = np.column_stack([days, np.eye(_WEEK)[days % _WEEK]])
-    known, roots, weights = design[:-_WEEK], np.sqrt(observed), np.ones(len(past))
+    known, roots = design[:-_WEEK], np.sqrt(observed)
+    weights = recency = np.sqrt(0.5 ** (-past / _TREND_HALF_LIFE_DAYS))
     for _ in range(_FIT_STEPS):
         fit = np.linalg.lstsq(known * weights[:, None], roots * weights, rcond=None)[0]
         # The square root of a count varies by about one half by chance alone.
-        weights = np.maximum(np.abs(roots - known @ fit), 0.5) ** -0.5
+        weights = recency * np.maximum(np.abs(roots - known @ fit), 0.5) ** -0.5
     return np.maximum(design @ fit, 0) ** 2

@@ -20,6 +20,13 @@ _PARTS_OF_DAY = 6
 # Keeps a sender who always pays the same from making a slightly other amount look extreme.
 _MIN_VARIANCE = 0.01
 
+# Keys are structs, which also match where a token or an address in them is null.
+_KEYS = {
+    "market": ("blockchain", "token_address"),
+    "payer": ("from_address",),
+    "payee": ("to_address",),
+}
+_SENDER, _PAIR = ("market", "payer"), ("market", "payer", "payee")
 _SHOWN = (
     "blockchain",
     "token_address",
@@ -34,27 +41,22 @@ _SHOWN = (
 
 def unusual_transfer_scores(transfers: DataFrame) -> DataFrame:
     """Every transfer with its `score`, the sum of one each for amount, hour and counterparty."""
-    # Hashed keys are cheap to shuffle, and also match where a token or an address is null.
-    market = F.xxhash64("blockchain", "token_address")
-    sender = F.xxhash64(market, "from_address")
     part_of_day = F.pmod(period_number("block_time", DAY_SECONDS // _PARTS_OF_DAY), _PARTS_OF_DAY)
     observed = transfers.select(
         *_SHOWN,
-        market.alias("market"),
-        sender.alias("sender"),
-        F.xxhash64(sender, "to_address").alias("pair"),
+        *[F.struct(*columns).alias(name) for name, columns in _KEYS.items()],
         F.log1p("amount_raw").alias("size"),
         part_of_day.cast("int").alias("part"),
     )
-    pairs = stage(observed.groupBy("market", "sender", "pair").agg(*_sums()))
-    one_offs = pairs.rows.where(F.col("rows") == 1).select("pair", F.lit(True).alias("is_one_off"))
-    marked = lookup(observed, pairs.narrowed(one_offs), ["pair"])
+    pairs = stage(observed.groupBy(*_PAIR).agg(*_sums()))
+    one_offs = pairs.rows.where(F.col("rows") == 1).select(*_PAIR, F.lit(True).alias("is_one_off"))
+    marked = lookup(observed, pairs.narrowed(one_offs), _PAIR)
     parts = {
         "amount_score": _amount_surprise(),
         "hour_score": _hour_surprise(),
         "counterparty_score": _counterparty_surprise(),
     }
-    judged = lookup(marked, _habits(pairs), ["sender"], keys_in=observed).withColumns(parts)
+    judged = lookup(marked, _habits(pairs), _SENDER, keys_in=observed).withColumns(parts)
     return judged.select(*_SHOWN, *parts, sum(map(F.col, parts)).alias("score"))
 
 
@@ -70,14 +72,14 @@ def _sums() -> list[Column]:
 
 def _habits(pairs: Staged) -> DataFrame:
     """Each sender's sums over its payees, beside the typical amounts of its token and chain."""
-    sums = [F.sum(name).alias(name) for name in pairs.rows.drop("market", "sender", "pair").columns]
+    sums = [F.sum(name).alias(name) for name in pairs.rows.drop(*_PAIR).columns]
     one_off_payees = F.count_if(F.col("rows") == 1).alias("one_off_payees")
-    senders = pairs.rows.groupBy("market", "sender").agg(one_off_payees, *sums)
+    senders = pairs.rows.groupBy(*_SENDER).agg(one_off_payees, *sums)
     markets = pairs.rows.groupBy("market").agg(
         F.try_divide(F.sum("size_sum"), F.sum("sizes")).alias("market_size"),
         F.try_divide(F.sum("square_sum"), F.sum("sizes")).alias("market_square"),
     )
-    return lookup(senders, pairs.refined(markets), ["market"]).drop("market")
+    return lookup(senders, pairs.refined(markets), ["market"])
 
 
 def _amount_surprise() -> Column:

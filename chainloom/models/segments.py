@@ -14,6 +14,7 @@ from chainloom.workspace import stage
 
 _POINTS_PER_PARTITION = 50_000
 _SEED = 1
+_MAX_STEPS = 1000
 
 
 def segment_addresses(profiles: DataFrame, folder: str, segments: int = 5) -> DataFrame:
@@ -44,8 +45,10 @@ def _fit(points: DataFrame, count: int, segments: int) -> Callable[[DataFrame],
         return lambda rows: rows.withColumn("segment", F.lit(0))
     # The starting centres are sampled per partition, so the layout may depend on the data only.
     laid_out = points.repartition(2 + count // _POINTS_PER_PARTITION, *PROFILE_COUNTS)
-    kmeans = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=100)
+    kmeans = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=_MAX_STEPS)
     model = kmeans.fit(laid_out.sortWithinPartitions(*PROFILE_COUNTS))
+    if model.summary.numIter >= _MAX_STEPS:
+        raise RuntimeError(f"The segments were still moving after {_MAX_STEPS} steps.")
     activity = [(centre.sum(), *centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(activity).index(level) for level in activity])
     return lambda rows: model.transform(rows).withColumn("segment", numbers[F.col("prediction")])

@@ -21,7 +21,7 @@ from chainloom.sources.inputs import read_table
 from chainloom.tokens.activity import PROFILE_COUNTS, address_profiles
 from chainloom.workspace import stage
 from tests.support.results import values
-from tests.support.rows import digest, frame, transfer
+from tests.support.rows import START, digest, frame, transfer
 
 CUTOFF = date(2025, 11, 17)
 
@@ -122,6 +122,22 @@ def test_the_forecast_week_does_not_change_its_forecast(transfers, tmp_path):
     assert set(values(blind, "actual")) == {0} != set(values(full, "actual"))
 
 
+def test_rows_of_any_age_count_in_the_forecast(spark, tmp_path):
+    recent = [transfer(tx, -24 * (tx % 20)) for tx in range(200)]
+    old = [transfer(tx, -24 * 100) for tx in range(50)]
+    with_old, without = (
+        forecast_week(frame(spark, "token_transfers", rows), START.date(), str(tmp_path / name))
+        for name, rows in {"all": recent + old, "recent": recent}.items()
+    )
+    assert values(with_old, "forecast") != values(without, "forecast")
+
+
+def test_segments_that_are_still_moving_fail_the_job(profiles, tmp_path, monkeypatch):
+    monkeypatch.setattr("chainloom.models.segments._MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="still moving"):
+        segment_addresses(profiles, str(tmp_path))
+
+
 def test_planted_oddities_get_the_highest_scores(spark):
     chance = random.Random(4)
 
