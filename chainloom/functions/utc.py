@@ -24,6 +24,11 @@ def midnight(day: date) -> Column:
     return F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
 
 
+def instant(micros: int | None) -> Column:
+    """The instant that `unix_micros` gave that number for, as a constant."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def period_number(time: ColumnOrName, seconds: int) -> Column:
     """The number of whole periods of that length between the start of 1970 and an instant."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -46,6 +46,7 @@ RAW_LOGS = schema(
 LOG_REQUESTS = schema(address=TEXT, topic0=TEXT, from_block=LONG, to_block=LONG)
 HEADER_RESPONSES = schema(response_id=LONG, received_at=TIME, http_status=INT, body=TEXT)
 LOG_RESPONSES = T.StructType([*LOG_REQUESTS, *HEADER_RESPONSES])
+ASKED_HEADER_RESPONSES = schema(HEADER_RESPONSES, asked_blocks=T.ArrayType(LONG))
 
 # What loads leave behind.
 
@@ -127,6 +128,8 @@ BY_NAME = {
     "raw_logs": RAW_LOGS,
     "log_responses": LOG_RESPONSES,
     "header_responses": HEADER_RESPONSES,
+    "catch_up_log_responses": LOG_RESPONSES,
+    "catch_up_header_responses": ASKED_HEADER_RESPONSES,
     "erc20_transfers": ERC20_TRANSFERS,
     "uniswap_v3_swaps": UNISWAP_V3_SWAPS,
     "block_cache": BLOCK_CACHE,

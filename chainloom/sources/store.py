@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainloom.files import Folder
 from chainloom.functions.amounts import AMOUNT
 from chainloom.functions.hexadecimal import ADDRESS_BYTES, WORD_BYTES
 from chainloom.functions.utc import month_bucket
 from chainloom.sources import schemas
-from chainloom.sources.schemas import BYTES, DATE, TEXT, schema
-from chainloom.sources.table import Partitions, Table, TableSpec
+from chainloom.sources.schemas import BYTES, DATE, INT, LONG, TEXT, schema
+from chainloom.sources.table import Table, TableSpec
 from chainloom.workspace import fresh_folder
 
 EVENT_KEY = ("tx_hash", "log_index")
 _WIDE = "_wide"
+_CHAIN_FILE = "_chain"
 
 
 def amount_columns(columns: StructType) -> list[str]:
@@ -47,11 +49,22 @@ FACT_TABLES = (TRANSFERS, SWAPS)
 
 BLOCK_CACHE = TableSpec("block_cache", schemas.BLOCK_CACHE, key=("block_number",))
 LEDGER = TableSpec("block_load", schemas.BLOCK_LOAD, key=("load_table", "block_number"))
+# In the order in which they must be written: the ledger says that the others are complete.
+LOADED_TABLES = (*FACT_TABLES, BLOCK_CACHE, LEDGER)
+
 QUARANTINE = TableSpec(
     "quarantine",
     schema(source=TEXT, reason=TEXT, log=schemas.RAW_LOGS),
     key=("source", "reason", "log"),
 )
+# Fetched logs. Their delivery is the answer that they came in, at `position`, and `block` is their
+# block number as an integer, by which loads can skip files.
+LANDED_LOGS = TableSpec(
+    "raw_logs",
+    schema(schemas.RAW_LOGS, position=INT, block=LONG),
+    key=("batch_id", "position"),
+    sort_by=("block",),
+)
 FAILED_REQUESTS = TableSpec(
     "failed_requests",
     schema(schemas.LOG_REQUESTS, failure=TEXT),
@@ -61,16 +74,10 @@ FAILED_REQUESTS = TableSpec(
 
 @dataclass(frozen=True)
 class Store:
-    """The tables below `root`. A table that was never written reads as empty.
-
-    By default a job looks for an event's key in all of history. With `key_search_months` it
-    looks only that many months around its batch, so that its cost stops growing with the table.
-    That is safe where an event cannot come back that far from where it was first seen.
-    """
+    """The tables below `root`. A table that was never written reads as empty."""
 
     spark: SparkSession
     root: str
-    key_search_months: int | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Store:
@@ -85,17 +92,16 @@ class Store:
         """The current rows of a table."""
         return self.table(spec).read()
 
-    def months_to_search(
-        self, table: Table, batch: DataFrame, time: str = "block_time"
-    ) -> Partitions:
-        """The months of a table in which to look for the keys of a batch."""
-        if self.key_search_months is None:
-            return None
-        first, last = batch.agg(
-            F.add_months(month_bucket(F.min(time)), -self.key_search_months),
-            F.add_months(month_bucket(F.max(time)), self.key_search_months),
-        ).first()
-        return [month for month in table.partitions() if first and str(first) <= month <= str(last)]
+    def require_chain(self, chain: str) -> None:
+        """Record the chain at the first load, and raise ValueError for any other after that.
+
+        Block numbers recur across chains, so one block cache and ledger can serve only one.
+        """
+        folder = Folder(self.spark, self.root)
+        if not folder.has(_CHAIN_FILE):
+            folder.create_text(_CHAIN_FILE, chain)
+        elif (own := folder.read_text(_CHAIN_FILE)) != chain:
+            raise ValueError(f"This store holds the chain {own!r}; {chain!r} needs one of its own.")
 
 
 def fact_columns(spec: TableSpec) -> list[str]:
@@ -103,6 +109,11 @@ def fact_columns(spec: TableSpec) -> list[str]:
     return [*spec.key, *[name for name in schemas.BY_NAME[spec.name].names if name not in spec.key]]
 
 
+def main_amount(spec: TableSpec) -> str:
+    """The column of a fact table that control totals add up."""
+    return amount_columns(spec.schema)[0]
+
+
 def row_checks(spec: TableSpec) -> Mapping[str, Column]:
     """Per column, what a fact row must meet: no nulls, and hashes and addresses of full length."""
 
@@ -141,3 +152,9 @@ def with_checked_amounts(stored: DataFrame, spec: TableSpec) -> DataFrame:
 
     amounts = {name: checked(name) for name in amount_columns(spec.schema)}
     return stored.withColumns(amounts).select(*fact_columns(spec), "block_month")
+
+
+def fact_outlines(stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Stored fact rows in columns that both tables share, with the main amount as `amount_raw`."""
+    amount = F.col(main_amount(spec)).alias("amount_raw")
+    return with_exact_digits(stored, spec).select(*spec.key, "block_number", "block_time", amount)

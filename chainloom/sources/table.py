@@ -3,11 +3,14 @@
 Appending to or overwriting a plain Parquet folder can be stopped half-way. So every write goes
 to a new folder, and then one small commit file names the folders that make up the table:
 
-    <table>/write=<id>/block_month=2025-11-01/part-*.parquet
+    <table>/_writes/write=<id>/block_month=2025-11-01/part-*.parquet
     <table>/_commits/7.json
 
-A stopped write is simply never named. Replaced folders stay for readers that still use them.
-A table has one writer at a time; a second one fails at its commit instead of doubling rows.
+A stopped write is simply never named. Replaced folders stay for readers that still use them, so
+a tool that read all files would count rows twice; a file that is no Parquet makes it fail instead.
+
+A table takes one writer at a time. Where renaming a file is atomic and never overwrites, as on
+HDFS, a second writer fails at its commit. Object stores give no such promise.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import json
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +33,12 @@ from chainloom.sources.schemas import TEXT, schema
 from chainloom.workspace import Staged, observe
 
 # Values of a table's partition column. None stands for the whole table.
-Partitions = Collection[date | str] | None
+Partitions = Collection[date | int | str] | None
 
 COMMITS = "_commits"
+MAX_FOLDERS = 8
+
+_GUARD = "read-this-table-through-its-commits.parquet"
 _LANES = 16
 
 
@@ -41,9 +48,11 @@ class Commits:
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Folder(spark, f"{root}/{COMMITS}")
         self.version = self._highest_version()
-        self.current: dict[str, Any] = (
-            json.loads(self._folder.read_text(f"{self.version}.json")) if self.version else {}
-        )
+        self.current = self.at(self.version)
+
+    def at(self, version: int) -> dict[str, Any]:
+        """The content that was in force at a version."""
+        return json.loads(self._folder.read_text(f"{version}.json")) if version else {}
 
     def add(self, content: dict[str, Any]) -> None:
         """Put new content in force. Raises FileExistsError if another writer was faster."""
@@ -65,7 +74,7 @@ class Commits:
 class TableSpec:
     """What a table holds and how its files are laid out.
 
-    `nulls_match` is for a key whose columns can be null. The partition column is a date.
+    `nulls_match` is for a key whose columns can be null.
     """
 
     name: str
@@ -82,6 +91,7 @@ class Table:
     def __init__(self, spark: SparkSession, parent: str, spec: TableSpec):
         self.spark, self.spec = spark, spec
         self.root = f"{parent}/{spec.name}"
+        self._writes = f"{self.root}/_writes"
         self._commits = Commits(spark, self.root)
         self._partition_by = [spec.partition_by] if spec.partition_by else []
 
@@ -90,9 +100,14 @@ class Table:
         """The number of changes so far."""
         return self._commits.version
 
+    @property
+    def last_batch(self) -> int:
+        """The highest batch id that was committed with a change; -1 if there is none."""
+        return self._commits.current.get("batch_id", -1)
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch was applied already."""
-        return self._commits.current.get("batch_id", -1) >= batch_id
+        return self.last_batch >= batch_id
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
@@ -104,31 +119,36 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced and abandoned writes, for a retention policy to clear."""
-        writes = Folder(self.spark, self.root).names("write=")
+        writes = Folder(self.spark, self._writes).names("write=")
         present = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self.root}/{folder}" for folder in sorted(present - self._folders().keys())]
+        return [f"{self._writes}/{folder}" for folder in sorted(present - self._folders().keys())]
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows. Later changes to the table do not affect them."""
         return self._read(self._folders(partitions))
 
-    def written_since(self, earlier: Table) -> DataFrame:
-        """The rows in files that an earlier state of the table did not have."""
-        return self._read(self._folders().keys() - earlier._folders().keys())
+    def written_since(self, version: int) -> DataFrame:
+        """The rows in files that an earlier version of the table did not have."""
+        return self._read(self._folders_since(version))
+
+    def size_since(self, version: int) -> int:
+        """The bytes in those files."""
+        return sum(self._folders_since(version).values())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add rows and return their number."""
         return self.replace(rows, partitions=(), batch_id=batch_id)
 
     def insert_new(
-        self, rows: DataFrame, batch: Staged | None = None, search: Partitions = None
+        self, rows: DataFrame, batch: Staged | None = None, among: DataFrame | None = None
     ) -> int:
-        """Add the rows whose key is not held in the partitions to `search`, and count them.
+        """Add the rows whose key is not held, and count them.
 
-        Passing the staged `batch` that the rows come from can spare a large table a shuffle.
+        Passing the staged `batch` that the rows come from can spare a large table a shuffle, and
+        passing the only stored rows `among` which their keys can be spares it a full scan.
         """
-        held, key = self.read(search), self.spec.key
-        if batch and self.size(search) > broadcast_limit(self.spark):
+        held, key = self.read() if among is None else among, self.spec.key
+        if batch and self.size() > broadcast_limit(self.spark):
             held = candidates(held, batch, key)
         return self.append(new_rows_only(rows, held, key, self.spec.nulls_match))
 
@@ -136,12 +156,7 @@ class Table:
         self, rows: DataFrame, partitions: Partitions = None, batch_id: int | None = None
     ) -> int:
         """Swap partitions for `rows`, and return their number."""
-        if self._partition_by:
-            # Each partition is gathered into a few lanes: not one task, nor a file from every
-            # task. Spark merges the lanes that turn out small and splits the large ones.
-            lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
-            rows = lanes.hint("rebalance", *self._partition_by, "_lane")
-        return self.rewrite(rows, partitions, batch_id)
+        return self.rewrite(self._gathered(rows), partitions, batch_id)
 
     def rewrite(
         self,
@@ -157,14 +172,52 @@ class Table:
         count, written = self._write(rows)
         if verify:
             verify(self._read(written))
-        dropped = self._folders(partitions)
-        if written or dropped:
-            kept = {name: size for name, size in self._folders().items() if name not in dropped}
-            added = {name: Folder(self.spark, f"{self.root}/{name}").size() for name in written}
-            progress = {} if batch_id is None else {"batch_id": batch_id}
-            self._commits.add({**self._commits.current, **progress, "folders": kept | added})
+        self._commit(written, self._folders(partitions), batch_id)
         return count
 
+    def merge_small_folders(self) -> None:
+        """Merge the smaller folders of each partition that has more than `MAX_FOLDERS`.
+
+        The largest are left alone for as long as each outweighs all smaller ones together, so a
+        row is rewritten only a few times however many appends follow it.
+        """
+        size_of, merged = self._folders().get, []
+        for _, folders in groupby(sorted(self._folders(), key=_partition_of), _partition_of):
+            if len(folders := sorted(folders, key=size_of, reverse=True)) > MAX_FOLDERS:
+                sizes, kept = list(map(size_of, folders)), 0
+                while kept < MAX_FOLDERS - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+                    kept += 1
+                merged += folders[kept:]
+        if merged:
+            rows = self._read(merged).hint("rebalance", *self._partition_by)
+            self._commit(self._write(rows)[1], merged)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into a few lanes: not one task, nor a file from every task.
+
+        Spark merges the lanes that turn out small and splits the large ones.
+        """
+        if not self._partition_by:
+            return rows
+        lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+        return lanes.hint("rebalance", *self._partition_by, "_lane")
+
+    def _commit(
+        self, written: Collection[str], dropped: Collection[str], batch_id: int | None = None
+    ) -> None:
+        if not (written or dropped):
+            return
+        if not self.version and not (root := Folder(self.spark, self.root)).has(_GUARD):
+            root.create_text(_GUARD, f"The newest file in {COMMITS} names the current folders.")
+        kept = {name: size for name, size in self._folders().items() if name not in dropped}
+        added = {name: Folder(self.spark, f"{self._writes}/{name}").size() for name in written}
+        progress = {} if batch_id is None else {"batch_id": batch_id}
+        self._commits.add({**self._commits.current, **progress, "folders": kept | added})
+
+    def _folders_since(self, version: int) -> dict[str, int]:
+        earlier = self._commits.at(version).get("folders", {})
+        return {name: size for name, size in self._folders().items() if name not in earlier}
+
     def _folders(self, partitions: Partitions = None) -> dict[str, int]:
         folders = self._commits.current.get("folders", {})
         if partitions is None:
@@ -175,19 +228,20 @@ class Table:
     def _folders_of(self, write: str) -> list[str]:
         if not self._partition_by:
             return [write]
-        names = Folder(self.spark, f"{self.root}/{write}").names(f"{self.spec.partition_by}=")
+        names = Folder(self.spark, f"{self._writes}/{write}").names(f"{self.spec.partition_by}=")
         return [f"{write}/{name}" for name in names] or [write]
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in sorted(folders)]
+        paths = [f"{self._writes}/{folder}" for folder in sorted(folders)]
         if not paths:
             # The optimizer drops joins and unions with a relation that it knows to be empty.
             return self.spark.createDataFrame([], self.spec.schema).limit(0)
         reader = self.spark.read.schema(schema(self.spec.schema, write=TEXT))
-        return reader.option("basePath", self.root).parquet(*paths).select(*self.spec.schema.names)
+        rows = reader.option("basePath", self._writes).parquet(*paths)
+        return rows.select(*self.spec.schema.names)
 
     def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
-        folder = NewFolder(self.spark, self.root, "write=")
+        folder = NewFolder(self.spark, self._writes, "write=")
         rows = rows.select(*self.spec.schema.names).to(self.spec.schema)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self.spec.sort_by)
@@ -200,4 +254,5 @@ class Table:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value of the partition column; empty for a table that has none."""
+    return folder.partition("/")[2].partition("=")[2]

@@ -4,6 +4,8 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from chainloom import workspace
 from chainloom.session import broadcast_limit
 from chainloom.sources.schemas import DATE, LONG, schema
-from chainloom.sources.table import Commits, TableSpec
+from chainloom.sources.table import MAX_FOLDERS, Commits, TableSpec
 from chainloom.workspace import shared_root, stage, temporary_stages
 from tests.support.results import settings, values
 
@@ -78,6 +80,33 @@ def test_a_second_writer_fails_instead_of_doubling_rows(spark, store):
     assert len(store.table(SPEC).unused_paths()) == 1
 
 
+def test_many_small_appends_leave_few_folders_and_spare_the_large_one(spark, store):
+    table = store.table(SPEC)
+    table.append(numbers(spark, 100, 50_000, MAY).union(numbers(spark, -1, -1, JUNE)), batch_id=3)
+    first_files = set(table.read().inputFiles())
+    for number in range(2 * MAX_FOLDERS):
+        table.append(numbers(spark, number, number, MAY))
+        table.merge_small_folders()
+        assert len({Path(file).parent for file in table.read([MAY]).inputFiles()}) <= MAX_FOLDERS
+    assert first_files < set(table.read().inputFiles()) and table.has_batch(3)
+    assert values(store.read(SPEC), "id") == [*range(-1, 2 * MAX_FOLDERS), *range(100, 50_001)]
+
+
+def test_a_plain_read_of_a_table_fails_instead_of_doubling_rows(spark, store):
+    table = store.table(SPEC)
+    for _ in range(2):
+        table.replace(numbers(spark, 1, 3, MAY))
+    plain_reads = [
+        lambda: spark.read.parquet(table.root).count(),
+        lambda: spark.read.schema(SPEC.schema).parquet(table.root).count(),
+        lambda: pq.read_table(table.root),
+        lambda: duckdb.read_parquet(f"{table.root}/**/*.parquet").fetchall(),
+    ]
+    for read in plain_reads:
+        with pytest.raises(Exception, match="read-this-table-through-its-commits"):
+            read()
+
+
 def test_the_batch_id_outlives_other_changes(spark, store):
     store.table(SPEC).append(numbers(spark, 1, 1, MAY), batch_id=4)
     store.table(SPEC).replace(numbers(spark, 2, 2, MAY))
