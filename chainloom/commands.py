@@ -11,14 +11,25 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from chainloom.defaults import CHAIN, POOL, TOKEN, TOKEN_DECIMALS
+from chainloom.ingest import catch_up as catching_up
 from chainloom.ingest import fetch, loads
-from chainloom.ingest.batch import LoadReport
+from chainloom.ingest.batch import LoadReport, tidy
 from chainloom.ingest.feeds import ContractFeed, pool_feed, token_feed
+from chainloom.ingest.landing import PARSED_HEADERS
 from chainloom.ingest.node import HttpTransport, LiveNode, Pace
 from chainloom.maintenance import compaction
 from chainloom.plans.ranges import BLOCKS_PER_REQUEST
 from chainloom.sources.database import Database, DeliveryReport
-from chainloom.sources.store import BLOCK_CACHE, FACT_TABLES, LEDGER, Store, with_exact_digits
+from chainloom.sources.key_index import index_of, refresh_index
+from chainloom.sources.store import (
+    FACT_TABLES,
+    FAILED_REQUESTS,
+    LANDED_LOGS,
+    LOADED_TABLES,
+    QUARANTINE,
+    Store,
+    with_exact_digits,
+)
 from chainloom.streaming.ingest import IngestStream
 
 NODE_URL = "CHAINLOOM_NODE_URL"
@@ -26,7 +37,14 @@ DATABASE_URL = "CHAINLOOM_DATABASE_URL"
 
 Events = Literal["transfers", "swaps"]
 
-_LOADED_TABLES = (*FACT_TABLES, BLOCK_CACHE, LEDGER)
+_STORE_TABLES = (
+    *LOADED_TABLES,
+    *map(index_of, FACT_TABLES),
+    LANDED_LOGS,
+    PARSED_HEADERS,
+    QUARANTINE,
+    FAILED_REQUESTS,
+)
 
 
 def catch_up(
@@ -41,15 +59,19 @@ def catch_up(
     blocks_per_request: int = BLOCKS_PER_REQUEST,
     interval: float = Pace.interval,
     connections: int = LiveNode.connections,
-    key_search_months: int | None = None,
-) -> LoadReport:
-    """Load one contract's events from the node in CHAINLOOM_NODE_URL, up to its newest block."""
-    node = _node(connections)
-    store = Store(spark, store_dir, key_search_months)
-    feed = _feed(events, contract, decimals, chain)
-    return fetch.catch_up(
-        store, feed, node, Pace(interval), first_block, max_lookback, blocks_per_request
+) -> catching_up.CatchUpReport:
+    """Load one contract's events from the node in CHAINLOOM_NODE_URL, up to its newest block.
+
+    The first run needs `--first-block`. A block whose logs or header the node withholds makes the
+    command fail before the ledger passes it, and the next run asks again.
+    """
+    node, pace = _node(connections), Pace(interval)
+    store, feed = Store(spark, store_dir), _feed(events, contract, decimals, chain)
+    report = catching_up.catch_up(
+        store, feed, node, pace, first_block, max_lookback, blocks_per_request
     )
+    tidy(store, feed.table)
+    return report
 
 
 def release_untimed(
@@ -74,11 +96,9 @@ def follow_inbox(
     decimals: int = TOKEN_DECIMALS,
     chain: str = CHAIN,
     every: str | None = None,
-    key_search_months: int | None = None,
 ) -> None:
     """Stream one contract's events from the inbox's `raw_logs`, asking the node for times."""
-    store = Store(spark, store_dir, key_search_months)
-    feed = _feed(events, contract, decimals, chain)
+    store, feed = Store(spark, store_dir), _feed(events, contract, decimals, chain)
     times = fetch.times_from_node(store, _node(), Pace())
     IngestStream(store, feed, times, feed.ledger_name).start(inbox, every).awaitTermination()
 
@@ -88,33 +108,41 @@ def compact_store(
 ) -> dict[str, int]:
     """Merge the small files that loads leave, and count the rewritten partitions per table."""
     store = Store(spark, store_dir)
-    return {
+    rewritten = {
         spec.name: compaction.compact(store.table(spec), target_file_bytes)
-        for spec in _LOADED_TABLES
+        for spec in _STORE_TABLES
     }
+    for spec in FACT_TABLES:
+        refresh_index(store, spec)
+    return rewritten
 
 
 def unused_folders(spark: SparkSession, store_dir: str) -> list[str]:
     """List the folders that can be cleared once no reader or writer is running."""
     store = Store(spark, store_dir)
-    return [path for spec in _LOADED_TABLES for path in store.table(spec).unused_paths()]
+    return [path for spec in _STORE_TABLES for path in store.table(spec).unused_paths()]
 
 
 def deliver_store(
-    spark: SparkSession, store_dir: str, connections: int = Database.connections
+    spark: SparkSession,
+    store_dir: str,
+    schema: str | None = None,
+    connections: int = Database.connections,
 ) -> dict[str, DeliveryReport]:
-    """Send the database in CHAINLOOM_DATABASE_URL the stored facts that it lacks."""
+    """Send the database in CHAINLOOM_DATABASE_URL the facts, times and ledger rows it lacks."""
     store = Store(spark, store_dir)
-    database = Database(spark, _setting(DATABASE_URL), connections=connections)
+    database = Database(spark, _setting(DATABASE_URL), schema, connections=connections)
+    # Opened from the ledger backwards, so that a running load cannot put it ahead of the facts.
+    stored = {spec.name: store.read(spec) for spec in reversed(LOADED_TABLES)}
     return {
-        spec.name: database.deliver(spec, with_exact_digits(store.read(spec), spec))
-        for spec in FACT_TABLES
+        spec.name: database.deliver(spec, with_exact_digits(stored[spec.name], spec))
+        for spec in LOADED_TABLES
     }
 
 
 def _feed(events: Events, contract: str | None, decimals: int, chain: str) -> ContractFeed:
     if events == "swaps":
-        return pool_feed(contract or POOL)
+        return pool_feed(contract or POOL, chain=chain)
     return token_feed(contract or TOKEN, decimals, chain)
 
 

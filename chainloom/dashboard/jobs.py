@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.dashboard import panels
 from chainloom.dashboard.publishing import control_totals, publish_panels, read_panels
-from chainloom.decoding.headers import read_landed
 from chainloom.defaults import (
     CHAIN,
     EXCHANGE,
@@ -21,6 +20,7 @@ from chainloom.defaults import (
 )
 from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.ingest.feeds import token_feed
+from chainloom.ingest.landing import landed
 from chainloom.ingest.loads import load_new_logs
 from chainloom.sources.inputs import read_table, seeded_store
 from chainloom.sources.store import BLOCK_CACHE, LEDGER, TRANSFERS, Store, with_checked_amounts
@@ -180,7 +180,7 @@ def dashboard_from_store(
 ) -> DataFrame:
     """Load a token's new transfers, then compute its daily figures from the store itself."""
     store = seeded_store(spark, data_dir, [TRANSFERS, BLOCK_CACHE, LEDGER], store_dir)
-    load_new_logs(store, token_feed(token, decimals), *read_landed(spark, data_dir))
+    load_new_logs(store, token_feed(token, decimals), *landed(store, data_dir))
     return panels.daily_figures(_transfers(spark, store.root, "store"), token, CHAIN)
 
 

@@ -11,6 +11,7 @@ from chainloom.functions.hexadecimal import parse_quantity
 from chainloom.operators.dedup import highest_per_key
 from chainloom.operators.filters import filled
 from chainloom.operators.joins import lookup
+from chainloom.operators.ordered import OrderedRows
 from chainloom.sources.answers import header_items
 from chainloom.sources.inputs import read_table
 from chainloom.sources.schemas import BLOCK_CACHE, LONG, TEXT, TIME, schema
@@ -52,6 +53,19 @@ def latest_times(items: DataFrame) -> DataFrame:
     return highest_per_key(sightings, ["block_number"], ["received_at"]).drop("received_at")
 
 
+def times_known_at(landings: DataFrame, items: DataFrame) -> DataFrame:
+    """Give each `block_number` and `landed_at` the time that the header items had by then."""
+    sightings = items.where(filled("block_number", "block_time")).select(
+        "block_number", F.col("received_at").alias("landed_at"), "block_time"
+    )
+    both = stage(landings.unionByName(sightings, allowMissingColumns=True)).rows
+    order = ["landed_at", F.asc_nulls_last("block_time")]
+    timed = OrderedRows.of(both, ["block_number"], order).last_before("known", "block_time").rows
+    return timed.where(F.isnull("block_time")).select(
+        *landings.columns, F.col("known").alias("block_time")
+    )
+
+
 def unusable_answers(items: DataFrame) -> DataFrame:
     """The answers that failed as a whole or hold an item without a time, with the `reason`."""
     reason = F.coalesce("failure", F.lit("unusable_item")).alias("reason")

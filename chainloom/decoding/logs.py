@@ -32,6 +32,8 @@ from chainloom.operators.projections import evaluated_once
 from chainloom.sources.schemas import RAW_LOGS
 from chainloom.sources.store import EVENT_KEY
 
+_LAST_BLOCK = 2**63 - 1
+
 
 def is_event(event: Event, contract: str | None = None) -> Column:
     """Raw logs of an event, from one contract or from any."""
@@ -46,6 +48,17 @@ def in_blocks(first_block: int, last_block: int) -> Column:
     return parse_quantity("block_number").between(first_block, last_block)
 
 
+def within_blocks(logs: DataFrame, first: Column | int = 0, last: int = _LAST_BLOCK) -> DataFrame:
+    """The raw logs of an inclusive range of blocks, and those whose block is unreadable.
+
+    Such a log could belong anywhere, so every load passes it on to the quarantine. Logs that have
+    their `block` as an integer too are selected by that, which lets the scan skip files.
+    """
+    if "block" in logs.columns:
+        return logs.where(F.col("block").between(first, last) | F.col("block").isNull())
+    return logs.where(F.coalesce(parse_quantity("block_number").between(first, last), F.lit(True)))
+
+
 def first_topic() -> Column:
     """The topic that names a raw log's event, as bytes."""
     return hash_bytes(F.get("topics", 0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.decoding.events import TRANSFER
@@ -40,14 +40,18 @@ def collapse_repeats(logs: DataFrame) -> DataFrame:
     )
 
 
-def transfer_sightings(logs: DataFrame, token: str) -> DataFrame:
-    """A token's valid transfers with the `block_hash` they were seen in, and a `withdrawn` flag."""
-    keep = [
+def sighting_columns() -> list[Column]:
+    """Of a raw log: the `block_hash` it was seen in, whether it is `withdrawn`, and its landing."""
+    return [
         hash_bytes("block_hash").alias("block_hash"),
         F.coalesce("removed", F.lit(False)).alias("withdrawn"),
-        "landed_at",
+        F.col("landed_at"),
     ]
-    return valid_events(logs, TRANSFER, token, keep).where(filled("block_hash"))
+
+
+def transfer_sightings(logs: DataFrame, token: str) -> DataFrame:
+    """A token's valid transfers that name their block's hash, with the `sighting_columns`."""
+    return valid_events(logs, TRANSFER, token, sighting_columns()).where(filled("block_hash"))
 
 
 def canonical_transfers(logs: DataFrame, token: str) -> DataFrame:

@@ -22,3 +22,6 @@ LAST_SCANNED_BLOCK = 27000000
 
 # The day that trailing reports end on. It is a parameter, not the clock, so that runs repeat.
 REPORT_DAY = date(2025, 11, 30)
+
+# The days at whose start a replayed catch-up runs.
+CATCH_UP_DAYS = (date(2025, 12, 15), date(2026, 1, 1), date(2026, 1, 17))

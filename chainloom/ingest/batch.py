@@ -9,21 +9,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.decoding.logs import dedup_events, with_digits
 from chainloom.functions import first_failure
+from chainloom.functions.utc import instant
 from chainloom.ingest.feeds import Feed
+from chainloom.sources.database import Database
+from chainloom.sources.key_index import possible_holders, refresh_index
 from chainloom.sources.store import (
     BLOCK_CACHE,
+    LANDED_LOGS,
     LEDGER,
     QUARANTINE,
     Store,
     row_checks,
     to_stored_layout,
+    with_exact_digits,
 )
 from chainloom.sources.table import TableSpec
 from chainloom.workspace import stage, temporary_stages
@@ -40,11 +46,14 @@ AfterWrite = Callable[[str], None]
 class LoadReport:
     """What a load did. `rows_offered` counts its valid, timed logs, repeats included."""
 
-    rows_offered: int
-    rows_inserted: int
-    rows_rejected: int
-    blocks_cached: int
-    blocks_recorded: int
+    rows_offered: int = 0
+    rows_inserted: int = 0
+    rows_rejected: int = 0
+    blocks_cached: int = 0
+    blocks_recorded: int = 0
+
+    def __add__(self, other: LoadReport) -> LoadReport:
+        return LoadReport(*map(add, astuple(self), astuple(other)))
 
 
 def with_reason(events: DataFrame, feed: Feed) -> DataFrame:
@@ -62,30 +71,66 @@ def normalize(events: DataFrame, feed: Feed) -> DataFrame:
 class Batch:
     """Timed events that were checked and staged once, so that all writes see the same rows.
 
-    `arrival` names a column whose lowest value decides between versions of an event.
+    `arrival` names a column whose lowest value decides between versions of an event. Each write
+    looks for its keys only where they can be: among the batch's blocks, its landing times, or the
+    months that the key index names.
     """
 
     def __init__(self, store: Store, feed: Feed, events: DataFrame, arrival: str | None = None):
+        store.require_chain(feed.chain)
         self._store, self._feed, self._arrival = store, feed, arrival
         rejected = F.col("reason").isNotNull()
         checked = with_reason(events, feed).withColumn("log", F.when(rejected, F.col("log")))
-        staged = stage(checked, rejected=F.count("reason"))
+        staged = stage(
+            checked,
+            rejected=F.count("reason"),
+            blocks=_span(F.when(~rejected, F.col("block_number"))),
+            landings=_span(F.unix_micros("log.landed_at")),
+        )
+        self._blocks, self._landings = staged.measures["blocks"], staged.measures["landings"]
         self.rows_rejected = staged.measures["rejected"]
         self.rows_offered = staged.count - self.rows_rejected
         self._rejected = staged.rows.where(rejected).withColumnRenamed("load_table", "source")
         self._accepted = staged.narrowed(staged.rows.where(~rejected).drop("log", "reason"))
 
+    def write(self, after_write: AfterWrite | None = None) -> LoadReport:
+        """Write all tables in their order."""
+        facts, added = self._feed.table.name, {}
+        writes = {
+            QUARANTINE.name: self.write_quarantine,
+            facts: self.write_facts,
+            BLOCK_CACHE.name: self.write_block_cache,
+            LEDGER.name: self.write_ledger,
+        }
+        for table, write in writes.items():
+            added[table] = write()
+            if after_write:
+                after_write(table)
+        report = LoadReport(
+            rows_offered=self.rows_offered,
+            rows_inserted=added[facts],
+            rows_rejected=self.rows_rejected,
+            blocks_cached=added[BLOCK_CACHE.name],
+            blocks_recorded=added[LEDGER.name],
+        )
+        logger.info("Loaded %s: %s", facts, report)
+        return report
+
     def write_quarantine(self) -> int:
         """Keep the rejected logs whole, with their reasons."""
-        return self._store.table(QUARANTINE).insert_new(self._rejected) if self.rows_rejected else 0
+        if not self.rows_rejected:
+            return 0
+        table, landed = self._store.table(QUARANTINE), F.col("log.landed_at")
+        same_time = landed.between(*map(instant, self._landings)) | landed.isNull()
+        return table.insert_new(self._rejected, among=table.read().where(same_time))
 
     def write_facts(self) -> int:
         """Add the events whose key is not stored. A stored row always wins."""
+        if not self.rows_offered:
+            return 0
         offered = self._accepted.rows.drop("load_table")
         winners = dedup_events(offered, self._feed.event, arrival=self._arrival)
-        facts = normalize(winners, self._feed)
-        table = self._store.table(self._feed.table)
-        return table.insert_new(facts, self._accepted, self._store.months_to_search(table, offered))
+        return self._insert(self._feed.table, normalize(winners, self._feed))
 
     def write_block_cache(self) -> int:
         """Add the times of unseen blocks."""
@@ -97,7 +142,26 @@ class Batch:
 
     def _write_blocks(self, spec: TableSpec) -> int:
         blocks = self._accepted.rows.select(*spec.schema.names).distinct()
-        return self._store.table(spec).insert_new(blocks, self._accepted)
+        return self._insert(spec, blocks) if self.rows_offered else 0
+
+    def _insert(self, spec: TableSpec, rows: DataFrame) -> int:
+        table = self._store.table(spec)
+        if "block_number" in spec.key:
+            among = table.read().where(F.col("block_number").between(*self._blocks))
+        else:
+            among = possible_holders(self._store, spec, self._accepted.rows)
+        return table.insert_new(rows, self._accepted, among)
+
+
+class DatabaseBatch(Batch):
+    """A batch whose facts, block cache and ledger go to a database. The store keeps the rejects."""
+
+    def __init__(self, database: Database, store: Store, feed: Feed, events: DataFrame):
+        super().__init__(store, feed, events)
+        self._database = database
+
+    def _insert(self, spec: TableSpec, rows: DataFrame) -> int:
+        return self._database.deliver(spec, with_exact_digits(rows, spec)).rows_inserted
 
 
 @temporary_stages()
@@ -109,24 +173,15 @@ def write_batch(
     after_write: AfterWrite | None = None,
 ) -> LoadReport:
     """Check a feed's parsed and timed events, and write all tables in their order."""
-    batch = Batch(store, feed, events, arrival)
-    writes = {
-        QUARANTINE.name: batch.write_quarantine,
-        feed.table.name: batch.write_facts,
-        BLOCK_CACHE.name: batch.write_block_cache,
-        LEDGER.name: batch.write_ledger,
-    }
-    added = {}
-    for table, write in writes.items():
-        added[table] = write()
-        if after_write:
-            after_write(table)
-    report = LoadReport(
-        rows_offered=batch.rows_offered,
-        rows_inserted=added[feed.table.name],
-        rows_rejected=batch.rows_rejected,
-        blocks_cached=added[BLOCK_CACHE.name],
-        blocks_recorded=added[LEDGER.name],
-    )
-    logger.info("Loaded %s: %s", feed.table.name, report)
-    return report
+    return Batch(store, feed, events, arrival).write(after_write)
+
+
+def tidy(store: Store, facts: TableSpec) -> None:
+    """Between the batches of a lasting load: merge small folders, and keep the key index fresh."""
+    for spec in (LANDED_LOGS, QUARANTINE, facts, BLOCK_CACHE, LEDGER):
+        store.table(spec).merge_small_folders()
+    refresh_index(store, facts)
+
+
+def _span(values: Column) -> Column:
+    return F.array(F.min(values), F.max(values))

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.decoding.events import SWAP, TRANSFER, Event
-from chainloom.decoding.logs import parse_logs, whole_log
+from chainloom.decoding.logs import parse_logs, whole_log, within_blocks
 from chainloom.defaults import CHAIN, POOL, TOKEN, TOKEN_DECIMALS
-from chainloom.functions.hexadecimal import format_hex
+from chainloom.functions import ColumnOrName
+from chainloom.functions.hexadecimal import address_bytes, format_hex
 from chainloom.operators.filters import filled
 from chainloom.operators.joins import lookup
 from chainloom.plans.resume import max_loaded_block
@@ -22,16 +23,17 @@ from chainloom.workspace import Staged, stage
 
 
 class Feed(Protocol):
-    """One event of some contracts, bound for one fact table."""
+    """One event of some contracts on one chain, bound for one fact table."""
 
     event: Event
     table: TableSpec
+    chain: str
 
-    def parse(self, logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def parse(self, logs: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Its logs with all fact columns but the time, their `load_table` and the whole `log`."""
 
-    def with_last_block(self, events: DataFrame, ledger: DataFrame) -> DataFrame:
-        """Add to parsed events the `last_block` of their ledger; null if it is empty."""
+    def due(self, logs: DataFrame, ledger: DataFrame) -> tuple[DataFrame, int]:
+        """Its raw logs from their contract's resume point on, and the lowest such point."""
 
 
 @dataclass(frozen=True)
@@ -40,17 +42,19 @@ class ContractFeed:
 
     event: Event
     table: TableSpec
+    chain: str
     contract: str
     ledger_name: str
     constants: Mapping[str, str | int] = field(default_factory=dict)
 
-    def parse(self, logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def parse(self, logs: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
         constants = {**self.constants, "load_table": self.ledger_name}
         events = parse_logs(logs, self.event, self.contract, [whole_log(), *keep])
         return events.withColumns({name: F.lit(value) for name, value in constants.items()})
 
-    def with_last_block(self, events: DataFrame, ledger: DataFrame) -> DataFrame:
-        return events.withColumn("last_block", F.lit(self.last_block(ledger)).cast("long"))
+    def due(self, logs: DataFrame, ledger: DataFrame) -> tuple[DataFrame, int]:
+        start = self.last_block(ledger) or 0
+        return within_blocks(logs, first=start), start
 
     def last_block(self, ledger: DataFrame) -> int | None:
         """The block at which this feed resumes."""
@@ -63,15 +67,22 @@ class WatchListFeed:
 
     event: Event
     table: TableSpec
+    chain: str
     contracts: Staged
 
-    def parse(self, logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def parse(self, logs: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
         events = parse_logs(logs, self.event, keep=[whole_log(), *keep])
         return lookup(events, self.contracts, [self.event.contract], "inner")
 
-    def with_last_block(self, events: DataFrame, ledger: DataFrame) -> DataFrame:
-        positions = ledger.groupBy("load_table").agg(F.max("block_number").alias("last_block"))
-        return lookup(events, positions, ["load_table"])
+    def due(self, logs: DataFrame, ledger: DataFrame) -> tuple[DataFrame, int]:
+        positions = ledger.groupBy("load_table").agg(F.max("block_number").alias("start"))
+        contract = self.event.contract
+        resumed = self.contracts.rows.join(positions, "load_table", "left")
+        starts = stage(resumed.select(contract, "start").fillna(0), lowest=F.min("start"))
+        lowest = starts.measures["lowest"] or 0
+        named = within_blocks(logs, first=lowest).withColumn(contract, address_bytes("address"))
+        own = within_blocks(lookup(named, starts, [contract], "inner"), first=F.col("start"))
+        return own.select(*logs.columns), lowest
 
 
 def token_feed(
@@ -83,12 +94,12 @@ def token_feed(
     """The transfers of one token."""
     ledger_name = ledger_name or _ledger_name(TRANSFERS, token, TOKEN)
     constants = {"blockchain": chain, "amount_decimals": decimals}
-    return ContractFeed(TRANSFER, TRANSFERS, token, ledger_name, constants)
+    return ContractFeed(TRANSFER, TRANSFERS, chain, token, ledger_name, constants)
 
 
-def pool_feed(pool: str = POOL, ledger_name: str | None = None) -> ContractFeed:
+def pool_feed(pool: str = POOL, ledger_name: str | None = None, chain: str = CHAIN) -> ContractFeed:
     """The swaps of one pool."""
-    return ContractFeed(SWAP, SWAPS, pool, ledger_name or _ledger_name(SWAPS, pool, POOL))
+    return ContractFeed(SWAP, SWAPS, chain, pool, ledger_name or _ledger_name(SWAPS, pool, POOL))
 
 
 def watched_tokens_feed(watched: DataFrame, chain: str = CHAIN) -> WatchListFeed:
@@ -99,16 +110,18 @@ def watched_tokens_feed(watched: DataFrame, chain: str = CHAIN) -> WatchListFeed
         F.col("decimals").alias("amount_decimals"),
         _own_ledger(TRANSFERS).alias("load_table"),
     )
-    return WatchListFeed(TRANSFER, TRANSFERS, stage(tokens))
+    return WatchListFeed(TRANSFER, TRANSFERS, chain, stage(tokens))
 
 
-def watched_pools_feed(watched: DataFrame, ledger_name: str | None = None) -> WatchListFeed:
+def watched_pools_feed(
+    watched: DataFrame, ledger_name: str | None = None, chain: str = CHAIN
+) -> WatchListFeed:
     """The swaps of all watched pools, with a ledger per pool unless a shared one is named."""
     ledger = F.lit(ledger_name) if ledger_name else _own_ledger(SWAPS)
     pools = watched.where(F.col("kind") == "pool").select(
         F.col("address").alias(SWAP.contract), ledger.alias("load_table")
     )
-    return WatchListFeed(SWAP, SWAPS, stage(pools))
+    return WatchListFeed(SWAP, SWAPS, chain, stage(pools))
 
 
 def _ledger_name(table: TableSpec, contract: str, default_contract: str) -> str:

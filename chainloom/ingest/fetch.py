@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,26 +21,18 @@ from chainloom.functions.hexadecimal import (
     address_literal,
     hash_bytes,
     hex_literal,
+    parse_quantity,
 )
 from chainloom.ingest.batch import LoadReport, write_batch
 from chainloom.ingest.feeds import ContractFeed
 from chainloom.ingest.node import Node, Pace
 from chainloom.operators.joins import matching, new_rows_only
 from chainloom.plans.headers import distinct_blocks
-from chainloom.plans.ranges import BLOCKS_PER_REQUEST, REQUEST_KEY, log_requests, normalize_requests
-from chainloom.plans.resume import catch_up_start
+from chainloom.plans.ranges import REQUEST_KEY, normalize_requests
 from chainloom.sources.answers import answered_logs, header_items, read_log_answers
-from chainloom.sources.schemas import INT, RAW_LOGS, schema
-from chainloom.sources.store import BLOCK_CACHE, FAILED_REQUESTS, LEDGER, Store
-from chainloom.sources.table import TableSpec
+from chainloom.sources.store import BLOCK_CACHE, FAILED_REQUESTS, LANDED_LOGS, Store
 from chainloom.workspace import Staged, stage, temporary_stages
 
-# A long catch-up is cut into loads of this many blocks, so that a stop loses little fetching.
-BLOCKS_PER_LOAD = 50_000
-
-# Raw logs whose delivery is the answer that they came in, with their position in it.
-LANDED_LOGS = TableSpec("landed_logs", schema(RAW_LOGS, position=INT), key=("batch_id", "position"))
-
 
 @dataclass(frozen=True)
 class Fetched:
@@ -52,16 +44,17 @@ class Fetched:
 
 
 def fetch_logs(node: Node, requests: DataFrame, pace: Pace) -> Fetched:
-    """The logs of all requests that succeed, as raw logs. Overlapping requests repeat logs."""
+    """The logs of all requests that succeed, ready to land. Overlapping requests repeat logs."""
 
     def ask(pending: DataFrame, retry: bool) -> DataFrame:
         return read_log_answers(node.log_answers(pending, pace, retry)).drop("body")
 
     answers = _with_retries(ask, normalize_requests(requests).distinct(), pace)
-    return replace(answers, rows=answered_logs(answers.rows))
+    logs = answered_logs(answers.rows).withColumn("block", parse_quantity("block_number"))
+    return replace(answers, rows=logs)
 
 
-def fetch_block_times(node: Node, blocks: DataFrame, pace: Pace) -> DataFrame:
+def fetch_block_times(node: Node, blocks: DataFrame, pace: Pace) -> Fetched:
     """The times of those of the distinct blocks for which the node gives a header."""
 
     def ask(pending: DataFrame, retry: bool) -> DataFrame:
@@ -69,7 +62,7 @@ def fetch_block_times(node: Node, blocks: DataFrame, pace: Pace) -> DataFrame:
         failure = F.when(F.col("block_time").isNull(), "no_header")
         return pending.join(times, "block_number", "left").withColumn("failure", failure)
 
-    return _with_retries(ask, blocks, pace).rows
+    return _with_retries(ask, blocks, pace)
 
 
 def times_from_node(store: Store, node: Node, pace: Pace) -> TimeSource:
@@ -79,7 +72,7 @@ def times_from_node(store: Store, node: Node, pace: Pace) -> TimeSource:
         blocks = stage(distinct_blocks(events))
         cached = matching(store.read(BLOCK_CACHE), blocks, BLOCK_CACHE.key)
         unknown = new_rows_only(blocks.rows, cached, BLOCK_CACHE.key)
-        return blocks.narrowed(cached.unionByName(fetch_block_times(node, unknown, pace)))
+        return blocks.narrowed(cached.unionByName(fetch_block_times(node, unknown, pace).rows))
 
     return times
 
@@ -106,7 +99,7 @@ def load_from_node(
     """
     backlog = store.table(FAILED_REQUESTS)
     had_failures = backlog.size() > 0
-    retried = backlog.read().where(_asks_for(feed)).select(*REQUEST_KEY)
+    retried = backlog.read().where(asks_for(feed)).select(*REQUEST_KEY)
     fetched = fetch_logs(node, requests.unionByName(retried), pace)
     if fetched.failures:
         backlog.insert_new(fetched.failed)
@@ -121,37 +114,8 @@ def load_from_node(
     return report
 
 
-def catch_up(
-    store: Store,
-    feed: ContractFeed,
-    node: Node,
-    pace: Pace,
-    first_block: int | None = None,
-    max_lookback: int | None = None,
-    blocks_per_request: int = BLOCKS_PER_REQUEST,
-    blocks_per_load: int = BLOCKS_PER_LOAD,
-) -> LoadReport:
-    """Bring a feed from its resume point to the node's newest block.
-
-    A feed without history starts at `first_block`, or shortly behind the head. `max_lookback`
-    suits a node that serves only recent blocks; what lies further back is then never loaded.
-    """
-    head = node.head(pace)
-    if head is None:
-        raise ConnectionError("The node knows no blocks.")
-    last_block = feed.last_block(store.read(LEDGER))
-    start = catch_up_start(first_block if last_block is None else last_block, head, max_lookback)
-    reports = []
-    for first in range(start, max(start, head) + 1, blocks_per_load):
-        last = min(first + blocks_per_load - 1, head)
-        requests = log_requests(
-            store.spark, feed.contract, feed.event.topic, first, last, blocks_per_request
-        )
-        reports.append(astuple(load_from_node(store, feed, node, requests, pace)))
-    return LoadReport(*map(sum, zip(*reports, strict=True)))
-
-
-def _asks_for(feed: ContractFeed) -> Column:
+def asks_for(feed: ContractFeed) -> Column:
+    """Log requests for a feed's contract and event."""
     same_topic = hash_bytes("topic0") == hex_literal(feed.event.topic, WORD_BYTES)
     return (address_bytes("address") == address_literal(feed.contract)) & same_topic
 

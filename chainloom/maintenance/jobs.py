@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.defaults import CHAIN, TOKEN, TOKEN_DECIMALS
 from chainloom.functions.hexadecimal import with_hex_text
-from chainloom.maintenance import monthly, repair, summaries
+from chainloom.ingest.feeds import Feed, pool_feed, token_feed
+from chainloom.ingest.landing import landed
+from chainloom.ingest.loads import load_new_logs
+from chainloom.maintenance import monthly, reorgs, repair, summaries
 from chainloom.operators.filters import of_token
 from chainloom.session import concurrently
 from chainloom.sources.inputs import read_table, seeded_store, table_path
-from chainloom.sources.store import TRANSFERS, Store
+from chainloom.sources.store import EVENT_KEY, LOADED_TABLES, TRANSFERS, Store, fact_outlines
 from chainloom.sources.table import TableSpec
 
 
@@ -31,6 +34,23 @@ def repair_transfers(
     return with_hex_text(repair.repair_transfers(store, provided, token, chain, decimals))
 
 
+def roll_back_reorgs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run both loads, then delete or move the facts that the node withdrew, and list them."""
+    store = seeded_store(spark, data_dir, LOADED_TABLES, store_dir)
+    feeds, (logs, times) = (token_feed(), pool_feed()), landed(store, data_dir)
+    for feed in feeds:
+        load_new_logs(store, feed, logs, times)
+
+    def rolled_back(feed: Feed) -> DataFrame:
+        changes = reorgs.roll_back(store, feed, logs, times)
+        now = fact_outlines(store.read(feed.table), feed.table)
+        return changes.join(now, list(EVENT_KEY), "left").select(
+            *changes.columns, *now.drop(*EVENT_KEY).columns
+        )
+
+    return with_hex_text(reduce(DataFrame.unionByName, map(rolled_back, feeds)))
+
+
 def publish_monthly_tables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -43,6 +43,17 @@ def log_requests(
     )
 
 
+def each_block() -> Column:
+    """For a projection: a row for every block of a request's range."""
+    first, last = F.col("from_block"), F.col("to_block")
+    return F.explode(F.when(first <= last, F.sequence(first, last)))
+
+
+def single_blocks(requests: DataFrame) -> DataFrame:
+    """Each request once for every block of its range, asking for that block alone."""
+    return requests.withColumn("to_block", each_block()).withColumn("from_block", F.col("to_block"))
+
+
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """Lower-case the address and topic, so that equal requests compare equal."""
     return requests.withColumns({name: F.lower(name) for name in FILTER_KEY})

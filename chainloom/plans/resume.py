@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chainloom.operators.projections import one_row_each, record
 
-# How far behind the head a load starts when it has no history or may not catch up.
+# How far behind the head a load starts when it may not catch up.
 LOOKBACK_BLOCKS = 100
 
 
@@ -49,7 +49,16 @@ def resume_range(
     )
 
 
-def catch_up_start(last_block: int | None, head: int, max_lookback: int | None = None) -> int:
-    """The first block to fetch: the last loaded one, unless that is over `max_lookback` behind."""
-    start = max(head - LOOKBACK_BLOCKS, 0) if last_block is None else last_block
-    return start if max_lookback is None else max(start, head - max_lookback)
+def catch_up_start(
+    last_block: int | None, first_block: int | None, head: int, max_lookback: int | None = None
+) -> tuple[int, int]:
+    """The first block to fetch, and how many unloaded blocks lie before it.
+
+    That is the last loaded block, or `first_block` for a load without history, unless it lies
+    more than `max_lookback` behind the head.
+    """
+    if last_block is None and first_block is None:
+        raise ValueError("This load has no history yet, so it needs a first block.")
+    wanted, unloaded = (first_block,) * 2 if last_block is None else (last_block, last_block + 1)
+    start = wanted if max_lookback is None else max(wanted, head - max_lookback)
+    return start, max(start - unloaded, 0)

@@ -88,7 +88,7 @@ def header_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_block_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times that the recorded node gives for the blocks that have logs."""
     node = RecordedNode.of(spark, data_dir)
-    return fetch_block_times(node, distinct_blocks(spark, data_dir), REPLAY_PACE)
+    return fetch_block_times(node, distinct_blocks(spark, data_dir), REPLAY_PACE).rows
 
 
 def attach_block_time(spark: SparkSession, data_dir: str, token: str = TOKEN) -> DataFrame:
@@ -156,7 +156,7 @@ def sink_block_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """The stored swaps as a database returns them after a delivery; by default an embedded one."""
-    database = Database(spark, url) if url else Database.embedded(spark)
+    database = Database.at(spark, url)
     database.deliver(SWAPS, read_table(spark, data_dir, SWAPS.name))
     return with_hex_text(database.read(SWAPS))
 
@@ -184,6 +184,6 @@ def _written(
     spark: SparkSession, data_dir: str, feed: Feed, table: TableSpec, write: Callable[[Batch], int]
 ) -> DataFrame:
     store = seeded_store(spark, data_dir, [table])
-    before = store.table(table)
+    before = store.table(table).version
     write(Batch(store, feed, _timed(spark, data_dir, feed)))
     return store.table(table).written_since(before)

@@ -64,6 +64,11 @@ class HostileTables:
             "owner_labels": self.repeated([self.label() for _ in range(14)]),
             "name_labels": self.repeated([self.label() for _ in range(40)]),
             "watched_contracts": watch_list(),
+            "catch_up_log_responses": [self.session_log_answer(number) for number in range(40)],
+            "catch_up_header_responses": [
+                self.header_answer(number) | {"asked_blocks": self.random.sample(BLOCKS, 3)}
+                for number in range(60)
+            ],
         }
 
     def unique(self, rows):
@@ -204,6 +209,25 @@ class HostileTables:
             "to_block": first + self.pick([9, 9, 9, 0, -1]),
         }
 
+    def session_log_answer(self, number):
+        """An answer about the default token or pool, with amounts that can be added up."""
+        contract, event, words = self.pick(
+            [(TOKEN, TRANSFER, [self.pick(AMOUNTS)]), (POOL, SWAP, [self.signed(), 1, 2, 3, -4])]
+        )
+        first, logs = self.pick(BLOCKS[::4]), []
+        for _ in range(self.pick([0, 8])):
+            tx, block = self.random.randrange(250) << 248, first + self.random.randrange(7)
+            log = raw_log(self.pick([contract] * 9 + TOKENS), event.topic, [1, 2], words, tx, block)
+            logs.append(log | {"block_number": self.spelled(log["block_number"])})
+        items = [{field: log[name] for name, field in NODE_FIELDS.items()} for log in logs]
+        return self.answered({"result": items}, number) | {
+            "address": self.pick([contract, contract.upper()]),
+            "topic0": event.topic,
+            "from_block": first,
+            "to_block": first + self.pick([4, 4, 5, -1]),
+            "received_at": START + timedelta(days=self.pick([43, 44, 60, 76])),
+        }
+
     def header_answer(self, number):
         def item():
             block, seconds = self.pick(BLOCKS[:-2]), int(self.time().timestamp())

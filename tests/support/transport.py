@@ -16,7 +16,7 @@ class CannedTransport:
     folder: str
     logs: list
     head: int
-    failing_from_block: int | None = None
+    failing_block: int | None = None
     missing_header: int | None = None
 
     def __call__(self, payload):
@@ -31,7 +31,7 @@ class CannedTransport:
         if call["method"] == "eth_blockNumber":
             return 200, json.dumps({"result": hex(self.head)})
         first, last = (int(call["params"][0][end], 16) for end in ("fromBlock", "toBlock"))
-        if first == self.failing_from_block:
+        if self.failing_block in range(first, last + 1):
             return 502, "<html>"
         wanted = [log for log in self.logs if first <= int(log["block_number"], 16) <= last]
         items = [{field: log[name] for name, field in NODE_FIELDS.items()} for log in wanted]

@@ -1,6 +1,7 @@
 """Loads of landed logs: what they write, and what a second or stopped run does."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,16 @@ from pyspark.errors import SparkRuntimeException
 
 from chainloom.decoding.headers import known_times
 from chainloom.defaults import TOKEN
+from chainloom.functions.hexadecimal import parse_quantity
+from chainloom.ingest import jobs
 from chainloom.ingest.batch import LoadReport
 from chainloom.ingest.drill import LoadStopped, stop_after
 from chainloom.ingest.feeds import pool_feed, token_feed, watched_tokens_feed
-from chainloom.ingest.loads import backfill, load_new_logs, release_untimed
+from chainloom.ingest.landing import parsed_headers
+from chainloom.ingest.loads import backfill, due_events, load_new_logs, release_untimed
 from chainloom.ingest.strict import REFUSED_DELIVERIES, load_whole_deliveries
+from chainloom.maintenance.reorgs import roll_back
+from chainloom.sources.key_index import possible_holders, refresh_index
 from chainloom.sources.store import (
     BLOCK_CACHE,
     LEDGER,
@@ -21,10 +27,23 @@ from chainloom.sources.store import (
     TRANSFERS,
     with_exact_digits,
 )
+from chainloom.sources.table import Table
 from chainloom.tokens.jobs import netted_daily_volume
+from chainloom.workspace import stage
 from tests.support.hostile import OTHER_TOKEN, watch_list
-from tests.support.results import settings, values
-from tests.support.rows import answer, frame, header, swap_log, transfer_log
+from tests.support.results import final_plan, settings, values
+from tests.support.rows import (
+    START,
+    answer,
+    digest,
+    frame,
+    header,
+    swap_log,
+    transfer,
+    transfer_log,
+    write_tables,
+)
+from tests.support.stops import stopped_before_commit
 
 # Block 4 never gets a header, and block 2000 is almost three months after the others.
 TIMED_BLOCKS = [1, 2, 3, 5, 6, 2000]
@@ -32,15 +51,15 @@ TIMED_BLOCKS = [1, 2, 3, 5, 6, 2000]
 
 @pytest.fixture(scope="module")
 def times(spark):
-    return known_times(frame(spark, "header_responses", [answer(list(map(header, TIMED_BLOCKS)))]))
+    answers = frame(spark, "header_responses", [answer(list(map(header, TIMED_BLOCKS)))])
+    return known_times(answers).rows
 
 
 @pytest.fixture
 def load(spark, store, times):
-    def run(logs, feed=None, into=store, **options):
-        return load_new_logs(
-            into, feed or token_feed(), frame(spark, "raw_logs", logs), times, **options
-        )
+    def run(logs, feed=None, **options):
+        landed = frame(spark, "raw_logs", logs)
+        return load_new_logs(store, feed or token_feed(), landed, times, **options)
 
     return run
 
@@ -81,12 +100,66 @@ def test_a_stored_row_wins_however_large_the_table_is(spark, store, load, broadc
     assert set(values(store.read(TRANSFERS), "amount_raw")) == {10}
 
 
-def test_a_limited_key_search_sees_only_nearby_months(store, load):
-    near_sighted = replace(store, key_search_months=1)
-    inserted = [
-        load([transfer_log(1, block)], into=near_sighted).rows_inserted for block in (2, 3, 2000)
-    ]
-    assert inserted == [1, 0, 1]
+def test_the_key_index_spares_other_months_and_never_hides_a_key(spark, store, load):
+    load([transfer_log(1, 2), transfer_log(2, 2000)])
+    refresh_index(store, TRANSFERS, unindexed_bytes=0)
+    assert load([transfer_log(1, 2000), transfer_log(3, 2000)]).rows_inserted == 1
+    assert load([transfer_log(tx, 2000) for tx in (1, 2, 3)]).rows_inserted == 0
+    for tx, searched in {2: [2, 3], 9: [3]}.items():
+        keys = frame(spark, "erc20_transfers", [transfer(tx)])
+        found = values(possible_holders(store, TRANSFERS, keys), "tx_hash")
+        assert found == list(map(digest, searched))
+
+
+def test_a_load_decodes_and_looks_up_only_its_own_blocks(spark, store, load, times, monkeypatch):
+    load([transfer_log(1, 3), transfer_log(2, 4)])
+    plans, write = {}, Table._write
+
+    def note_plan(table, rows):
+        plans[table.spec.name] = final_plan(rows)
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", note_plan)
+    logs = frame(spark, "raw_logs", [transfer_log(block, block) for block in range(1, 7)])
+    numbered = stage(logs.withColumn("block", parse_quantity("block_number"))).rows
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        by_text, by_number = (
+            final_plan(due_events(token_feed(), store.read(LEDGER), rows, times))
+            for rows in (numbered.drop("block"), numbered)
+        )
+        load_new_logs(store, token_feed(), numbered, times)
+    assert ">= 3)" in by_text.partition("Generate")[2].partition("FileScan")[0]
+    assert "GreaterThanOrEqual(block,3)" in by_number
+    bounds = "GreaterThanOrEqual(block_number,3), LessThanOrEqual(block_number,6)"
+    assert bounds in plans[BLOCK_CACHE.name] and bounds in plans[LEDGER.name]
+    assert "GreaterThanOrEqual(log.landed_at" in plans[QUARANTINE.name]
+
+
+def test_header_answers_are_parsed_once_even_if_they_land_out_of_order(spark, store):
+    first = answer([header(1)], 1)
+    late = answer([header(2)], 2, received_at=START - timedelta(days=1))
+    parsed_headers(store, frame(spark, "header_responses", [first]))
+    for _ in range(2):
+        answers = frame(spark, "header_responses", [first | {"body": "not read again"}, late])
+        assert values(parsed_headers(store, answers), "block_number") == [1, 2]
+
+
+def test_watched_loads_and_backfills_quarantine_every_log_they_cannot_place(spark, store, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_logs=[transfer_log(1, 1), transfer_log(2, 9), transfer_log(3, block_number="?")],
+        header_responses=[answer([header(1), header(3)])],
+        block_load=[{"block_number": 3, "load_table": TRANSFERS.name}],
+        watched_contracts=watch_list(),
+    )
+    expected = {
+        jobs.ingest_watched_contracts: [("block_number", "?"), ("untimed", "0x9")],
+        jobs.backfill_transfers: [("block_number", "?")],
+    }
+    for job, entries in expected.items():
+        own = replace(store, root=str(tmp_path / job.__name__))
+        job(spark, data_dir, store_dir=own.root)
+        assert values(own.read(QUARANTINE), "reason", "log.block_number") == entries
 
 
 @pytest.mark.parametrize("stop", [QUARANTINE, TRANSFERS, BLOCK_CACHE], ids=lambda spec: spec.name)
@@ -109,12 +182,34 @@ def test_late_logs_need_a_backfill_which_keeps_the_resume_point(spark, store, lo
     assert blocks_in(store, LEDGER) == [2, 3, 5]
 
 
-def test_untimed_logs_are_released_when_their_header_comes(spark, store, load):
-    load([transfer_log(1, 4), transfer_log(2, 5), transfer_log(3, 4, data="0x")])
+@pytest.mark.parametrize("stop", [LEDGER, QUARANTINE], ids=lambda spec: spec.name)
+def test_untimed_logs_are_released_when_their_header_comes(spark, store, load, stop):
+    load([*map(transfer_log, (1, 2, 3), (4, 2000, 7)), transfer_log(4, 4, data="0x")])
     late = known_times(frame(spark, "header_responses", [answer([header(4)])]))
-    for inserted in (1, 0):
-        assert release_untimed(store, token_feed(), lambda events: late).rows_inserted == inserted
-    assert blocks_in(store, TRANSFERS) == blocks_in(store, LEDGER) == [4, 5]
+    with stopped_before_commit(stop):
+        release_untimed(store, token_feed(), lambda events: late)
+    for offered in (1, 0):
+        assert release_untimed(store, token_feed(), lambda events: late).rows_offered == offered
+    assert blocks_in(store, TRANSFERS) == blocks_in(store, LEDGER) == [4, 2000]
+    left = values(store.read(QUARANTINE), "reason", "log.block_number")
+    assert left == [("data", "0x4"), ("untimed", "0x7")]
+
+
+def test_a_stopped_rollback_is_completed_and_then_changes_nothing(spark, store, load, times):
+    facts = [transfer_log(tx, 2) for tx in (1, 2, 3)]
+    load(facts)
+    withdrawals = [log | {"removed": True} for log in facts[:2]]
+    again = [transfer_log(1, 3), transfer_log(1, 2000, amount=7), transfer_log(2, 4)]
+    logs = frame(spark, "raw_logs", facts + withdrawals + again)
+    with stopped_before_commit(TRANSFERS):
+        roll_back(store, token_feed(), logs, times)
+    assert blocks_in(store, TRANSFERS) == [2, 2, 2]
+
+    changes = values(roll_back(store, token_feed(), logs, times), "tx_hash", "action", "old_block")
+    assert changes == [(digest(1), "replace", 2), (digest(2), "delete", 2)]
+    assert values(store.read(TRANSFERS), "block_number", "amount_raw") == [(2, 10), (2000, 7)]
+    assert blocks_in(store, BLOCK_CACHE) == blocks_in(store, LEDGER) == [2, 2000]
+    assert roll_back(store, token_feed(), logs, times).isEmpty()
 
 
 def test_wide_amounts_are_stored_exactly_and_fail_sums_loudly(spark, store, load):

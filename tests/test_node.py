@@ -7,14 +7,25 @@ from urllib.error import HTTPError, URLError
 import pyarrow as pa
 import pytest
 
+from chainloom.decoding.jobs import decode_transfers
 from chainloom.defaults import TOKEN
-from chainloom.ingest import node
-from chainloom.ingest.feeds import token_feed
-from chainloom.ingest.fetch import LANDED_LOGS, catch_up, land_logs
+from chainloom.ingest import jobs, node
+from chainloom.ingest.batch import LoadReport
+from chainloom.ingest.catch_up import CatchUpFailed, CatchUpReport, catch_up
+from chainloom.ingest.feeds import pool_feed, token_feed
+from chainloom.ingest.fetch import land_logs
 from chainloom.ingest.node import REPLAY_PACE, HttpTransport, LiveNode, Pace, RecordedNode
-from chainloom.sources.store import FAILED_REQUESTS, TRANSFERS
+from chainloom.sources.log_files import NODE_FIELDS
+from chainloom.sources.store import (
+    FAILED_REQUESTS,
+    LANDED_LOGS,
+    LEDGER,
+    LOADED_TABLES,
+    QUARANTINE,
+    TRANSFERS,
+)
 from tests.support.results import values
-from tests.support.rows import answer, frame, transfer_log
+from tests.support.rows import answer, frame, header, transfer_log, write_tables
 from tests.support.transport import CannedTransport
 
 NO_PAUSES = Pace(interval=0, backoff=0, attempts=2)
@@ -71,25 +82,66 @@ def test_a_node_without_a_head_fails_the_run(reply):
         LiveNode(lambda payload: reply).head(NO_PAUSES)
 
 
-def test_catching_up_rides_out_limits_and_fetches_a_failed_range_next_time(store, tmp_path):
+def caught_up(store, transport, feed=None, **options):
+    live = LiveNode(transport, connections=2)
+    return catch_up(store, feed or token_feed(), live, NO_PAUSES, **{"first_block": 0} | options)
+
+
+def test_catching_up_rides_out_limits_and_fails_until_every_block_is_fetched(store, tmp_path):
     logs = [transfer_log(tx, block) for tx, block in enumerate([3, 3, 14, 25, 31])]
-    transport = CannedTransport(str(tmp_path), logs, head=27, failing_from_block=10)
-    catch_up(store, token_feed(), LiveNode(transport, connections=2), NO_PAUSES, first_block=0)
-    assert values(store.read(TRANSFERS), "block_number") == [3, 3, 25]
-    assert values(store.read(FAILED_REQUESTS), "from_block", "failure") == [(10, "http_error")]
-
-    recovered = replace(transport, head=40, failing_from_block=None)
-    report = catch_up(store, token_feed(), LiveNode(recovered), NO_PAUSES, first_block=0)
-    assert (report.rows_offered, report.rows_inserted) == (3, 2)
+    transport = CannedTransport(str(tmp_path), logs, head=27, failing_block=14)
+    with pytest.raises(CatchUpFailed) as failure:
+        caught_up(store, transport)
+    assert failure.value.report == CatchUpReport(0, 27, skipped_blocks=0, unfetched_blocks=1)
+    assert [store.table(table).version for table in LOADED_TABLES] == [0] * 4
+    assert values(store.read(FAILED_REQUESTS), "from_block", "failure") == [(14, "http_error")]
+
+    report = caught_up(store, replace(transport, head=40, failing_block=None))
+    assert report == CatchUpReport(0, 40, 0, loaded=LoadReport(5, 5, 0, 4, 4))
     assert values(store.read(TRANSFERS), "block_number") == [3, 3, 14, 25, 31]
     assert store.read(FAILED_REQUESTS).isEmpty()
-    assert transport.asked_headers() == [[3, 25], [14, 31]]
-
-
-def test_a_long_catch_up_commits_load_by_load(store, tmp_path):
-    transport = CannedTransport(str(tmp_path), [transfer_log(1, 4), transfer_log(2, 5)], head=5)
-    report = catch_up(store, token_feed(), LiveNode(transport), NO_PAUSES, blocks_per_load=5)
-    assert report.rows_inserted == store.table(TRANSFERS).version == 2
+    assert transport.asked_headers() == [[3, 14, 25, 31], [3, 25]]
+
+
+def test_a_long_catch_up_stops_at_a_missing_header_and_the_next_stores_its_log(store, tmp_path):
+    logs = [*map(transfer_log, (1, 2, 3), (4, 5, 11)), transfer_log(4, 6, data="")]
+    transport = CannedTransport(str(tmp_path), logs, head=11, missing_header=5)
+    with pytest.raises(CatchUpFailed) as failure:
+        caught_up(store, transport, blocks_per_load=5)
+    report = failure.value.report
+    assert (report.untimed_blocks, report.loaded.rows_inserted) == (1, 1)
+    assert values(store.read(LEDGER), "block_number") == [4]
+    assert values(store.read(FAILED_REQUESTS), "from_block", "failure") == [(5, "no_header")]
+
+    report = caught_up(store, replace(transport, missing_header=None))
+    assert (report.start_block, report.loaded.rows_inserted) == (4, 2)
+    assert values(store.read(TRANSFERS), "block_number") == [4, 5, 11]
+    assert values(store.read(QUARANTINE), "reason") == ["data"]
+
+
+def test_a_catch_up_needs_a_start_reports_skipped_blocks_and_refuses_another_chain(store, tmp_path):
+    transport = CannedTransport(str(tmp_path), [], head=500)
+    with pytest.raises(ValueError, match="first block"):
+        caught_up(store, transport, first_block=None)
+    assert caught_up(store, transport, max_lookback=5) == CatchUpReport(495, 500, 495)
+    for feed in (token_feed(chain="sidechain"), pool_feed(chain="sidechain")):
+        with pytest.raises(ValueError, match="holds the chain 'ethereum'"):
+            caught_up(store, transport, feed)
+
+
+def test_loads_and_decoders_read_the_logs_that_were_fetched_into_a_store(spark, store, tmp_path):
+    item = {field: transfer_log(7, 3)[name] for name, field in NODE_FIELDS.items()}
+    request = {"address": TOKEN, "topic0": "0xab", "from_block": 0, "to_block": 9}
+    data_dir = write_tables(
+        tmp_path / "data",
+        log_responses=[answer({"result": [item]}, **request)],
+        header_responses=[answer([header(2), header(3)])],
+        raw_logs=[transfer_log(6, 2)],
+    )
+    jobs.fetch_logs(spark, data_dir, store_dir=store.root)
+    assert values(decode_transfers(spark, store.root), "block_number") == [3]
+    loaded = jobs.ingest_transfers(spark, data_dir, store_dir=store.root)
+    assert values(loaded, "block_number") == [2, 3]
 
 
 def test_a_recording_lands_the_first_good_answer_of_each_request_once(spark, store):

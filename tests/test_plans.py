@@ -23,11 +23,17 @@ def test_the_look_back_limit_moves_the_start_and_reports_the_gap(spark):
 
 
 @pytest.mark.parametrize(
-    "last, head, limit, start",
-    [(None, 1000, None, 900), (None, 40, None, 0), (5, 1000, None, 5), (5, 1000, 100, 900)],
+    "last, first, limit, start, skipped",
+    [
+        (None, 7, None, 7, 0),
+        (None, 7, 100, 900, 893),
+        (5, 7, None, 5, 0),
+        (5, None, 100, 900, 894),
+        (899, None, 100, 900, 0),
+    ],
 )
-def test_catching_up_skips_blocks_only_if_told_to(last, head, limit, start):
-    assert catch_up_start(last, head, limit) == start
+def test_catching_up_skips_blocks_only_if_told_to(last, first, limit, start, skipped):
+    assert catch_up_start(last, first, 1000, limit) == (start, skipped)
 
 
 def test_ranges_cover_the_span(spark):
