@@ -9,46 +9,36 @@ from pyspark.sql.types import ArrayType
 from chainloom.decoding.repeats import SIGHTING_KEY, TRANSFER_FIELDS, transfer_sightings
 from chainloom.decoding.totals import with_limbs
 from chainloom.functions.amounts import AMOUNT, limbs_to_amount, scale_limbs, sum_limbs
-from chainloom.functions.utc import month_bucket
-from chainloom.operators.changes import as_corrections, changed_values
+from chainloom.operators.changes import as_corrections
 from chainloom.operators.projections import one_row_each, record
-from chainloom.sources.schemas import BYTES, DATE, FLAG, LONG, schema
+from chainloom.sources.schemas import BYTES, LONG, schema
 from chainloom.sources.store import Store
 from chainloom.sources.table import TableSpec
-from chainloom.streaming.base import StreamJob
+from chainloom.streaming.base import StreamJob, stamped
 from chainloom.workspace import stage
 
-# Every state that a sighting has had. The lowest is in force, so a withdrawal, whose `counts`
-# is false, wins whenever it arrives. Rows are filed under the month in which their batch landed.
-SIGHTINGS = TableSpec(
-    "transfer_sightings",
-    schema(
-        block_hash=BYTES,
-        tx_hash=BYTES,
-        log_index=LONG,
-        state=schema(counts=FLAG, from_address=BYTES, to_address=BYTES, amount_raw=BYTES),
-        month=DATE,
-    ),
-    partition_by="month",
+# One row per address, in buckets by its hash. Nets are kept as limbs, so that a huge transfer that
+# is withdrawn later does no harm.
+BALANCES = TableSpec(
+    "net_balances",
+    schema(address=BYTES, sides=LONG, net=ArrayType(AMOUNT), bucket=LONG),
+    key=("address",),
+    partition_by="bucket",
 )
-# Nets are kept as limbs, so that a huge transfer that is withdrawn later does no harm.
-BALANCES = TableSpec("net_balances", schema(address=BYTES, sides=LONG, net=ArrayType(AMOUNT)))
-
-# A balance table above this size is rewritten only by every hundredth micro-batch. The others
-# append their changes as further rows, which readers add up.
-_REWRITE_BYTES = 1024**3
-_REWRITE_EVERY = 100
+_BUCKETS = 32
 
 
 class BalanceStream(StreamJob):
     """Keeps each address's net flow of one token.
 
-    When the state of a sighting changes, its old effect is subtracted and the new one added.
-    Balances are committed first, together with the batch id. If the job stops before the
-    sightings follow, the next attempt derives the same changes and skips the balances.
+    Spark's state store holds the states that each sighting has had. The lowest is in force, so a
+    withdrawal, whose `counts` is false, wins whenever it arrives. When that state changes, its old
+    effect is subtracted and the new one added, and only the buckets that this touches are read
+    and rewritten. They are committed with the batch id, so a repeated batch skips them.
     """
 
     inputs = ("raw_logs",)
+    output_mode = "update"
 
     def __init__(self, store: Store, token: str):
         super().__init__(store, BALANCES.name)
@@ -56,25 +46,31 @@ class BalanceStream(StreamJob):
 
     def prepare(self, logs: DataFrame) -> DataFrame:
         state = F.struct((~F.col("withdrawn")).alias("counts"), *TRANSFER_FIELDS)
-        sightings = transfer_sightings(logs, self._token)
-        return sightings.select(*SIGHTING_KEY, state.alias("state"), "landed_at")
+        earlier = F.filter("seen", lambda seen: seen["batch"] != F.col("batch"))
+        return (
+            stamped(transfer_sightings(logs, self._token))
+            .groupBy(*SIGHTING_KEY)
+            .agg(F.collect_set(record(state=state, batch="batch")).alias("seen"))
+            .transform(stamped)
+            .select(
+                F.array_min("seen.state").alias("state"),
+                F.array_min(earlier["state"]).alias("previous"),
+            )
+            .where(~F.equal_null("state", "previous"))
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sightings, balances = self.store.table(SIGHTINGS), self.store.table(BALANCES)
-        arrived = stage(batch, month=month_bucket(F.max("landed_at")).cast("string"))
-        earlier = sightings.read(self.store.months_to_search(sightings, arrived.rows, "landed_at"))
-        changes = changed_values(earlier, arrived.rows, SIGHTING_KEY, "state", lowest_wins=True)
+        bucket = F.pmod(F.xxhash64("address"), _BUCKETS)
+        # A repeated batch is computed too, since that is what brings the state store up to date.
+        effects = stage(_summed(_effects(batch)), buckets=F.collect_set(bucket))
+        balances, touched = self.store.table(BALANCES), effects.measures["buckets"]
         if not balances.has_batch(batch_id):
-            if balances.size() <= _REWRITE_BYTES or batch_id % _REWRITE_EVERY == 0:
-                updated = _summed(balances.read().unionByName(_effects(changes)))
-                balances.replace(updated.where(F.col("sides") > 0), batch_id=batch_id)
-            else:
-                balances.append(_summed(_effects(changes)), batch_id)
-        sightings.append(changes.withColumn("month", F.lit(arrived.measures["month"]).cast(DATE)))
+            updated = _summed(balances.read(touched).drop("bucket").unionByName(effects.rows))
+            standing = updated.where(F.col("sides") > 0).withColumn("bucket", bucket)
+            balances.replace(standing, touched, batch_id)
 
     def result(self) -> DataFrame:
-        balances = _summed(self.store.read(BALANCES)).where(F.col("sides") > 0)
-        return balances.select("address", limbs_to_amount("net").alias("net_raw"))
+        return self.store.read(BALANCES).select("address", limbs_to_amount("net").alias("net_raw"))
 
 
 def _summed(balances: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.sources import schemas
@@ -23,11 +24,18 @@ def read_inbox(
     return reader.parquet(f"{inbox}/{table}")
 
 
+def stamped(stream: DataFrame) -> DataFrame:
+    """Add `batch`, a value that marks the current micro-batch and is the same again on a replay."""
+    return stream.withColumn("batch", F.current_timestamp())
+
+
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live in one store, so that they stay in step."""
 
     # The input tables that `prepare` takes streams of, in order.
     inputs: tuple[str, ...]
+    # The tables that micro-batches append to. Their small folders are merged as the stream runs.
+    appended: tuple[TableSpec, ...] = ()
     output_mode = "append"
 
     def __init__(self, store: Store, name: str):
@@ -58,11 +66,17 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
-            .foreachBatch(temporary_stages()(self.apply))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
 
+    @temporary_stages()
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        for spec in self.appended:
+            self.store.table(spec).merge_small_folders()
+
 
 class AggregateStream(StreamJob):
     """A streaming aggregation whose changed rows replace those with their key in a small table."""

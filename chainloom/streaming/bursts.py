@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chainloom.functions import ColumnOrName
 from chainloom.functions.amounts import AMOUNT
-from chainloom.functions.utc import week_bucket, period_number
+from chainloom.functions.utc import instant, period_number, week_bucket
 from chainloom.operators.filters import of_token
 from chainloom.operators.joins import matching
+from chainloom.sources.daily import months_of
 from chainloom.sources.schemas import BYTES, DATE, LONG, TIME, schema
 from chainloom.sources.store import Store
 from chainloom.sources.table import TableSpec
@@ -31,7 +32,8 @@ class BurstStream(StreamJob):
 
     A session window would need a watermark to emit anything, and would give all rows of a busy
     sender to one task. Here transfers are first summed per slot of one pause length, inside
-    which they always belong together; only slots and stored bursts are put in order.
+    which they always belong together; only slots and stored bursts are put in order. Only the
+    weeks that lose or gain a burst are rewritten.
     """
 
     inputs = ("erc20_transfers",)
@@ -57,22 +59,30 @@ class BurstStream(StreamJob):
         slots = stage(
             _merged(batch, period_number("first_time", self._pause_seconds)),
             first_week=week_bucket(F.min("first_time") - pause).cast("string"),
+            reach=F.unix_micros(F.max("last_time") + pause),
         )
         if not slots.count:
             return
-        weeks = [week for week in table.partitions() if week >= slots.measures["first_week"]]
-        stored = table.read(weeks).drop("week")
+        later = [week for week in table.partitions() if week >= slots.measures["first_week"]]
+        in_reach = F.col("first_time") <= instant(slots.measures["reach"])
+        nearby = matching(table.read(later).where(in_reach), slots, ["sender"])
 
         history = Window.partitionBy("sender").orderBy("first_time")
         reach = F.max("last_time").over(history.rowsBetween(Window.unboundedPreceding, -1)) + pause
-        parts = (
-            slots.rows.unionByName(matching(stored, slots, ["sender"]))
+        burst, is_stored = Window.partitionBy("sender", "burst"), F.isnotnull("week")
+        changed = stage(
+            slots.rows.unionByName(nearby, allowMissingColumns=True)
             .withColumn("opens", F.col("first_time") > reach)
             .withColumn("burst", F.count_if("opens").over(history))
+            .withColumn("new_week", week_bucket(F.max("last_time").over(burst)))
+            .withColumn("unchanged", F.bool_and(is_stored).over(burst))
+            .where(~F.col("unchanged")),
+            weeks=months_of("week", "new_week"),
         )
-        others = stored.join(slots.for_join(), "sender", "left_anti")
-        bursts = others.unionByName(_merged(parts, "burst"))
-        table.replace(bursts.withColumn("week", week_bucket("last_time")), weeks, batch_id)
+        weeks, replaced = changed.measures["weeks"], changed.for_join().where(is_stored)
+        kept = table.read(weeks).join(replaced, ["sender", "first_time"], "left_anti")
+        merged = _merged(changed.rows, "burst").withColumn("week", week_bucket("last_time"))
+        table.replace(kept.unionByName(merged), weeks, batch_id)
 
     def result(self) -> DataFrame:
         return self.store.read(BURSTS).drop("week")

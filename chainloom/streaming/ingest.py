@@ -10,7 +10,7 @@ from chainloom.decoding.headers import TimeSource, attach_block_time
 from chainloom.decoding.logs import is_event
 from chainloom.functions.hexadecimal import hash_bytes, parse_quantity
 from chainloom.functions.utc import month_bucket
-from chainloom.ingest.batch import write_batch
+from chainloom.ingest.batch import tidy, write_batch
 from chainloom.ingest.feeds import Feed
 from chainloom.operators.filters import filled
 from chainloom.operators.joins import lookup, matching, new_rows_only
@@ -56,6 +56,7 @@ class IngestStream(StreamJob):
         events = self._feed.parse(batch, ["landed_at"])
         timed = attach_block_time(events, self._times(events))
         write_batch(self.store, self._feed, timed, arrival="landed_at")
+        tidy(self.store, self._feed.table)
 
     def result(self) -> DataFrame:
         return with_exact_digits(self.store.read(self._feed.table), self._feed.table)
@@ -69,6 +70,7 @@ class TimedLogsStream(StreamJob):
     """
 
     inputs = ("raw_logs", "header_responses")
+    appended = (KNOWN_HEADERS, TIMED_LOGS)
 
     def __init__(self, store: Store):
         super().__init__(store, TIMED_LOGS.name)
@@ -85,22 +87,24 @@ class TimedLogsStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known, waiting, timed = map(self.store.table, (KNOWN_HEADERS, WAITING_LOGS, TIMED_LOGS))
         arrived, is_timed = stage(batch), filled("block_time")
+        # Waiting logs have no known header, so only the batch's own blocks can have one.
+        relevant = stage(matching(known.read(), arrived, ["block_hash"])).rows
         headers = arrived.rows.where(is_timed).select(*_HEADER).distinct()
-        new_headers = stage(new_rows_only(headers, known.read(), _HEADER))
+        new_headers = arrived.refined(new_rows_only(headers, relevant, _HEADER))
 
-        revised = matching(known.read(), new_headers, ["block_hash"])
+        revised = matching(relevant, new_headers, ["block_hash"])
         revised_months = revised.agg(months_of(month_bucket())).first()[0]
         timed_before = matching(timed.read(revised_months), new_headers, ["block_hash"])
         candidates = [arrived.rows.where(~is_timed), waiting.read(), timed_before]
         logs = reduce(DataFrame.union, [rows.select(*_LOG) for rows in candidates])
 
-        blocks = stage(logs.select("block_hash").distinct())
-        times = matching(known.read().unionByName(new_headers.rows), blocks, ["block_hash"])
+        times = relevant.unionByName(new_headers.rows)
         joined = lookup(logs, times, ["block_hash"]).distinct().withColumn("month", month_bucket())
         outcome = stage(joined, months=months_of("month"))
 
         # In this order a stop between two writes only makes the next attempt find less to add.
-        timed.insert_new(outcome.rows.where(is_timed), outcome, outcome.measures["months"])
+        same_months = timed.read(outcome.measures["months"])
+        timed.insert_new(outcome.rows.where(is_timed), outcome, same_months)
         waiting.replace(outcome.rows.where(~is_timed))
         known.append(new_headers.rows)
 

@@ -12,14 +12,7 @@ from chainloom.functions.amounts import AMOUNT, USD_TOTAL
 from chainloom.functions.utc import day_bucket
 from chainloom.operators.filters import on_venue
 from chainloom.pools.prices import SWAP_ORDER
-from chainloom.sources.daily import (
-    on_days,
-    read_days,
-    replace_days,
-    their_months,
-    touched_days,
-    with_month,
-)
+from chainloom.sources.daily import on_days, read_days, replace_days, touched_days, with_month
 from chainloom.sources.schemas import BYTES, DATE, DEX_TRADES, INT, LONG, TEXT, TIME, schema
 from chainloom.sources.store import Store
 from chainloom.sources.table import TableSpec
@@ -72,11 +65,12 @@ class PoolStateStream(AggregateStream):
 class PairVolumeStream(StreamJob):
     """Keeps each pair's USD volume over 24-hour periods that start every six hours.
 
-    A re-sent trade has the time of its first copy, so only its own month is searched for it. The
+    A re-sent trade has the time of its first copy, so only its own day is searched for it. The
     periods that reach into a micro-batch's days are then summed again.
     """
 
     inputs = ("dex_trades",)
+    appended = (SEEN_TRADES,)
 
     def __init__(self, store: Store, chain: str, exchange: str):
         super().__init__(store, PAIR_VOLUME.name)
@@ -90,7 +84,7 @@ class PairVolumeStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen, arrived = self.store.table(SEEN_TRADES), stage(batch.distinct())
         days = touched_days(arrived.rows)
-        seen.insert_new(arrived.rows, arrived, their_months(days))
+        seen.insert_new(arrived.rows, arrived, read_days(seen, days))
 
         start_days = _with_neighbours(days, -1)
         pair = F.array_join(F.sort_array(F.split("token_pair", "-")), "-")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.hexadecimal import parse_quantity
+from chainloom.functions.utc import hour_bucket
 from chainloom.sources.schemas import LONG, TIME, schema
 from chainloom.sources.store import Store
 from chainloom.sources.table import TableSpec
@@ -21,25 +22,18 @@ HOURLY_LANDINGS = TableSpec(
 class LandingMonitorStream(AggregateStream):
     """Counts the logs and withdrawals that land in each hour.
 
-    Landing time, unlike block time, is hardly ever late, so a watermark can drop the state of
-    finished hours. `grace` is how long a file may take to show up after it was stamped.
+    There is no watermark: files that turn up late are the very outage that is to be shown, and
+    the state is only one row per hour.
     """
 
     inputs = ("raw_logs",)
 
-    def __init__(self, store: Store, grace: str = "1 day"):
+    def __init__(self, store: Store):
         super().__init__(store, HOURLY_LANDINGS)
-        self._grace = grace
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        return (
-            logs.withWatermark("landed_at", self._grace)
-            .groupBy(F.window("landed_at", "1 hour"))
-            .agg(
-                F.count("*").alias("logs"),
-                F.count_if("removed").alias("withdrawals"),
-                F.max(parse_quantity("block_number")).alias("highest_block"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-            .drop("window")
+        return logs.groupBy(hour_bucket("landed_at").alias("hour_start")).agg(
+            F.count("*").alias("logs"),
+            F.count_if("removed").alias("withdrawals"),
+            F.max(parse_quantity("block_number")).alias("highest_block"),
         )

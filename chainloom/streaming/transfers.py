@@ -12,11 +12,12 @@ from chainloom.functions.utc import day_bucket, month_bucket
 from chainloom.operators.changes import as_corrections, changed_values
 from chainloom.operators.filters import filled, of_token
 from chainloom.operators.labels import with_owners
+from chainloom.operators.projections import record
 from chainloom.sources.daily import months_of, read_days, replace_days, touched_days, with_month
 from chainloom.sources.schemas import BYTES, DATE, LONG, TEXT, TIME, schema
 from chainloom.sources.store import Store
 from chainloom.sources.table import TableSpec
-from chainloom.streaming.base import StreamJob
+from chainloom.streaming.base import StreamJob, stamped
 from chainloom.workspace import stage
 
 SENDER_DAYS = TableSpec(
@@ -40,7 +41,12 @@ DAILY_DASHBOARD = TableSpec(
     partition_by="month",
 )
 
-FIRST_DAYS = TableSpec("sender_first_days", schema(from_address=BYTES, first_day=DATE))
+# Every first day that a sender has had; the earliest is in force.
+FIRST_DAYS = TableSpec(
+    "sender_first_days",
+    schema(from_address=BYTES, first_day=DATE, month=DATE),
+    partition_by="month",
+)
 NEW_SENDERS = TableSpec("daily_new_senders", schema(first_day=DATE, new_senders=LONG))
 
 _ALERTED_TRANSFER = schema(
@@ -68,6 +74,7 @@ class DailyDashboardStream(StreamJob):
     """
 
     inputs = ("token_transfers",)
+    appended = (SENDER_DAYS,)
 
     def __init__(self, store: Store, token: str):
         super().__init__(store, DAILY_DASHBOARD.name)
@@ -105,11 +112,15 @@ class DailyDashboardStream(StreamJob):
 class NewSendersStream(StreamJob):
     """Keeps the number of a token's first-time senders per day.
 
-    A late transfer moves its sender to an earlier day, which corrects both days. The counts are
-    committed with the batch id before the senders are, so a repeated batch skips them.
+    Spark's state store holds each sender's first day, so only new senders and those that a late
+    transfer moves back reach a micro-batch. Only for the latter is the day they leave looked up,
+    from the month they move to on. The counts are committed with the batch id before the senders
+    are, so a repeated batch skips them.
     """
 
     inputs = ("token_transfers",)
+    appended = (FIRST_DAYS,)
+    output_mode = "update"
 
     def __init__(self, store: Store, token: str, chain: str):
         super().__init__(store, NEW_SENDERS.name)
@@ -117,12 +128,26 @@ class NewSendersStream(StreamJob):
 
     def prepare(self, transfers: DataFrame) -> DataFrame:
         selected = transfers.where(of_token(self._token, self._chain) & filled("from_address"))
-        return selected.select("from_address", day_bucket().alias("first_day"))
+        return (
+            stamped(selected)
+            .groupBy("from_address")
+            .agg(
+                F.min(record(first_day=day_bucket(), batch="batch")).alias("earliest"),
+                (F.min("batch") != F.max("batch")).alias("was_known"),
+            )
+            .transform(stamped)
+            .where(F.col("earliest.batch") == F.col("batch"))
+            .select("from_address", "earliest.first_day", "was_known")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         senders, counts = self.store.table(FIRST_DAYS), self.store.table(NEW_SENDERS)
+        month = F.trunc("first_day", "month")
+        changed = stage(batch, since=F.min(F.when(F.col("was_known"), month)).cast("string"))
+        since = changed.measures["since"]
+        earlier = senders.read([name for name in senders.partitions() if since and name >= since])
         moved = changed_values(
-            senders.read(), batch, ["from_address"], "first_day", lowest_wins=True
+            earlier, changed.rows, ["from_address"], "first_day", lowest_wins=True
         )
         if not counts.has_batch(batch_id):
             change = F.col("weight").alias("new_senders")
@@ -130,7 +155,8 @@ class NewSendersStream(StreamJob):
             days = counts.read().unionByName(corrections).groupBy("first_day")
             updated = days.agg(F.sum("new_senders").alias("new_senders"))
             counts.replace(updated.where(F.col("new_senders") > 0), batch_id=batch_id)
-        senders.append(moved)
+        if not senders.has_batch(batch_id):
+            senders.append(moved.withColumn("month", month), batch_id)
 
     def result(self) -> DataFrame:
         return self.store.read(NEW_SENDERS)
@@ -140,6 +166,7 @@ class AlertStream(StreamJob):
     """Appends one alert per large transfer. A re-sent row raises none; a revised one does."""
 
     inputs = ("token_transfers",)
+    appended = (ALERTS,)
 
     def __init__(self, store: Store, token: str, chain: str, threshold: int, owners: DataFrame):
         super().__init__(store, ALERTS.name)
@@ -155,7 +182,8 @@ class AlertStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         alerts, large = self.store.table(ALERTS), stage(batch.distinct(), months=months_of("month"))
-        alerts.insert_new(with_owners(large.rows, self._owners), large, large.measures["months"])
+        same_months = alerts.read(large.measures["months"])
+        alerts.insert_new(with_owners(large.rows, self._owners), large, same_months)
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS).drop("month")

@@ -1,6 +1,7 @@
 """Every stream against its SQL statement, with rows out of order and a crash at every commit."""
 
 import random
+from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,12 +12,12 @@ from pyspark.errors import StreamingQueryException
 from chainloom.decoding.headers import known_times
 from chainloom.defaults import CHAIN, EXCHANGE, TOKEN
 from chainloom.functions.hexadecimal import with_hex_text
-from chainloom.ingest.feeds import token_feed
+from chainloom.ingest.feeds import token_feed, watched_pools_feed
 from chainloom.operators.labels import owners
-from chainloom.sources.inputs import read_table
-from chainloom.sources.store import Store
-from chainloom.streaming.balances import BalanceStream
-from chainloom.streaming.bursts import BurstStream
+from chainloom.sources.inputs import read_table, seeded_store
+from chainloom.sources.store import BLOCK_CACHE, LEDGER, QUARANTINE, SWAPS, TRANSFERS, Store
+from chainloom.streaming.balances import BALANCES, BalanceStream
+from chainloom.streaming.bursts import BURSTS, BurstStream
 from chainloom.streaming.ingest import WAITING_LOGS, IngestStream, TimedLogsStream
 from chainloom.streaming.markets import PairVolumeStream, PoolStateStream
 from chainloom.streaming.monitor import LandingMonitorStream
@@ -36,9 +37,17 @@ from tests.support.rows import (
 from tests.support.stops import Stopped, stopping_once_per_table
 
 
-def ingest_stream(store, data_dir):
+def ingest_stream(store, data_dir, feed=None):
     times = known_times(read_table(store.spark, data_dir, "header_responses"))
-    return IngestStream(store, token_feed(), lambda events: times)
+    return IngestStream(store, feed or token_feed(), lambda events: times)
+
+
+def swap_stream(store, data_dir):
+    while not store.table(SWAPS).version:
+        with suppress(Stopped):
+            seeded_store(store.spark, data_dir, [SWAPS], store.root)
+    watched = read_table(store.spark, data_dir, "watched_contracts")
+    return ingest_stream(store, data_dir, watched_pools_feed(watched, SWAPS.name))
 
 
 def alert_stream(store, data_dir):
@@ -48,9 +57,10 @@ def alert_stream(store, data_dir):
 
 IN_LANDING_ORDER = {
     "stream_ingest_transfers": ingest_stream,
-    "stream_landing_monitor": lambda store, _: LandingMonitorStream(store),
+    "stream_ingest_swaps": swap_stream,
 }
 IN_ANY_ORDER = {
+    "stream_landing_monitor": lambda store, _: LandingMonitorStream(store),
     "stream_logs_with_headers": lambda store, _: TimedLogsStream(store),
     "stream_balances_with_reorgs": lambda store, _: BalanceStream(store, TOKEN),
     "stream_daily_dashboard": lambda store, _: DailyDashboardStream(store, TOKEN),
@@ -116,13 +126,32 @@ def test_a_log_waits_until_its_header_arrives(store):
     assert (stream.result().count(), store.read(WAITING_LOGS).count()) == (1, 1)
 
 
-@pytest.mark.parametrize("rewrite_bytes", [0, 10**9], ids=["appended", "rewritten"])
-def test_a_huge_transfer_that_is_withdrawn_leaves_no_trace(store, monkeypatch, rewrite_bytes):
-    monkeypatch.setattr("chainloom.streaming.balances._REWRITE_BYTES", rewrite_bytes)
+def test_a_huge_transfer_that_is_withdrawn_leaves_no_trace(store):
     stream, huge = BalanceStream(store, TOKEN), transfer_log(2, receiver=3, amount=2**256 - 1)
     deliver(stream, raw_logs=[transfer_log(1), huge])
-    deliver(stream, raw_logs=[huge | {"removed": True}])
+    deliver(stream, raw_logs=[huge | {"removed": True}, transfer_log(1)])
     assert values(stream.result()) == [(address(1), -10), (address(2), 10)]
+    assert values(store.read(BALANCES), "address") == [address(1), address(2)]
+    assert values(store.table(BALANCES).written_since(1), "address") == [address(1)]
+
+
+def test_a_running_load_merges_the_folders_of_its_tables(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("chainloom.sources.table.MAX_FOLDERS", 2)
+    data_dir = write_tables(tmp_path, header_responses=[answer(list(map(header, range(4))))])
+    stream = ingest_stream(store, data_dir)
+    for block in range(4):
+        deliver(stream, raw_logs=[transfer_log(block, block), transfer_log(block, data="")])
+    for spec in (TRANSFERS, BLOCK_CACHE, LEDGER, QUARANTINE):
+        assert len({Path(file).parent for file in store.read(spec).inputFiles()}) <= 2
+        assert store.read(spec).count() == 4
+
+
+def test_a_late_transfer_rewrites_only_its_own_week(store):
+    stream = BurstStream(store, TOKEN)
+    deliver(stream, erc20_transfers=[transfer(week, week * 168) for week in range(4)])
+    deliver(stream, erc20_transfers=[transfer(9, 168)])
+    assert values(store.table(BURSTS).written_since(1), "transfers") == [2]
+    assert values(stream.result(), "transfers") == [1, 1, 1, 2]
 
 
 def test_a_late_transfer_merges_two_bursts_across_the_end_of_a_week(store):
