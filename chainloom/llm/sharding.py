@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from chainloom.llm.texts import utf8
-from chainloom.operators.ordered import OrderedRows
+from chainloom.operators.joins import lookup, sparse_lookup
+from chainloom.operators.ordered import OrderedRows, with_row_number
 from chainloom.session import shuffle_partitions
 from chainloom.workspace import stage, temporary_stages
 
@@ -47,30 +48,33 @@ def shuffled(
 
     Shards differ by at most one row, so with fewer rows than shards some stay empty, and all do
     for an empty table. The order depends on the ids, texts and arguments, never on partitioning
-    or retries. Null ids and texts are placed like any other. Rows that are equal in both are all
-    kept and share a bucket. Input columns called `shard` or `slot` are replaced.
+    or retries. Null ids and texts are placed like any other, and repeated rows are all kept and
+    scattered independently. Input columns called `shard` or `slot` are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    key = F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
-    sizes = docs.select(key, (F.length(utf8()) + RECORD_BYTES).alias("size"))
-    keys = stage(sizes, size=F.sum("size"))
-    buckets = max(shards, ceil((keys.measures["size"] or 0) / bucket_bytes))
+    records = docs.drop("shard", "slot").select(
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), F.struct("*").alias("row")
+    )
+    size = (F.length(utf8("row.text")) + RECORD_BYTES).alias("size")
+    sizes = stage(records.select("key", size), size=F.sum("size"))
+    records, keys = _with_repeats_apart(records, sizes.rows)
+    buckets = max(shards, ceil((sizes.measures["size"] or 0) / bucket_bytes))
     bucket = F.pmod("key", F.lit(buckets)).alias("bucket")
-    counts = stage(keys.rows.groupBy(bucket).count()).rows
+    counts = stage(keys.groupBy(bucket).count()).rows
     starts = OrderedRows.of(counts, [], ["bucket"]).sum_before("start", "count").rows
 
     def shuffle_bucket(members: pa.Table, start: pa.Table) -> pa.Table:
-        canonical = pc.sort_indices(members, [("key", "ascending"), ("doc_id", "ascending")])
+        by_key = [("key", "ascending"), (pc.field("row", "doc_id"), "ascending")]
+        canonical = pc.sort_indices(members, by_key)
         order = canonical.take(fisher_yates(len(members), seed, start["bucket"][0].as_py()))
         positions = start["start"][0].as_py() + np.arange(len(members))
         return pa.table({"row": members["row"].take(order), "position": positions})
 
-    records = docs.drop("shard", "slot").select(key, "doc_id", F.struct("*").alias("row"))
     result = StructType([records.schema["row"]]).add("position", LongType())
     scattered = _by_bucket(records.select("*", bucket), buckets)
     placed = scattered.cogroup(_by_bucket(starts, buckets)).applyInArrow(shuffle_bucket, result)
-    total = max(keys.count, 1)
+    total = max(sizes.count, 1)
     shard = f"position * {shards} div {total}"
     slot = f"position - (({shard}) * {total} + {shards - 1}) div {shards}"
     return placed.selectExpr("row.*", f"{slot} AS slot", f"int({shard}) AS shard")
@@ -86,6 +90,21 @@ def fisher_yates(size: int, *seeds: int) -> list[int]:
     return order
 
 
+def _with_repeats_apart(records: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records and their keys, once rows that share a key have each got one of their own."""
+    shared = stage(keys.groupBy("key").count().where(F.col("count") > 1))
+    if not shared.count:
+        return records, keys
+    marked = sparse_lookup(records, shared, ["key"])
+    repeats = marked.where(F.isnotnull("count")).withColumn("copy", F.monotonically_increasing_id())
+    numbered = with_row_number(stage(repeats).rows, ["key", "row.doc_id", "copy"], "copy")
+    apart = numbered.select(F.xxhash64("key", "copy").alias("key"), "row")
+    return (
+        marked.where(F.isnull("count")).select("key", "row").union(apart),
+        lookup(keys, shared, ["key"], "left_anti").select("key").union(apart.select("key")),
+    )
+
+
 def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
     """Group by bucket, giving each task an equal run of consecutive buckets."""
     tasks = min(buckets, shuffle_partitions(rows.sparkSession))

@@ -37,6 +37,12 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
     assert len(copies) == 5
 
 
+def test_a_row_that_is_a_third_of_the_table_spreads_over_all_shards(spark, no_broadcasts):
+    placed = shuffled(documents(spark, ROWS + [(None, "again")] * 100), 8)
+    repeats = Counter(values(placed.where("text = 'again'"), "shard"))
+    assert len(repeats) == 8 and max(repeats.values()) < 25 and repeats.total() == 100
+
+
 def test_every_permutation_is_equally_likely():
     counts = Counter(tuple(fisher_yates(4, 7, bucket)) for bucket in range(12_000))
     assert len(counts) == 24
