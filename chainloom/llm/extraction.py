@@ -7,8 +7,8 @@ cover are removed from it.
 
 Repetition alone cannot tell everything. A host may have a single page, a reader's comment is
 unique, and an article may be published twice or quote what others quote. So parts that the markup
-names as furniture are never the body, and inside a marked article only text that is on nearly all
-pages of the host counts as template.
+names as furniture are never the body, and a shared paragraph that stands among the body's unique
+ones is removed only if much of the host has it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, dropwhile
 from typing import NamedTuple
 
@@ -44,11 +44,11 @@ _EVERY_PAGE = -1
 
 
 class _Rated(NamedTuple):
-    """A block, the number of pages that share it, and whether they make it template."""
+    """A block, the number of pages that share it, and their share of the host's."""
 
     block: Block
     pages: int
-    is_template: bool
+    share: float
 
     @property
     def weight(self) -> float:
@@ -61,8 +61,9 @@ class Extraction:
     """When text counts as shared, and when as template.
 
     A block is shared by as many pages as cover `covered_share` of its words with substrings of
-    `min_tokens` words or more. It is template if those are `min_pages` or more, and at least
-    `template_share` of the host's pages.
+    `min_tokens` words or more. Even among unique paragraphs it is template if those are
+    `min_pages` or more and at least `template_share` of the host's pages. At either end of a body
+    that the markup does not mark as an article, `margin_share` is enough.
 
     A host with over `slice_bytes` of HTML is dealt at random into slices of that size, each with
     its own suffix array. A block's counts from all slices that hold it are added, and its share is
@@ -73,6 +74,7 @@ class Extraction:
     covered_share: float = 0.8
     min_pages: int = 5
     template_share: float = 0.8
+    margin_share: float = 0.4
     slice_bytes: int = 4 << 20
 
 
@@ -157,16 +159,17 @@ def _main_texts(members: pa.Table, shared: pa.Table, extraction: Extraction) ->
     counts = dict(zip(digests, zip(*columns), strict=True))
     host_pages, _ = counts.get(_EVERY_PAGE, (1, 1))
     template_share = max(extraction.template_share, extraction.min_pages / host_pages)
+    for_host = replace(extraction, template_share=template_share)
 
     def rate(block: Block) -> _Rated:
         pages, among = counts.get(_digest(block), (1, host_pages))
-        return _Rated(block, pages, is_template=pages / among >= template_share)
+        return _Rated(block, pages, pages / among)
 
-    texts = [_main_text(list(map(rate, page))) for page in _unpacked(members)]
+    texts = [_main_text(list(map(rate, page)), for_host) for page in _unpacked(members)]
     return pa.table({"page": members["page"], "text": pa.array(texts, pa.string())})
 
 
-def _main_text(page: list[_Rated]) -> str:
+def _main_text(page: list[_Rated], extraction: Extraction) -> str:
     """Keep the body's unique runs, and the shared blocks among them that are not template."""
     content = [rated for rated in page if not rated.block.is_furniture]
     content = [rated for rated in content if rated.block.in_main] or content
@@ -174,12 +177,17 @@ def _main_text(page: list[_Rated]) -> str:
     body = _heaviest(articles, "article") if articles else _unmarked_body(content)
     # Text is unique if no more pages share it than share most of the body: its copies.
     copies = _typical_sharing(body)
+    with_unique_text = {rated.block.layout for rated in body if rated.pages <= copies}
+
+    def is_boilerplate(rated: _Rated) -> bool:
+        stands_apart = not (rated.block.is_headline or rated.block.layout in with_unique_text)
+        return rated.pages > copies and (stands_apart or rated.share >= extraction.template_share)
 
     def is_margin(rated: _Rated) -> bool:
-        return not rated.block.is_headline and (rated.block.is_link or rated.pages > copies)
+        is_common = rated.pages > copies and rated.share >= extraction.margin_share
+        return not rated.block.is_headline and (rated.block.is_link or is_common)
 
-    texts = (rated for rated in body if rated.block.text)
-    kept = [rated for rated in texts if rated.pages <= copies or not rated.is_template]
+    kept = [rated for rated in body if rated.block.text and not is_boilerplate(rated)]
     if not articles:
         for _ in ("front", "back"):
             kept = list(dropwhile(is_margin, kept))[::-1]

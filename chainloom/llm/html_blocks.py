@@ -21,6 +21,7 @@ _INLINE = frozenset(
 )
 _CONTAINERS = frozenset("article body div main td".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_WRAPPERS = _CONTAINERS | {"form", "section", "table"}
 _CLOSED_BY_THEIR_LIKE = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "tr"}}
 # Landmark roles, and words in classes and ids, that authors commonly give to page furniture.
 _FURNITURE_WORDS = frozenset(
@@ -133,7 +134,7 @@ class _BlockParser(HTMLParser):
             element.parent.holds_headline |= element.holds_headline
         for element in inner:
             holds_most = element.holds_headline and 2 * element.characters > root.characters
-            is_wrapper = element.holds_main or (holds_most and element.tag in ("div", "form"))
+            is_wrapper = element.holds_main or (holds_most and element.tag in _WRAPPERS)
             element.is_furniture &= not is_wrapper
             element.is_furniture |= element.parent.is_furniture
         return [

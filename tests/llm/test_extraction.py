@@ -20,7 +20,7 @@ def marked_page(number, paragraphs):
         <body class="has-sidebar"><header><h1>Site</h1></header><nav><ul>{MENU}</ul></nav>
         <div class="layout with-sidebar"><main><div class="ad">{prose(-number, 30)}</div>
         <article><header><h1>{headline}</h1></header><p>{"<p><b>".join(rest)}<p>{APPEAL} {number}
-        <div class="shareBar">Share {number}</div></article>
+        <div class="shareBar">Share {number}</div><div>{prose(number % 8 - 99, 12)}</div></article>
         <section id="comments"><article><p>{prose(f"comment {number}", 400)}</article></section>
         </main><aside>{prose(f"aside {number}")}</aside></div><footer>{SMALL_PRINT}</footer>"""
 
