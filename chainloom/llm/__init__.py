@@ -2,10 +2,3 @@
 
 The package builds on the library's general helpers, and nothing else in the library uses it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need only its third-party libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,7 @@ automaton, which reads each document once. The corpus is never shuffled.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -110,24 +111,25 @@ def _scan(
 ) -> Iterator[tuple]:
     originals = list(texts)
     normalised = [_spaced(_words(text)) for text in originals]
-    hits, items = defaultdict(list), defaultdict(set)
+    hits, items = defaultdict(partial(array, "i")), defaultdict(set)
     for automaton in _automata(read_items(), matching):
         automaton.make_automaton()
         for row, text in enumerate(normalised):
             for end, (length, owners) in automaton.iter(text):
-                hits[row].append((end, length))
+                hits[row].extend((end, length))
                 items[row] |= owners
     for row, (original, text) in enumerate(zip(originals, normalised, strict=True)):
         n_hit, spans = _hit_spans(original, text, hits[row]) if row in hits else (0, [])
         yield text.count(" ") - 1, n_hit, sorted(items[row] - {None}), spans
 
 
-def _hit_spans(
-    original: bytes, normalised: str, hits: list[tuple[int, int]]
-) -> tuple[int, list[tuple[int, int]]]:
-    """Count the hit words, and map their stretches back to offsets in the original text."""
+def _hit_spans(original: bytes, normalised: str, hits: array) -> tuple[int, list[tuple[int, int]]]:
+    """Count the hit words, and map their stretches back to offsets in the original text.
+
+    `hits` holds in turn where each match ends in the normalised text, and its number of words.
+    """
     spaces = np.flatnonzero(np.frombuffer(normalised.encode("latin-1"), np.uint8) == ord(" "))
-    ends, lengths = np.array(hits).T
+    ends, lengths = np.reshape(hits, (-1, 2)).T
     after = np.searchsorted(spaces, ends)
     opened, closed = (np.bincount(at, minlength=len(spaces)) for at in (after - lengths, after))
     is_hit = np.cumsum(opened - closed) > 0

@@ -8,9 +8,12 @@ length are read whole.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom import cli
 from chainloom.llm import curriculum, settings, token_files
 from chainloom.llm.decontamination import drop_contaminated
 from chainloom.llm.quality_rules import drop_low_quality
@@ -18,6 +21,8 @@ from chainloom.llm.simhash import drop_near_duplicates
 from chainloom.sources.inputs import table_path
 from chainloom.workspace import fresh_folder, keeps_only_its_result, stage
 
+logger = logging.getLogger("chainloom.llm")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive or incompressible, judging row by row."""
@@ -43,13 +48,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return curriculum.in_training_order(docs, curriculum.plan_curriculum(docs, schedules))
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files and list what is read back from them.
 
     The files are laid out by `doc_id`, null last, and a null text is the end id alone. Their index
     keeps the order in which the rows were stored: a trainer reads the documents by rising `turn`.
     """
-    path, vocabulary = fresh_folder(spark, "tokens"), settings.tokenizer_file()
+    path, vocabulary = output_dir or fresh_folder(spark, "tokens"), settings.tokenizer_file()
     order = curriculum.stored_order()
     token_files.write_tokens(docs, path, vocabulary, settings.END_OF_DOCUMENT, order)
     stored = token_files.read_tokens(spark, path)
@@ -66,9 +73,19 @@ STAGES = [
 
 
 @keeps_only_its_result
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each to the Parquet table that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each to the Parquet table that the one before it wrote.
+
+    The token files go into `output_dir`, which must be new, or else below the shared folder.
+    """
+    *selections, (_, encode) = STAGES
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir)).rows
-    return docs
+    for name, select in selections:
+        kept = stage(select(spark, docs, sf_dir))
+        logger.info("%s left %d rows.", name, kept.count)
+        docs = kept.rows
+    return encode(spark, docs, sf_dir, output_dir)
+
+
+if __name__ == "__main__":
+    cli.run(cli.build_parser("corpus_pipeline.py", {}, {"run": run}), None, None)

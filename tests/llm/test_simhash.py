@@ -1,46 +1,18 @@
 """Fingerprints against their definition, and components against all pairs."""
 
 import random
-import re
 from itertools import combinations
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from chainloom.llm.grid_join import embedding, grid_masks, hamming_links
 from chainloom.llm.simhash import drop_near_duplicates, near_duplicates
 from chainloom.workspace import stage
 from tests.llm.corpus import assert_columns_kept, documents, edited, in_order, odd_documents, prose
+from tests.llm.plain import close_pairs, components, signed, simhash
 from tests.support.results import settings, values
 
 
-def signed(number):
-    return (number + 2**63) % 2**64 - 2**63
-
-
-def simhash(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    is_set = [2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in range(64)]
-    return signed(sum(1 << bit for bit in range(64) if is_set[bit]))
-
-
-def components(nodes, edges):
-    found = {node: frozenset([node]) for node in nodes}
-    for left, right in edges:
-        if found[left] is not found[right]:
-            merged = found[left] | found[right]
-            found.update(dict.fromkeys(merged, merged))
-    return found
-
-
-def close_pairs(prints, distance):
-    pairs = combinations(prints, 2)
-    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
-
-
 def test_components_equal_those_of_all_pairs(spark, no_broadcasts):
     original = prose("original", 900)
     chain = [(100 + step, edited(original, *range(0, 9 * step, 9))) for step in range(40)]

@@ -2,9 +2,7 @@
 
 import gzip
 import random
-from base64 import b32encode
 from collections import Counter
-from hashlib import sha1
 from io import BytesIO
 
 import pytest
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from chainloom.llm.capture_index import capture_histories, merge_runs, url_key
 from chainloom.llm.warc import decode_records, encode_record, read_captures, write_archives
 from tests.llm.corpus import in_order, pages, prose
+from tests.llm.plain import payload_digest
 from tests.support.results import values
 
 # A made-up page that looks like the end of one record and the start of another.
@@ -58,7 +57,7 @@ def test_every_page_comes_back_and_equal_payloads_are_stored_once(spark, tmp_pat
         payload = payloads[row.page_id]
         stored = payload if row.record_type == "response" else None
         assert row.payload == stored
-        assert row.payload_digest == b32encode(sha1(payload).digest()).decode()
+        assert row.payload_digest == payload_digest(payload)
         archive = (tmp_path / "warc" / "archives" / row.file).read_bytes()
         assert gzip.decompress(archive).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
         record = gzip.decompress(archive[row.offset : row.offset + row.length])
