@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
 from typing import Any
 
@@ -52,6 +52,25 @@ def map_rows(
     return rows.mapInArrow(convert, schema)
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted rows in batches that end where a key ends, with each row's group numbered from 0."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        groups = np.cumsum(np.any([changes(rows[name].to_numpy()) for name in key], axis=0)) - 1
+        if last := int(np.searchsorted(groups, groups[-1])):
+            yield rows.slice(0, last), groups[:last]
+        unfinished = [rows.slice(last)]
+    yield from ((rows, np.zeros(len(rows), int)) for rows in unfinished)
+
+
+def expanded(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    return np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
 def true_runs(flags: np.ndarray) -> list[list[int]]:
     """The start and the exclusive end of each stretch of true values."""
     padded = np.concatenate(([False], flags, [False]))

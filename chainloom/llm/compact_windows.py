@@ -11,7 +11,7 @@ Memorization Evaluation" (2023).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -21,16 +21,26 @@ from chainloom.llm.batches import changes
 _PLACE = (1 << 32) - 1
 
 
+class Windows(NamedTuple):
+    """For each window: the number of its text, and its first token, node and last token there."""
+
+    text: np.ndarray
+    left: np.ndarray
+    node: np.ndarray
+    right: np.ndarray
+    min_hash: np.ndarray
+
+
 def rehashed(tokens: np.ndarray, functions: int) -> np.ndarray:
     """One row of hashes per function, from tokens that are well-mixed 64-bit numbers."""
     odd_factors = [xxh64_intdigest(b"", function) | 1 for function in range(functions)]
     return np.outer(np.array(odd_factors, np.uint64), tokens)
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
-    """The first token, the node and the last token of each window of `width` tokens or more.
+def compact_windows(hashes: np.ndarray, sizes: np.ndarray, width: int) -> Windows:
+    """The windows of `width` tokens or more, in order, of texts of those sizes laid end to end.
 
-    Tokens rank by the upper half of their hash, then from left to right. Only the top of the tree
+    Tokens rank by the upper half of their hash, then from left to right. Only the top of each tree
     is built: its nodes are the tokens that are the least of some `width` consecutive ones.
     """
     least = hashes & ~np.uint64(_PLACE) | np.arange(len(hashes), dtype=np.uint64)
@@ -38,14 +48,29 @@ def compact_windows(hashes: np.ndarray, width: int) -> Iterator[tuple[int, int,
     while reach < width:
         step = min(reach, width - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    # The rightmost path of the tree so far, below a root that lies before the text.
-    spine = [(-1, -1)]
-    for node in least[changes(least)].tolist():
-        place = node & _PLACE
-        while spine[-1][0] > node:
-            _, closed = spine.pop()
-            yield spine[-1][1] + 1, closed, place - 1
-        spine.append((node, place))
-    while len(spine) > 1:
-        _, closed = spine.pop()
-        yield spine[-1][1] + 1, closed, len(hashes) - 1
+    ends = np.cumsum(sizes)
+    least = least[np.repeat(ends, sizes)[: len(least)] >= np.arange(width, width + len(least))]
+    ranks = least[changes(least)]
+    nodes = (ranks & _PLACE).astype(np.int64)
+
+    texts = np.searchsorted(ends, nodes, "right")
+    starts = (ends - sizes)[texts]
+    places = np.concatenate([nodes, [len(hashes), -1]])
+    before, after = (places[ancestors] for ancestors in _bounding_ancestors(ranks.tolist()))
+    left, right = np.maximum(before + 1, starts), np.minimum(after, ends[texts]) - 1
+    return Windows(texts, left - starts, nodes - starts, right - starts, hashes[nodes])
+
+
+def _bounding_ancestors(ranks: list[int]) -> tuple[list[int], list[int]]:
+    """For each node of a Cartesian tree, its nearest ancestors before and after its subtree.
+
+    The tree grows from left to right along its rightmost path, the spine.
+    """
+    before, after, spine = [-1] * len(ranks), [len(ranks)] * len(ranks), []
+    for node, rank in enumerate(ranks):
+        while spine and ranks[spine[-1]] > rank:
+            after[spine.pop()] = node
+        if spine:
+            before[node] = spine[-1]
+        spine.append(node)
+    return before, after

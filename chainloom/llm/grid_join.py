@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.llm.batches import changes
+from chainloom.llm.batches import whole_groups
 from chainloom.operators.joins import lookup
 from chainloom.workspace import Staged, stage
 
@@ -105,7 +105,7 @@ def _tiled(cells: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _link_tiles(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, tiles in _whole_tiles(batches):
+    for rows, tiles in whole_groups(batches, _TILE):
         ends = rows["fingerprint"]
         points, prints = rows["point"].to_numpy().view(np.uint64), ends.to_numpy().view(np.uint64)
         roots, left = np.arange(len(tiles)), np.arange(len(tiles))
@@ -121,18 +121,6 @@ def _link_tiles(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"source": ends.take(members), "target": ends.take(roots[members])})
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Sorted rows in batches that end where a tile ends, each with the number of its tile."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        tiles = np.cumsum(np.any([changes(rows[name].to_numpy()) for name in _TILE], axis=0))
-        last = int(np.searchsorted(tiles, tiles[-1]))
-        yield rows.slice(0, last), tiles[:last]
-        unfinished = [rows.slice(last)]
-    yield from ((rows, np.zeros(len(rows), int)) for rows in unfinished)
-
-
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The lowest member of each element's set, once the sets of the given pairs are merged."""
     while (roots[left] != roots[right]).any():

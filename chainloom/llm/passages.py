@@ -16,62 +16,21 @@ such passages. Its tokens are its word shingles. The search has four steps:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh128_digest
 
+from chainloom.llm import passage_steps as steps
 from chainloom.llm.batches import map_rows, per_row, true_runs
-from chainloom.llm.compact_windows import compact_windows, rehashed
-from chainloom.llm.texts import shingle_hashes, utf8, word_count
+from chainloom.llm.passage_steps import PassageSearch
+from chainloom.llm.texts import utf8, word_count
 from chainloom.operators.joins import candidates, lookup, sparse_lookup
 from chainloom.workspace import keeps_only_its_result, stage
 
-# The starts in one chunk of a document that is fetched for comparison.
-_CHUNK = 256
-_TOKEN = np.dtype("<u4")
 _WORD = re.compile(rb"\S+")
-
-_WINDOWS = "signature long, doc_id long, window long, is_first boolean"
-_CHECKS = "doc_id long, first int, last int, source_id long, chunk int, skipped int"
-_CHUNKS = "source_id long, chunk int, tokens binary"
-_FINDINGS = "doc_id long, start int, end int, source_id long, similarity double, digest binary"
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how hard near repeats are looked for.
-
-    A passage is a candidate when `quorum` of its `hashes` min-hashes occurred before. With the
-    defaults a lone passage at the lowest similarity is one in 97% of cases, and a longer or closer
-    repeat more surely.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 4
-    quorum: int = 2
-
-    def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words < 2**16 and self.quorum <= self.hashes):
-            raise ValueError("A shingle must fit in a passage, and the quorum in the hashes.")
-
-    @property
-    def width(self) -> int:
-        """The number of tokens in a passage."""
-        return self.min_words - self.shingle_words + 1
-
-    def tokens(self, text: bytes) -> np.ndarray:
-        """The hash of each shingle of a text, with A to Z lower-cased."""
-        return shingle_hashes(text.lower().split(), self.shingle_words)
+_CHECK = ("first", "last", "source_id", "tokens")
 
 
 @keeps_only_its_result
@@ -90,11 +49,12 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     evidence = (
         _with_source_tokens(checks.rows, texts, search)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last", "source_id", "tokens")).alias("checks"))
+        .agg(F.collect_list(F.struct(*_CHECK)).alias("checks"))
+        .select("doc_id", *(f"checks.{name}" for name in _CHECK))
     )
     suspects = candidates(texts, stage(checks.rows.select("doc_id").distinct()), ["doc_id"])
-    compared = map_rows(suspects.join(evidence, "doc_id"), partial(_verify, search), _FINDINGS)
-    findings = stage(compared).rows
+    cases = suspects.join(evidence, "doc_id")
+    findings = stage(map_rows(cases, partial(steps.findings, search), steps.FINDINGS)).rows
     verified = findings.where(F.col("digest").isNull())
     unexplained = findings.where(F.col("digest").isNotNull())
     return verified.unionByName(_verbatim_repeats(unexplained)).drop("digest").distinct()
@@ -131,7 +91,7 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 @keeps_only_its_result
 def _checks(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The intervals of starts to compare with a source, and without one the unanimous intervals."""
-    windows = stage(map_rows(texts, partial(_windows, search), _WINDOWS)).rows
+    windows = stage(texts.mapInArrow(partial(steps.windows, search), steps.WINDOWS)).rows
     first_holders = (
         windows.where("is_first")
         .groupBy("signature")
@@ -150,7 +110,7 @@ def _checks(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .repartition("doc_id")
         .sortWithinPartitions("doc_id")
     )
-    return map_rows(links, partial(_join_intervals, search), _CHECKS)
+    return links.mapInArrow(partial(steps.joined_intervals, search), steps.CHECKS)
 
 
 def _with_source_tokens(checks: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -162,8 +122,8 @@ def _with_source_tokens(checks: DataFrame, texts: DataFrame, search: PassageSear
         )
     )
     sources = candidates(texts, wanted, ["doc_id"]).join(wanted.for_join(), "doc_id")
-    chunks = map_rows(sources, partial(_source_chunks, search), _CHUNKS)
-    size, count = _TOKEN.itemsize, F.col("last") - F.col("first") + search.width
+    chunks = map_rows(sources, partial(steps.source_chunks, search), steps.CHUNKS)
+    size, count = steps.TOKEN.itemsize, F.col("last") - F.col("first") + search.width
     return (
         lookup(sourced, chunks, ["source_id", "chunk"], "inner")
         .withColumn("tokens", F.substring("tokens", size * F.col("skipped") + 1, size * count))
@@ -182,116 +142,6 @@ def _verbatim_repeats(unexplained: DataFrame) -> DataFrame:
     return repeats.where(F.col("source_id") < F.col("doc_id"))
 
 
-def _windows(search: PassageSearch, texts: Iterator[tuple]) -> Iterator[tuple]:
-    """Each window's min-hash, and its node with the first and last start packed into a number."""
-    reach = search.width - 1
-    for doc_id, text in texts:
-        for hashes in rehashed(search.tokens(text), search.hashes):
-            windows, seen = compact_windows(hashes, search.width), set()
-            for left, node, right in sorted(windows, key=itemgetter(1)):
-                signature = hashes.item(node) - 2**63
-                back, front = min(node - left, reach), max(node + reach - right, 0)
-                yield signature, doc_id, node << 32 | back << 16 | front, signature not in seen
-                seen.add(signature)
-
-
-def _join_intervals(search: PassageSearch, links: Iterator[tuple]) -> Iterator[tuple]:
-    """Count at each start of a document the hashes that occurred before, and plan its checks."""
-    for doc_id, own_links in groupby(links, itemgetter(0)):
-        _, windows, sources, source_windows = np.array(list(own_links)).T
-        nodes = windows >> 32
-        firsts, ends = nodes - (windows >> 16 & 0xFFFF), nodes - (windows & 0xFFFF) + 1
-        votes = np.cumsum(np.bincount(firsts, minlength=ends.max() + 1) - np.bincount(ends))
-        for first, end in true_runs(votes >= search.hashes):
-            yield doc_id, first, end - 1, None, None, None
-
-        elected = np.concatenate(([0], np.cumsum(votes >= search.quorum)))
-        chosen = (elected[ends] > elected[firsts]) & (sources != doc_id)
-        aligned = np.array([sources, (source_windows >> 32) - nodes, firsts, ends])[:, chosen]
-        for (source, shift, chunk), (low, high) in _by_source_chunk(aligned.T.tolist()).items():
-            yield doc_id, low - shift, high - shift, source, chunk, low % _CHUNK
-
-
-def _by_source_chunk(aligned: list[list[int]]) -> dict[tuple[int, int, int], tuple[int, int]]:
-    """For each source, shift and chunk, the first and last start in the source to compare with."""
-    spans = {}
-    for source, shift, first, end in aligned:
-        start = max(first + shift, 0)
-        while start < end + shift:
-            chunk = start // _CHUNK
-            stop = min(end + shift, (chunk + 1) * _CHUNK)
-            low, high = spans.get((source, shift, chunk), (start, start))
-            spans[source, shift, chunk] = min(low, start), max(high, stop - 1)
-            start = stop
-    return spans
-
-
-def _source_chunks(search: PassageSearch, sources: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, text, chunks in sources:
-        tokens = search.tokens(text).astype(_TOKEN)
-        for chunk in chunks:
-            yield doc_id, chunk, tokens[chunk * _CHUNK :][: _CHUNK + search.width - 1].tobytes()
-
-
-def _verify(search: PassageSearch, suspects: Iterator[tuple]) -> Iterator[tuple]:
-    """The verified stretches of each document, and a digest of each unanimous passage left over."""
-    for doc_id, text, checks in suspects:
-        tokens = search.tokens(text)
-        is_unanimous, is_explained = np.zeros((2, len(tokens)), bool)
-        stretches = []
-        for first, last, source, theirs in (check.values() for check in checks):
-            if source is None:
-                is_unanimous[first : last + 1] = True
-                continue
-            ours = tokens[first : last + search.width].astype(_TOKEN)
-            theirs = np.frombuffer(theirs, _TOKEN)
-            similarity = _similarities(ours, theirs, search.width)
-            for low, high in true_runs(similarity >= search.similarity):
-                is_explained[first + low : first + high] = True
-                covered = slice(low, high + search.width - 1)
-                start, end = _shared_extent(ours[covered], theirs[covered])
-                words = first + low + start, first + low + end + search.shingle_words - 1
-                stretches.append((source, *words, float(similarity[low:high].sum()), high - low))
-        for source, start, end, total, count in _merged(stretches):
-            yield doc_id, start, end, source, total / count, None
-        for start in np.flatnonzero(is_unanimous & ~is_explained).tolist():
-            if len(passage := tokens[start : start + search.width]) == search.width:
-                yield doc_id, start, start + search.min_words, None, 1.0, xxh128_digest(passage)
-
-
-def _similarities(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
-    """The Jaccard similarity of the token sets of each two aligned passages."""
-    size = min(len(ours), len(theirs))
-    if size < width or np.array_equal(ours[:size], theirs[:size]):
-        return np.ones(max(size - width + 1, 0))
-
-    def distinct(passages: np.ndarray) -> np.ndarray:
-        ranked = np.sort(passages, axis=-1)
-        return 1 + np.count_nonzero(ranked[..., 1:] != ranked[..., :-1], axis=-1)
-
-    both = sliding_window_view([ours[:size], theirs[:size]], width, axis=1)
-    union = distinct(np.hstack(both))
-    return (distinct(both).sum(axis=0) - union) / union
-
-
-def _shared_extent(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int]:
-    """From our first to after our last token that they have too, so that no margin is cut."""
-    known = set(theirs.tolist())
-    shared = [token in known for token in ours.tolist()]
-    return shared.index(True), len(shared) - shared[::-1].index(True)
-
-
-def _merged(stretches: list[tuple]) -> list[tuple]:
-    """Join the overlapping stretches of each source, adding up their similarities and counts."""
-    merged = []
-    for source, start, end, total, count in sorted(stretches):
-        if merged and merged[-1][0] == source and start <= merged[-1][2]:
-            _, start, earlier_end, earlier_total, earlier_count = merged.pop()
-            end, total, count = max(end, earlier_end), total + earlier_total, count + earlier_count
-        merged.append((source, start, end, total, count))
-    return merged
-
-
 def _cut(text: bytes | None, passages: list[dict] | None) -> tuple[str, int] | None:
     """The text without the passages and the white space after them, and the words that went."""
     if not text:

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from chainloom.llm.compact_windows import compact_windows
-from chainloom.llm.passages import PassageSearch, drop_repeated_passages, repeated_passages
+from chainloom.llm.passage_steps import PassageSearch
+from chainloom.llm.passages import drop_repeated_passages, repeated_passages
 from tests.llm.corpus import documents, edited, in_order, odd_documents, prose
+from tests.llm.plain import verbatim_repeats
 from tests.support.results import values
 
 
@@ -19,30 +21,21 @@ def removed_words(found):
     return {(row.doc_id, at) for row in found.collect() for at in range(row.start, row.end)}
 
 
-def verbatim_repeats(rows, length):
-    """The words inside any run of that many that a lower id has too."""
-    first_holders, words_found = {}, set()
-    for doc_id, text in sorted(rows):
-        words = text.split()
-        for start in range(len(words) - length + 1):
-            if first_holders.setdefault(tuple(words[start : start + length]), doc_id) < doc_id:
-                words_found.update((doc_id, at) for at in range(start, start + length))
-    return words_found
-
-
 @pytest.mark.parametrize("size, width, kinds", [(0, 3, 9), (2, 3, 9), (60, 1, 99), (90, 7, 5)])
 def test_every_long_subsequence_lies_in_the_one_window_of_its_least_token(size, width, kinds):
-    hashes = np.random.default_rng(size).integers(kinds, size=size, dtype=np.uint64) << 40
+    sizes = np.array([size, 0, width - 1, 2 * size, width])
+    hashes = np.random.default_rng(size).integers(kinds, size=sum(sizes), dtype=np.uint64) << 40
     covered = [
-        (first, last, node)
-        for left, node, right in compact_windows(hashes, width)
+        (text, first, last, node, least)
+        for text, left, node, right, least in zip(*compact_windows(hashes, sizes, width))
         for first in range(left, node + 1)
         for last in range(max(node, first + width - 1), right + 1)
     ]
     assert sorted(covered) == [
-        (first, last, first + hashes[first : last + 1].argmin())
-        for first in range(size)
-        for last in range(first + width - 1, size)
+        (text, first, last, first + own[first : last + 1].argmin(), own[first : last + 1].min())
+        for text, own in enumerate(np.split(hashes, np.cumsum(sizes)))
+        for first in range(len(own))
+        for last in range(first + width - 1, len(own))
     ]
 
 
