@@ -37,8 +37,8 @@ _MARK = b"PFORIDS1"
 _FOOTER = "<Q8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _OFFSET = np.dtype("<i8")
-# Larger batches repeat more of their words, but need about ten times their size in memory.
-_BATCH_BYTES = 24 << 20
+# Encoding takes about ten times the size of its texts in memory.
+_BATCH_BYTES = 8 << 20
 _IDS_PER_READ = 1 << 20
 _LOCATION = "file string, offset long, n_tokens long"
 
@@ -88,10 +88,14 @@ def write_tokens(
     """
     spark = docs.sparkSession
     folder = Folder(spark, f"{path}/tokens").uri
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast for all its tasks of a stage, and with it the words it has seen.
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = _encoded(batches, definition.value, end_id)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        pending = _encoded(batches, shared.value["encoder"], end_id)
         for number, first in enumerate(pending):
             stem = f"part-{TaskContext.get().partitionId():08d}-{number:05d}"
             yield _write_file(folder, stem, chain([first], pending), percentile, file_ids)
@@ -141,11 +145,11 @@ def _table(path: str) -> str:
     return f"{path}/documents"
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Encoded]:
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int
+) -> Iterator[Encoded]:
     """For a few documents at a time: their other columns, all their ids, and how many each has."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(definition)
         step = ceil(len(batch) / ceil(batch.nbytes / _BATCH_BYTES))
         parts = (batch["text"].slice(at, step) for at in range(0, len(batch), step))
         labels = batch.drop_columns("text")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _LAST_WHITE_SPACE = 0x3000
@@ -20,11 +22,13 @@ class Encoder:
     """Gives exactly the ids that the tokenizer gives for whole texts, without special tokens.
 
     The name of a special token inside a text is ordinary text. A byte-level tokenizer never
-    merges across the space that follows a word, so for it the texts are cut there, and only the
-    distinct pieces of a batch are encoded.
+    merges across the space that follows a word, so for it the texts are cut there, and only unseen
+    pieces are encoded. After `known_pieces` of them, about 40 bytes each, it starts afresh.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known_pieces: int = 1 << 21):
+        # A task has one core, on which the library's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -33,6 +37,8 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_pieces = known_pieces
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few texts at a time, in order: all their ids, and where each text's ids end."""
@@ -41,12 +47,30 @@ class Encoder:
             yield from (self._encode_whole(texts.slice(at, _TEXTS_PER_RESULT)) for at in groups)
             return
         pieces, first_pieces = _cut_after_words(texts)
-        known = self._encode_pieces(pieces.dictionary)
+        known = self._look_up(pieces.dictionary)
+        pa.default_memory_pool().release_unused()
         for at in groups:
             bounds = first_pieces[at : at + _TEXTS_PER_RESULT + 1]
             ids = known.take(pieces.indices[bounds[0] : bounds[-1]])
             yield ids.values.to_numpy(), ids.offsets.to_numpy()[bounds[1:] - bounds[0]]
 
+    def _forget(self) -> None:
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct pieces, which are all known afterwards."""
+        if len(self._pieces) > self._known_pieces:
+            self._forget()
+        # Hashing the batch's few pieces and probing with the known ones is the cheaper way round.
+        matches = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        if len(unseen := distinct.filter(places < 0)):
+            places[places < 0] = len(self._pieces) + np.arange(len(unseen))
+            self._ids = pa.concat_arrays([self._ids, self._encode_pieces(unseen)])
+            self._pieces = pa.concat_arrays([self._pieces, unseen])
+        return self._ids.take(places)
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lengths = []
 

@@ -9,29 +9,23 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from chainloom.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from chainloom.llm.settings import tokenizer_file
 from chainloom.llm.token_files import TokenFile, file_content, read_tokens, write_tokens
 from chainloom.llm.tokenization import Encoder
 from tests.llm.corpus import documents, in_order, odd_documents, prose
+from tests.llm.plain import plain_ids
 from tests.support.results import values
 
 EXAMPLES = settings(max_examples=150, deadline=None, database=None)
 PIECES = [*" \n\t\r\x1c\x85   　àé🙂1.", "  ", "the", "'s", "'", "<|endoftext|>"]
 
 
-def plain_ids(path):
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     path = Path(tokenizer_file()).with_name(request.param)
-    return Encoder(path.read_text(encoding="utf-8")), plain_ids(path)
+    return Encoder(path.read_text(encoding="utf-8"), known_pieces=300), plain_ids(path)
 
 
 @EXAMPLES
