@@ -41,6 +41,8 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _PAGE_BYTES = 256
 # Stands for a block that every page has, so that its count is the number of pages.
 _EVERY_PAGE = -1
+# An area is weighty if it has this part of the own text of the heaviest.
+_WEIGHTY = 0.2
 
 
 class _Rated(NamedTuple):
@@ -52,8 +54,9 @@ class _Rated(NamedTuple):
 
     @property
     def weight(self) -> float:
-        """The characters of the block that are this page's own."""
-        return 0 if self.block.is_link else len(self.block.text) / self.pages
+        """The block's length as the page's own text: less for a few copies, little for template."""
+        others = self.share * (1 - 1 / self.pages)
+        return 0 if self.block.is_link else len(self.block.text) * (1 - others) / self.pages**0.5
 
 
 @dataclass(frozen=True)
@@ -174,14 +177,14 @@ def _main_text(page: list[_Rated], extraction: Extraction) -> str:
     content = [rated for rated in page if not rated.block.is_furniture]
     content = [rated for rated in content if rated.block.in_main] or content
     articles = [rated for rated in content if rated.block.article]
-    body = _heaviest(articles, "article") if articles else _unmarked_body(content)
+    body = _marked_body(articles) if articles else _unmarked_body(content)
     # Text is unique if no more pages share it than share most of the body: its copies.
     copies = _typical_sharing(body)
-    with_unique_text = {rated.block.layout for rated in body if rated.pages <= copies}
+    with_own_text = {rated.block.area for rated in body if rated.weight and rated.pages <= copies}
 
     def is_boilerplate(rated: _Rated) -> bool:
-        stands_apart = not (rated.block.is_headline or rated.block.layout in with_unique_text)
-        return rated.pages > copies and (stands_apart or rated.share >= extraction.template_share)
+        stands_apart = not (rated.block.is_headline or rated.block.area in with_own_text)
+        return stands_apart or (rated.pages > copies and rated.share >= extraction.template_share)
 
     def is_margin(rated: _Rated) -> bool:
         is_common = rated.pages > copies and rated.share >= extraction.margin_share
@@ -194,25 +197,41 @@ def _main_text(page: list[_Rated], extraction: Extraction) -> str:
     return " ".join(rated.block.text for rated in kept)
 
 
-def _heaviest(blocks: list[_Rated], element: str) -> list[_Rated]:
-    """The blocks of the article or container with the most text of its own."""
-    weights = Counter()
-    for rated in blocks:
-        weights[getattr(rated.block, element)] += rated.weight
-    best = max(weights, key=weights.get)
-    return [rated for rated in blocks if getattr(rated.block, element) == best]
+def _marked_body(articles: list[_Rated]) -> list[_Rated]:
+    """The article with the headline, or else that with the most text of its own."""
+    weights, headline = _weights(articles, "article"), _headline(articles)
+    best = max(weights, key=weights.get) if headline is None else articles[headline].block.article
+    return [rated for rated in articles if rated.block.article == best]
 
 
 def _unmarked_body(content: list[_Rated]) -> list[_Rated]:
-    """The heaviest container with its like siblings, all between them, and the headline above."""
+    """The area with the most text of its own, or all from the headline through a weighty area.
+
+    Below a headline the first such area counts, since readers may write more than the author.
+    """
     if not content:
         return []
-    layout = _heaviest(content, "container")[0].block.layout
-    places = [place for place, rated in enumerate(content) if rated.block.layout == layout]
-    body = content[places[0] : places[-1] + 1]
-    if any(rated.block.is_headline for rated in body):
-        return body
-    return [rated for rated in content[: places[0]] if rated.block.is_headline][-1:] + body
+    headline = _headline(content)
+    weights = _weights(content[headline:], "area")
+    enough = max(weights.values()) * (1 if headline is None else _WEIGHTY)
+    best = next(area for area, weight in weights.items() if weight >= enough)
+    places = [place for place, rated in enumerate(content) if rated.block.area == best]
+    return content[places[0] if headline is None else headline : places[-1] + 1]
+
+
+def _headline(blocks: list[_Rated]) -> int | None:
+    """The place of the least shared headline, unless most pages have it, like a site's name."""
+    headlines = [at for at, rated in enumerate(blocks) if rated.block.is_headline]
+    best = min(headlines, key=lambda at: blocks[at].pages, default=None)
+    return None if best is None or (blocks[best].pages > 1 and blocks[best].share > 0.5) else best
+
+
+def _weights(blocks: list[_Rated], part: str) -> Counter:
+    """The own text of each article or area, in page order."""
+    weights = Counter()
+    for rated in blocks:
+        weights[getattr(rated.block, part)] += 0 if rated.block.is_headline else rated.weight
+    return weights
 
 
 def _typical_sharing(body: list[_Rated]) -> int:

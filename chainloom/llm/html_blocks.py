@@ -37,14 +37,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Block(NamedTuple):
     """Text between two block-level tags, with what the markup says about it.
 
-    `path` is a hash of the tags around it. `container` and `article` number the nearest such
-    elements, 0 for none, and containers with the same `layout` are siblings of one class.
+    `path` is a hash of the tags around it, and `article` numbers the nearest such element, 0 for
+    none. `area` stands for its nearest container, together with the siblings that continue it:
+    those of the same class, or those that serve as paragraphs by holding their text directly.
     """
 
     text: str
     path: int
-    container: int
-    layout: int
+    area: int
     article: int
     in_main: bool
     is_furniture: bool
@@ -58,7 +58,8 @@ class _Element:
     parent: _Element | None
     path: int = 0
     container: int = 0
-    layout: int = 0
+    area: int = 0
+    inner_area: int = 0
     article: int = 0
     in_main: bool = False
     is_invisible: bool = False
@@ -141,8 +142,7 @@ class _BlockParser(HTMLParser):
             Block(
                 text=text,
                 path=element.path,
-                container=element.container,
-                layout=element.layout,
+                area=element.area,
                 article=element.article,
                 in_main=element.in_main,
                 is_furniture=element.is_furniture,
@@ -157,13 +157,17 @@ class _BlockParser(HTMLParser):
         is_container = tag in _CONTAINERS
         is_main = tag == "main" or attrs.get("role") == "main"
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
-        kind = f"{tag} {attrs.get('class')}".encode()
+        area = inner_area = parent.inner_area
+        if is_container:
+            area = crc32(f"{parent.container} {tag} {attrs.get('class')}".encode())
+            inner_area = area if attrs.get("class") else number
         return _Element(
             tag,
             parent,
             path=crc32(tag.encode(), parent.path) if is_block else parent.path,
             container=number if is_container else parent.container,
-            layout=crc32(kind, parent.container) if is_container else parent.layout,
+            area=area,
+            inner_area=inner_area,
             article=number if tag == "article" else parent.article,
             in_main=parent.in_main or is_main,
             is_invisible=parent.is_invisible or tag in _INVISIBLE or bool(is_hidden),

@@ -34,6 +34,21 @@ def unmarked_page(number, paragraphs):
         <div class="c4"><div><p>{prose(f"comment {number}", 20)}</div></div>"""
 
 
+def table_page(number, paragraphs):
+    """A page without any class, whose readers write more than its author."""
+    headline, *rest = paragraphs
+    comments = "".join(f"<p>{prose(f'comment {number} {reader}', 60)}" for reader in range(4))
+    return f"""<div><h1>The Site</h1><p>{APPEAL}</div><table><tr><td><ul>{MENU}</ul>
+        <td><h1>{headline}</h1><div><a href="/">{prose(f"tag {number}", 3)}</a></div>
+        <p>{"<p>".join(rest)}<td><p>{SMALL_PRINT}<tr><td>{comments}</table>"""
+
+
+def divided_page(number, paragraphs):
+    """A page without a headline, on which every paragraph is a container."""
+    blocks = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
+    return f"<div>{SMALL_PRINT}</div><div>{blocks}</div><div><p>{prose(number % 5 - 9, 20)}</div>"
+
+
 def article(number):
     quoted = [QUOTE] if number % 3 == 0 else []
     return [f"Story {number}", prose(number, 50), *quoted, "Notes", prose(number + 0.5, 30)]
@@ -84,10 +99,9 @@ def test_blocks(html, blocks):
 def test_articles_come_out_whole_and_alone(spark, slice_bytes):
     # The last pages of each host publish an earlier article again.
     numbers = [*range(30), 3, 3, 4]
-    sites = {"marked.example": marked_page, "unmarked.example": unmarked_page}
     rows = [
-        (page_id, f"https://{host}/{page_id}", layout(page_id, article(number)))
-        for host, layout in sites.items()
+        (page_id, f"https://{layout.__name__}.example/{page_id}", layout(page_id, article(number)))
+        for layout in (marked_page, unmarked_page, table_page, divided_page)
         for page_id, number in enumerate(numbers)
     ]
     found = extract_main_text(pages(spark, rows), Extraction(slice_bytes=slice_bytes))
