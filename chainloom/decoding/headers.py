@@ -7,16 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.functions.amounts import sum_or_zero
 from chainloom.functions.hexadecimal import parse_quantity
 from chainloom.operators.dedup import highest_per_key
 from chainloom.operators.filters import filled
-from chainloom.operators.joins import lookup
+from chainloom.operators.joins import lookup, matching
 from chainloom.operators.ordered import OrderedRows
+from chainloom.plans.headers import distinct_blocks
 from chainloom.sources.answers import header_items
 from chainloom.sources.inputs import read_table
 from chainloom.sources.schemas import BLOCK_CACHE, LONG, TEXT, TIME, schema
 from chainloom.sources.table import TableSpec
-from chainloom.workspace import Staged, stage
+from chainloom.workspace import Staged, bounded, stage
 
 # Gives one time per block for at least those blocks of some events that it knows.
 TimeSource = Callable[[DataFrame], DataFrame | Staged]
@@ -37,6 +39,34 @@ def known_times(header_answers: DataFrame) -> Staged:
     return stage(block_times(header_answers), head=F.max("block_number"))
 
 
+def unstaged_times(header_answers: DataFrame) -> Staged:
+    """The block times with a size check that parses nothing: every header takes two braces."""
+    braces = F.octet_length("body") - F.octet_length(F.replace("body", F.lit("{")))
+    most_headers = header_answers.agg(sum_or_zero(braces)).first()[0] // 2
+    return bounded(block_times(header_answers), most_headers)
+
+
+def times_from_table(times: Staged) -> TimeSource:
+    """Takes times from a table, of which a large one is first narrowed to the events' blocks."""
+
+    def of_events(events: DataFrame) -> Staged:
+        blocks = staged_blocks(events)
+        return blocks.narrowed(times_of(times.rows, blocks))
+
+    return (lambda events: times) if times.is_small else of_events
+
+
+def staged_blocks(events: DataFrame) -> Staged:
+    """The distinct blocks of some events, with the `first` and the `last` measured."""
+    return stage(distinct_blocks(events), first=F.min("block_number"), last=F.max("block_number"))
+
+
+def times_of(times: DataFrame, blocks: Staged) -> DataFrame:
+    """The times of the `staged_blocks`, read only from the files that cover their span."""
+    in_span = F.col("block_number").between(blocks.measures["first"], blocks.measures["last"])
+    return matching(times.where(in_span), blocks, ["block_number"])
+
+
 def read_landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Staged]:
     """The raw logs of a data folder, and the known times from its header answers."""
     times = known_times(read_table(spark, data_dir, "header_responses"))

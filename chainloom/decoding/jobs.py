@@ -16,7 +16,7 @@ from chainloom.sources import log_files
 from chainloom.sources.answers import header_items
 from chainloom.sources.inputs import read_table
 from chainloom.sources.store import QUARANTINE, Store
-from chainloom.workspace import counted, fresh_folder, stage, temporary_stages
+from chainloom.workspace import fresh_folder, stage, temporary_stages
 
 
 def logs_to_daily_volume(
@@ -27,7 +27,7 @@ def logs_to_daily_volume(
     days: int = 30,
 ) -> DataFrame:
     """A token's daily volume straight from raw logs and header answers, writing nothing."""
-    times = counted(headers.block_times(read_table(spark, data_dir, "header_responses")))
+    times = headers.unstaged_times(read_table(spark, data_dir, "header_responses"))
     logs = read_table(spark, data_dir, "raw_logs")
     return totals.daily_volume_from_logs(logs, times, token, since, days)
 

@@ -14,7 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.decoding.headers import TimeSource, attach_block_time, latest_times
+from chainloom.decoding.headers import (
+    TimeSource,
+    attach_block_time,
+    latest_times,
+    staged_blocks,
+    times_of,
+)
 from chainloom.functions.hexadecimal import (
     WORD_BYTES,
     address_bytes,
@@ -26,8 +32,7 @@ from chainloom.functions.hexadecimal import (
 from chainloom.ingest.batch import LoadReport, write_batch
 from chainloom.ingest.feeds import ContractFeed
 from chainloom.ingest.node import Node, Pace
-from chainloom.operators.joins import matching, new_rows_only
-from chainloom.plans.headers import distinct_blocks
+from chainloom.operators.joins import new_rows_only
 from chainloom.plans.ranges import REQUEST_KEY, normalize_requests
 from chainloom.sources.answers import answered_logs, header_items, read_log_answers
 from chainloom.sources.store import BLOCK_CACHE, FAILED_REQUESTS, LANDED_LOGS, Store
@@ -69,8 +74,8 @@ def times_from_node(store: Store, node: Node, pace: Pace) -> TimeSource:
     """Takes times from the block cache, and asks the node only for the blocks that it lacks."""
 
     def times(events: DataFrame) -> Staged:
-        blocks = stage(distinct_blocks(events))
-        cached = matching(store.read(BLOCK_CACHE), blocks, BLOCK_CACHE.key)
+        blocks = staged_blocks(events)
+        cached = times_of(store.read(BLOCK_CACHE), blocks)
         unknown = new_rows_only(blocks.rows, cached, BLOCK_CACHE.key)
         return blocks.narrowed(cached.unionByName(fetch_block_times(node, unknown, pace).rows))
 

@@ -165,7 +165,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a copy of the store after all landed transfer logs were streamed into it."""
     store = seeded_store(spark, data_dir, [TRANSFERS, BLOCK_CACHE, LEDGER])
     times = headers.known_times(read_table(spark, data_dir, "header_responses"))
-    replay(IngestStream(store, token_feed(), lambda events: times), data_dir)
+    replay(IngestStream(store, token_feed(), headers.times_from_table(times)), data_dir)
     return store.read(LEDGER)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.decoding.headers import known_times
+from chainloom.decoding.headers import known_times, times_from_table
 from chainloom.defaults import CHAIN, EXCHANGE, TOKEN, TOKEN_DECIMALS
 from chainloom.functions.hexadecimal import with_hex_text
 from chainloom.ingest.feeds import token_feed, watched_pools_feed
@@ -28,7 +28,7 @@ def stream_ingest_transfers(
 ) -> DataFrame:
     """Store a token's transfers as their logs land, each event once, across restarts."""
     times = known_times(read_table(spark, data_dir, "header_responses"))
-    stream = IngestStream(Store.at(spark), token_feed(token, decimals), lambda events: times)
+    stream = IngestStream(Store.at(spark), token_feed(token, decimals), times_from_table(times))
     return with_hex_text(replay(stream, data_dir))
 
 
@@ -37,7 +37,7 @@ def stream_ingest_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, [SWAPS, BLOCK_CACHE, LEDGER])
     feed = watched_pools_feed(read_table(spark, data_dir, "watched_contracts"), SWAPS.name)
     times = known_times(read_table(spark, data_dir, "header_responses"))
-    return with_hex_text(replay(IngestStream(store, feed, lambda events: times), data_dir))
+    return with_hex_text(replay(IngestStream(store, feed, times_from_table(times)), data_dir))
 
 
 def stream_logs_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:

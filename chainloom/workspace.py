@@ -89,12 +89,11 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     )
 
 
-def counted(rows: DataFrame) -> Staged:
-    """Check the size of rows that hold only numbers and times by counting them, writing nothing.
+def bounded(rows: DataFrame, count: int) -> Staged:
+    """Check the size of at most `count` rows that hold only numbers and times, writing nothing.
 
-    Unlike staged rows they are computed again when they are used.
+    Unlike staged rows they are computed when they are used.
     """
-    count = rows.count()
     size = count * _FIXED_VALUE_BYTES * len(rows.columns)
     return Staged(rows, count, size <= broadcast_limit(rows.sparkSession), measures={})
 
