@@ -29,15 +29,12 @@ def block_ranges(
 
     def requests(load: str, last_block: int | None, head: int | None) -> DataFrame:
         head = -1 if head is None else head
-        planned = ranges.block_ranges(
-            spark, resume.catch_up_start(last_block, head), head, size, overlap
-        )
+        start = max(head - resume.LOOKBACK_BLOCKS, 0) if last_block is None else last_block
+        planned = ranges.block_ranges(spark, start, head, size, overlap)
         return planned.select(F.lit(load).alias("load_table"), "*")
 
     positions = resume_range(spark, data_dir).select("load_table", "last_block", "head_block")
-    return reduce(
-        DataFrame.unionByName, [requests(*row) for row in positions.collect()]
-    )
+    return reduce(DataFrame.unionByName, [requests(*row) for row in positions.collect()])
 
 
 def header_requests(

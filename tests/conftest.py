@@ -13,7 +13,8 @@ from tests.support.results import NO_BROADCASTS, settings
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is run again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
@@ -36,6 +37,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder that holds the sample tables, in one subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.environ["TEST_DATA_DIR"]
 
 
