@@ -64,16 +64,12 @@ def shuffled(
     counts = stage(keys.groupBy(bucket).count()).rows
     starts = OrderedRows.of(counts, [], ["bucket"]).sum_before("start", "count").rows
 
-    def shuffle_bucket(members: pa.Table, start: pa.Table) -> pa.Table:
-        by_key = [("key", "ascending"), (pc.field("row", "doc_id"), "ascending")]
-        canonical = pc.sort_indices(members, by_key)
-        order = canonical.take(fisher_yates(len(members), seed, start["bucket"][0].as_py()))
-        positions = start["start"][0].as_py() + np.arange(len(members))
-        return pa.table({"row": members["row"].take(order), "position": positions})
-
     result = StructType([records.schema["row"]]).add("position", LongType())
-    scattered = _by_bucket(records.select("*", bucket), buckets)
-    placed = scattered.cogroup(_by_bucket(starts, buckets)).applyInArrow(shuffle_bucket, result)
+    placed = (
+        _by_bucket(records.select("*", bucket), buckets)
+        .cogroup(_by_bucket(starts, buckets))
+        .applyInArrow(lambda members, start: _shuffle_bucket(members, start, seed), result)
+    )
     total = max(sizes.count, 1)
     shard = f"position * {shards} div {total}"
     slot = f"position - (({shard}) * {total} + {shards - 1}) div {shards}"
@@ -90,6 +86,16 @@ def fisher_yates(size: int, *seeds: int) -> list[int]:
     return order
 
 
+def _shuffle_bucket(members: pa.Table, start: pa.Table, seed: int) -> pa.Table:
+    """Shuffle from the order of the keys, since rows arrive in none that a retry would repeat."""
+    if start["count"].to_pylist() != [len(members)]:
+        raise RuntimeError("The input changed between the two passes; write or stage it first.")
+    by_key = [("key", "ascending"), (pc.field("row", "doc_id"), "ascending")]
+    permutation = fisher_yates(len(members), seed, start["bucket"][0].as_py())
+    rows = members["row"].take(pc.sort_indices(members, by_key).take(permutation))
+    return pa.table({"row": rows, "position": start["start"][0].as_py() + np.arange(len(rows))})
+
+
 def _with_repeats_apart(records: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records and their keys, once rows that share a key have each got one of their own."""
     shared = stage(keys.groupBy("key").count().where(F.col("count") > 1))

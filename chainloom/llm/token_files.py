@@ -102,10 +102,13 @@ def write_tokens(
 
     turn = {} if reading_order is None else {"turn": reading_order}
     rows = docs.select("doc_id", *(key.alias(name) for name, key in turn.items()), "text")
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), *turn]
+    # Equal rows are interchangeable, so where they were read may split a crowd of them.
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), *turn, "origin"]
     texts = (
-        rows.repartitionByRange(shuffle_partitions(spark), *order)
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
+        .drop("origin")
         .withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
     )
     entry = StructType([*rows.drop("text").schema, *StructType.fromDDL(_LOCATION)])
