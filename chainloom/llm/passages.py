@@ -45,14 +45,14 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).dropna(subset="doc_id")
-    checks = stage(_checks(texts, search))
+    checks = _checks(texts, search)
     evidence = (
-        _with_source_tokens(checks.rows, texts, search)
+        _with_source_tokens(checks, texts, search)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct(*_CHECK)).alias("checks"))
         .select("doc_id", *(f"checks.{name}" for name in _CHECK))
     )
-    suspects = candidates(texts, stage(checks.rows.select("doc_id").distinct()), ["doc_id"])
+    suspects = candidates(texts, stage(checks.select("doc_id").distinct()), ["doc_id"])
     cases = suspects.join(evidence, "doc_id")
     findings = stage(map_rows(cases, partial(steps.findings, search), steps.FINDINGS)).rows
     verified = findings.where(F.col("digest").isNull())
@@ -63,16 +63,16 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Each row's `doc_id` and its `text` without the `repeated_passages`, which it lists.
 
-    The first holder of a passage keeps it. `n_words` counts the original's words, `n_removed`
-    those that were cut, and `source_ids` are the documents that still have them. A text without
-    repeats comes back unchanged, null as null, and every row is returned, repeated or not.
+    The first holder of a passage keeps it. `n_words` counts the original's words and `n_removed`
+    those that were cut. `source_ids` are the earlier documents that it repeats, `n_copiers` counts
+    the later ones that repeat it, and `shares_text` says whether there are any of either. A text
+    without repeats comes back unchanged, null as null, and every row is returned, repeated or not.
     """
+    repeats = repeated_passages(docs, search)
     passage = F.struct("start", "end", "source_id", "similarity")
-    found = (
-        repeated_passages(docs, search)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(passage)).alias("passages"))
-    )
+    own = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
+    copied = repeats.groupBy("source_id").agg(F.count_distinct("doc_id"))
+    found = own.join(copied.toDF("doc_id", "n_copiers"), "doc_id", "full")
     marked = sparse_lookup(docs.select("doc_id", "text"), stage(found), ["doc_id"])
     has_repeats = F.col("passages").isNotNull()
     cut = per_row(_cut, "text string, words long")(F.when(has_repeats, utf8()), "passages")
@@ -80,8 +80,10 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     return marked.withColumn("cut", cut).select(
         "doc_id",
         has_repeats.alias("has_repeats"),
+        (has_repeats | F.isnotnull("n_copiers")).alias("shares_text"),
         word_count().alias("n_words"),
         F.zeroifnull("cut.words").alias("n_removed"),
+        F.zeroifnull("n_copiers").alias("n_copiers"),
         F.array_sort(F.array_distinct(passages["source_id"])).alias("source_ids"),
         passages.alias("passages"),
         F.coalesce("cut.text", "text").alias("text"),

@@ -77,6 +77,8 @@ def test_later_holders_lose_exactly_the_passage(spark):
         assert (row.text, row.n_removed, row.source_ids) == (rest, 51, [10])
     assert changed[71].n_removed == changed[71].n_words == 1499
     assert all(0.8 <= found.similarity < 1 for found in changed[71].passages)
+    originals = [row for row in result if row.shares_text and not row.has_repeats]
+    assert {row.doc_id: row.n_copiers for row in originals} == {10: 30, 70: 1}
     unchanged = [(row.doc_id, row.text) for row in result if not row.n_removed]
     assert in_order(unchanged) == in_order(row for row in rows if row[0] not in changed)
 
