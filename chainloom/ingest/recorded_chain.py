@@ -5,20 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.decoding.headers import latest_times
+from chainloom.decoding.headers import block_times
+from chainloom.functions.amounts import quotient
 from chainloom.functions.hexadecimal import format_hex, parse_quantity
 from chainloom.functions.utc import midnight
 from chainloom.ingest.node import Pace
-from chainloom.operators.filters import filled
+from chainloom.operators.dedup import lowest_per_key
 from chainloom.operators.projections import record
-from chainloom.plans.headers import block_batches
+from chainloom.plans.headers import HEADERS_PER_REQUEST
 from chainloom.plans.ranges import FILTER_KEY, REQUEST_KEY, each_block, normalize_requests
-from chainloom.plans.resume import chain_head
-from chainloom.sources.answers import OK, TOO_MANY_REQUESTS, header_items, read_log_answers
-from chainloom.workspace import stage
+from chainloom.sources.answers import OK, TOO_MANY_REQUESTS, read_log_answers
+from chainloom.workspace import Staged, stage
 
 _BLOCK = [*FILTER_KEY, "block"]
 
@@ -27,42 +27,30 @@ _BLOCK = [*FILTER_KEY, "block"]
 class RecordedChain:
     """Stands for the node where the planned requests need not be the recorded ones.
 
-    A first request is refused if the recording was rate-limited on one of its blocks. A request
-    for logs always fails if a block of it was asked for but never answered well. Blocks that were
+    A first request is refused if the recording was `limited` on one of its blocks. A request for
+    logs always fails if a block of it was asked for but never `answered` well. Blocks that were
     never asked for are empty.
     """
 
-    _log_answers: DataFrame
-    _header_items: DataFrame
-    _refused_headers: DataFrame
+    _logs: Staged
+    _times: Staged
 
     @classmethod
-    def of(cls, log_responses: DataFrame, header_responses: DataFrame) -> RecordedChain:
-        """Parse the recorded answers, once. Those about headers must have their `asked_blocks`."""
-        refused = header_responses.where(F.col("http_status") == TOO_MANY_REQUESTS)
-        return cls(
-            stage(read_log_answers(normalize_requests(log_responses)).drop("body")).rows,
-            stage(header_items(header_responses).where(filled("block_number", "block_time"))).rows,
-            refused.select(F.explode("asked_blocks").alias("block_number"), "received_at"),
-        )
-
-    def before(self, day: date) -> RecordedChain:
-        """The node as it was at the start of a UTC day."""
-        tables = self._log_answers, self._header_items, self._refused_headers
-        return RecordedChain(*(rows.where(F.col("received_at") < midnight(day)) for rows in tables))
+    def before(cls, day: date, log_answers: DataFrame, header_answers: DataFrame) -> RecordedChain:
+        """The node at the start of a UTC day. Header answers must have their `asked_blocks`."""
+        earlier = F.col("received_at") < midnight(day)
+        times = stage(_times_by_block(header_answers.where(earlier)), head=F.max("block_number"))
+        return cls(stage(_logs_by_block(log_answers.where(earlier), times.measures["head"])), times)
 
     def head(self, pace: Pace) -> int | None:
-        return chain_head(self._header_items).first()[0]
+        return self._times.measures["head"]
 
     def log_answers(self, requests: DataFrame, pace: Pace, retry: bool) -> DataFrame:
-        status = F.when(F.bool_or("limited") & F.lit(not retry), TOO_MANY_REQUESTS).when(
-            F.count_if(~F.col("answered")) == 0, OK
-        )
+        status = _refusal(retry).when(F.count_if(~F.col("answered")) == 0, OK)
         logs = F.sort_array(F.flatten(F.collect_list("logs")))
         return (
             requests.withColumn("block", each_block())
-            .join(self._block_states(requests), _BLOCK, "left")
-            .join(self._block_logs(), _BLOCK, "left")
+            .join(self._logs.for_join(), _BLOCK, "left")
             .groupBy(*REQUEST_KEY)
             .agg(
                 F.max("received_at").alias("received_at"),
@@ -73,44 +61,51 @@ class RecordedChain:
         )
 
     def header_answers(self, blocks: DataFrame, pace: Pace, retry: bool) -> DataFrame:
-        limited = self._refused_headers.select("block_number", F.lit(not retry).alias("limited"))
         seconds = format_hex(F.unix_seconds("block_time"))
         header = record(result=record(number=format_hex("block_number"), timestamp=seconds))
         return (
-            block_batches(blocks)
-            .withColumn("block_number", F.explode("numbers"))
-            .join(latest_times(self._header_items), "block_number", "left")
-            .join(limited.distinct(), "block_number", "left")
-            .groupBy(F.col("batch_no").alias("response_id"))
+            blocks.join(self._times.for_join(), "block_number", "left")
+            .groupBy(quotient(F.col("block_number"), HEADERS_PER_REQUEST).alias("response_id"))
             .agg(
-                F.when(F.bool_or("limited"), TOO_MANY_REQUESTS).otherwise(OK).alias("http_status"),
+                _refusal(retry).otherwise(OK).alias("http_status"),
                 F.to_json(F.collect_list(header)).alias("body"),
             )
             .withColumn("received_at", F.current_timestamp())
         )
 
-    def _block_states(self, requests: DataFrame) -> DataFrame:
-        """For each recorded block in the span of the requests, how the node treated it."""
-        first = F.greatest("from_block", requests.agg(F.min("from_block")).scalar())
-        last = F.least("to_block", requests.agg(F.max("to_block")).scalar())
-        return (
-            self._log_answers.withColumns({"from_block": first, "to_block": last})
-            .withColumn("block", each_block())
-            .groupBy(*_BLOCK)
-            .agg(
-                F.bool_or(F.isnull("failure")).alias("answered"),
-                F.bool_or(F.col("http_status") == TOO_MANY_REQUESTS).alias("limited"),
-            )
-        )
 
-    def _block_logs(self) -> DataFrame:
-        """The logs of each request's first good answer. One without a block goes with its first."""
-        good = self._log_answers.where(F.isnull("failure"))
-        firsts = good.groupBy(*REQUEST_KEY).agg(F.min("response_id").alias("response_id"))
-        block = F.coalesce(parse_quantity("log.blockNumber"), "from_block").alias("block")
-        return (
-            good.join(firsts, [*REQUEST_KEY, "response_id"], "left_semi")
-            .withColumn("log", F.explode("items"))
-            .groupBy(*FILTER_KEY, block)
-            .agg(F.collect_list("log").alias("logs"), F.min("received_at").alias("received_at"))
+def _refusal(retry: bool) -> Column:
+    return F.when(F.bool_or("limited") & F.lit(not retry), TOO_MANY_REQUESTS)
+
+
+def _times_by_block(answers: DataFrame) -> DataFrame:
+    refused = answers.where(F.col("http_status") == TOO_MANY_REQUESTS).select(
+        F.explode("asked_blocks").alias("block_number"), F.lit(True).alias("limited")
+    )
+    return block_times(answers).join(refused.distinct(), "block_number", "left")
+
+
+def _logs_by_block(answers: DataFrame, head: int | None) -> DataFrame:
+    """How the node treated each block up to the head, and its logs in the first good answers.
+
+    A log whose block is unreadable goes with the first block of its request.
+    """
+    read = stage(read_log_answers(normalize_requests(answers)).drop("body")).rows
+    is_good = F.isnull("failure")
+    asked = read.withColumn("to_block", F.least("to_block", F.lit(head or 0))).select(
+        *FILTER_KEY, each_block().alias("block"), is_good.alias("is_good"), "http_status"
+    )
+    firsts = lowest_per_key(read.where(is_good), REQUEST_KEY, ["response_id"])
+    block = F.coalesce(parse_quantity("log.blockNumber"), "from_block").alias("block")
+    logs = firsts.withColumn("log", F.explode("items"))
+    return (
+        logs.select(*FILTER_KEY, block, "log", "received_at")
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(*_BLOCK)
+        .agg(
+            F.bool_or("is_good").alias("answered"),
+            F.bool_or(F.col("http_status") == TOO_MANY_REQUESTS).alias("limited"),
+            F.collect_list("log").alias("logs"),
+            F.min("received_at").alias("received_at"),
         )
+    )
