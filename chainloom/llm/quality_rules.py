@@ -8,10 +8,10 @@ stretch and a noisy one can cancel out over a whole document.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from zstandard import ZstdCompressor
 
 from chainloom.llm.batches import per_batch
-from chainloom.llm.texts import shingles, utf8
+from chainloom.llm.suffix_array import suffix_array
+from chainloom.llm.texts import utf8
 
 _SYMBOLS = b"#*$%&|<>"
 # White space and the bytes that continue a UTF-8 character: all others begin a word's code point.
@@ -69,11 +70,11 @@ class QualityRules:
 
 
 def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each row's `doc_id` with its word counts, its compression ratios and the verdict.
+    """Each row's `doc_id` with its word counts, its compression ratios and the decision.
 
     `base_failed` marks too few words or too many in repeated windows. `reason` names the first
     rule that a text breaks and is null if it is `kept`. A null or empty text has counts of 0 and
-    no ratio, and is rejected. Rows are judged whole and one by one, without a shuffle, so null ids,
+    no ratio, and is rejected. Rows are tested whole and one by one, without a shuffle, so null ids,
     repeated rows and other columns change nothing, and an empty table gives an empty result.
     """
     return docs.select("doc_id", _signals(rules).alias("signals")).select("doc_id", "signals.*")
@@ -85,13 +86,13 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def _signals(rules: QualityRules) -> Column:
-    def judge_batch(texts: Iterator[bytes]) -> Iterator[dict]:
-        return map(partial(_judge, rules, ZstdCompressor(rules.level)), texts)
+    def measure_batch(texts: Iterator[bytes]) -> Iterator[dict]:
+        return map(partial(_measure, rules, ZstdCompressor(rules.level)), texts)
 
-    return per_batch(judge_batch, _SIGNALS)(utf8())
+    return per_batch(measure_batch, _SIGNALS)(utf8())
 
 
-def _judge(rules: QualityRules, compressor: ZstdCompressor, text: bytes) -> dict:
+def _measure(rules: QualityRules, compressor: ZstdCompressor, text: bytes) -> dict:
     def ratio_of(data: bytes) -> float:
         return len(compressor.compress(data)) / len(data) if data else math.nan
 
@@ -132,8 +133,10 @@ def _chunks(text: bytes, size: int) -> Iterator[bytes]:
 
 def _repeated_words(words: list[bytes], window: int) -> int:
     """The number of words inside windows that occur more than once."""
-    counts = Counter(shingles(words, window))
-    if len(counts) > len(words) - window:
+    if len(words) <= window:
         return 0
-    repeats = np.fromiter(map(counts.get, shingles(words, window)), int) > 1
+    word_numbers = np.fromiter(map({}.setdefault, words, count()), np.int64)
+    starts, kinds = suffix_array(word_numbers, window)
+    repeats = np.empty(len(words), bool)
+    repeats[starts] = np.bincount(kinds)[kinds] > 1
     return int(np.count_nonzero(np.convolve(repeats, np.ones(window, bool))))

@@ -18,6 +18,8 @@ from chainloom.workspace import keeps_only_its_result, stage
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
+_HASHES_AT_ONCE = 1 << 14
+
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of `text`: each bit is 1 if it is set in over half of the shingles' hashes.
@@ -51,11 +53,11 @@ def drop_near_duplicates(
     documents that have a duplicate are shuffled.
     """
     members = _members(docs, shingle_words, max_distance).where(F.col("first").isNotNull())
-    verdicts = members.select("identity", (F.col("identity") == F.col("first")).alias("stays"))
+    choices = members.select("identity", (F.col("identity") == F.col("first")).alias("stays"))
     rows = docs.select(identity().alias("identity"), F.struct("*").alias("row"))
-    judged = sparse_lookup(rows, stage(verdicts.distinct()), ["identity"])
-    chosen = judged.where("stays").dropDuplicates(["identity"])
-    return judged.where(F.col("stays").isNull()).unionByName(chosen).select("row.*")
+    marked = sparse_lookup(rows, stage(choices.distinct()), ["identity"])
+    chosen = marked.where("stays").dropDuplicates(["identity"])
+    return marked.where(F.col("stays").isNull()).unionByName(chosen).select("row.*")
 
 
 @keeps_only_its_result
@@ -85,6 +87,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 def _simhash(shingle_words: int, text: bytes) -> int:
     words = text.lower().split()
     hashes = shingle_hashes(words, min(shingle_words, len(words)))
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
-    return int(np.packbits(majority, bitorder="little").view("<i8")[0])
+    ones = np.zeros(64, np.int64)
+    for at in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[at : at + _HASHES_AT_ONCE].view(np.uint8), bitorder="little")
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])

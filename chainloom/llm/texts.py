@@ -7,7 +7,7 @@ A null text counts as an empty one throughout the package.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from itertools import islice, repeat
 from typing import TypeVar
 
 import numpy as np
@@ -46,7 +46,7 @@ def identity() -> Column:
 
 def shingles(words: Sequence[Word], length: int) -> Iterator[tuple[Word, ...]]:
     """Every run of `length` consecutive words, repeats included."""
-    return zip(*(words[skipped:] for skipped in range(length)))
+    return zip(*(islice(words, skipped, None) for skipped in range(length)))
 
 
 def shingle_hashes(words: Sequence[bytes], length: int) -> np.ndarray:

@@ -61,7 +61,7 @@ class Encoder:
         """The ids of each of the distinct pieces, which are all known afterwards."""
         if len(self._pieces) > self._known_pieces:
             self._forget()
-        # Hashing the batch's few pieces and probing with the known ones is the cheaper way round.
+        # Hashing the batch's few pieces and probing with the known ones is the cheaper way.
         matches = pc.index_in(self._pieces, distinct)
         places = np.full(len(distinct), -1)
         places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())

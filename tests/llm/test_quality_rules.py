@@ -61,10 +61,10 @@ def test_prose_of_every_length_is_kept_and_each_fault_is_named(spark):
         listing(200) + noise(10_000): "odd_chunks",
         prose(1, 3000) + listing(20): None,
     }
-    judged = assess(documents(spark, list(enumerate(reasons))))
+    assessed = assess(documents(spark, list(enumerate(reasons))))
     expected = [(at, reason, reason is None) for at, reason in enumerate(reasons.values())]
-    assert values(judged, "doc_id", "reason", "kept") == expected
-    assert "Exchange" not in final_plan(judged)
+    assert values(assessed, "doc_id", "reason", "kept") == expected
+    assert "Exchange" not in final_plan(assessed)
 
 
 def test_limits_depend_on_the_length(spark):
