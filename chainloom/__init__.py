@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # Tasks carry this library's code with them, so executors need only its third-party libraries.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
