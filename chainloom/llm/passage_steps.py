@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +23,9 @@ TOKEN = np.dtype("<u4")
 _CHUNK = 256
 _TEXTS_AT_ONCE = 128
 _STARTS_AT_ONCE = 4096
-# Any large odd number; its powers tell the places of a shingle apart.
+# Any large odd numbers; their powers tell apart the places in a shingle and in a range of tokens.
 _PLACE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_RANGE_FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
 @dataclass(frozen=True)
@@ -63,27 +64,28 @@ class PassageSearch:
 def windows(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each compact window of the texts, and whether it is its text's first with that min-hash.
 
-    A `window` packs its node with the distances from there back to its first and last start.
+    A `window` packs its node with the distances from there back to its first and last start. One
+    whose passages all stand earlier in the same text is left out, since they share their fate.
     """
     reach = search.width - 1
     for batch in batches:
         for at in range(0, len(batch), _TEXTS_AT_ONCE):
             ids, texts = batch.slice(at, _TEXTS_AT_ONCE).columns
-            tokens = list(map(search.tokens, texts.to_pylist()))
-            sizes = np.array(list(map(len, tokens)))
-            for hashes in rehashed(np.concatenate(tokens), search.hashes):
+            own_tokens = list(map(search.tokens, texts.to_pylist()))
+            tokens, sizes = np.concatenate(own_tokens), np.array(list(map(len, own_tokens)))
+            content_of, offsets = _range_hashes(tokens), np.cumsum(sizes) - sizes
+            for hashes in rehashed(tokens, search.hashes):
                 text, left, node, right, min_hash = compact_windows(hashes, sizes, search.width)
                 back, front = np.minimum(node - left, reach), np.maximum(node + reach - right, 0)
-                order, is_first = np.argsort(min_hash, kind="stable"), np.empty(len(node), bool)
-                is_first[order] = changes(min_hash[order]) | changes(text[order])
-                yield pa.record_batch(
-                    {
-                        "signature": min_hash.view(np.int64),
-                        "doc_id": ids.take(text),
-                        "window": node << 32 | back << 16 | front,
-                        "is_first": is_first,
-                    }
-                )
+                place = offsets[text] + node
+                content = content_of(place - back, place - front + search.width)
+                columns = {
+                    "signature": min_hash.view(np.int64),
+                    "doc_id": ids.take(text),
+                    "window": node << 32 | back << 16 | front,
+                    "is_first": _first_in_text(min_hash, text),
+                }
+                yield pa.record_batch(columns).filter(_first_in_text(content, text))
 
 
 def joined_intervals(
@@ -132,8 +134,10 @@ def findings(search: PassageSearch, suspects: Iterator[tuple]) -> Iterator[tuple
                 is_open[first : last + 1] = True
             elif (size := min(len(theirs) // TOKEN.itemsize, len(tokens) - first)) >= search.width:
                 checks.append((source, first, size, theirs[: size * TOKEN.itemsize]))
+        origins = _first_occurrences(tokens, search.width)
+        is_open = is_open[origins]
         if checks:
-            starts, stretches = _compare(search, tokens.astype(TOKEN), checks)
+            starts, stretches = _compare(search, tokens.astype(TOKEN), origins, sorted(checks))
             is_open[starts] = False
             yield from ((doc_id, *stretch, None) for stretch in stretches)
         for start in np.flatnonzero(is_open).tolist():
@@ -141,6 +145,29 @@ def findings(search: PassageSearch, suspects: Iterator[tuple]) -> Iterator[tuple
             yield doc_id, start, start + search.min_words, None, 1.0, digest
 
 
+def _range_hashes(tokens: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a polynomial hash of the tokens from each start to before each end."""
+    powers = np.cumprod(np.full(len(tokens) + 1, _RANGE_FACTOR))
+    sums = np.cumulative_sum(tokens * powers[:-1], include_initial=True)
+    return lambda starts, ends: (sums[ends] - sums[starts]) * powers[len(tokens) - starts]
+
+
+def _first_in_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    order, is_first = np.argsort(values, kind="stable"), np.empty(len(values), bool)
+    is_first[order] = changes(values[order]) | changes(text[order])
+    return is_first
+
+
+def _first_occurrences(tokens: np.ndarray, width: int) -> np.ndarray:
+    """For each start of a text, the first one with the same passage."""
+    starts = np.arange(len(tokens) - width + 1)
+    contents = _range_hashes(tokens)(starts, starts + width)
+    if changes(np.sort(contents)).all():
+        return starts
+    _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
+    return firsts[kinds]
+
+
 def _by_source_chunk(
     doc: np.ndarray, source: np.ndarray, shift: np.ndarray, first: np.ndarray, last: np.ndarray
 ) -> pa.RecordBatch:
@@ -159,11 +186,12 @@ def _by_source_chunk(
 
 
 def _compare(
-    search: PassageSearch, tokens: np.ndarray, checks: list[tuple]
+    search: PassageSearch, tokens: np.ndarray, origins: np.ndarray, checks: list[tuple]
 ) -> tuple[np.ndarray, Iterator[tuple]]:
     """The starts of a text's similar passages, and the stretches of words that they form.
 
-    The tokens of all checks are laid end to end, ours beside theirs.
+    The tokens of all checks are laid end to end, ours beside theirs. A passage that repeats the
+    one at its start in `origins` inherits that one's match.
     """
     *numbers, packed = zip(*checks, strict=True)
     sources, firsts, sizes = np.array(numbers)
@@ -174,22 +202,28 @@ def _compare(
     if not (passes := similarity >= search.similarity).any():
         return starts[passes], iter(())
 
-    source = np.repeat(sources, counts)[passes]
-    order = np.lexsort([places[starts[passes]], source])
-    source, starts, similarity = source[order], starts[passes][order], similarity[passes][order]
-    is_apart = np.diff(places[starts], prepend=0) > search.min_words
-    borders = np.append(np.flatnonzero(changes(source) | is_apart), len(starts)).tolist()
+    matches, source = np.flatnonzero(passes), np.repeat(sources, counts)
+    own, first_match = places[starts[matches]], np.full(len(origins), len(starts))
+    np.minimum.at(first_match, own, matches)
+    is_matched = first_match < len(starts)
+    heirs = np.flatnonzero(is_matched[origins] & ~is_matched)
+    own, matches = np.append(own, heirs), np.append(matches, first_match[origins[heirs]])
+
+    order = np.lexsort([own, source[matches]])
+    own, matches = own[order], matches[order]
+    is_apart = np.diff(own, prepend=0) > search.min_words
+    borders = np.append(np.flatnonzero(changes(source[matches]) | is_apart), len(own)).tolist()
 
-    def shared_places(start: int) -> np.ndarray:
-        passage = slice(start, start + search.width)
-        return places[passage][(ours[passage, None] == theirs[passage]).any(axis=1)]
+    def shared_places(at: int) -> np.ndarray:
+        passage = slice(starts[matches[at]], starts[matches[at]] + search.width)
+        return own[at] + np.flatnonzero((ours[passage, None] == theirs[passage]).any(axis=1))
 
     def stretch(low: int, high: int) -> tuple:
         # It reaches from the first to the last token that both have, so that no margin is cut.
-        first, last = shared_places(starts[low])[0], shared_places(starts[high - 1])[-1]
-        return first, last + search.shingle_words, source[low], similarity[low:high].mean()
+        words = shared_places(low)[0], shared_places(high - 1)[-1] + search.shingle_words
+        return *words, source[matches[low]], similarity[matches[low:high]].mean()
 
-    return places[starts], map(stretch, borders, borders[1:])
+    return own, map(stretch, borders, borders[1:])
 
 
 def _similarities(

@@ -73,7 +73,8 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     own = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
     copied = repeats.groupBy("source_id").agg(F.count_distinct("doc_id"))
     found = own.join(copied.toDF("doc_id", "n_copiers"), "doc_id", "full")
-    marked = sparse_lookup(docs.select("doc_id", "text"), stage(found), ["doc_id"])
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    marked = sparse_lookup(texts, stage(found), ["doc_id"])
     has_repeats = F.col("passages").isNotNull()
     cut = per_row(_cut, "text string, words long")(F.when(has_repeats, utf8()), "passages")
     passages = F.coalesce("passages", F.array())

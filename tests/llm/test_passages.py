@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chainloom.llm.compact_windows import compact_windows
-from chainloom.llm.passage_steps import PassageSearch
+from chainloom.llm.passage_steps import PassageSearch, windows
 from chainloom.llm.passages import drop_repeated_passages, repeated_passages
 from tests.llm.corpus import documents, edited, in_order, odd_documents, prose
 from tests.llm.plain import verbatim_repeats
@@ -91,6 +92,16 @@ def test_lone_passages_with_one_changed_word_are_nearly_all_found(spark):
     assert all(row[1:] == (0, 50, row[0] - 1000, 41 / 51) for row in found)
 
 
+def test_a_text_that_repeats_itself_needs_few_windows_and_loses_every_repeat(spark):
+    refrain = unique("r", 60)
+    rows = [(1, "la " * 70), (2, "la " * 1_000_000), (3, refrain)]
+    rows.append((4, " ".join(f"{refrain} {unique(f'v{verse}-', 100)}" for verse in range(3))))
+    batch = pa.record_batch({"doc_id": [2], "text": [rows[1][1].encode()]})
+    assert sum(map(len, windows(PassageSearch(), iter([batch])))) == PassageSearch().hashes
+    found = values(repeated_passages(documents(spark, rows)).drop("similarity"))
+    assert found == [(2, 0, 1_000_000, 1), *((4, at, at + 60, 3) for at in (0, 160, 320))]
+
+
 def test_different_texts_under_one_id_and_empty_tables_are_handled(spark):
     rows = [(1, prose(1, 400)), (1, prose(2, 60)), (2, prose(1, 400)), (2, prose(3, 10)), (2, None)]
     assert drop_repeated_passages(documents(spark, rows)).count() == len(rows)
