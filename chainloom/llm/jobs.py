@@ -16,7 +16,7 @@ from chainloom.llm.capture_index import capture_histories
 from chainloom.llm.decontamination import benchmark_hits
 from chainloom.llm.extraction import extract_main_text
 from chainloom.llm.passages import drop_repeated_passages
-from chainloom.llm.quality_rules import assess
+from chainloom.llm.quality_rules import assess, fitted_to
 from chainloom.llm.simhash import near_duplicates
 from chainloom.llm.texts import utf8
 from chainloom.operators.joins import lookup
@@ -53,9 +53,15 @@ def shuffled_shards(
     )
 
 
-def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's word counts and compression ratios, and whether the rules keep it."""
-    return assess(_table(spark, data_dir, "documents"))
+def compression_quality(
+    spark: SparkSession, data_dir: str, tolerance: float | None = None
+) -> DataFrame:
+    """Every document's word counts and compression ratios, and whether the rules keep it.
+
+    The bands are those for any prose, or with a `tolerance` narrower ones fitted to this corpus.
+    """
+    docs = _table(spark, data_dir, "documents")
+    return assess(docs) if tolerance is None else assess(docs, fitted_to(docs, tolerance))
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from zstandard import ZstdCompressor
+from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, compress
 
-from chainloom.llm.batches import per_batch
+from chainloom.llm.batches import per_batch, per_row
 from chainloom.llm.suffix_array import suffix_array
 from chainloom.llm.texts import utf8
 
@@ -62,10 +63,11 @@ class QualityRules:
     bands: Sequence[Band] = PROSE_BANDS
     level: int = 3
     chunk_bytes: int = 1024
+    chunk_ratios: tuple[float, float] = (0.30, 0.73)
     max_odd_chunk_share: float = 0.3
 
     def band(self, size: int) -> Band:
-        """The band for a text or chunk of that many bytes."""
+        """The band for a text of that many bytes."""
         return next(band for band in reversed(self.bands) if band.min_bytes <= size)
 
 
@@ -85,6 +87,31 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return docs.where(_signals(rules)["kept"])
 
 
+def fitted_to(
+    docs: DataFrame, tolerance: float, rules: QualityRules = QualityRules()
+) -> QualityRules:
+    """The rules with bands around the corpus's median ratios; a `tolerance` of 0.1 allows 10%.
+
+    Lengths are classed by half octaves, and the medians cover all distinct texts. Such bands catch
+    milder faults, but suit only a corpus in one script. A corpus without text changes nothing.
+    """
+    size = F.length(utf8())
+    packed = per_row(lambda text: len(compress(text, rules.level)), "long")(utf8())
+    medians = (
+        docs.where(size > 0)
+        .select(F.floor(2 * F.log2(size)), F.round(packed / size, 3), F.xxhash64("text"))
+        .toDF("half_octave", "ratio", "text_hash")
+        .distinct()
+        .groupBy("half_octave")
+        .agg(F.median("ratio"))
+    )
+    bands = [
+        Band(math.ceil(2 ** (step / 2)), ratio * (1 - tolerance), ratio * (1 + tolerance))
+        for step, ratio in sorted(medians.collect())
+    ]
+    return replace(rules, bands=(bands[0]._replace(min_bytes=0), *bands[1:])) if bands else rules
+
+
 def _signals(rules: QualityRules) -> Column:
     def measure_batch(texts: Iterator[bytes]) -> Iterator[dict]:
         return map(partial(_measure, rules, ZstdCompressor(rules.level)), texts)
@@ -100,7 +127,7 @@ def _measure(rules: QualityRules, compressor: ZstdCompressor, text: bytes) -> di
     lines = list(filter(bytes.strip, text.split(b"\n")))
     repeated = _repeated_words(words, rules.repeat_window)
     ratio, band = ratio_of(text), rules.band(len(text))
-    _, low, high = rules.band(rules.chunk_bytes)
+    low, high = rules.chunk_ratios
     is_odd = [not low <= ratio_of(chunk) <= high for chunk in _chunks(text, rules.chunk_bytes)]
     broken = {
         "too_few_words": len(words) < rules.min_words,

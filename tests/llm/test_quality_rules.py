@@ -4,7 +4,7 @@ import base64
 import random
 import re
 
-from chainloom.llm.quality_rules import Band, QualityRules, assess, drop_low_quality
+from chainloom.llm.quality_rules import Band, QualityRules, assess, drop_low_quality, fitted_to
 from tests.llm.corpus import assert_columns_kept, documents, in_order, odd_documents, prose
 from tests.support.results import final_plan, values
 
@@ -74,6 +74,15 @@ def test_limits_depend_on_the_length(spark):
     assert values(drop_low_quality(docs, rules), "doc_id") == [499]
 
 
+def test_fitted_bands_catch_a_milder_fault_however_often_it_is_copied(spark):
+    padded = "### ".join(prose("padded", 350).split())
+    rows = [(seed, prose(seed, 520)) for seed in range(30)] + [(99, padded)] * 100 + [(98, None)]
+    docs = documents(spark, rows)
+    assert 99 in values(drop_low_quality(docs), "doc_id")
+    assert values(drop_low_quality(docs, fitted_to(docs, 0.15)), "doc_id") == list(range(30))
+    assert fitted_to(documents(spark, []), 0.15) == QualityRules()
+
+
 def test_the_filter_keeps_whole_rows(spark):
     docs = documents(spark, odd_documents())
     kept = drop_low_quality(docs)
