@@ -15,32 +15,32 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import chain, dropwhile
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from chainloom.llm import slice_counts
 from chainloom.llm.batches import per_row
 from chainloom.llm.html_blocks import Block, text_blocks
-from chainloom.llm.suffix_array import sharing_pages
+from chainloom.llm.slice_counts import PACKETS, SLICE
+from chainloom.llm.suffix_array import Substrings
 from chainloom.llm.texts import utf8
 from chainloom.operators.joins import lookup
 from chainloom.session import shuffle_partitions
 
-_SLICE = ("host", "slice")
-_COUNTS = ("pages", "among")
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _PAGE_BYTES = 256
-# Stands for a block that every page has, so that its count is the number of pages.
-_EVERY_PAGE = -1
+# About this much HTML goes to a word. A wrong guess costs shuffled bytes and changes no result.
+_WORD_BYTES = 8
 # An area is weighty if it has this part of the own text of the heaviest.
 _WEIGHTY = 0.2
 
@@ -68,9 +68,9 @@ class Extraction:
     `min_pages` or more and at least `template_share` of the host's pages. At either end of a body
     that the markup does not mark as an article, `margin_share` is enough.
 
-    A host with over `slice_bytes` of HTML is dealt at random into slices of that size, each with
-    its own suffix array. A block's counts from all slices that hold it are added, and its share is
-    that among the pages of those slices.
+    A host with over `slice_bytes` of HTML is dealt into slices of that size. Each builds the suffix
+    array of its pages, and the page counts of equal substrings are added over all of them, so the
+    size of the slices bounds the memory of a task and has no effect on the result.
     """
 
     min_tokens: int = 6
@@ -95,24 +95,24 @@ def extract_main_text(pages: DataFrame, extraction: Extraction = Extraction()) -
         utf8("html").alias("html"),
     )
     size = F.sum(F.length("html") + _PAGE_BYTES)
-    hosts = rows.groupBy("host").agg(F.ceil(size / extraction.slice_bytes).alias("slices"))
+    hosts = rows.groupBy("host").agg(
+        F.ceil(size / extraction.slice_bytes).alias("slices"), F.count("*").alias("host_pages")
+    )
     dealt = F.pmod(F.xxhash64("page", "html"), F.coalesce("slices", F.lit(1)))
-    blocks = per_row(_pack, "binary")("html")
-    # Both uses below read this one shuffle, so each page is parsed and moved once.
+    blocks = per_row(_pack, "binary")("html").alias("blocks")
+    # All three passes below read this one shuffle, so each page is parsed and moved once.
     slices = (
         lookup(rows, hosts.where(F.col("slices") > 1), ["host"])
-        .select("host", dealt.alias("slice"), "page", blocks.alias("blocks"))
-        .repartition(shuffle_partitions(pages.sparkSession), *_SLICE)
-        .groupBy(*_SLICE)
+        .select("host", dealt.alias("slice"), "slices", "host_pages", "page", blocks)
+        .repartition(shuffle_partitions(pages.sparkSession), *SLICE)
+        .groupBy(*SLICE)
     )
-    counts = slices.applyInArrow(
-        lambda members: _count_shared(members, extraction),
-        "host string, slice long, block long, pages long, among long",
+    sketched = slices.applyInArrow(lambda members: _announce_all(members, extraction), PACKETS)
+    suspected = slices.cogroup(slice_counts.replies(sketched)).applyInArrow(
+        lambda members, answers: _announce_suspects(members, answers, extraction), PACKETS
     )
-    same_block = Window.partitionBy("host", "block")
-    host_wide = counts.withColumns({name: F.sum(name).over(same_block) for name in _COUNTS})
-    texts = slices.cogroup(host_wide.where(F.col("pages") > 1).groupBy(*_SLICE)).applyInArrow(
-        lambda members, shared: _main_texts(members, shared, extraction),
+    texts = slices.cogroup(slice_counts.replies(suspected)).applyInArrow(
+        lambda members, answers: _main_texts(members, answers, extraction),
         rows.select("page", F.lit("").alias("text")).schema,
     )
     return texts.select("page.*", "text")
@@ -124,54 +124,69 @@ def _pack(html: bytes) -> bytes:
     return zstandard.compress(json.dumps(blocks, ensure_ascii=False).encode(), 1)
 
 
-def _unpacked(members: pa.Table) -> Iterator[list[Block]]:
-    for packed in members["blocks"].to_pylist():
-        yield list(map(Block._make, json.loads(zstandard.decompress(packed))))
-
-
-def _digest(block: Block) -> int:
-    return xxh64_intdigest(block.text.encode(), block.path) >> 1
+def _unpacked(members: pa.Table) -> list[list[Block]]:
+    pages = map(json.loads, map(zstandard.decompress, members["blocks"].to_pylist()))
+    return [list(map(Block._make, page)) for page in pages]
 
 
-def _count_shared(members: pa.Table, extraction: Extraction) -> pa.Table:
-    """For each distinct block of a slice that is long or shared, the pages that share it."""
-    pages = [[block for block in page if block.text] for page in _unpacked(members)]
+def _substrings(pages: list[list[Block]], length: int) -> tuple[Substrings, np.ndarray]:
+    """The substrings of the pages' token streams, and the number of tokens in each block."""
     blocks = list(chain.from_iterable(pages))
-    words = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
-    sizes = words.value_lengths().to_numpy()
+    texts = pa.array([block.text or None for block in blocks], pa.large_binary())
+    words = pc.split_pattern(texts, " ")
+    sizes = words.value_lengths().fill_null(0).to_numpy()
+    numbered = words.flatten().dictionary_encode()
+    hashes = np.fromiter(map(xxh64_intdigest, numbered.dictionary.to_pylist()), np.uint64)
     paths = np.repeat(np.array([block.path for block in blocks], np.int64), sizes)
-    tokens = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) << 32 | paths
-    starts = words.offsets.to_numpy()
+    tokens = (hashes >> np.uint64(1)).astype(np.int64)[numbered.indices.to_numpy()] ^ paths
+    starts = np.cumulative_sum(sizes, include_initial=True)
     page_sizes = np.diff(starts[np.cumsum([0, *map(len, pages)])])
-
-    sharing = sharing_pages(tokens, page_sizes, extraction.min_tokens)
-    ranked = np.sort(np.repeat(np.arange(len(blocks)), sizes) << 32 | sharing) & 0xFFFFFFFF
-    supports = ranked[starts[1:] - np.ceil(extraction.covered_share * sizes).astype(int)]
-    counts = {_EVERY_PAGE: len(pages)}
-    for block, size, support in zip(blocks, sizes.tolist(), supports.tolist(), strict=True):
-        if support > 1 or size >= extraction.min_tokens:
-            digest = _digest(block)
-            counts[digest] = max(support, counts.get(digest, 0))
-    place = {name: pa.repeat(members[name][0], len(counts)) for name in _SLICE}
-    found = {"block": list(counts), "pages": list(counts.values())}
-    return pa.table({**place, **found, "among": pa.repeat(len(pages), len(counts))})
-
-
-def _main_texts(members: pa.Table, shared: pa.Table, extraction: Extraction) -> pa.Table:
-    digests, *columns = (shared[name].to_pylist() for name in ("block", *_COUNTS))
-    counts = dict(zip(digests, zip(*columns), strict=True))
-    host_pages, _ = counts.get(_EVERY_PAGE, (1, 1))
+    return Substrings(tokens, page_sizes, length), sizes
+
+
+def _announce_all(members: pa.Table, extraction: Extraction) -> pa.Table:
+    """The shortened key of every substring of a slice; none if its host has no other slice."""
+    slices = members["slices"][0].as_py() or 1
+    found, _ = _substrings(_unpacked(members) if slices > 1 else [], extraction.min_tokens)
+    keys = slice_counts.shortened(found.keys, ceil(slices * extraction.slice_bytes / _WORD_BYTES))
+    ranges, places = slice_counts.key_ranges(found.keys, slices), np.arange(len(keys))
+    return slice_counts.announce(members, keys, ranges, places, np.ones_like(places))
+
+
+def _announce_suspects(members: pa.Table, answers: pa.Table, extraction: Extraction) -> pa.Table:
+    """The whole key and the pages of each substring whose shortened key was not alone."""
+    places, _ = slice_counts.totals(answers)
+    found, _ = _substrings(_unpacked(members) if places.size else [], extraction.min_tokens)
+    keys = found.keys[places]
+    ranges = slice_counts.key_ranges(keys, members["slices"][0].as_py() or 1)
+    return slice_counts.announce(members, keys, ranges, places, found.pages[places])
+
+
+def _main_texts(members: pa.Table, answers: pa.Table, extraction: Extraction) -> pa.Table:
+    pages = _unpacked(members)
+    found, sizes = _substrings(pages, extraction.min_tokens)
+    places, host_wide = slice_counts.totals(answers)
+    found.pages[places] = host_wide
+    supports = iter(_supports(found.sharing(), sizes, extraction.covered_share))
+    host_pages = members["host_pages"][0].as_py() or len(pages)
     template_share = max(extraction.template_share, extraction.min_pages / host_pages)
     for_host = replace(extraction, template_share=template_share)
 
-    def rate(block: Block) -> _Rated:
-        pages, among = counts.get(_digest(block), (1, host_pages))
-        return _Rated(block, pages, pages / among)
+    def rated(page: list[Block]) -> list[_Rated]:
+        return [_Rated(block, count, count / host_pages) for block, count in zip(page, supports)]
 
-    texts = [_main_text(list(map(rate, page)), for_host) for page in _unpacked(members)]
+    texts = [_main_text(rated(page), for_host) for page in pages]
     return pa.table({"page": members["page"], "text": pa.array(texts, pa.string())})
 
 
+def _supports(sharing: np.ndarray, sizes: np.ndarray, covered_share: float) -> list[int]:
+    """For each block, the most pages whose substrings cover that share of its tokens."""
+    above = sharing.max(initial=0) + 1
+    ranked = np.sort(np.repeat(np.arange(len(sizes)), sizes) * above + sharing) % above
+    places = np.cumsum(sizes) - np.ceil(covered_share * sizes).astype(int)
+    return np.where(sizes > 0, np.append(ranked, 1)[places], 1).tolist()
+
+
 def _main_text(page: list[_Rated], extraction: Extraction) -> str:
     """Keep the body's unique runs, and the shared blocks among them that are not template."""
     content = [rated for rated in page if not rated.block.is_furniture]

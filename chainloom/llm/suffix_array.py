@@ -6,6 +6,9 @@ import numpy as np
 
 from chainloom.llm.batches import changes
 
+# Any large odd number; its powers tell apart the places in a substring.
+_PLACE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes in the order of their first `depth` tokens, by prefix doubling.
@@ -25,20 +28,41 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         keys, known = ranks[:-step] * (len(tokens) + 1) + ranks[step:], known + step
 
 
-def sharing_pages(tokens: np.ndarray, page_sizes: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a substring around it; at least 1.
+class Substrings:
+    """The distinct substrings of `length` tokens in some pages, in the order of their `keys`.
 
-    `tokens` holds the pages end to end as numbers that are not negative. Only substrings of
-    `min_tokens` or more count, and none reaches across the end of a page.
+    `tokens` holds the pages end to end as numbers that are not negative, and no substring reaches
+    across the end of a page. A key is a hash of the tokens alone, so it names the same substring
+    among any other pages. `pages` counts the distinct pages that have each.
     """
-    count, ends = len(page_sizes), np.cumsum(page_sizes)
-    stream = np.insert(tokens, ends, -1 - np.arange(count))
-    owners = np.repeat(np.arange(count), page_sizes + 1)
-    starts, intervals = suffix_array(stream, min_tokens)
-    sightings = np.sort(intervals * count + owners[starts])
-    from_here = np.empty(len(stream), np.int32)
-    from_here[starts] = np.bincount(sightings[changes(sightings)] // count)[intervals]
-    around = from_here.copy()
-    for back in range(1, min_tokens):
-        np.maximum(around[back:], from_here[:-back], out=around[back:])
-    return around[stream >= 0]
+
+    def __init__(self, tokens: np.ndarray, page_sizes: np.ndarray, length: int):
+        count, ends = len(page_sizes), np.cumsum(page_sizes)
+        stream = np.insert(tokens, ends, -1 - np.arange(count))
+        owners = np.repeat(np.arange(count), page_sizes + 1)
+        starts, intervals = suffix_array(stream, length)
+        owners = owners[starts]
+        starts = starts - owners
+        fits = starts + length <= ends[owners]
+        starts, owners, is_new = starts[fits], owners[fits], changes(intervals[fits])
+        intervals, firsts = np.cumsum(is_new) - 1, starts[is_new]
+
+        keys = np.zeros(len(firsts), np.uint64)
+        for place in range(length):
+            keys = (keys + tokens[firsts + place].astype(np.uint64)) * _PLACE_FACTOR
+        self._order = np.argsort(keys)
+        self._starts, self._intervals = starts, intervals
+        self._tokens, self._length = len(tokens), length
+        sightings = np.sort(intervals * count + owners)
+        self.keys = keys[self._order]
+        self.pages = np.bincount(sightings[changes(sightings)] // count)[self._order]
+
+    def sharing(self) -> np.ndarray:
+        """For each token, the most `pages` of any substring around it; at least 1."""
+        by_interval, from_here = np.empty_like(self.pages), np.ones(self._tokens, np.int64)
+        by_interval[self._order] = self.pages
+        from_here[self._starts] = by_interval[self._intervals]
+        around = from_here.copy()
+        for back in range(1, self._length):
+            np.maximum(around[back:], from_here[:-back], out=around[back:])
+        return around

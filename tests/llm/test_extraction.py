@@ -5,7 +5,7 @@ import pytest
 
 from chainloom.llm.extraction import Extraction, extract_main_text
 from chainloom.llm.html_blocks import text_blocks
-from chainloom.llm.suffix_array import sharing_pages, suffix_array
+from chainloom.llm.suffix_array import Substrings, suffix_array
 from tests.llm.corpus import in_order, pages, prose
 from tests.support.results import final_plan, values
 
@@ -78,7 +78,7 @@ def test_sharing_equals_a_count_of_all_substrings():
         for at in range(len(stream))
     ]
     tokens, sizes = np.array(list(map(int, "".join(streams)))), np.array(list(map(len, streams)))
-    assert sharing_pages(tokens, sizes, 4).tolist() == expected
+    assert Substrings(tokens, sizes, 4).sharing().tolist() == expected
 
 
 @pytest.mark.parametrize(
@@ -95,7 +95,7 @@ def test_blocks(html, blocks):
     assert [block.text for block in text_blocks(html)] == blocks
 
 
-@pytest.mark.parametrize("slice_bytes", [4 << 20, 40_000])
+@pytest.mark.parametrize("slice_bytes", [4 << 20, 40_000, 1000])
 def test_articles_come_out_whole_and_alone(spark, slice_bytes):
     # The last pages of each host publish an earlier article again.
     numbers = [*range(30), 3, 3, 4]
@@ -110,7 +110,17 @@ def test_articles_come_out_whole_and_alone(spark, slice_bytes):
     assert "ReusedExchange" in final_plan(found)
 
 
-def test_odd_pages_all_get_a_text(spark):
+def test_a_template_with_a_changing_word_is_found_with_one_page_to_a_slice(spark):
+    template = "<article><p>{}<p>" + APPEAL + " {}<p>{}</article>"
+    parts = {at: (prose(at, 40), at, prose(at + 0.5, 40)) for at in range(6)}
+    rows = [(at, "https://a.example", template.format(*own)) for at, own in parts.items()]
+    found = extract_main_text(pages(spark, rows), Extraction(slice_bytes=10))
+    expected = [(at, f"{first} {last}") for at, (first, _, last) in parts.items()]
+    assert values(found, "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("slice_bytes", [4 << 20, 200])
+def test_odd_pages_all_get_a_text(spark, slice_bytes):
     long_text, same = prose("long", 60_000), f"<nav>{MENU}</nav><p>{QUOTE}"
     cases = [
         ((1, None, None), ""),
@@ -121,6 +131,7 @@ def test_odd_pages_all_get_a_text(spark):
         ((6, "https://tie.example", "<article>one</article><article>two</article>"), "one"),
         *[((7, "https://copies.example", same), QUOTE)] * 8,
     ]
-    found = extract_main_text(pages(spark, [row for row, _ in cases]))
+    given = pages(spark, [row for row, _ in cases])
+    found = extract_main_text(given, Extraction(slice_bytes=slice_bytes))
     assert values(found) == in_order((*row[:2], text) for row, text in cases)
     assert extract_main_text(pages(spark, [])).isEmpty()
