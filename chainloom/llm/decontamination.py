@@ -77,7 +77,7 @@ def _overlap(benchmark: DataFrame, matching: Matching) -> Column:
         read_items = partial(iter, list(map(tuple, items.rows.collect())))
     else:
         read_items = partial(_stored_items, items.rows.inputFiles())
-    return per_batch(partial(_scan, read_items, matching), _OVERLAP)(utf8())
+    return per_batch(partial(_scan, _Automata(read_items, matching)), _OVERLAP)(utf8())
 
 
 def _stored_items(files: Sequence[str]) -> Iterator[Item]:
@@ -87,33 +87,46 @@ def _stored_items(files: Sequence[str]) -> Iterator[Item]:
                 yield from zip(*batch.to_pydict().values())
 
 
-def _automata(items: Iterable[Item], matching: Matching) -> Iterator[ahocorasick.Automaton]:
-    """Automata whose patterns stand for their number of words and the items that have them."""
-    automaton, size = ahocorasick.Automaton(), 0
-    for item, text in items:
-        words = _words(text)
-        for window in shingles(words, min(matching.window_words, len(words))):
-            pattern = _spaced(window)
-            if pattern not in automaton:
-                automaton.add_word(pattern, (len(window), set()))
-            automaton.get(pattern)[1].add(item)
-            size += len(pattern)
-            if size >= matching.automaton_bytes:
-                yield automaton
-                automaton.clear()
-                size = 0
-    if size:
-        yield automaton
-
-
-def _scan(
-    read_items: Callable[[], Iterable[Item]], matching: Matching, texts: Iterator[bytes]
-) -> Iterator[tuple]:
+@dataclass
+class _Automata:
+    """Automata whose patterns stand for their number of words and the items that have them.
+
+    One that holds the whole benchmark is built once and serves all batches of a task.
+    """
+
+    read_items: Callable[[], Iterable[Item]]
+    matching: Matching
+    whole: ahocorasick.Automaton | None = None
+
+    def __iter__(self) -> Iterator[ahocorasick.Automaton]:
+        return self._build() if self.whole is None else iter([self.whole])
+
+    def _build(self) -> Iterator[ahocorasick.Automaton]:
+        automaton, size, is_whole = ahocorasick.Automaton(), 0, True
+        for item, text in self.read_items():
+            words = _words(text)
+            for window in shingles(words, min(self.matching.window_words, len(words))):
+                if size >= self.matching.automaton_bytes:
+                    automaton.make_automaton()
+                    yield automaton
+                    automaton.clear()
+                    size, is_whole = 0, False
+                pattern = _spaced(window)
+                if pattern not in automaton:
+                    automaton.add_word(pattern, (len(window), set()))
+                automaton.get(pattern)[1].add(item)
+                size += len(pattern)
+        if size:
+            automaton.make_automaton()
+            self.whole = automaton if is_whole else None
+            yield automaton
+
+
+def _scan(automata: _Automata, texts: Iterator[bytes]) -> Iterator[tuple]:
     originals = list(texts)
     normalised = [_spaced(_words(text)) for text in originals]
     hits, items = defaultdict(partial(array, "i")), defaultdict(set)
-    for automaton in _automata(read_items(), matching):
-        automaton.make_automaton()
+    for automaton in automata:
         for row, text in enumerate(normalised):
             for end, (length, owners) in automaton.iter(text):
                 hits[row].extend((end, length))

@@ -58,6 +58,15 @@ def test_hits_equal_a_plain_search(spark, matching, session):
     assert "Exchange" not in final_plan(found)
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(automaton_bytes=300)])
+def test_later_batches_of_a_task_meet_the_whole_benchmark(spark, matching):
+    rows = [(at, f"{prose(at, 20)} {QUESTION} b") for at in range(7)]
+    docs = documents(spark, rows).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = values(benchmark_hits(docs, benchmark(spark), matching).drop("spans"))
+    assert found == [(doc_id, *hits(text)) for doc_id, text in rows]
+
+
 def test_spans_point_into_the_original_of_questions_and_answers(spark):
     items = spark.createDataFrame([("q", "what is 2 + 2", "it's four")], ["item_id", "ask", "say"])
     text = "Ünï 🙂 … WHAT  is\n2+2?! Well, what is it: It's FOUR."
