@@ -47,6 +47,37 @@ def verbatim_repeats(rows, length):
     return words_found
 
 
+def similar_passages(rows, length=50, shingle=5, similarity=0.8):
+    """The id and start of every run of that many words that resembles any run of a lower id."""
+    width, holders, seen, found = length - shingle + 1, {}, set(), set()
+
+    def has_twin(ours):
+        # A twin lacks few of the tokens, so it must hold one of the rarest few plus one.
+        rarest = sorted((holders.get(token, ()) for token in ours), key=len)
+        others = (
+            set(theirs[first : first + width])
+            for places in rarest[: int(len(ours) * (1 - similarity) + 1.001)]
+            for theirs, at in places
+            for first in range(max(at - width + 1, 0), min(at, len(theirs) - width) + 1)
+        )
+        return any(len(ours & other) / len(ours | other) >= similarity for other in others)
+
+    for doc_id, text in sorted(rows):
+        words = text.encode().lower().split()
+        tokens = [b" ".join(words[at : at + shingle]) for at in range(len(words) - shingle + 1)]
+        passages = [frozenset(tokens[at : at + width]) for at in range(len(tokens) - width + 1)]
+        known = {token for token in tokens if token in holders}
+        likely = {ours for ours in passages if len(ours & known) / len(ours) >= similarity}
+        repeated = {ours for ours in likely if hash(ours) in seen or has_twin(ours)}
+        found.update((doc_id, at) for at, ours in enumerate(passages) if ours in repeated)
+        seen.update(map(hash, passages))
+        for at, token in enumerate(tokens):
+            if (setting := hash((token, *tokens[max(at - width, 0) : at + width]))) not in seen:
+                seen.add(setting)
+                holders.setdefault(token, []).append((tokens, at))
+    return found
+
+
 def plain_ids(path):
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.encode_special_tokens = True

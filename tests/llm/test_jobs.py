@@ -23,6 +23,7 @@ from tests.llm.plain import (
     payload_digest,
     plain_ids,
     simhash,
+    similar_passages,
     verbatim_repeats,
 )
 from tests.support.results import assert_matches_statement, outcomes, values
@@ -132,6 +133,13 @@ def test_passage_dedup_cuts_every_long_repeat_and_spares_clean_documents(result,
     assert sum(row.n_removed for row in rows) == len(cut) > 0
 
 
+def test_passage_dedup_finds_what_an_exhaustive_similarity_search_finds(result, texts):
+    rows, similar = result("passage_dedup").collect(), similar_passages(texts.items())
+    cut = {(row.doc_id, at) for row in rows for one in row.passages for at in range(*one[:2])}
+    assert {(doc_id, start + 25) for doc_id, start in similar} <= cut
+    assert {doc_id for doc_id, _ in cut} == {doc_id for doc_id, _ in similar}
+
+
 def test_benchmark_overlap(result, data_dir):
     overlap = result("benchmark_overlap")
     assert_matches_statement(overlap.toArrow(), "benchmark_overlap", data_dir)
