@@ -15,6 +15,7 @@ from chainloom.llm import classifier, curriculum, settings, sharding, token_file
 from chainloom.llm.capture_index import capture_histories
 from chainloom.llm.decontamination import benchmark_hits
 from chainloom.llm.extraction import extract_main_text
+from chainloom.llm.inputs import read_corpus
 from chainloom.llm.passages import drop_repeated_passages
 from chainloom.llm.quality_rules import assess, fitted_to
 from chainloom.llm.simhash import near_duplicates
@@ -29,7 +30,7 @@ _FOLDS, _HELD_OUT_FOLD = 4, 2
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the lowest id in its group of near duplicates."""
-    groups = near_duplicates(_table(spark, data_dir, "documents"))
+    groups = near_duplicates(read_corpus(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -42,7 +43,7 @@ def shuffled_shards(
 ) -> DataFrame:
     """Shuffle the documents into shards of equal row counts, and list what the shards hold."""
     path = output_dir or fresh_folder(spark, "shards")
-    return sharding.write_shards(_table(spark, data_dir, "documents"), path, shards, seed).select(
+    return sharding.write_shards(read_corpus(spark, data_dir), path, shards, seed).select(
         "doc_id",
         (F.length(utf8()).cast("long") + sharding.RECORD_BYTES).alias("size"),
         F.crc32(utf8()).alias("text_crc32"),
@@ -60,13 +61,13 @@ def compression_quality(
 
     The bands are those for any prose, or with a `tolerance` narrower ones fitted to this corpus.
     """
-    docs = _table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     return assess(docs) if tolerance is None else assess(docs, fitted_to(docs, tolerance))
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The words that the training mix takes from every document, and its turns in that mix."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     schedules = curriculum.rotating_schedules(docs, settings.SOURCE_SCHEDULES)
     plan = curriculum.plan_curriculum(docs, schedules, seed=seed)
     turns = (
@@ -94,7 +95,7 @@ def quality_scores(
 ) -> DataFrame:
     """Score every document's quality. The labels of a quarter of the ids are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS == _HELD_OUT_FOLD
-    docs = _table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return classifier.scores(docs, classifier.fit(docs, labels.where(~held_out))).select(
         "doc_id",
@@ -116,7 +117,7 @@ def archived_pages(
     """
     path = output_dir or fresh_folder(spark, "warc")
     captured_at = F.lit(f"{crawl_day}T00:00:00Z").cast("timestamp")
-    warc.write_archives(_table(spark, data_dir, "pages"), path, captured_at)
+    warc.write_archives(read_corpus(spark, data_dir, "pages"), path, captured_at)
     index = capture_histories(warc.read_captures(spark, path))
     responses = index.where(F.col("record_type") == "response").select(
         F.col("record_id").alias("refers_to_record"),
@@ -139,12 +140,12 @@ def archived_pages(
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one holds too."""
-    return drop_repeated_passages(_table(spark, data_dir, "documents"))
+    return drop_repeated_passages(read_corpus(spark, data_dir))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of benchmark items, and of which."""
-    docs, benchmark = (_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_corpus(spark, data_dir), _table(spark, data_dir, "benchmark")
     return benchmark_hits(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -163,7 +164,7 @@ def packed_tokens(
 ) -> DataFrame:
     """Write the documents as token files, read those back, and give a checksum per document."""
     path = output_dir or fresh_folder(spark, "tokens")
-    docs, vocabulary = _table(spark, data_dir, "documents"), settings.tokenizer_file(tokenizer_dir)
+    docs, vocabulary = read_corpus(spark, data_dir), settings.tokenizer_file(tokenizer_dir)
     token_files.write_tokens(docs, path, vocabulary, settings.END_OF_DOCUMENT)
     stored = token_files.read_tokens(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -171,7 +172,7 @@ def packed_tokens(
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its host's template and without markup."""
-    texts = extract_main_text(_table(spark, data_dir, "pages"))
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chainloom import cli
 from chainloom.llm import curriculum, settings, token_files
 from chainloom.llm.decontamination import drop_contaminated
+from chainloom.llm.inputs import read_corpus
 from chainloom.llm.quality_rules import drop_low_quality
 from chainloom.llm.simhash import drop_near_duplicates
 from chainloom.sources.inputs import table_path
@@ -79,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     The token files go into `output_dir`, which must be new, or else below the shared folder.
     """
     *selections, (_, encode) = STAGES
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = read_corpus(spark, sf_dir)
     for name, select in selections:
         kept = stage(select(spark, docs, sf_dir))
         logger.info("%s left %d rows.", name, kept.count)
