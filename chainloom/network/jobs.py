@@ -93,3 +93,11 @@ def taint_shares(
 ) -> DataFrame:
     """The share of each address's holdings that stems from a flagged source."""
     return with_hex_text(taint.taint_shares(_stored(spark, data_dir, token), source))
+
+
+def reported_taint_shares(
+    spark: SparkSession, data_dir: str, token: str = TOKEN, chain: str = CHAIN
+) -> DataFrame:
+    """The share of each address's holdings that stems from addresses reported for abuse."""
+    reported = read_table(spark, data_dir, "flagged_addresses").where(on_chain(chain))
+    return with_hex_text(taint.listed_taint_shares(_stored(spark, data_dir, token), reported))

@@ -25,6 +25,7 @@ from chainloom.functions.amounts import negated, quotient
 from chainloom.functions.hexadecimal import address_literal
 from chainloom.network.edges import ENDS
 from chainloom.operators.filters import moves_value
+from chainloom.operators.joins import lookup
 from chainloom.operators.ordered import with_row_number
 from chainloom.operators.projections import one_row_each, record
 from chainloom.workspace import keeps_only_its_result, stage
@@ -74,8 +75,29 @@ def taint_shares(transfers: DataFrame, source: str, slice_rows: int = SLICE_ROWS
     """
     flagged = address_literal(source)
     flows = _flows(transfers, slice_rows).withColumn("flagged", F.col("source") == flagged)
-    mixing = ~F.col("address").isin(flagged, address_literal(ZERO_ADDRESS))
-    openings = _opening_balances(flows).where(mixing).withColumn("opening_share", F.lit(0.0))
+    return _settle(flows, _opening_balances(flows).where(F.col("address") != flagged))
+
+
+@keeps_only_its_result
+def listed_taint_shares(
+    transfers: DataFrame, sources: DataFrame, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Like `taint_shares`, with every `address` of a list of any length as a source.
+
+    An address that is listed twice counts once, and mints stay clean even if theirs is listed.
+    """
+    # The mark is only read for payers without an account: the sources and the zero address.
+    is_no_mint = F.col("source") != address_literal(ZERO_ADDRESS)
+    flows = _flows(transfers, slice_rows).withColumn("flagged", is_no_mint)
+    listed = sources.select("address").distinct()
+    balances = lookup(_opening_balances(flows), listed, ["address"], "left_anti")
+    return _settle(flows, stage(balances).rows)
+
+
+def _settle(flows: DataFrame, balances: DataFrame) -> DataFrame:
+    """Play the slices until the opening shares stand still. `balances` leaves out the sources."""
+    mixing = F.col("address") != address_literal(ZERO_ADDRESS)
+    openings = balances.where(mixing).withColumn("opening_share", F.lit(0.0))
     carried = F.col("carried_share")
     is_moving = F.abs(carried - F.col("opening_share")) > _ROUNDING * carried
     while True:
@@ -125,7 +147,7 @@ def _opening_balances(flows: DataFrame) -> DataFrame:
 
 
 def _play(flows: pa.Table, openings: pa.Table) -> pa.Table:
-    """Play one slice. The flagged source and the zero address have no account."""
+    """Play one slice. Flagged sources and the zero address have no account."""
     known = zip(*(openings[name].to_pylist() for name in ("address", "opening", "opening_share")))
     accounts = {address: _Account(int(balance), share) for address, balance, share in known}
     in_order = flows.sort_by("place").select([*ENDS, "amount", "flagged"])

@@ -108,6 +108,7 @@ DEX_TRADES = schema(
 )
 OWNER_LABELS = schema(address=BYTES, blockchain=TEXT, account_owner=TEXT, contract_name=TEXT)
 NAME_LABELS = schema(address=BYTES, name=TEXT)
+FLAGGED_ADDRESSES = schema(address=BYTES, blockchain=TEXT, reason=TEXT)
 
 # The tokens and pools that a user follows, with descriptions of their events.
 
@@ -138,5 +139,6 @@ BY_NAME = {
     "dex_trades": DEX_TRADES,
     "owner_labels": OWNER_LABELS,
     "name_labels": NAME_LABELS,
+    "flagged_addresses": FLAGGED_ADDRESSES,
     "watched_contracts": WATCHED_CONTRACTS,
 }

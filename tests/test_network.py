@@ -177,3 +177,22 @@ def test_taint_reaches_the_end_of_a_long_peel_chain(spark):
     for relay in range(1, 1000):
         moves += [(relay, 5000 + relay, 3), (relay, relay + 1, 10_000 - 2 * relay)]
     assert_same_taint(taint_shares(stored(spark, moves), POOL), moves)
+
+
+def test_taint_starts_at_every_address_that_is_reported_on_the_chain(spark, tmp_path):
+    moves = [(1, 5, 30), (2, 5, 10), (3, 5, 40), (0, 5, 20), (5, 6, 50), (6, 1, 10), (1, 2, 5)]
+    # The reports are made up: one repeats, one is for another chain and one names the mints.
+    reports = [(1, CHAIN), (1, CHAIN), (2, CHAIN), (3, "elsewhere"), (0, CHAIN), (9, None)]
+    data_dir = write_tables(
+        tmp_path,
+        erc20_transfers=in_sequence(moves),
+        flagged_addresses=[
+            {"address": number.to_bytes(20), "blockchain": chain} for number, chain in reports
+        ],
+    )
+    rows = values(jobs.reported_taint_shares(spark, data_dir))
+    assert {int(holder, 16): list(map(float, figures)) for holder, *figures in rows} == {
+        3: [0, 0, 0, 0],
+        5: pytest.approx([50, 0.4, 20, 40]),
+        6: pytest.approx([40, 0.4, 16, 20]),
+    }
