@@ -14,9 +14,15 @@ from chainloom.llm.batches import changes, expanded, true_runs, whole_groups
 from chainloom.llm.compact_windows import compact_windows, rehashed
 
 WINDOWS = "signature long, doc_id long, window long, is_first boolean"
-CHECKS = "doc_id long, first long, last long, source_id long, chunk long, skipped long"
+CHECKS = (
+    "doc_id long, first long, last long, source_id long, chunk long, skipped long,"
+    " signature long, node long"
+)
 CHUNKS = "source_id long, chunk long, tokens binary"
-FINDINGS = "doc_id long, start int, end int, source_id long, similarity double, digest binary"
+FINDINGS = (
+    "doc_id long, start int, end int, source_id long, similarity double, digest binary,"
+    " signature long, node int, tokens binary, is_open binary"
+)
 
 # Tokens as they are compared, and the starts in one chunk of a source that is fetched for that.
 TOKEN = np.dtype("<u4")
@@ -93,10 +99,11 @@ def joined_intervals(
 ) -> Iterator[pa.RecordBatch]:
     """Count at each start of a document the min-hashes that occurred before, and plan its checks.
 
-    Where all of them did, the interval is also given without a source.
+    Where all of them did, the interval is also given without a source. So is the part with a
+    quorum of each window whose min-hash has further holders, with its `signature` and `node`.
     """
     for links, doc in whole_groups(batches, ["doc_id"]):
-        ids, window, source, source_window = (column.to_numpy() for column in links.columns)
+        ids, window, source, source_window = (column.to_numpy() for column in links.columns[:4])
         node = window >> 32
         first, end = node - (window >> 16 & 0xFFFF), node - (window & 0xFFFF) + 1
         # The borders of all intervals, with the documents one after the other.
@@ -105,16 +112,23 @@ def joined_intervals(
         votes = np.cumsum(opened - closed)
 
         elected = np.concatenate([[0], np.cumsum(votes >= search.quorum)])
-        chosen = (elected[places[1]] > elected[places[0]]) & (source != ids)
+        has_quorum = elected[places[1]] > elected[places[0]]
         aligned = np.array([ids, source, (source_window >> 32) - node, first, end - 1])
-        checks = _by_source_chunk(*aligned[:, chosen])
+        checks = _by_source_chunk(*aligned[:, has_quorum & (source != ids)])
         yield checks
 
         low, high = borders[np.array(true_runs(votes >= search.hashes), int).reshape(-1, 2).T]
         owners, place = ids[changes(doc)][low >> 32], 0xFFFFFFFF
-        unanimous = [owners, low & place, (high & place) - 1, *[pa.nulls(len(low), pa.int64())] * 3]
+        unanimous = [owners, low & place, (high & place) - 1, *[pa.nulls(len(low), pa.int64())] * 5]
         yield pa.record_batch(unanimous, checks.schema)
 
+        shared = has_quorum & links["signature"].is_valid().to_numpy(zero_copy_only=False)
+        pieces, (before, upto) = np.flatnonzero(votes >= search.quorum), elected[places[:, shared]]
+        low, high = borders[[pieces[before], pieces[upto - 1] + 1]] & place
+        parts = [ids[shared], low, high - 1, *[pa.nulls(len(low), pa.int64())] * 3]
+        parts += [links["signature"].filter(shared), node[shared]]
+        yield pa.record_batch(parts, checks.schema)
+
 
 def source_chunks(search: PassageSearch, sources: Iterator[tuple]) -> Iterator[tuple]:
     """The tokens of all passages that start in each wanted chunk of a text."""
@@ -125,24 +139,62 @@ def source_chunks(search: PassageSearch, sources: Iterator[tuple]) -> Iterator[t
 
 
 def findings(search: PassageSearch, suspects: Iterator[tuple]) -> Iterator[tuple]:
-    """The verified stretches of each document, and a digest of each unanimous passage left over."""
+    """The verified stretches of each document, and a digest of each unanimous passage left over.
+
+    The windows that go on to meet the further holders of their min-hash follow.
+    """
     for doc_id, text, *columns in suspects:
         tokens = search.tokens(text)
-        is_open, checks = np.zeros(max(len(tokens) - search.width + 1, 0), bool), []
-        for first, last, source, theirs in zip(*columns, strict=True):
-            if source is None:
+        is_open, is_matched, is_copy = np.zeros((3, max(len(tokens) - search.width + 1, 0)), bool)
+        ours, checks, shared = tokens.astype(TOKEN), [], []
+        for first, last, source, theirs, signature, node in zip(*columns, strict=True):
+            if signature is not None:
+                shared.append((first, last, signature, node))
+            elif source is None:
                 is_open[first : last + 1] = True
             elif (size := min(len(theirs) // TOKEN.itemsize, len(tokens) - first)) >= search.width:
                 checks.append((source, first, size, theirs[: size * TOKEN.itemsize]))
         origins = _first_occurrences(tokens, search.width)
         is_open = is_open[origins]
         if checks:
-            starts, stretches = _compare(search, tokens.astype(TOKEN), origins, sorted(checks))
-            is_open[starts] = False
-            yield from ((doc_id, *stretch, None) for stretch in stretches)
-        for start in np.flatnonzero(is_open).tolist():
+            starts, copies, stretches = _compare(search, ours, origins, sorted(checks))
+            is_matched[starts], is_copy[copies] = True, True
+            yield from ((doc_id, *stretch, *[None] * 5) for stretch in stretches)
+        for start in np.flatnonzero(is_open & ~is_matched).tolist():
             digest = xxh128_digest(tokens[start : start + search.width])
-            yield doc_id, start, start + search.min_words, None, 1.0, digest
+            yield doc_id, start, start + search.min_words, None, 1.0, digest, *[None] * 4
+        for start, *window in _shared_windows(search, ours, ~is_matched, is_copy, shared):
+            yield doc_id, start, *[None] * 4, *window
+
+
+def jaccard(both: np.ndarray) -> np.ndarray:
+    """The similarity of the token sets of each passage in `both[0]` and that in `both[1]`."""
+
+    def distinct(passages: np.ndarray) -> np.ndarray:
+        ranked = np.sort(passages, axis=-1)
+        return 1 + (ranked[..., 1:] != ranked[..., :-1]).sum(axis=-1)
+
+    union = distinct(np.hstack(both))
+    return (distinct(both).sum(axis=0) - union) / union
+
+
+def _shared_windows(
+    search: PassageSearch,
+    tokens: np.ndarray,
+    is_open: np.ndarray,
+    is_copy: np.ndarray,
+    shared: list[tuple],
+) -> Iterator[tuple]:
+    """Give each window its tokens, and a flag per start if any of them has no match yet.
+
+    Verbatim copies at its ends are left out, since the text that they copy stands in for them.
+    """
+    opens, copies = is_open.tobytes(), is_copy.tobytes()
+    for first, last, signature, node in shared:
+        first, last = copies.find(0, first, last + 1), copies.rfind(0, first, last + 1)
+        if first >= 0:
+            own, flags = tokens[first : last + search.width].tobytes(), opens[first : last + 1]
+            yield first, signature, node, own, flags if 1 in flags else None
 
 
 def _range_hashes(tokens: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -182,13 +234,15 @@ def _by_source_chunk(
     low = np.maximum(np.minimum.reduceat(low, opens), chunk * _CHUNK)
     high = np.minimum(np.maximum.reduceat(high, opens), (chunk + 1) * _CHUNK - 1)
     ours = {"doc_id": doc, "first": low - shift, "last": high - shift}
-    return pa.record_batch(ours | {"source_id": source, "chunk": chunk, "skipped": low % _CHUNK})
+    theirs = {"source_id": source, "chunk": chunk, "skipped": low % _CHUNK}
+    unused = dict.fromkeys(["signature", "node"], pa.nulls(len(doc), pa.int64()))
+    return pa.record_batch(ours | theirs | unused)
 
 
 def _compare(
     search: PassageSearch, tokens: np.ndarray, origins: np.ndarray, checks: list[tuple]
-) -> tuple[np.ndarray, Iterator[tuple]]:
-    """The starts of a text's similar passages, and the stretches of words that they form.
+) -> tuple[np.ndarray, np.ndarray, Iterator[tuple]]:
+    """The starts of a text's similar passages, those of verbatim ones, and the stretches of words.
 
     The tokens of all checks are laid end to end, ours beside theirs. A passage that repeats the
     one at its start in `origins` inherits that one's match.
@@ -198,9 +252,12 @@ def _compare(
     places, counts = expanded(firsts, sizes), sizes - search.width + 1
     ours, theirs = tokens[places], np.frombuffer(b"".join(packed), TOKEN)
     starts = expanded(np.cumsum(sizes) - sizes, counts)
-    similarity = _similarities(ours, theirs, starts, search.width)
+    differences = np.append(0, np.cumsum(ours != theirs))
+    is_equal = differences[starts + search.width] == differences[starts]
+    similarity, copies = np.ones(len(starts)), places[starts[is_equal]]
+    similarity[~is_equal] = _similarities(ours, theirs, starts[~is_equal], search.width)
     if not (passes := similarity >= search.similarity).any():
-        return starts[passes], iter(())
+        return starts[passes], copies, iter(())
 
     matches, source = np.flatnonzero(passes), np.repeat(sources, counts)
     own, first_match = places[starts[matches]], np.full(len(origins), len(starts))
@@ -223,24 +280,16 @@ def _compare(
         words = shared_places(low)[0], shared_places(high - 1)[-1] + search.shingle_words
         return *words, source[matches[low]], similarity[matches[low:high]].mean()
 
-    return own, map(stretch, borders, borders[1:])
+    return own, copies, map(stretch, borders, borders[1:])
 
 
 def _similarities(
     ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, width: int
 ) -> np.ndarray:
     """The Jaccard similarity of the token sets of the two passages at each start."""
-
-    def distinct(passages: np.ndarray) -> np.ndarray:
-        ranked = np.sort(passages, axis=-1)
-        return 1 + (ranked[..., 1:] != ranked[..., :-1]).sum(axis=-1)
-
-    similarity, differences = np.ones(len(starts)), np.append(0, np.cumsum(ours != theirs))
-    unequal = np.flatnonzero(differences[starts + width] > differences[starts])
+    similarity = np.empty(len(starts))
     passages = sliding_window_view([ours, theirs], width, axis=1)
-    for at in range(0, len(unequal), _STARTS_AT_ONCE):
-        some = unequal[at : at + _STARTS_AT_ONCE]
-        both = passages[:, starts[some]]
-        union = distinct(np.hstack(both))
-        similarity[some] = (distinct(both).sum(axis=0) - union) / union
+    for at in range(0, len(starts), _STARTS_AT_ONCE):
+        some = slice(at, at + _STARTS_AT_ONCE)
+        similarity[some] = jaccard(passages[:, starts[some]])
     return similarity

@@ -1,7 +1,7 @@
 """Removing passages that an earlier document holds too, verbatim or nearly so.
 
 A passage is `min_words` consecutive words, named by its start, and longer repeats are runs of
-such passages. Its tokens are its word shingles. The search has four steps:
+such passages. Its tokens are its word shingles. The search has five steps:
 
 1. The compact windows of every text give, for each hash function, the intervals of starts that
    share a min-hash.
@@ -11,6 +11,8 @@ such passages. Its tokens are its word shingles. The search has four steps:
    the passages are compared with the aligned ones of the first holders, by Jaccard similarity.
 4. A passage may share all its min-hashes with first holders that turn out to be unlike it. Those
    passages are grouped by their whole content, so no verbatim repeat is ever missed.
+5. Passages that have enough known min-hashes and still no match meet all the other earlier holders
+   of those min-hashes, and take the earliest similar one; see `passage_holders`.
 """
 
 from __future__ import annotations
@@ -19,18 +21,20 @@ import re
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.llm import passage_steps as steps
 from chainloom.llm.batches import map_rows, per_row, true_runs
+from chainloom.llm.passage_holders import earliest_matches
 from chainloom.llm.passage_steps import PassageSearch
 from chainloom.llm.texts import utf8, word_count
-from chainloom.operators.joins import candidates, lookup, sparse_lookup
+from chainloom.operators.joins import candidates, lookup, new_rows_only, sparse_lookup
 from chainloom.workspace import keeps_only_its_result, stage
 
 _WORD = re.compile(rb"\S+")
-_CHECK = ("first", "last", "source_id", "tokens")
+_CHECK = ("first", "last", "source_id", "tokens", "signature", "node")
+_STRETCH = ("doc_id", "start", "end", "source_id", "similarity")
 
 
 @keeps_only_its_result
@@ -46,18 +50,14 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).dropna(subset="doc_id")
     checks = _checks(texts, search)
-    evidence = (
-        _with_source_tokens(checks, texts, search)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*_CHECK)).alias("checks"))
-        .select("doc_id", *(f"checks.{name}" for name in _CHECK))
-    )
-    suspects = candidates(texts, stage(checks.select("doc_id").distinct()), ["doc_id"])
-    cases = suspects.join(evidence, "doc_id")
-    findings = stage(map_rows(cases, partial(steps.findings, search), steps.FINDINGS)).rows
-    verified = findings.where(F.col("digest").isNull())
-    unexplained = findings.where(F.col("digest").isNotNull())
-    return verified.unionByName(_verbatim_repeats(unexplained)).drop("digest").distinct()
+    evidence = _with_source_tokens(checks, texts, search)
+    findings = stage(_findings(texts, evidence, checks.select("doc_id"), search)).rows
+    verified = findings.where(F.col("source_id").isNotNull()).select(*_STRETCH)
+    unexplained = findings.where(F.col("digest").isNotNull()).select(*_STRETCH, "digest")
+    verbatim = stage(_verbatim_repeats(unexplained).drop("digest")).rows
+    near = _near_repeats(texts, findings.where(F.col("signature").isNotNull()), verbatim, search)
+    known = verified.unionByName(verbatim)
+    return known.unionByName(_with_new_words(near, known)).distinct()
 
 
 def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -93,23 +93,24 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
 @keeps_only_its_result
 def _checks(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The intervals of starts to compare with a source, and without one the unanimous intervals."""
+    """The intervals of starts to compare with a source, and without one those for later steps."""
     windows = stage(texts.mapInArrow(partial(steps.windows, search), steps.WINDOWS)).rows
     first_holders = (
-        windows.where("is_first")
-        .groupBy("signature")
+        windows.groupBy("signature")
         .agg(
             F.min("doc_id").alias("source_id"),
-            F.min_by("window", "doc_id").alias("source_window"),
-            F.count("*").alias("holders"),
+            F.min_by("window", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_window"),
+            F.count_if("is_first").alias("holders"),
+            (F.count("*") > 2).alias("has_others"),
         )
         .where(F.col("holders") > 1)
         .drop("holders")
     )
+    shared = F.when(F.col("has_others"), F.col("signature")).alias("signature")
     links = (
         lookup(windows.drop("is_first"), first_holders, ["signature"], "inner")
         .where("doc_id != source_id OR window != source_window")
-        .select("doc_id", "window", "source_id", "source_window")
+        .select("doc_id", "window", "source_id", "source_window", shared)
         .repartition("doc_id")
         .sortWithinPartitions("doc_id")
     )
@@ -134,6 +135,43 @@ def _with_source_tokens(checks: DataFrame, texts: DataFrame, search: PassageSear
     )
 
 
+def _findings(
+    texts: DataFrame, checks: DataFrame, ids: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Carry out the checks, which concern the texts with those `ids`."""
+    evidence = (
+        checks.groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*_CHECK)).alias("checks"))
+        .select("doc_id", *(f"checks.{name}" for name in _CHECK))
+    )
+    cases = candidates(texts, stage(ids.distinct()), ["doc_id"]).join(evidence, "doc_id")
+    return map_rows(cases, partial(steps.findings, search), steps.FINDINGS)
+
+
+def _near_repeats(
+    texts: DataFrame, windows: DataFrame, verbatim: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The stretches that resemble a later holder of their min-hashes, and are not `verbatim`."""
+    known = verbatim.select("doc_id", F.col("start").alias("first"))
+    matches = stage(new_rows_only(earliest_matches(windows, search), known, known.columns)).rows
+    unused = F.lit(None).cast("long")
+    checks = matches.withColumns({"last": F.col("first"), "signature": unused, "node": unused})
+    return _findings(texts, checks, matches.select("doc_id"), search).select(*_STRETCH)
+
+
+def _with_new_words(stretches: DataFrame, known: DataFrame) -> DataFrame:
+    """The stretches that have a word outside all `known` ones of their document."""
+    spans = known.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    )
+
+    def extended(reach: Column, span: Column) -> Column:
+        return F.greatest(reach, F.when(span["start"] <= reach, span["end"]))
+
+    first_new = F.aggregate(F.coalesce("spans", F.array()), "start", extended)
+    return stretches.join(spans, "doc_id", "left").where(first_new < F.col("end")).drop("spans")
+
+
 def _verbatim_repeats(unexplained: DataFrame) -> DataFrame:
     first_holders = (
         unexplained.groupBy("digest")

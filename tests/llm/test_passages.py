@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chainloom.llm.compact_windows import compact_windows
+from chainloom.llm.compact_windows import compact_windows, rehashed
 from chainloom.llm.passage_steps import PassageSearch, windows
 from chainloom.llm.passages import drop_repeated_passages, repeated_passages
 from tests.llm.corpus import documents, edited, in_order, odd_documents, prose
@@ -22,6 +22,19 @@ def removed_words(found):
     return {(row.doc_id, at) for row in found.collect() for at in range(row.start, row.end)}
 
 
+def has_quorum(passage, other, search=PassageSearch()):
+    ours, theirs = (
+        rehashed(search.tokens(text.encode()), search.hashes).min(axis=1)
+        for text in (passage, other)
+    )
+    return (ours == theirs).sum() >= search.quorum
+
+
+def parts_of(passage):
+    words = passage.split()
+    return [" ".join([unique(f"{words[at]}-", 60), *words[at : at + 30]]) for at in (0, 10, 20)]
+
+
 @pytest.mark.parametrize("size, width, kinds", [(0, 3, 9), (2, 3, 9), (60, 1, 99), (90, 7, 5)])
 def test_every_long_subsequence_lies_in_the_one_window_of_its_least_token(size, width, kinds):
     sizes = np.array([size, 0, width - 1, 2 * size, width])
@@ -92,6 +105,43 @@ def test_lone_passages_with_one_changed_word_are_nearly_all_found(spark):
     assert all(row[1:] == (0, 50, row[0] - 1000, 41 / 51) for row in found)
 
 
+@pytest.mark.parametrize(
+    "forerunners", [parts_of, lambda text: [edited(text, 12)]], ids=["parts", "other version"]
+)
+def test_near_repeats_are_found_behind_first_holders_that_are_unlike_them(spark, forerunners):
+    sources = [(1000 + n, unique(f"w{n}-", 50)) for n in range(100)]
+    earlier = list(enumerate(other for _, text in sources for other in forerunners(text)))
+    altered = [(1000 + doc_id, edited(text, 37)) for doc_id, text in sources]
+    found = repeated_passages(documents(spark, earlier + sources + altered))
+    found = values(found.where("doc_id >= 2000"))
+    assert len(found) >= 0.94 * len(altered)
+    assert all(row[1:] == (0, 50, row[0] - 1000, 41 / 51) for row in found)
+    due = {doc_id for doc_id, text in sources if has_quorum(text, edited(text, 37))}
+    assert due <= {row[3] for row in found}
+
+
+@pytest.mark.parametrize("block_windows", [16, 4096])
+@pytest.mark.parametrize(
+    "form", [unique("f", 50), f"{unique('f', 38)} {unique('f', 12)}"], ids=["plain", "refrain"]
+)
+def test_every_holder_of_a_common_min_hash_is_tried(
+    spark, no_broadcasts, monkeypatch, form, block_windows
+):
+    monkeypatch.setattr("chainloom.llm.passage_holders._BLOCK_WINDOWS", block_windows)
+    rows = [(n, edited(form, *random.Random(n).sample(range(50), 2))) for n in range(300)]
+    tokens = [set(PassageSearch().tokens(text.encode()).tolist()) for _, text in rows]
+    similar = {
+        (later, source)
+        for later, ours in enumerate(tokens)
+        for source, theirs in enumerate(tokens[:later])
+        if len(ours & theirs) / len(ours | theirs) >= 0.8
+    }
+    due = {later for later, source in similar if has_quorum(rows[later][1], rows[source][1])}
+    found = set(values(repeated_passages(documents(spark, rows)), "doc_id", "source_id"))
+    assert found <= similar
+    assert len(due) > 50 and due <= {later for later, _ in found}
+
+
 def test_a_text_that_repeats_itself_needs_few_windows_and_loses_every_repeat(spark):
     refrain = unique("r", 60)
     rows = [(1, "la " * 70), (2, "la " * 1_000_000), (3, refrain)]
