@@ -8,16 +8,20 @@ propagation, this does not let exchanges and pools swallow the whole network.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.network.contraction import between_groups, final_groups
-from chainloom.network.edges import ENDS, both_ways, lookup_ends
-from chainloom.operators.joins import lookup
+from chainloom.network.edges import ENDS, at_end, both_ways, laid_out_by, lookup_ends
+from chainloom.operators.joins import HotKeys, lookup
+from chainloom.operators.ordered import with_row_number
 from chainloom.operators.projections import one_row_each, record
-from chainloom.workspace import Staged, keeps_only_its_result, stage
+from chainloom.workspace import Staged, bounded, keeps_only_its_result, stage
 
 logger = logging.getLogger(__name__)
 
@@ -33,14 +37,16 @@ def communities(edges: DataFrame, min_gain: float = NEGLIGIBLE_GAIN) -> DataFram
     """
     # A weightless loop on every node makes its own community one of its choices.
     with_loops = one_row_each(
-        record(target="target", weight=F.lit(1)), record(target="source", weight=F.lit(0))
+        record(target="target", weight="weight"), record(target="source", weight=F.lit(0))
     )
-    network = _weighted(both_ways(edges).select("source", with_loops))
-    nodes, levels = _singletons(network), []
+    pairs = _weighted(edges.select(*ENDS, F.lit(1).alias("weight"))).rows
+    numbers = _numbered(pairs)
+    network = _weighted(both_ways(between_groups(pairs, numbers)).select("source", with_loops))
+    nodes, levels = _singletons(network), [numbers]
     modularity = _modularity(nodes)
     while True:
         levels.append(_find_groups(network, nodes, min_gain))
-        network = _weighted(between_groups(network, levels[-1]))
+        network = _weighted(between_groups(network.rows, levels[-1]))
         nodes = _singletons(network)
         gain = _modularity(nodes) - modularity
         modularity += gain
@@ -49,14 +55,24 @@ def communities(edges: DataFrame, min_gain: float = NEGLIGIBLE_GAIN) -> DataFram
             return final_groups(levels)
 
 
-def _weighted(edges: DataFrame) -> DataFrame:
-    return stage(edges.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))).rows
+def _weighted(edges: DataFrame) -> Staged:
+    return stage(edges.groupBy(*ENDS).agg(F.sum("weight").alias("weight")))
 
 
-def _singletons(network: DataFrame) -> Staged:
+def _numbered(edges: DataFrame) -> Staged:
+    """The lowest level: each `address` alone in a `group`, whose number is cheaper to shuffle.
+
+    The numbers keep the order of the addresses, which settles ties between communities.
+    """
+    addresses = stage(edges.select(F.explode(F.array(*ENDS)).alias("address")).distinct()).rows
+    return stage(with_row_number(addresses, ["address"], "group"))
+
+
+def _singletons(network: Staged) -> Staged:
     """Every node as a community of its own, with the sums that modularity is made of."""
     inside = F.when(F.col("source") == F.col("target"), F.col("weight"))
-    nodes = network.groupBy(F.col("source").alias("address"), F.col("source").alias("group")).agg(
+    alone = F.col("source").alias("address"), F.col("source").alias("group")
+    nodes = network.rows.groupBy(*alone).agg(
         F.sum("weight").cast("double").alias("degree"), F.sum(inside).alias("inside")
     )
     squares = F.sum(F.pow("degree", 2))
@@ -68,26 +84,57 @@ def _modularity(nodes: Staged) -> float:
     return inside / total - squares / total**2 if total else 0.0
 
 
-def _find_groups(network: DataFrame, nodes: Staged, min_gain: float) -> Staged:
+def _find_groups(network: Staged, nodes: Staged, min_gain: float) -> Staged:
     """One level: the best `group` of each node, once neither kind of sweep gains any more.
 
     Sweeps allow in turn only moves to larger and only moves to smaller communities. Otherwise
     two nodes would keep swapping places. A sweep also measures the groups that it starts from.
     """
     total, members, best, gains = nodes.measures["total"], nodes, nodes, []
-    for to_larger in cycle((True, False)):
-        volumes = members.rows.groupBy("group").agg(F.sum("degree").alias("volume"))
-        sized = members.refined(lookup(members.rows, members.narrowed(volumes), ["group"]))
-        moved = stage(_move(network, sized, total, to_larger), gain=F.sum("held") / total)
-        gains.append(moved.measures["gain"] or 0.0)
-        if gains[-1] == max(gains):
-            best = members
-        if len(gains) > 2 and max(gains[-2:]) <= max(gains[:-2]) + min_gain:
-            return best.narrowed(best.rows.select("address", "group"))
-        members = moved
-
-
-def _move(network: DataFrame, members: Staged, total: float | None, to_larger: bool) -> DataFrame:
+    with _with_both_ends(network) as parts_for:
+        for to_larger in cycle((True, False)):
+            moves = [_move(part, total, to_larger) for part in parts_for(members)]
+            moved = stage(reduce(DataFrame.unionByName, moves), gain=F.sum("held") / total)
+            gains.append(moved.measures["gain"] or 0.0)
+            if gains[-1] == max(gains):
+                best = members
+            if len(gains) > 2 and max(gains[-2:]) <= max(gains[:-2]) + min_gain:
+                return best.narrowed(best.rows.select("address", "group"))
+            members = moved
+
+
+@contextmanager
+def _with_both_ends(network: Staged) -> Iterator[Callable[[Staged], list[DataFrame]]]:
+    """Give a function that adds the members' columns to the edges, in parts that share no source.
+
+    A large network lies by target, so a sweep shuffles an edge only once, to its source. The
+    edges of the few hubs stay where they are, and are summed there.
+    """
+    if network.is_small:
+        yield lambda members: [lookup_ends(network.rows, _with_volumes(members))]
+        return
+    hubs = HotKeys(network.rows, ["source"]).hashes
+    is_hub = F.xxhash64("source").isin(hubs)
+
+    def parts_for(members: Staged) -> list[DataFrame]:
+        sized = _with_volumes(members.never_broadcast())
+        edges, sources = with_targets(at_end(sized, "target").rows), at_end(sized, "source")
+        of_hubs = bounded(sources.rows.where(is_hub), len(hubs))
+        return [
+            edges.where(~is_hub).join(sources.never_broadcast().rows, "source"),
+            edges.where(is_hub).join(of_hubs.for_join(), "source"),
+        ]
+
+    with laid_out_by(network, "target") as with_targets:
+        yield parts_for
+
+
+def _with_volumes(members: Staged) -> Staged:
+    volumes = members.rows.groupBy("group").agg(F.sum("degree").alias("volume"))
+    return members.refined(lookup(members.rows, members.narrowed(volumes), ["group"]))
+
+
+def _move(edges: DataFrame, total: float | None, to_larger: bool) -> DataFrame:
     """Let every node stay, or join the allowed neighbouring community with the highest gain.
 
     `held` is the gain that it had from its old community.
@@ -97,8 +144,7 @@ def _move(network: DataFrame, members: Staged, total: float | None, to_larger: b
     tie = F.when(F.col("source") == F.col("target"), 0).otherwise(F.col("weight"))
     tie_by_chance = (other.volume - F.when(stays, degree).otherwise(0)) * degree / total
     return (
-        lookup_ends(network, members)
-        .where(stays | ((other > own) == to_larger))
+        edges.where(stays | ((other > own) == to_larger))
         .groupBy(F.col("source").alias("address"), degree.alias("degree"), "target_group")
         .agg((F.sum(tie) - F.max(tie_by_chance)).alias("gain"), F.bool_or(stays).alias("stays"))
         .groupBy("address", "degree")

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.defaults import ZERO_ADDRESS
 from chainloom.functions.hexadecimal import address_literal
-from chainloom.operators.joins import lookup
+from chainloom.operators.joins import SHARD, HotKeys, lookup
 from chainloom.operators.projections import one_row_each, record
+from chainloom.session import shuffle_partitions
 from chainloom.workspace import Staged
 
 ENDS = ("source", "target")
 
+# Fewer edges than this are not worth a task of their own once every core has one.
+_EDGES_PER_TASK = 250_000
+
 
 def payments(transfers: DataFrame) -> DataFrame:
     """One edge per transfer, except mints, burns and transfers to oneself."""
@@ -44,3 +51,19 @@ def lookup_ends(edges: DataFrame, nodes: Staged, how: str = "inner") -> DataFram
     """Join both ends of the edges with a table that has one row per `address`."""
     with_sources = lookup(edges, at_end(nodes, "source"), ["source"], how)
     return lookup(with_sources, at_end(nodes, "target"), ["target"], how, keys_in=edges)
+
+
+@contextmanager
+def laid_out_by(edges: Staged, end: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle the edges once, and give a function that joins them with one row per `end`.
+
+    Such a join moves only those rows, and none through the driver. Hubs are split into shards.
+    """
+    spark, hubs, key = edges.rows.sparkSession, HotKeys(edges.rows, [end]), [end, SHARD]
+    useful = max(spark.sparkContext.defaultParallelism, edges.count // _EDGES_PER_TASK)
+    spread = hubs.scatter(edges.rows).repartition(min(useful, shuffle_partitions(spark)), *key)
+    laid_out = spread.sortWithinPartitions(*key).persist()
+    try:
+        yield lambda nodes: laid_out.join(hubs.replicate(nodes).hint("merge"), key)
+    finally:
+        laid_out.unpersist()

@@ -67,6 +67,13 @@ class Staged:
         """Like `narrowed`, for rows that are used several times: large ones are staged anew."""
         return self.narrowed(rows) if self.is_small else stage(rows)
 
+    def never_broadcast(self) -> Staged:
+        """The rows for a loop, in which a broadcast would take them through the driver every time.
+
+        Spark would otherwise choose one by the size of their compressed files.
+        """
+        return replace(self, rows=self.rows.hint("merge"), is_small=False)
+
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they passed the size check."""
         return F.broadcast(self.rows) if self.is_small else self.rows
