@@ -15,9 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.network.edges import ENDS, lookup_ends
+from chainloom.network.edges import ENDS, laid_out_by, lookup_ends
 from chainloom.operators.filters import filled
-from chainloom.operators.joins import SHARD, HotKeys
 from chainloom.operators.projections import one_row_each, record
 from chainloom.workspace import Staged, keeps_only_its_result, stage
 
@@ -66,12 +65,8 @@ def _joined_by_source(edges: Staged) -> Iterator[Callable[[DataFrame], DataFrame
         everywhere = edges.for_join().where(filled(*ENDS))
         yield lambda nodes: nodes.join(everywhere, "source")
         return
-    hubs, key = HotKeys(edges.rows, ["source"]), ["source", SHARD]
-    laid_out = hubs.scatter(edges.rows).repartition(*key).sortWithinPartitions(*key).persist()
-    try:
-        yield lambda nodes: laid_out.join(hubs.replicate(nodes), key)
-    finally:
-        laid_out.unpersist()
+    with laid_out_by(edges, "source") as join:
+        yield join
 
 
 def _extend(walk: DataFrame, join: Callable[[DataFrame], DataFrame], hops: range) -> Staged:
