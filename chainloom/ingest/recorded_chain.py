@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.decoding.headers import block_times
@@ -13,7 +14,7 @@ from chainloom.functions.amounts import quotient
 from chainloom.functions.hexadecimal import format_hex, parse_quantity
 from chainloom.functions.utc import midnight
 from chainloom.ingest.node import Pace
-from chainloom.operators.dedup import lowest_per_key
+from chainloom.operators.joins import candidates
 from chainloom.operators.projections import record
 from chainloom.plans.headers import HEADERS_PER_REQUEST
 from chainloom.plans.ranges import FILTER_KEY, REQUEST_KEY, each_block, normalize_requests
@@ -21,6 +22,11 @@ from chainloom.sources.answers import OK, TOO_MANY_REQUESTS, read_log_answers
 from chainloom.workspace import Staged, stage
 
 _BLOCK = [*FILTER_KEY, "block"]
+# Requests meet the recording in stretches of 32 blocks, so that an empty block costs no row.
+_STRETCH_BITS = 5
+# Requests mostly share their contract, so they sort faster with their blocks in front.
+_REQUEST = ["from_block", "to_block", *FILTER_KEY]
+_NO_LOGS = '{"result":[]}'
 
 
 @dataclass(frozen=True)
@@ -32,30 +38,49 @@ class RecordedChain:
     never asked for are empty.
     """
 
-    _logs: Staged
+    _logs: DataFrame
     _times: Staged
 
     @classmethod
     def before(cls, day: date, log_answers: DataFrame, header_answers: DataFrame) -> RecordedChain:
         """The node at the start of a UTC day. Header answers must have their `asked_blocks`."""
-        earlier = F.col("received_at") < midnight(day)
-        times = stage(_times_by_block(header_answers.where(earlier)), head=F.max("block_number"))
-        return cls(stage(_logs_by_block(log_answers.where(earlier), times.measures["head"])), times)
+        return cls.before_each([day], log_answers, header_answers)[0]
+
+    @classmethod
+    def before_each(
+        cls, days: Sequence[date], log_answers: DataFrame, header_answers: DataFrame
+    ) -> list[RecordedChain]:
+        """The node at the start of each of several days, for which the logs are parsed once."""
+        headers = [_received_before(day, header_answers) for day in days]
+        times = [stage(_times_by_block(known), head=F.max("block_number")) for known in headers]
+        heads = [known.measures["head"] or 0 for known in times]
+        history = stage(_history(_received_before(max(days), log_answers), max(heads))).rows
+        return [
+            cls(_known_before(day, history, head), known)
+            for day, head, known in zip(days, heads, times, strict=True)
+        ]
 
     def head(self, pace: Pace) -> int | None:
         return self._times.measures["head"]
 
     def log_answers(self, requests: DataFrame, pace: Pace, retry: bool) -> DataFrame:
-        status = _refusal(retry).when(F.count_if(~F.col("answered")) == 0, OK)
-        logs = F.sort_array(F.flatten(F.collect_list("logs")))
-        return (
-            requests.withColumn("block", each_block())
-            .join(self._logs.for_join(), _BLOCK, "left")
-            .groupBy(*REQUEST_KEY)
+        sighting = F.when(F.isnotnull("received_at"), F.struct("block", "received_at"))
+        recorded = (
+            self._recorded_for(requests, retry)
+            .groupBy(*_REQUEST)
             .agg(
-                F.max("received_at").alias("received_at"),
-                status.alias("http_status"),
-                F.to_json(record(result=logs)).alias("body"),
+                F.sort_array(F.collect_set(sighting)).alias("sightings"),
+                _refusal(retry).when(~F.bool_or("unanswered"), OK).alias("http_status"),
+                F.to_json(record(result=F.sort_array(F.collect_list("log")))).alias("body"),
+            )
+        )
+        return (
+            requests.join(recorded.hint("merge"), _REQUEST, "left")
+            .select(
+                *REQUEST_KEY,
+                _all_seen_at(F.col("sightings")).alias("received_at"),
+                F.when(F.isnull("body"), OK).otherwise(F.col("http_status")).alias("http_status"),
+                F.coalesce("body", F.lit(_NO_LOGS)).alias("body"),
             )
             .withColumn("response_id", F.xxhash64(*REQUEST_KEY, "body"))
         )
@@ -73,6 +98,42 @@ class RecordedChain:
             .withColumn("received_at", F.current_timestamp())
         )
 
+    def _recorded_for(self, requests: DataFrame, retry: bool) -> DataFrame:
+        """Each request once for every recorded log and block that lies in its range.
+
+        Only the requested contracts and span are read. Before the shuffle, a retry drops the
+        stretches that it does not ask for, and a first attempt those that were never recorded.
+        """
+        low, high, first, last = requests.agg(
+            F.min("address"), F.max("address"), F.min("from_block"), F.max("to_block")
+        ).first()
+        block, stretches = F.col("block"), F.sequence(_stretch("from_block"), _stretch("to_block"))
+        asked = requests.withColumn("stretch", F.explode(stretches))
+        near = self._logs.where(F.col("address").between(low, high) & block.between(first, last))
+        if retry:
+            near = candidates(near, stage(asked.select("stretch").distinct()), ["stretch"])
+        else:
+            asked = candidates(asked, stage(near.select("stretch").distinct()), ["stretch"])
+        return asked.join(near.hint("merge"), ["stretch", *FILTER_KEY]).where(
+            block.between(F.col("from_block"), F.col("to_block"))
+        )
+
+
+def _stretch(block: str) -> Column:
+    return F.shiftright(block, _STRETCH_BITS)
+
+
+def _all_seen_at(sightings: Column) -> Column:
+    """When every `block` of the sorted sightings had been received at least once."""
+    firsts = F.filter(
+        sightings, lambda seen, index: ~seen.block.eqNullSafe(F.get(sightings, index - 1).block)
+    )
+    return F.array_max(firsts.received_at)
+
+
+def _received_before(day: date, answers: DataFrame) -> DataFrame:
+    return answers.where(F.col("received_at") < midnight(day))
+
 
 def _refusal(retry: bool) -> Column:
     return F.when(F.bool_or("limited") & F.lit(not retry), TOO_MANY_REQUESTS)
@@ -85,27 +146,48 @@ def _times_by_block(answers: DataFrame) -> DataFrame:
     return block_times(answers).join(refused.distinct(), "block_number", "left")
 
 
-def _logs_by_block(answers: DataFrame, head: int | None) -> DataFrame:
-    """How the node treated each block up to the head, and its logs in the first good answers.
+def _history(answers: DataFrame, head: int) -> DataFrame:
+    """When each block up to the head was first asked for, answered and limited, and the logs.
 
-    A log whose block is unreadable goes with the first block of its request.
+    Those are the logs of a request's good answer with the lowest id, until it is `replaced_at`
+    the arrival of a lower one. A log whose block is unreadable goes with the request's first.
     """
     read = stage(read_log_answers(normalize_requests(answers)).drop("body")).rows
-    is_good = F.isnull("failure")
-    asked = read.withColumn("to_block", F.least("to_block", F.lit(head or 0))).select(
-        *FILTER_KEY, each_block().alias("block"), is_good.alias("is_good"), "http_status"
-    )
-    firsts = lowest_per_key(read.where(is_good), REQUEST_KEY, ["response_id"])
-    block = F.coalesce(parse_quantity("log.blockNumber"), "from_block").alias("block")
-    logs = firsts.withColumn("log", F.explode("items"))
-    return (
-        logs.select(*FILTER_KEY, block, "log", "received_at")
-        .unionByName(asked, allowMissingColumns=True)
+    is_good, received = F.isnull("failure"), F.col("received_at")
+    blocks = (
+        read.withColumn("to_block", F.least("to_block", F.lit(head)))
+        .withColumn("block", each_block())
         .groupBy(*_BLOCK)
         .agg(
-            F.bool_or("is_good").alias("answered"),
-            F.bool_or(F.col("http_status") == TOO_MANY_REQUESTS).alias("limited"),
-            F.collect_list("log").alias("logs"),
-            F.min("received_at").alias("received_at"),
+            F.min(received).alias("asked_at"),
+            F.min(F.when(is_good, received)).alias("answered_at"),
+            F.min(F.when(F.col("http_status") == TOO_MANY_REQUESTS, received)).alias("limited_at"),
         )
     )
+    attempts = Window.partitionBy(*REQUEST_KEY).orderBy("response_id", received, "items")
+    lower = attempts.rowsBetween(Window.unboundedPreceding, -1)
+    block = F.coalesce(parse_quantity("log.blockNumber"), "from_block").alias("block")
+    logs = (
+        read.where(is_good)
+        .withColumn("replaced_at", F.min(received).over(lower))
+        .where(F.isnull("replaced_at") | (received < F.col("replaced_at")))
+        .withColumn("log", F.explode("items"))
+        .select(*FILTER_KEY, block, "log", received, "replaced_at")
+    )
+    return logs.unionByName(blocks, allowMissingColumns=True)
+
+
+def _known_before(day: date, history: DataFrame, head: int) -> DataFrame:
+    """The logs that held at the start of a day, and how the node had treated each block by then."""
+    asked, answered, limited, received, replaced = (
+        F.coalesce(F.col(f"{event}_at") < midnight(day), F.lit(False))
+        for event in ("asked", "answered", "limited", "received", "replaced")
+    )
+    return history.where((asked & (F.col("block") <= head)) | (received & ~replaced)).select(
+        *_BLOCK,
+        _stretch("block").alias("stretch"),
+        (asked & ~answered).alias("unanswered"),
+        limited.alias("limited"),
+        "log",
+        "received_at",
+    )
