@@ -23,7 +23,7 @@ from chainloom.plans.headers import distinct_blocks
 from chainloom.plans.ranges import BLOCKS_PER_REQUEST, log_requests, single_blocks
 from chainloom.plans.resume import catch_up_start
 from chainloom.sources.store import FAILED_REQUESTS, LANDED_LOGS, LEDGER, Store
-from chainloom.workspace import stage, temporary_stages
+from chainloom.workspace import bounded, stage, temporary_stages
 
 # A long catch-up is cut into parts of this many blocks, so that a stop loses little fetching.
 BLOCKS_PER_LOAD = 50_000
@@ -97,14 +97,14 @@ class _Part:
     @temporary_stages()
     def load(self, blocks_per_request: int, so_far: CatchUpReport) -> CatchUpReport:
         logs = self._fetch(blocks_per_request)
-        events = stage(self.feed.parse(self._land(logs.rows)))
+        events = stage(self.feed.parse(self._land(logs)))
         blocks = distinct_blocks(events.rows.where(F.isnull("violation")))
         times = fetch_block_times(self.node, blocks, self.pace)
         self._record_failures(logs, times)
         report = replace(so_far, unfetched_blocks=logs.failures, untimed_blocks=times.failures)
         if report.failed:
             return report
-        timed = attach_block_time(events.rows, events.narrowed(times.rows))
+        timed = attach_block_time(events.rows, bounded(times.rows, times.answered))
         return replace(report, loaded=report.loaded + write_batch(self.store, self.feed, timed))
 
     def _fetch(self, size: int) -> Fetched:
@@ -115,12 +115,13 @@ class _Part:
         if not ranges.failures:
             return ranges
         singles = fetch_logs(self.node, single_blocks(ranges.failed.drop("failure")), self.pace)
-        return replace(singles, rows=ranges.rows.unionByName(singles.rows))
+        return ranges.followed_by(singles)
 
-    def _land(self, logs: DataFrame) -> DataFrame:
+    def _land(self, logs: Fetched) -> DataFrame:
         """Write the logs to the landing table, and return them as they are read from there."""
-        table, answers = self.store.table(LANDED_LOGS), stage(logs.select("batch_id").distinct())
-        table.insert_new(self._own(logs), among=self._own(table.read()))
+        table = self.store.table(LANDED_LOGS)
+        answers = stage(logs.answers.select(F.col("response_id").alias("batch_id")))
+        table.insert_new(self._own(logs.rows), among=self._own(table.read()))
         return matching(self._own(table.read()), answers, ["batch_id"])
 
     def _own(self, logs: DataFrame) -> DataFrame:

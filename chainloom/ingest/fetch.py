@@ -41,22 +41,38 @@ from chainloom.workspace import Staged, stage, temporary_stages
 
 @dataclass(frozen=True)
 class Fetched:
-    """What a node delivered, and the requests that failed to the end, with their `failure`."""
+    """What a node delivered, and the requests that failed to the end, with their `failure`.
+
+    The `rows` come from `answers`, whose number is `answered`.
+    """
 
     rows: DataFrame
+    answers: DataFrame
+    answered: int
     failed: DataFrame
     failures: int
 
+    def followed_by(self, retried: Fetched) -> Fetched:
+        """Add what asking again for the failed requests delivered, and keep only its failures."""
+        return replace(
+            retried,
+            rows=self.rows.unionByName(retried.rows),
+            answers=self.answers.unionByName(retried.answers),
+            answered=self.answered + retried.answered,
+        )
+
 
 def fetch_logs(node: Node, requests: DataFrame, pace: Pace) -> Fetched:
     """The logs of all requests that succeed, ready to land. Overlapping requests repeat logs."""
 
     def ask(pending: DataFrame, retry: bool) -> DataFrame:
-        return read_log_answers(node.log_answers(pending, pace, retry)).drop("body")
+        read = read_log_answers(node.log_answers(pending, pace, retry)).drop("body")
+        # A good answer without logs leaves nothing to land and nothing to ask for again.
+        return read.where(F.isnotnull("failure") | (F.size("items") > 0))
 
-    answers = _with_retries(ask, normalize_requests(requests).distinct(), pace)
-    logs = answered_logs(answers.rows).withColumn("block", parse_quantity("block_number"))
-    return replace(answers, rows=logs)
+    fetched = _with_retries(ask, normalize_requests(requests).distinct(), pace)
+    logs = answered_logs(fetched.answers).withColumn("block", parse_quantity("block_number"))
+    return replace(fetched, rows=logs)
 
 
 def fetch_block_times(node: Node, blocks: DataFrame, pace: Pace) -> Fetched:
@@ -129,14 +145,17 @@ def _with_retries(
     ask: Callable[[DataFrame, bool], DataFrame], requests: DataFrame, pace: Pace
 ) -> Fetched:
     """Ask again for what failed. `ask` returns each request with its answer or a `failure`."""
-    answered, pending = [], requests
+    good, answered, pending = [], 0, requests
     for attempt in range(pace.attempts):
         if attempt:
             time.sleep(pace.backoff)
         outcome = stage(ask(pending, attempt > 0), failures=F.count("failure"))
-        answered.append(outcome.rows.where(F.isnull("failure")).drop("failure"))
+        failures = outcome.measures["failures"]
+        good.append(outcome.rows.where(F.isnull("failure")).drop("failure"))
+        answered += outcome.count - failures
         failed = outcome.rows.where(F.isnotnull("failure")).select(*requests.columns, "failure")
         pending = failed.drop("failure")
-        if not outcome.measures["failures"]:
+        if not failures:
             break
-    return Fetched(reduce(DataFrame.unionByName, answered), failed, outcome.measures["failures"])
+    answers = reduce(DataFrame.unionByName, good)
+    return Fetched(answers, answers, answered, failed, failures)

@@ -13,8 +13,9 @@ from chainloom.ingest import jobs, node
 from chainloom.ingest.batch import LoadReport
 from chainloom.ingest.catch_up import CatchUpFailed, CatchUpReport, catch_up
 from chainloom.ingest.feeds import pool_feed, token_feed
-from chainloom.ingest.fetch import land_logs
+from chainloom.ingest.fetch import fetch_logs, land_logs
 from chainloom.ingest.node import REPLAY_PACE, HttpTransport, LiveNode, Pace, RecordedNode
+from chainloom.operators import joins
 from chainloom.sources.log_files import NODE_FIELDS
 from chainloom.sources.store import (
     FAILED_REQUESTS,
@@ -24,7 +25,7 @@ from chainloom.sources.store import (
     QUARANTINE,
     TRANSFERS,
 )
-from tests.support.results import values
+from tests.support.results import settings, values
 from tests.support.rows import answer, frame, header, transfer_log, write_tables
 from tests.support.transport import CannedTransport
 
@@ -129,6 +130,37 @@ def test_a_catch_up_needs_a_start_reports_skipped_blocks_and_refuses_another_cha
             caught_up(store, transport, feed)
 
 
+def test_only_answers_with_logs_or_a_failure_are_kept(spark):
+    # Made-up answers: twenty without logs, two with odd logs and three broken ones, each twice.
+    odd = [{"result": [None]}, {"result": [{"data": "a"}] * 2}]
+    bodies = [{"result": []}] * 20 + odd + [{"result": None}, "<html>", None]
+    recorded = [
+        answer(body, block, address=TOKEN, topic0="0xab", from_block=block, to_block=block)
+        for block, body in enumerate(bodies)
+    ]
+    recording = RecordedNode(
+        frame(spark, "log_responses", recorded * 2), frame(spark, "header_responses", [])
+    )
+    fetched = fetch_logs(recording, recording.requests(), REPLAY_PACE)
+    logs = values(fetched.rows, "batch_id", "position", "data")
+    assert logs == [(20, 0, None), (21, 0, "a"), (21, 1, "a")]
+    assert (values(fetched.failed, "from_block"), fetched.failures) == ([22, 23, 24], 3)
+    staged = spark.read.parquet(*fetched.rows.inputFiles())
+    assert set(values(staged, "from_block")) == {20, 21, 22, 23, 24}
+
+
+def test_many_logs_in_few_blocks_are_timed_without_a_search_for_hot_blocks(
+    spark, store, tmp_path, monkeypatch
+):
+    search = MagicMock(wraps=joins.HotKeys)
+    monkeypatch.setattr(joins, "HotKeys", search)
+    logs = [transfer_log(tx, block=3 + tx % 2) for tx in range(40)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        report = caught_up(store, CannedTransport(str(tmp_path), logs * 2, head=29))
+    assert report.loaded == LoadReport(80, 40, 0, 2, 2)
+    search.assert_not_called()
+
+
 def test_loads_and_decoders_read_the_logs_that_were_fetched_into_a_store(spark, store, tmp_path):
     item = {field: transfer_log(7, 3)[name] for name, field in NODE_FIELDS.items()}
     request = {"address": TOKEN, "topic0": "0xab", "from_block": 0, "to_block": 9}
