ingest_restart: select each feed's logs and times once for all starts

Symptom: Every start of a stopped load searched all landed logs again and rebuilt the block times.
Evidence: raw_logs was scanned 12 times and the parsed headers were reduced 6 times; half of those scans decoded whole logs only to look for crowded blocks.
Fix: Stage a feed's raw logs and times from its resume point before the first start, and look for crowded blocks without decoding; each start still reads the ledger, decodes, checks and writes by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 789 s, shuffle 1.16 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 178 -> 178 MB; at 6 GB of input CPU 3086 -> 2730 s, shuffle 18.49 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 31.47 -> 20.94 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 779 -> 821 s, shuffle 1.17 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from chainloom.ingest.batch import AfterWrite, LoadReport
 from chainloom.ingest.feeds import Feed
-from chainloom.ingest.loads import load_new_logs
-from chainloom.sources.store import Store
+from chainloom.ingest.loads import due_input, load_new_logs
+from chainloom.sources.store import LEDGER, Store
+from chainloom.workspace import temporary_stages
 
 
 class LoadStopped(Exception):
@@ -27,14 +28,17 @@ def stop_after(table: str) -> AfterWrite:
     return stop
 
 
+@temporary_stages()
 def load_with_stops(
     store: Store, feed: Feed, logs: DataFrame, times: DataFrame, stops: Sequence[str]
 ) -> LoadReport:
     """Start a load and stop it, once per table in `stops`; then let it finish.
 
-    Nothing is handed from one start to the next: each sees only what the store holds.
+    All starts are given the same input, which is cut down to the feed's part beforehand. Nothing
+    is handed from one start to the next: each learns how far the load got only from the store.
     """
+    due, known = due_input(feed, store.read(LEDGER), logs, times)
     for table in stops:
         with suppress(LoadStopped):
-            load_new_logs(store, feed, logs, times, stop_after(table))
-    return load_new_logs(store, feed, logs, times)
+            load_new_logs(store, feed, due, known, stop_after(table))
+    return load_new_logs(store, feed, due, known)

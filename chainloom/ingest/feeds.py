@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.decoding.events import SWAP, TRANSFER, Event
-from chainloom.decoding.logs import parse_logs, whole_log, within_blocks
+from chainloom.decoding.logs import is_event, parse_logs, whole_log, within_blocks
 from chainloom.defaults import CHAIN, POOL, TOKEN, TOKEN_DECIMALS
 from chainloom.functions import ColumnOrName
 from chainloom.functions.hexadecimal import address_bytes, format_hex
@@ -54,7 +54,7 @@ class ContractFeed:
 
     def due(self, logs: DataFrame, ledger: DataFrame) -> tuple[DataFrame, int]:
         start = self.last_block(ledger) or 0
-        return within_blocks(logs, first=start), start
+        return within_blocks(logs, first=start).where(is_event(self.event, self.contract)), start
 
     def last_block(self, ledger: DataFrame) -> int | None:
         """The block at which this feed resumes."""
@@ -82,7 +82,7 @@ class WatchListFeed:
         lowest = starts.measures["lowest"] or 0
         named = within_blocks(logs, first=lowest).withColumn(contract, address_bytes("address"))
         own = within_blocks(lookup(named, starts, [contract], "inner"), first=F.col("start"))
-        return own.select(*logs.columns), lowest
+        return own.where(is_event(self.event)).select(*logs.columns), lowest
 
 
 def token_feed(

@@ -12,7 +12,7 @@ from chainloom.defaults import TOKEN
 from chainloom.functions.hexadecimal import parse_quantity
 from chainloom.ingest import jobs
 from chainloom.ingest.batch import LoadReport
-from chainloom.ingest.drill import LoadStopped, stop_after
+from chainloom.ingest.drill import LoadStopped, load_with_stops, stop_after
 from chainloom.ingest.feeds import pool_feed, token_feed, watched_tokens_feed
 from chainloom.ingest.landing import parsed_headers
 from chainloom.ingest.loads import backfill, due_events, load_new_logs, release_untimed
@@ -31,6 +31,7 @@ from chainloom.sources.table import Table
 from chainloom.tokens.jobs import netted_daily_volume
 from chainloom.workspace import stage
 from tests.support.hostile import OTHER_TOKEN, watch_list
+from tests.support.reads import counting_reads
 from tests.support.results import final_plan, settings, values
 from tests.support.rows import (
     START,
@@ -195,6 +196,28 @@ def test_untimed_logs_are_released_when_their_header_comes(spark, store, load, s
     assert left == [("data", "0x4"), ("untimed", "0x7")]
 
 
+def test_restarts_read_logs_and_times_once_and_treat_odd_logs_as_a_load_does(
+    spark, store, load, times, no_broadcasts
+):
+    load([transfer_log(1, 2)])
+    # Made-up odd logs: late, repeated, untimed, beyond the head, broken, and of other contracts.
+    landed = [
+        *map(transfer_log, (1, 2, 3, 3, 4, 5), (2, 1, 3, 3, 4, 9999)),
+        transfer_log(6, block_number=None),
+        transfer_log(7, 5, transaction_hash=None),
+        transfer_log(8, 5, address=None),
+        swap_log(9, 5),
+    ]
+    logs, logs_read = counting_reads(frame(spark, "raw_logs", landed))
+    known, times_read = counting_reads(times)
+    report = load_with_stops(store, token_feed(), logs, known, [TRANSFERS.name, BLOCK_CACHE.name])
+    assert report == LoadReport(3, 0, rows_rejected=3, blocks_cached=0, blocks_recorded=1)
+    assert [blocks_in(store, table) for table in (TRANSFERS, BLOCK_CACHE, LEDGER)] == [[2, 3]] * 3
+    reasons = values(store.read(QUARANTINE), "reason")
+    assert reasons == ["block_number", "transaction_hash", "untimed"]
+    assert (logs_read.value, times_read.value) == (len(landed), len(TIMED_BLOCKS))
+
+
 def test_a_stopped_rollback_is_completed_and_then_changes_nothing(spark, store, load, times):
     facts = [transfer_log(tx, 2) for tx in (1, 2, 3)]
     load(facts)
