@@ -29,6 +29,9 @@ class Feed(Protocol):
     table: TableSpec
     chain: str
 
+    def may_own(self) -> Column:
+        """A condition that all of its raw logs meet, and that needs no decoding."""
+
     def parse(self, logs: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Its logs with all fact columns but the time, their `load_table` and the whole `log`."""
 
@@ -47,6 +50,9 @@ class ContractFeed:
     ledger_name: str
     constants: Mapping[str, str | int] = field(default_factory=dict)
 
+    def may_own(self) -> Column:
+        return is_event(self.event, self.contract)
+
     def parse(self, logs: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
         constants = {**self.constants, "load_table": self.ledger_name}
         events = parse_logs(logs, self.event, self.contract, [whole_log(), *keep])
@@ -54,7 +60,7 @@ class ContractFeed:
 
     def due(self, logs: DataFrame, ledger: DataFrame) -> tuple[DataFrame, int]:
         start = self.last_block(ledger) or 0
-        return within_blocks(logs, first=start).where(is_event(self.event, self.contract)), start
+        return within_blocks(logs, first=start).where(self.may_own()), start
 
     def last_block(self, ledger: DataFrame) -> int | None:
         """The block at which this feed resumes."""
@@ -70,6 +76,9 @@ class WatchListFeed:
     chain: str
     contracts: Staged
 
+    def may_own(self) -> Column:
+        return is_event(self.event)
+
     def parse(self, logs: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
         events = parse_logs(logs, self.event, keep=[whole_log(), *keep])
         return lookup(events, self.contracts, [self.event.contract], "inner")
@@ -82,7 +91,7 @@ class WatchListFeed:
         lowest = starts.measures["lowest"] or 0
         named = within_blocks(logs, first=lowest).withColumn(contract, address_bytes("address"))
         own = within_blocks(lookup(named, starts, [contract], "inner"), first=F.col("start"))
-        return own.where(is_event(self.event)).select(*logs.columns), lowest
+        return own.where(self.may_own()).select(*logs.columns), lowest
 
 
 def token_feed(

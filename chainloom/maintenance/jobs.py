@@ -14,10 +14,12 @@ from chainloom.ingest.landing import landed
 from chainloom.ingest.loads import load_new_logs
 from chainloom.maintenance import monthly, reorgs, repair, summaries
 from chainloom.operators.filters import of_token
+from chainloom.operators.joins import matching
 from chainloom.session import concurrently
 from chainloom.sources.inputs import read_table, seeded_store, table_path
 from chainloom.sources.store import EVENT_KEY, LOADED_TABLES, TRANSFERS, Store, fact_outlines
 from chainloom.sources.table import TableSpec
+from chainloom.workspace import stage, temporary_stages
 
 
 def repair_transfers(
@@ -40,15 +42,18 @@ def roll_back_reorgs(spark: SparkSession, data_dir: str, store_dir: str | None =
     feeds, (logs, times) = (token_feed(), pool_feed()), landed(store, data_dir)
     for feed in feeds:
         load_new_logs(store, feed, logs, times)
-
-    def rolled_back(feed: Feed) -> DataFrame:
-        changes = reorgs.roll_back(store, feed, logs, times)
-        now = fact_outlines(store.read(feed.table), feed.table)
-        return changes.join(now, list(EVENT_KEY), "left").select(
-            *changes.columns, *now.drop(*EVENT_KEY).columns
+    with temporary_stages():
+        disputed = reorgs.disputed_input(feeds, logs, times)
+        rollbacks = [reorgs.roll_back(store, feed, *disputed) for feed in feeds]
+
+    def read_back(feed: Feed, rollback: DataFrame) -> DataFrame:
+        changes = stage(rollback)
+        now = fact_outlines(matching(store.read(feed.table), changes, EVENT_KEY), feed.table)
+        return changes.rows.join(changes.narrowed(now).for_join(), list(EVENT_KEY), "left").select(
+            *rollback.columns, *now.drop(*EVENT_KEY).columns
         )
 
-    return with_hex_text(reduce(DataFrame.unionByName, map(rolled_back, feeds)))
+    return with_hex_text(reduce(DataFrame.unionByName, map(read_back, feeds, rollbacks)))
 
 
 def publish_monthly_tables(

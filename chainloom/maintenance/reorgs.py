@@ -7,24 +7,29 @@ or is deleted if there is none.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.decoding.headers import attach_block_time
+from chainloom.decoding.headers import attach_block_time, staged_blocks, times_of
 from chainloom.decoding.logs import dedup_events
 from chainloom.decoding.repeats import SIGHTING_KEY, sighting_columns
+from chainloom.functions.hexadecimal import hash_bytes, parse_quantity
 from chainloom.functions.utc import month_bucket
 from chainloom.ingest.batch import Batch, normalize
 from chainloom.ingest.feeds import Feed
 from chainloom.operators.filters import all_of, filled
 from chainloom.operators.joins import lookup, matching
-from chainloom.operators.projections import record
+from chainloom.operators.projections import evaluated_once, record
 from chainloom.sources.daily import months_of
 from chainloom.sources.key_index import possible_holders
 from chainloom.sources.schemas import BYTES, LONG, TEXT, schema
 from chainloom.sources.store import EVENT_KEY, Store
 from chainloom.sources.table import TableSpec
-from chainloom.workspace import stage, temporary_stages
+from chainloom.workspace import Staged, stage, temporary_stages
 
 # Each change, with the version of the fact table that it was made to.
 ROLLBACKS = TableSpec(
@@ -41,16 +46,36 @@ ROLLBACKS = TableSpec(
 )
 
 
+def disputed_input(
+    feeds: Sequence[Feed], logs: DataFrame, times: DataFrame
+) -> tuple[Staged, Staged]:
+    """The feeds' raw logs of events that were ever withdrawn, and the times of their blocks.
+
+    That is all that their rollbacks need, and it is searched for once however many feeds there are.
+    """
+    key = {"key_hash": hash_bytes("transaction_hash"), "key_index": parse_quantity("log_index")}
+    own = logs.where(reduce(or_, [feed.may_own() for feed in feeds]))
+    keyed = own.select("*", evaluated_once(**key))
+    withdrawn = stage(keyed.where("removed").select(*key).distinct())
+    disputed = stage(matching(keyed, withdrawn, list(key)).drop(*key))
+    return disputed, stage(times_of(times, staged_blocks(disputed.rows)))
+
+
 @temporary_stages()
-def roll_back(store: Store, feed: Feed, logs: DataFrame, times: DataFrame) -> DataFrame:
+def roll_back(
+    store: Store, feed: Feed, logs: DataFrame | Staged, times: DataFrame | Staged
+) -> DataFrame:
     """Delete or replace a feed's abandoned facts, and return the changes from the audit table.
 
     Only months with a change are rewritten, in one commit. That comes after the audit, the block
     cache and the ledger, since a rollback that was stopped finds its work by the facts.
+    Staged logs and times are those of `disputed_input`.
     """
+    if isinstance(logs, DataFrame):
+        logs, times = disputed_input([feed], logs, times)
     table, key = store.table(feed.table), list(EVENT_KEY)
     made_to = {"load_table": F.lit(feed.table.name), "table_version": F.lit(table.version)}
-    withdrawn, standing = _sightings(feed, logs)
+    withdrawn, standing = _sightings(feed, logs.rows)
     place = [feed.event.contract, *key, "block_number"]
     gone = stage(withdrawn.select(*place).distinct())
     held = matching(possible_holders(store, feed.table, gone.rows), gone, place)
@@ -75,22 +100,18 @@ def roll_back(store: Store, feed: Feed, logs: DataFrame, times: DataFrame) -> Da
     return store.read(ROLLBACKS).where(is_own).drop("table_version")
 
 
-def _sightings(feed: Feed, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid logs of events that were ever withdrawn: of withdrawn sightings, and of others."""
-
-    def sighted(some_logs: DataFrame) -> DataFrame:
-        events = feed.parse(some_logs, sighting_columns())
-        return events.where(F.isnull("violation") & filled("block_hash"))
-
-    withdrawals = stage(sighted(logs.where("removed")).select(*SIGHTING_KEY).distinct())
-    affected = stage(matching(sighted(logs), withdrawals, EVENT_KEY)).rows
+def _sightings(feed: Feed, disputed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A feed's valid logs among the disputed ones: of withdrawn sightings, and of others."""
+    events = feed.parse(disputed, sighting_columns())
+    affected = stage(events.where(F.isnull("violation") & filled("block_hash"))).rows
+    withdrawals = stage(affected.where("withdrawn").select(*SIGHTING_KEY).distinct())
     return (
         lookup(affected, withdrawals, SIGHTING_KEY, "left_semi"),
         lookup(affected, withdrawals, SIGHTING_KEY, "left_anti"),
     )
 
 
-def _successors(feed: Feed, standing: DataFrame, times: DataFrame) -> DataFrame:
+def _successors(feed: Feed, standing: DataFrame, times: Staged) -> DataFrame:
     """Per event, the timed log with the highest block, then the latest landing."""
     rank = record(depth=-F.col("block_number"), age=-F.unix_micros("landed_at"))
     timed = attach_block_time(standing, times).where(filled("block_time"))
